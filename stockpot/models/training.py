@@ -1,0 +1,216 @@
+"""Data-parallel training with a checkpoint per epoch.
+
+In an epoch every task runs mini-batch gradient descent over its own batches, starting from the broadcast weights.
+The results are averaged by the tasks' numbers of examples (iterative parameter mixing, McDonald et al. 2010). Only
+weights move between machines, and a lost task is simply run again.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stockpot.functions.arrays import from_matrix, to_matrix
+from stockpot.operators.ordering import random_key
+from stockpot.operators.partitioning import is_small, shuffle_width
+from stockpot.operators.sampling import TRAIN, VALIDATION
+from stockpot.storage import Store, materialize
+
+logger = logging.getLogger(__name__)
+
+CHECKPOINT, LOWEST_LOSS, HIGHEST_ACCURACY = "checkpoint", "lowest_loss", "highest_accuracy"
+
+# Task results are first added up in this many groups, so no single place receives one from every task.
+_PARTIAL_SUMS = 64
+
+
+class Step(NamedTuple):
+    """What an objective reports for a batch: sums over its ``targets``, and the direction in which the loss rises."""
+
+    loss: float
+    hits: float
+    targets: int
+    gradient: np.ndarray | None
+
+
+Objective = Callable[[np.ndarray, pa.RecordBatch, bool], Step]
+
+
+class Tally(NamedTuple):
+    """The sums of one split in one epoch."""
+
+    batches: float
+    failed: float
+    examples: float
+    targets: float
+    loss_sum: float
+    hits: float
+
+    @property
+    def loss(self) -> float:
+        """The mean loss per target, or NaN without any."""
+        return self.loss_sum / self.targets if self.targets else np.nan
+
+    @property
+    def accuracy(self) -> float:
+        """The share of targets that were predicted, or NaN if that is not measured."""
+        return self.hits / self.targets if self.targets else np.nan
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How long and how fast to train. The learning rate falls linearly from epoch to epoch."""
+
+    epochs: int
+    learning_rate: float
+    patience: int | None = None
+
+    def rate(self, epoch: int) -> float | None:
+        """The learning rate of an epoch, counted from 1, or None after the last."""
+        return self.learning_rate * (1 - (epoch - 1) / self.epochs) if epoch <= self.epochs else None
+
+
+def sum_over_tasks(rows: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+    """Add up the vector of ``size`` numbers that ``summarize`` makes of each partition."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"sums": from_matrix(summarize(batches).astype(np.float64)[None])})
+
+    def add(sums: pa.Table) -> pa.Table:
+        return pa.table({"sums": from_matrix(to_matrix(sums["sums"], size).sum(axis=0)[None])})
+
+    sums = rows.mapInArrow(per_task, "sums array<double>")
+    if not is_small(rows):
+        grouped = sums.withColumn("group", F.spark_partition_id() % _PARTIAL_SUMS).groupBy("group")
+        sums = grouped.applyInArrow(add, "sums array<double>")
+    return to_matrix(sums.toArrow()["sums"], size).sum(axis=0)
+
+
+def shard_batches(examples: DataFrame) -> DataFrame:
+    """Store examples so that the rows of each ``split`` and ``batch`` lie together, with batches in random order."""
+    shards = examples.repartition(shuffle_width(examples.sparkSession), "split", "batch")
+    return materialize(shards.sortWithinPartitions("split", random_key("order", "batch"), F.xxhash64(*examples.columns)))
+
+
+def _mini_batches(rows: pa.RecordBatch, epoch: int) -> Iterator[tuple[bool, pa.RecordBatch]]:
+    is_training, batch = np.asarray(rows["is_training"]), np.asarray(rows["batch"])
+    cuts = [0, *(np.flatnonzero(np.diff(batch) | np.diff(is_training)) + 1).tolist(), rows.num_rows]
+    for index in np.random.default_rng(epoch).permutation(len(cuts) - 1).tolist():
+        yield is_training[cuts[index]], rows.slice(cuts[index], cuts[index + 1] - cuts[index])
+
+
+def _scan(
+    shards: DataFrame, objective: Broadcast, weights: np.ndarray, epoch: int, rate: float | None
+) -> tuple[Tally, Tally, np.ndarray]:
+    """Validate ``weights`` and, given a rate, train on from them in the same pass.
+
+    Returns the validation tally, the training tally and the new weights. A batch whose loss or gradient is not
+    finite has failed: it is counted and skipped.
+    """
+    start = shards.sparkSession.sparkContext.broadcast(weights)
+    fields = len(Tally._fields)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        local, tallies = start.value.copy(), np.zeros((2, fields))
+        for is_training, batch in (part for rows in batches for part in _mini_batches(rows, epoch)):
+            with np.errstate(all="ignore"):
+                step = objective.value(local if is_training else start.value, batch, is_training)
+                worked = np.isfinite(step.loss + (step.gradient.sum() if is_training else 0))
+            if worked and is_training:
+                local -= rate * step.gradient
+            tally = Tally(1, 0, batch.num_rows, step.targets, step.loss, step.hits) if worked else Tally(1, 1, 0, 0, 0, 0)
+            tallies[int(is_training)] += tally
+        return np.concatenate([tallies.ravel(), (local - start.value).ravel() * Tally(*tallies[1]).examples])
+
+    rows = shards if rate else shards.where(F.col("split") == VALIDATION)
+    rows = rows.withColumn("is_training", F.col("split") == TRAIN).drop("split")
+    sums = sum_over_tasks(rows, summarize, 2 * fields + weights.size)
+    start.destroy()
+    validation, training = Tally(*sums[:fields]), Tally(*sums[fields : 2 * fields])
+    change = sums[2 * fields :].reshape(weights.shape) / max(1, training.examples)
+    return validation, training, (weights + change).astype(weights.dtype)
+
+
+def _watched(history: list[tuple[Tally, Tally]]) -> list[Tally]:
+    """Each epoch's validation tally, or its training tally if nothing was validated."""
+    return [validation if validation.targets else training for training, validation in history]
+
+
+def _best_epoch(values: list[float]) -> int:
+    return int(np.argmin(np.nan_to_num(values, nan=np.inf))) + 1
+
+
+def _history_table(store: Store, history: list[tuple[Tally, Tally]]) -> DataFrame:
+    rows = [
+        (epoch, split, tally)
+        for epoch, tallies in enumerate(history, start=1)
+        for split, tally in zip((TRAIN, VALIDATION), tallies)
+        if tally.batches
+    ]
+    epochs, splits, tallies = zip(*rows)
+    best = _best_epoch([tally.loss for tally in _watched(history)])
+    columns = {
+        "epoch": pa.array(epochs, pa.int32()),
+        "split": splits,
+        "examples": [int(tally.examples) for tally in tallies],
+        "batches": [int(tally.batches) for tally in tallies],
+        "failed": [int(tally.failed) for tally in tallies],
+        "loss": pa.array([tally.loss for tally in tallies], pa.float64(), from_pandas=True),
+        "accuracy": pa.array([tally.accuracy for tally in tallies], pa.float64(), from_pandas=True),
+        "is_best": [epoch == best for epoch in epochs],
+    }
+    return store.spark.createDataFrame(pa.table(columns)).coalesce(1)
+
+
+def fit(
+    shards: DataFrame, objective: Objective, weights: np.ndarray, schedule: Schedule, store: Store
+) -> tuple[np.ndarray, DataFrame]:
+    """Train on :func:`shard_batches` rows, from the store's latest checkpoint if it has one, else from ``weights``.
+
+    After every epoch the store gets a checkpoint, and a copy of the weights if their validation loss or accuracy is
+    the best so far. Returns the stored weights with the lowest loss and the stored history per epoch and split.
+    """
+    history = []
+    if store.latest(CHECKPOINT):
+        saved = store.load_arrays(CHECKPOINT)
+        if saved["weights"].shape != weights.shape:
+            raise ValueError(f"The checkpoint in {store.folder} belongs to a model of another shape")
+        weights, history = saved["weights"], [(Tally(*pair[0]), Tally(*pair[1])) for pair in saved["history"]]
+        logger.info("Resuming after epoch %d", len(history))
+
+    def goes_on() -> bool:
+        waited = len(history) - _best_epoch([tally.loss for tally in _watched(history)]) if history else 0
+        return len(history) < schedule.epochs and (schedule.patience is None or waited < schedule.patience)
+
+    shared = shards.sparkSession.sparkContext.broadcast(objective)
+    if goes_on():
+        _, training, weights = _scan(shards, shared, weights, len(history) + 1, schedule.rate(len(history) + 1))
+        if not training.examples:
+            raise ValueError("There is no usable training batch")
+    while goes_on():
+        epoch = len(history) + 1
+        validation, next_training, next_weights = _scan(shards, shared, weights, epoch + 1, schedule.rate(epoch + 1))
+        history.append((training, validation))
+        logger.info("Epoch %d: training loss %.4f, validation loss %.4f", epoch, training.loss, validation.loss)
+        watched = _watched(history)
+        if _best_epoch([tally.loss for tally in watched]) == epoch:
+            store.save_arrays(LOWEST_LOSS, weights=weights, epoch=epoch)
+        if _best_epoch([-tally.accuracy for tally in watched]) == epoch and not np.isnan(watched[-1].accuracy):
+            store.save_arrays(HIGHEST_ACCURACY, weights=weights, epoch=epoch)
+        store.save_arrays(CHECKPOINT, weights=weights, history=np.array(history))
+        training, weights = next_training, next_weights
+    shared.destroy()
+    return store.load_arrays(LOWEST_LOSS)["weights"], store.save("history", _history_table(store, history))
+
+
+def validate(shards: DataFrame, objective: Objective, weights: np.ndarray) -> Tally:
+    """The tally of ``weights`` on the validation rows."""
+    return _scan(shards, shards.sparkSession.sparkContext.broadcast(objective), weights, 0, None)[0]
