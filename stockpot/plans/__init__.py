@@ -1,5 +1,6 @@
 """The jobs: each takes a session and the folder of the input tables, and returns its result as a DataFrame.
 
 Jobs that write tables, reports or models also take an ``output_dir``. Giving the same one again lets them reuse or
-resume what is there. Without one they write to scratch space that lasts as long as the application.
+resume what is there. Without one they write to scratch space that lasts as long as the application. Jobs that take
+``requests`` answer those rows instead of the ``cook_requests`` table.
 """

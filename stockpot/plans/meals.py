@@ -14,22 +14,26 @@ from stockpot.storage import Store, materialize
 
 __all__ = ["plan_meals", "score_meal_plans", "meal_plan_report", "meal_plan_groceries", "improve_meal_plans"]
 
+REPORTS = "meal_reports"
+
 
 def _scored_drafts(tables: Tables) -> DataFrame:
     targets = meals.meal_targets(tables.requests("meal"))
     return meals.score_drafts(tables.read("plan_drafts"), targets, tables.read("recipes"))
 
 
-def plan_meals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def plan_meals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, requests: DataFrame | None = None
+) -> DataFrame:
     """Search 5,000 random plans of three to five recipes for every meal request, and report the plan that is kept.
 
     That is the first plan that scores under 10, or else the earliest best. Requests that lack a target are set aside.
     """
-    tables, store = Tables(spark, data_dir), Store(spark, output_dir)
+    tables, store = Tables(spark, data_dir, cook_requests=requests), Store(spark, output_dir)
     requests, recipes = tables.requests("meal"), tables.read("recipes")
     save_rejects(meals.incomplete_requests(requests), store, "rejected_meal_requests")
     plans = materialize(search_plans(meals.meal_targets(requests), recipes))
-    save_request_reports(meals.plan_reports(plans, recipes, tables.read("image_files")), store, "meal_reports")
+    save_request_reports(meals.plan_reports(plans, recipes, tables.read("image_files")), store, REPORTS)
     return plans.selectExpr("request_id", "attempt", "recipe_ids", *meals.TOTAL_COLUMNS, "score")
 
 

@@ -18,6 +18,8 @@ from stockpot.storage import Store, materialize
 
 __all__ = ["validate_pantries", "suggest_pantry_recipes", "shopping_list", "pantry_answer_table", "write_pantry_reports"]
 
+REPORTS = "pantry_reports"
+
 
 def offered_items(tables: Tables) -> tuple[list[Row], list[str]]:
     """The ranking of the commonest items, and those items: the only ones that a pantry may hold."""
@@ -48,7 +50,7 @@ def _reported_suggestions(tables: Tables, store: Store) -> DataFrame:
         .withColumn("report", F.when(F.expr("status = 'ok'"), pantry_report(ranking, RANKING_SIZE)))
         .select("request_id", "pantry", "status", "recipe_id", "title", "matches", "missing", "needed", "image_path", "report")
     )
-    save_request_reports(suggestions.where("status = 'ok'"), store, "pantry_reports")
+    save_request_reports(suggestions.where("status = 'ok'"), store, REPORTS)
     return suggestions
 
 
@@ -67,9 +69,11 @@ def suggest_pantry_recipes(spark: SparkSession, data_dir: str, output_dir: str |
     return _reported_suggestions(Tables(spark, data_dir), Store(spark, output_dir)).drop("report")
 
 
-def write_pantry_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_pantry_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, requests: DataFrame | None = None
+) -> DataFrame:
     """Write the report of every answered pantry request, and return the reports."""
-    suggestions = _reported_suggestions(Tables(spark, data_dir), Store(spark, output_dir))
+    suggestions = _reported_suggestions(Tables(spark, data_dir, cook_requests=requests), Store(spark, output_dir))
     return suggestions.where("status = 'ok'").select("request_id", "report")
 
 

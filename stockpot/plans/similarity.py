@@ -25,6 +25,7 @@ __all__ = [
 ]
 
 BY_TITLE, BY_LIST = "similar_title", "similar_list"
+REPORTS = "similarity_reports"
 
 
 def _answer(tables: Tables, store: Store, *kinds: str) -> tuple[DataFrame, DataFrame]:
@@ -54,7 +55,7 @@ def _answer(tables: Tables, store: Store, *kinds: str) -> tuple[DataFrame, DataF
         )
         .select("request_id", similarity_report(F.col("target"), F.col("cards")).alias("report"))
     )
-    save_request_reports(reports, store, "similarity_reports")
+    save_request_reports(reports, store, REPORTS)
     columns = ("request_id", "place", "target_id", "recipe_id", "title", "similarity", "image_path")
     return detailed.where("place > 0").select(*columns), reports
 
@@ -71,9 +72,11 @@ def similar_by_ingredients(spark: SparkSession, data_dir: str, output_dir: str |
     return answers.drop("target_id")
 
 
-def write_similarity_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_similarity_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, requests: DataFrame | None = None
+) -> DataFrame:
     """Write the report of every similarity request, answered or not, and return the reports."""
-    _, reports = _answer(Tables(spark, data_dir), Store(spark, output_dir), BY_TITLE, BY_LIST)
+    _, reports = _answer(Tables(spark, data_dir, cook_requests=requests), Store(spark, output_dir), BY_TITLE, BY_LIST)
     return reports
 
 

@@ -15,6 +15,8 @@ from stockpot.storage import Store, materialize
 
 __all__ = ["estimate_times", "answer_time_requests", "time_quantiles_approx"]
 
+REPORTS = "time_reports"
+
 _MINUTES = ("prep_minutes", "cook_minutes", "total_minutes")
 
 
@@ -32,9 +34,11 @@ def time_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.time_quantiles(_timed_recipes(Tables(spark, data_dir)))
 
 
-def answer_time_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def answer_time_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, requests: DataFrame | None = None
+) -> DataFrame:
     """For every time request, estimate how long the first recipe with a matching title takes, and report it."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, cook_requests=requests)
     recipes = tables.read("recipes")
     matched = materialize(with_first_match(tables.requests("time").select("request_id", "title_term"), recipes))
     timed = timing.with_times(recipe_details(recipes, tables.read("image_files"), matched))
@@ -43,5 +47,5 @@ def answer_time_requests(spark: SparkSession, data_dir: str, output_dir: str | N
             "request_id", "recipe_id", "title", *_MINUTES, "image_path", time_report().alias("report")
         )
     )
-    save_request_reports(answers, Store(spark, output_dir), "time_reports")
+    save_request_reports(answers, Store(spark, output_dir), REPORTS)
     return answers.drop("report")

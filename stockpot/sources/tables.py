@@ -40,12 +40,16 @@ MAX_KEYWORDS = 200_000
 
 
 class Tables:
-    """A folder in which each table is a Parquet file or folder called ``<name>.parquet``."""
+    """A folder in which each table is a Parquet file or folder called ``<name>.parquet``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A DataFrame that is ``given`` under a table's name is read in place of that table.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, **given: DataFrame | None):
         ship_package(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.given = {name: rows for name, rows in given.items() if rows is not None}
 
     def path(self, name: str) -> str:
         """Where the table is kept."""
@@ -58,6 +62,8 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """Read a table with its declared schema."""
+        if name in self.given:
+            return self.given[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._existing_path(name))
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:

@@ -37,6 +37,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. Fails if it exists."""
     file_system, location = _locate(spark, path)

@@ -5,6 +5,7 @@ import pytest
 
 from stockpot.operators.partitioning import SMALL_INPUT_SETTING
 from stockpot.session import build_session
+from tests import odd_tables
 from tests.support import Dataset, session_settings
 
 
@@ -37,6 +38,20 @@ def data():
     return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory, tiny):
+    """Small hand-made tables full of edge cases."""
+    return odd_tables.build(tmp_path_factory.mktemp("odd") / "tables", tiny)
+
+
+@pytest.fixture(params=["data", "odd"])
+def tables(request):
+    """Run a test on the shared tables, and again on the odd ones with the plans that large inputs get."""
+    if request.param == "odd":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def own(tmp_path):
     """A set of empty tables for a test to fill."""

@@ -10,7 +10,7 @@ JOBS = {name: job for name, job in all_jobs().items() if name in sql.names()}
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, data, name):
-    expected = data.sql(name)
+def test_job_matches_its_sql(spark, tables, name):
+    expected = tables.sql(name)
     assert expected
-    assert_same_rows(JOBS[name](spark, data.dir), expected)
+    assert_same_rows(JOBS[name](spark, tables.dir), expected)
