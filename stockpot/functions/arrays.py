@@ -2,9 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def sliced_udf(compute: Callable[..., pa.Array], result_type: str, rows: int) -> Callable[..., Column]:
+    """An Arrow UDF that works through each batch a few ``rows`` at a time, which keeps temporary arrays small."""
+
+    def in_slices(*columns: pa.Array) -> pa.Array:
+        slices = ([column.slice(start, rows) for column in columns] for start in range(0, len(columns[0]), rows))
+        return pa.concat_arrays([compute(*part) for part in slices])
+
+    in_slices.__name__ = compute.__name__.strip("_")
+    return F.arrow_udf(in_slices, result_type)
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

@@ -14,11 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockpot.functions.arrays import from_matrix, list_lengths, list_owners
+from stockpot.functions.arrays import from_matrix, list_lengths, list_owners, sliced_udf
 from stockpot.functions.stemming import stem
 
 NGRAM_ORDERS = 4
 
+_PAIRS_AT_ONCE = 64
+
 
 def _encoded(generated: pa.Array, truth: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
     """All tokens of both columns as numbers, the token of each number, and the length of each text."""
@@ -53,7 +55,7 @@ def _ngram_matches(generated: pa.Array, truth: pa.Array) -> pa.Array:
 
 def ngram_matches(generated: Column, truth: Column) -> Column:
     """For n from 1 to 4, the sum over distinct n-grams of the smaller of their counts in the two arrays."""
-    return F.arrow_udf(_ngram_matches, "array<int>")(generated, truth)
+    return sliced_udf(_ngram_matches, "array<int>", _PAIRS_AT_ONCE)(generated, truth)
 
 
 def _subsequence_length(first: list, second: list) -> int:

@@ -24,7 +24,7 @@ CROP_ASPECT = (3 / 4, 4 / 3)
 CROP_DRAWS = 10
 
 _CELL = SIDE // GRID
-_POOL = np.repeat(np.eye(GRID, dtype=np.float32), _CELL, axis=1) / _CELL
+_CELL_MEAN = np.full(_CELL, 1 / _CELL, np.float32)
 
 
 class Span(NamedTuple):
@@ -78,7 +78,7 @@ def zoomed_view(height: int, width: int, seed: int) -> View:
     return View(Span((height - rows) // 2, rows), Span((width - columns) // 2, columns), flipped)
 
 
-@lru_cache(maxsize=128)
+@lru_cache(maxsize=256)
 def _bilinear_weights(length: int, scaled: int, offset: int, reverse: bool) -> tuple[np.ndarray, np.ndarray]:
     """The source pixels that an axis needs, and the 224 x pixels matrix that blends them."""
     outputs = np.arange(SIDE)[::-1] if reverse else np.arange(SIDE)
@@ -115,7 +115,8 @@ def as_tensor(stored: bytes) -> np.ndarray:
 
 def pool_cells(planes: np.ndarray) -> np.ndarray:
     """The 3 x 4 x 4 cell means of 3 x 224 x 224 floats."""
-    return _POOL @ planes @ _POOL.T
+    bands = _CELL_MEAN @ planes.reshape(-1, _CELL, SIDE)
+    return (bands.reshape(-1, _CELL) @ _CELL_MEAN).reshape(3, GRID, GRID)
 
 
 @lru_cache(maxsize=4096)

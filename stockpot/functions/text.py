@@ -8,8 +8,9 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Contents of regular-expression character classes. Java's own \s and \w cover only ASCII.
-SPACE = r"\t-\r\x1c-\x20\x85\p{Z}"
+# Contents of regular-expression character classes. Java's own \s and \w cover only ASCII, and it tests listed
+# characters much faster than ranges.
+SPACE = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\p{Z}"
 WORD = r"\p{L}\p{N}_"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
@@ -43,7 +44,7 @@ def text_array(values: Sequence[str]) -> Column:
 
 def collapse_space(text: Column | str) -> Column:
     """Turn each run of white space into one space, without trimming."""
-    return F.regexp_replace(text, f"[{SPACE}]{{2,}}+|[{SPACE}&&[^ ]]", " ")
+    return F.regexp_replace(text, f"[{SPACE}](?:[{SPACE}]++|(?<! ))", " ")
 
 
 def title_case(text: Column | str) -> Column:

@@ -8,16 +8,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockpot.functions.arrays import to_lists
+from stockpot.functions.arrays import sliced_udf
 
 VOCABULARY_SIZE = 50_257
 END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50_256
 IGNORED_LABEL = -100
 
+_TEXTS_AT_ONCE = 2500
+
 
 @cache
 def encoding() -> tiktoken.Encoding:
@@ -34,27 +37,42 @@ def encoding() -> tiktoken.Encoding:
 
 
 def _encode(texts: pa.Array) -> pa.Array:
-    ids = [encoding().encode_to_numpy(text or "", allowed_special="all", disallowed_special=()) for text in texts.to_pylist()]
-    return to_lists(np.concatenate(ids, dtype=np.int32), np.array([len(row) for row in ids]))
+    """Encode each distinct word of a batch once. No token reaches across a space that a visible character follows."""
+    texts = pa.concat_arrays([texts.fill_null("").cast(pa.large_string())])
+    bounds = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1)
+    data = np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1])
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & (data[1:] >= ord("!")) & (data[1:] <= ord("~"))
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), texts.buffers()[2]).dictionary_encode()
+    known = [encoding().encode(word, allowed_special="all") for word in words.dictionary.to_pylist()]
+    ids = pa.array(known, pa.list_(pa.int32())).take(words.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
 
 
-def ids_to_text(ids: np.ndarray) -> str:
-    """The text of token ids, without end-of-text markers."""
-    return encoding().decode(ids[ids != END_OF_TEXT_ID].tolist())
+@cache
+def _token_bytes() -> pa.Array:
+    return pa.array([*map(encoding().decode_single_token_bytes, range(END_OF_TEXT_ID)), b""])
 
 
 def _decode(ids: pa.Array) -> pa.Array:
-    return pa.array([ids_to_text(row.values.to_numpy()) if row.is_valid else None for row in ids], pa.string())
+    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, _token_bytes().take(ids.values)), b"")
+
+
+def ids_to_text(ids: np.ndarray) -> str:
+    """The text of token ids, without end-of-text markers."""
+    return encoding().decode(ids[ids != END_OF_TEXT_ID].tolist())
 
 
 def encode_text(text: Column | str) -> Column:
     """The ids of a whole text, with nothing added. Null counts as empty."""
-    return F.arrow_udf(_encode, "array<int>")(text)
+    return sliced_udf(_encode, "array<int>", _TEXTS_AT_ONCE)(text)
 
 
 def decode_ids(ids: Column | str) -> Column:
     """The text of an array of ids, without end-of-text markers."""
-    return F.arrow_udf(_decode, "string")(ids)
+    return F.make_valid_utf8(F.arrow_udf(_decode, "binary")(ids).cast("string"))
 
 
 def _padded(values: str, length: int, filler: int) -> Column:

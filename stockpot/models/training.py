@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,6 +107,11 @@ def _mini_batches(rows: pa.RecordBatch, epoch: int) -> Iterator[tuple[bool, pa.R
         yield is_training[cuts[index]], rows.slice(cuts[index], cuts[index + 1] - cuts[index])
 
 
+def _share(shards: DataFrame, objective: Objective) -> Broadcast:
+    """Send the objective to the executors once. Like a UDF, it may be any closure."""
+    return shards.sparkSession.sparkContext.broadcast(cloudpickle.dumps(objective))
+
+
 def _scan(
     shards: DataFrame, objective: Broadcast, weights: np.ndarray, epoch: int, rate: float | None
 ) -> tuple[Tally, Tally, np.ndarray]:
@@ -119,10 +124,11 @@ def _scan(
     fields = len(Tally._fields)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        measure = cloudpickle.loads(objective.value)
         local, tallies = start.value.copy(), np.zeros((2, fields))
         for is_training, batch in (part for rows in batches for part in _mini_batches(rows, epoch)):
             with np.errstate(all="ignore"):
-                step = objective.value(local if is_training else start.value, batch, is_training)
+                step = measure(local if is_training else start.value, batch, is_training)
                 worked = np.isfinite(step.loss + (step.gradient.sum() if is_training else 0))
             if worked and is_training:
                 local -= rate * step.gradient
@@ -190,7 +196,7 @@ def fit(
         waited = len(history) - _best_epoch([tally.loss for tally in _watched(history)]) if history else 0
         return len(history) < schedule.epochs and (schedule.patience is None or waited < schedule.patience)
 
-    shared = shards.sparkSession.sparkContext.broadcast(objective)
+    shared = _share(shards, objective)
     if goes_on():
         _, training, weights = _scan(shards, shared, weights, len(history) + 1, schedule.rate(len(history) + 1))
         if not training.examples:
@@ -213,4 +219,4 @@ def fit(
 
 def validate(shards: DataFrame, objective: Objective, weights: np.ndarray) -> Tally:
     """The tally of ``weights`` on the validation rows."""
-    return _scan(shards, shards.sparkSession.sparkContext.broadcast(objective), weights, 0, None)[0]
+    return _scan(shards, _share(shards, objective), weights, 0, None)[0]

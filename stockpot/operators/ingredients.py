@@ -22,19 +22,19 @@ def item_rows(recipes: DataFrame, tidy: bool = False) -> DataFrame:
 
 def count_items(recipes: DataFrame) -> DataFrame:
     """Per item: its ``occurrences``, the ``recipe_count`` and where it is first seen. Works on streams too."""
-    mentions = recipes.select("recipe_id", ingredient_items().alias("items")).selectExpr(
-        "recipe_id",
-        "inline(transform(items, (item, index) -> "
-        "struct(item, index + 1 AS pos, array_position(items, item) = index + 1 AS is_first))) AS (item, pos, is_first)",
-    )
     return (
-        mentions.groupBy("item")
+        recipes.select("recipe_id", ingredient_items().alias("items"))
+        # With an inner explode, Spark would parse the text twice more to drop empty lists beforehand.
+        .selectExpr("*", "posexplode_outer(items) AS (index, item)")
+        .where("item IS NOT NULL")
+        .withColumn("first_pos", F.expr("int(array_position(items, item))"))
+        .groupBy("item")
         .agg(
             F.count("*").alias("occurrences"),
-            F.count_if("is_first").alias("recipe_count"),
-            F.expr("min(struct(recipe_id AS first_recipe_id, pos AS first_pos)) AS first"),
+            F.expr("count_if(first_pos = index + 1) AS recipe_count"),
+            F.min("recipe_id").alias("first_recipe_id"),
+            F.min_by("first_pos", "recipe_id").alias("first_pos"),
         )
-        .select("item", "occurrences", "recipe_count", "first.*")
     )
 
 

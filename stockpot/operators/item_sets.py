@@ -21,6 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SKETCH = ("sketch0", "sketch1", "sketch2", "sketch3")
+_DIFFERING_BITS = " + ".join(f"bit_count(left_{word} ^ right_{word})" for word in SKETCH)
+
+# SQL for the most items that a left and a right set can share, going by their sketches.
+SKETCHED_OVERLAP = f"least(left_size, right_size, (left_size + right_size - ({_DIFFERING_BITS})) div 2)"
 
 # Items are counted in this many hash slots, which bounds the broadcast whatever the vocabulary.
 _FREQUENCY_SLOTS = 2**20
@@ -96,15 +100,9 @@ def item_pair_keys(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def sketched_overlap(left: str, right: str) -> str:
-    """SQL for the most items that two sets, whose columns have these prefixes, can share by their sketches."""
-    differing = " + ".join(f"bit_count({left}_{word} ^ {right}_{word})" for word in SKETCH)
-    return f"least({left}_size, {right}_size, ({left}_size + {right}_size - ({differing})) div 2)"
-
-
-def similarity(overlap: str, left: str, right: str) -> str:
-    """SQL for the Jaccard similarity of two sets, whose columns have these prefixes, at a given overlap."""
-    return f"({overlap}) / ({left}_size + {right}_size - ({overlap}))"
+def similarity(overlap: str) -> str:
+    """SQL for the Jaccard similarity of a left and a right set at a given overlap."""
+    return f"({overlap}) / (left_size + right_size - ({overlap}))"
 
 
 def measure_pairs(pairs: DataFrame, left_sets: DataFrame, right_sets: DataFrame) -> DataFrame:

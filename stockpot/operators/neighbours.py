@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.functions.arrays import concatenated_ranges, list_lengths, list_owners
-from stockpot.operators.item_sets import measure_pairs, prefixed, similarity, sketched_overlap
+from stockpot.operators.item_sets import SKETCHED_OVERLAP, measure_pairs, prefixed, similarity
 from stockpot.operators.ordering import first_per_group
 from stockpot.operators.partitioning import skew_join
 from stockpot.storage import materialize
@@ -103,51 +103,63 @@ def search_by_scan(queries: pa.Table, corpus: DataFrame, count: int) -> DataFram
 
 
 def _beats_bar(overlap: str) -> str:
-    best_case = similarity(overlap, "left", "right")
+    best_case = similarity(overlap)
     return f"{best_case} >= bar AND (bar_id IS NULL OR right_id < bar_id OR {best_case} > bar)"
 
 
-def search_by_index(
-    queries: DataFrame,
-    corpus: DataFrame,
-    keys: Callable[[DataFrame], DataFrame],
-    count: int,
-    floor: float = 0.0,
-    seeds_per_key: int = SEEDS_PER_KEY,
-) -> DataFrame:
-    """Search for any number of queries with joins. Both sides are stored results of ``rarest_first``.
-
-    Each query is first measured against the few most promising sets under each of its ``keys``, which gives it a
-    bar to beat. The other sets under a key are grouped by size and reach, and a query only enters the groups that
-    could beat its bar. Every match from ``floor`` up is found; weaker ones only if they are among the seeds.
-    """
-    probes, postings = prefixed(keys(queries), "left", "key"), keys(corpus)
-    seeds = first_per_group(postings, ["key"], [F.expr("size - reach"), "size", "id"], seeds_per_key).drop("place")
-    sketched = sketched_overlap("left", "right")
-
+def _meet(probes: DataFrame, postings: DataFrame) -> DataFrame:
     # Spark sizes exploded rows like the table that they come from, so it must not choose to broadcast them.
-    tried = skew_join(probes, prefixed(seeds, "right", "key").hint("merge"), "key", salt_by=["left_id"]).where(
-        f"{_OTHER_TITLE} AND {similarity(sketched, 'left', 'right')} >= {floor / 2}D"
-    )
-    leading = materialize(keep_best(measure_pairs(tried, queries, corpus), count))
+    return skew_join(probes, postings.hint("merge"), "key", salt_by=["left_id"])
 
-    bars = leading.where(f"place = {count} AND similarity >= {floor}D").selectExpr(
-        "left_id AS id", "similarity AS bar", "right_id AS bar_id"
-    )
-    barred = prefixed(keys(queries.join(bars, "id", "left").fillna(floor, ["bar"])), "left", "key", "bar", "bar_id")
-    rest = prefixed(postings.join(seeds.hint("merge"), ["key", "id"], "left_anti"), "right", "key")
+
+def _challengers(barred: DataFrame, rest: DataFrame) -> DataFrame:
+    """The pairs that could beat a query's bar. Whole groups of postings are ruled out before any pair is formed."""
     group = ["key", "right_size", "right_reach"]
     groups = rest.groupBy(*group).agg(
         F.min("right_id").alias("right_id"),
         F.expr("if(min(right_title_key) = max(right_title_key), min(right_title_key), NULL) AS only_title_key"),
     )
     entered = (
-        skew_join(barred, groups.hint("merge"), "key", salt_by=["left_id"])
+        _meet(barred, groups)
         .where(f"{_beats_bar('least(left_reach, right_reach)')} AND coalesce(only_title_key != left_title_key, true)")
         .drop("right_id", "only_title_key")
     )
-    challengers = entered.join(rest.hint("merge"), group).where(
-        f"{_OTHER_TITLE} AND {_beats_bar(f'least(left_reach, right_reach, {sketched})')}"
+    overlap = f"least(left_reach, right_reach, {SKETCHED_OVERLAP})"
+    return entered.join(rest.hint("merge"), group).where(f"{_OTHER_TITLE} AND {_beats_bar(overlap)}")
+
+
+def search_by_index(
+    queries: DataFrame, corpus: DataFrame, keys: Callable[[DataFrame], DataFrame], count: int, floor: float = 0.0
+) -> DataFrame:
+    """Search for any number of queries with joins. Both sides are stored results of ``rarest_first``.
+
+    Each query is first measured against the few most promising sets under each of its ``keys``, the seeds, which
+    gives it a bar to beat. It then meets the other sets of crowded keys only where they could beat that bar. Every
+    match from ``floor`` up is found; weaker ones only if they are among the seeds.
+    """
+    seeds = postings = keys(corpus)
+    crowds, crowd_count = materialize_counted(
+        postings.groupBy("key").count().where(f"count > {SEEDS_PER_KEY}").selectExpr("key", "true AS crowded")
+    )
+    if crowd_count:
+        marked = skew_join(postings, crowds, "key", "left", salt_by=["id"])
+        crowded = materialize(marked.where("crowded"))
+        promising = first_per_group(crowded, ["key"], [F.expr("size - reach"), "size", "id"], SEEDS_PER_KEY)
+        seeds = marked.where("crowded IS NULL").unionByName(promising.drop("place"))
+
+    tried = _meet(prefixed(keys(queries), "left", "key"), prefixed(seeds, "right", "key")).where(
+        f"{_OTHER_TITLE} AND {similarity(SKETCHED_OVERLAP)} >= {floor / 2}D"
+    )
+    leading = keep_best(measure_pairs(tried, queries, corpus), count)
+    if not crowd_count:
+        return leading
+
+    leading = materialize(leading)
+    bars = leading.where(f"place = {count} AND similarity >= {floor}D").selectExpr(
+        "left_id AS id", "similarity AS bar", "right_id AS bar_id"
     )
+    barred = keys(queries.join(bars, "id", "left").fillna(floor, ["bar"])).join(crowds, "key", "left_semi")
+    rest = crowded.join(promising, ["key", "id"], "left_anti")
+    challengers = _challengers(prefixed(barred, "left", "key", "bar", "bar_id"), prefixed(rest, "right", "key"))
     found = measure_pairs(challengers, queries, corpus).unionByName(leading, allowMissingColumns=True)
     return keep_best(found.select("left_id", "right_id", "similarity").distinct(), count)

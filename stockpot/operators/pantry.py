@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.ingredients import ingredient_items
 from stockpot.functions.text import fold, text_array
+from stockpot.operators.partitioning import spread
 
 PANTRY_SIZE = 4
 
@@ -46,9 +47,9 @@ def _subsets(rows: DataFrame, width: int) -> DataFrame:
     rows = rows.selectExpr("*", "0L AS subset", f"filter(array(0L, {bits or 1}), bit -> mask & bit = bit) AS bits")
     for _ in range(PANTRY_SIZE):
         # Bits are taken in rising order, and a turn may only be passed before the first, so no subset comes twice.
-        rows = rows.withColumn("bit", F.expr("explode(filter(bits, bit -> bit > subset OR subset = 0))"))
-        rows = rows.withColumn("subset", F.expr("subset + bit"))
-    return rows.where("subset > 0").drop("bit", "bits")
+        taken = rows.selectExpr("*", "explode_outer(bits) AS bit").where("bit > subset OR subset = 0")
+        rows = taken.selectExpr("* EXCEPT (subset, bit)", "subset + bit AS subset")
+    return rows.where("subset > 0").drop("bits")
 
 
 def fill_pantries(requests: DataFrame, listed: Sequence[str]) -> DataFrame:
@@ -91,7 +92,8 @@ def best_recipes(pantries: DataFrame, recipes: DataFrame, listed: Sequence[str])
         .groupBy("mask")
         .agg(F.min("recipe").alias("recipe"))
     )
-    smallest = _subsets(smallest_per_mask, len(listed)).groupBy("subset").agg(F.min("recipe").alias("recipe"))
+    subsets = _subsets(spread(smallest_per_mask, "mask"), len(listed))
+    smallest = subsets.groupBy("subset").agg(F.min("recipe").alias("recipe"))
     # With 25 listed items there are at most 15,275 subsets to broadcast.
     options = _subsets(pantries.select("mask").distinct(), len(listed)).join(F.broadcast(smallest), "subset")
     return (

@@ -28,7 +28,10 @@ def is_small(rows: DataFrame) -> bool:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a small input before costly per-row work. Large inputs are not shuffled."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys) if is_small(rows) else rows
+    if not is_small(rows):
+        return rows
+    # Hashing the keys once more keeps Spark from reusing an earlier shuffle on them, which it may have coalesced.
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*keys))
 
 
 def skew_join(

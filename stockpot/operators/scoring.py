@@ -18,7 +18,7 @@ PERPLEXITY_POSITIONS = 400
 # What BLEU counts in place of zero matches of one order.
 BLEU_SMOOTHING = 0.1
 
-_WORD_OR_SYMBOL = f"[{WORD}]+|[^{SPACE}]"
+_WORD_OR_SYMBOL = f"[{WORD}]++|[^{SPACE}]"
 _ASCII_WORD = "[a-z0-9]+"
 
 

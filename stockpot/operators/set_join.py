@@ -48,13 +48,13 @@ def _keys(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _candidates(smaller: DataFrame, larger: DataFrame, threshold: Fraction) -> DataFrame:
-    overlap = f"least(left_reach, right_reach, {item_sets.sketched_overlap('left', 'right')})"
+    overlap = f"least(left_reach, right_reach, {item_sets.SKETCHED_OVERLAP})"
     # Spark sizes exploded rows like the table that they come from, so it must not choose to broadcast them.
     left = item_sets.prefixed(smaller.where("as_smaller"), "left", "key").hint("merge")
     return (
         skew_join(item_sets.prefixed(larger, "right", "key"), left, "key", salt_by=["right_id"])
         .where("left_size < right_size OR (left_size = right_size AND left_id < right_id)")
-        .where(f"{item_sets.similarity(overlap, 'left', 'right')} >= {float(threshold)}D")
+        .where(f"{item_sets.similarity(overlap)} >= {float(threshold)}D")
         .select("left_id", "right_id")
     )
 

@@ -1,10 +1,8 @@
 import hashlib
 from collections import defaultdict
-from pathlib import Path
+from itertools import product
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from stockpot.plans import corpus, ingestion
 from stockpot.sources.manifest import load_manifest, save_manifest
@@ -105,9 +103,8 @@ def test_stages_are_counted(spark, tables):
     assert_same_rows(corpus.stage_counts(spark, tables.dir), expected)
 
 
-@settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.text(' ,"\\\r\n\t#\0\ufeffaé🍲', min_size=1), min_size=30, max_size=60))
-def test_a_manifest_gives_back_any_text(spark, texts):
+def test_a_manifest_gives_back_any_text(spark):
+    texts = ["".join(text) for length in (1, 2, 3) for text in product(' ,"\\\r\n\t#\0\ufeffa🍲', repeat=length)]
     columns = ("title", "ingredients", "instructions", "image_name", "image_path")
     rows = [{"recipe_id": number, **dict.fromkeys(columns, text)} for number, text in enumerate(texts)]
     store = Store(spark)
@@ -126,6 +123,6 @@ def test_a_manifest_has_a_header_and_replaces_the_one_before(spark, odd, own, ou
     ]
 
 
-def test_a_missing_table_is_named(spark, tmp_path: Path):
+def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="recipe_files"):
         ingestion.ingest_recipe_files(spark, str(tmp_path))

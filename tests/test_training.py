@@ -1,0 +1,62 @@
+"""The training loop, on a model with one weight that should move to the mean of its batches."""
+
+import math
+
+import numpy as np
+import pytest
+
+from stockpot.models import training
+from stockpot.models.training import Schedule, Step
+from stockpot.storage import Store
+from tests.support import assert_same_rows, rows_of
+
+
+class StoppedStore(Store):
+    """A store whose application dies while it writes the third checkpoint."""
+
+    def save_arrays(self, name, **arrays):
+        if name == training.CHECKPOINT and len(arrays["history"]) == 3:
+            raise InterruptedError
+        super().save_arrays(name, **arrays)
+
+
+def shards(spark, training_values, validation_values):
+    rows = [("train", number, value) for number, value in enumerate(training_values)]
+    rows += [("val", number, value) for number, value in enumerate(validation_values)]
+    return training.shard_batches(spark.createDataFrame(rows, "split string, batch bigint, value double"))
+
+
+def fit(rows, schedule, store):
+    def squared_error(weights, batch, _with_gradient):
+        errors = weights[0] - np.asarray(batch["value"])
+        return Step((errors**2).sum(), math.nan, len(errors), errors.mean(keepdims=True))
+
+    return training.fit(rows, squared_error, np.zeros(1), schedule, store)
+
+
+def test_a_resumed_training_ends_where_an_unbroken_one_does(spark, output):
+    rows, schedule = shards(spark, [1.0, 3.0] * 10, [2.0]), Schedule(4, 0.2)
+    unbroken, history = fit(rows, schedule, Store(spark))
+    with pytest.raises(InterruptedError):
+        fit(rows, schedule, StoppedStore(spark, output))
+    resumed, resumed_history = fit(rows, schedule, Store(spark, output))
+    assert resumed == unbroken
+    assert_same_rows(resumed_history, rows_of(history))
+    assert Store(spark, output).latest(training.CHECKPOINT).endswith("v00004")
+
+
+def test_training_stops_early_and_keeps_the_best_weights(spark, as_if_large):
+    weights, history = fit(shards(spark, [10.0], [1.0]), Schedule(20, 0.1, patience=2), Store(spark))
+    assert weights == pytest.approx([1.0])
+    assert sorted(history.where("split = 'val'").select("epoch", "is_best").collect()) == [(1, True), (2, False), (3, False)]
+
+
+def test_failed_batches_are_counted_and_skipped(spark):
+    weights, history = fit(shards(spark, [math.nan, 4.0, math.inf], []), Schedule(1, 0.5), Store(spark))
+    assert weights == pytest.approx([2.0])
+    assert history.select("batches", "failed", "loss", "accuracy").collect() == [(3, 2, 16.0, None)]
+
+
+def test_training_needs_a_usable_batch(spark):
+    with pytest.raises(ValueError, match="no usable"):
+        fit(shards(spark, [math.nan], [1.0]), Schedule(1, 0.5), Store(spark))

@@ -1,9 +1,12 @@
 from collections import Counter
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stockpot.functions.pixels import as_tensor
+from stockpot.functions.tokens import encode_text
 from stockpot.plans import training_data
 from stockpot.sources.manifest import load_manifest
 from stockpot.storage import Store
@@ -38,6 +41,13 @@ def test_texts_are_encoded_and_decoded(spark, tables):
     assert_same_rows(training_data.tokenize_texts(spark, tables.dir), expected)
 
 
+def test_encoding_word_by_word_changes_no_token(spark):
+    parts = [" ", "\n", "\u00a0", "a", "'s", "7", ".", "é", "<|endoftext|>"]
+    texts = ["".join(text) for length in range(5) for text in product(parts, repeat=length)]
+    encoded = spark.createDataFrame(pa.table({"text": texts})).select("text", encode_text("text").alias("ids"))
+    assert all(row["ids"] == plain.token_ids(row["text"]) for row in rows_of(encoded))
+
+
 def test_main_model_inputs(spark, tables):
     recipes = tables.keyed("recipes").items()
     expected = [{"recipe_id": recipe_id, **model_inputs(plain.recipe_text(recipe), 512)} for recipe_id, recipe in recipes]
