@@ -89,7 +89,8 @@ def _ask(options: argparse.Namespace) -> None:
         request |= {"entries": options.values, "title_term": " ".join(options.values)}
     spark = build_session(options.master)
     store, (job, reports) = Store(spark), _ANSWERED_BY[options.kind]
-    job(spark, options.data, store.folder, store.save("request", spark.createDataFrame([request], SCHEMAS["cook_requests"])))
+    requests = store.save("request", spark.createDataFrame([request], SCHEMAS["cook_requests"]))
+    job(spark, options.data, store.folder, requests)
     report = find_request_report(store, reports, request["request_id"])
     if report is None:
         _, listed = pantry.offered_items(Tables(spark, options.data))

@@ -93,5 +93,6 @@ def encode_png(rgb: np.ndarray) -> bytes:
     height, width, _ = rgb.shape
     rows = rgb.reshape(height, -1)
     lines = np.insert(np.diff(rows, axis=0, prepend=np.uint8(0)), 0, _UP, axis=1)
-    chunks = (b"IHDR" + _HEADER.pack(width, height, 8, _RGB, 0, 0, 0), b"IDAT" + zlib.compress(lines.tobytes()), b"IEND")
+    header = _HEADER.pack(width, height, 8, _RGB, 0, 0, 0)
+    chunks = (b"IHDR" + header, b"IDAT" + zlib.compress(lines.tobytes()), b"IEND")
     return SIGNATURE + b"".join(struct.pack(">I", len(c) - 4) + c + struct.pack(">I", zlib.crc32(c)) for c in chunks)

@@ -29,7 +29,9 @@ _DOUBLE_SUFFIXES = {
     "biliti": "ble",
 }
 _DERIVATIONS = {"icate": "ic", "ative": "", "alize": "al", "iciti": "ic", "ical": "ic", "ful": "", "ness": ""}
-_LAST_SUFFIXES = dict.fromkeys("al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split(), "")
+_LAST_SUFFIXES = dict.fromkeys(
+    "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split(), ""
+)
 
 
 def _shape(word: str) -> str:

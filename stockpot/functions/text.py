@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from string import Formatter
 
@@ -38,8 +39,8 @@ def find_all(text: Column | str, pattern: str, group: int = 0) -> Column:
 
 
 def text_array(values: Sequence[str]) -> Column:
-    """A constant array of strings, possibly empty."""
-    return F.lit(list(values)).cast("array<string>")
+    """A constant array of strings, possibly empty. It crosses to the JVM as one value rather than one by one."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
 def collapse_space(text: Column | str) -> Column:

@@ -13,5 +13,6 @@ from stockpot import plans
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job that a module of :mod:`stockpot.plans` exports."""
-    modules = (importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__))
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    modules = (importlib.import_module(entry.name) for entry in found)
     return {name: getattr(module, name) for module in modules for name in getattr(module, "__all__", ())}

@@ -49,10 +49,10 @@ class Tally(NamedTuple):
 
     batches: float
     failed: float
-    examples: float
-    targets: float
-    loss_sum: float
-    hits: float
+    examples: float = 0
+    targets: float = 0
+    loss_sum: float = 0
+    hits: float = 0
 
     @property
     def loss(self) -> float:
@@ -78,7 +78,9 @@ class Schedule:
         return self.learning_rate * (1 - (epoch - 1) / self.epochs) if epoch <= self.epochs else None
 
 
-def sum_over_tasks(rows: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+def sum_over_tasks(
+    rows: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
+) -> np.ndarray:
     """Add up the vector of ``size`` numbers that ``summarize`` makes of each partition."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +99,8 @@ def sum_over_tasks(rows: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch
 def shard_batches(examples: DataFrame) -> DataFrame:
     """Store examples so that the rows of each ``split`` and ``batch`` lie together, with batches in random order."""
     shards = examples.repartition(shuffle_width(examples.sparkSession), "split", "batch")
-    return materialize(shards.sortWithinPartitions("split", random_key("order", "batch"), F.xxhash64(*examples.columns)))
+    order = ["split", random_key("order", "batch"), F.xxhash64(*examples.columns)]
+    return materialize(shards.sortWithinPartitions(*order))
 
 
 def _mini_batches(rows: pa.RecordBatch, epoch: int) -> Iterator[tuple[bool, pa.RecordBatch]]:
@@ -130,10 +133,12 @@ def _scan(
             with np.errstate(all="ignore"):
                 step = measure(local if is_training else start.value, batch, is_training)
                 worked = np.isfinite(step.loss + (step.gradient.sum() if is_training else 0))
-            if worked and is_training:
+            if not worked:
+                tallies[int(is_training)] += Tally(batches=1, failed=1)
+                continue
+            tallies[int(is_training)] += Tally(1, 0, batch.num_rows, step.targets, step.loss, step.hits)
+            if is_training:
                 local -= rate * step.gradient
-            tally = Tally(1, 0, batch.num_rows, step.targets, step.loss, step.hits) if worked else Tally(1, 1, 0, 0, 0, 0)
-            tallies[int(is_training)] += tally
         return np.concatenate([tallies.ravel(), (local - start.value).ravel() * Tally(*tallies[1]).examples])
 
     rows = shards if rate else shards.where(F.col("split") == VALIDATION)

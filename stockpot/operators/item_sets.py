@@ -55,7 +55,11 @@ def rarest_first(sets: DataFrame, corpus: DataFrame) -> DataFrame:
         .selectExpr("*", slot)
         .join(F.broadcast(frequencies), "slot", "left")
         .groupBy(*others)
-        .agg(F.expr("sort_array(collect_list(struct(count, item))).item AS items"), F.expr("int(count(*)) size"), *sketch)
+        .agg(
+            F.expr("sort_array(collect_list(struct(count, item))).item AS items"),
+            F.expr("int(count(*)) AS size"),
+            *sketch,
+        )
     )
 
 
@@ -95,7 +99,10 @@ def item_pair_keys(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .selectExpr(*others, "classes", "index", "second", "explode(slice(hashes, 1, index)) AS first")
         .where("pmod(first, classes) = pmod(second, classes)")
         .selectExpr(
-            *others, "classes", "xxhash64(classes, first, second) AS key", "least(size, classes + size - index) AS reach"
+            *others,
+            "classes",
+            "xxhash64(classes, first, second) AS key",
+            "least(size, classes + size - index) AS reach",
         )
     )
 

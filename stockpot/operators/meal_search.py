@@ -49,7 +49,8 @@ def deal_plans(recipes: DataFrame, decks: int, attempts: int, seed: int = SEED)
     meals = (
         recipes.sparkSession.range(decks * attempts if available else 0)
         .withColumns({"size": F.least(size, F.lit(available)), "stream": random_key("plan", "id", seed=seed)})
-        .selectExpr(f"id div {attempts} AS deck", f"int(id % {attempts}) + 1 AS attempt", f"explode({positions}) AS pos")
+        .withColumn("pos", F.explode(F.expr(positions)))
+        .selectExpr(f"id div {attempts} AS deck", f"int(id % {attempts}) + 1 AS attempt", "pos")
         .join(numbered, "pos")
     )
     return assemble_plans(meals.withColumn("slot", F.col("pos")), ["deck", "attempt"]).drop("amounts")

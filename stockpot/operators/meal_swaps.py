@@ -23,7 +23,7 @@ from stockpot.functions.nutrition import GOOD_SCORE, MACROS, plan_score, score_m
 from stockpot.operators.bounded import collect_if_small
 from stockpot.operators.meals import recipe_amounts
 from stockpot.operators.ordering import first_per_group
-from stockpot.operators.partitioning import skew_join, spread
+from stockpot.operators.partitioning import fan_out, skew_join
 from stockpot.storage import materialize, materialize_counted
 
 MIN_GAIN = 1e-9
@@ -89,7 +89,7 @@ def _descend(plans: DataFrame, pool: Broadcast) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_pylist([improve(row) for row in batch.to_pylist()], batch.schema)
 
-    rows = spread(plans, "request_id").withColumn("moved", F.lit(False))
+    rows = fan_out(plans, "request_id").withColumn("moved", F.lit(False))
     return rows.mapInArrow(run, rows.schema).drop("offers")
 
 
@@ -135,11 +135,13 @@ def _openings(plans: DataFrame, cells: Broadcast) -> DataFrame:
 
         slots = pa.list_(pa.struct({"other": pa.list_(pa.float64()), "cells": pa.list_(pa.int64())}))
         for batch in batches:
-            yield batch.append_column("slots", pa.array([list(openings(_Plan(row))) for row in batch.to_pylist()], slots))
+            found = [list(openings(_Plan(row))) for row in batch.to_pylist()]
+            yield batch.append_column("slots", pa.array(found, slots))
 
     schema = f"{plans.schema.toDDL()}, slots array<struct<other: array<double>, cells: array<bigint>>>"
     return (
-        plans.mapInArrow(run, schema)
+        fan_out(plans, "request_id")
+        .mapInArrow(run, schema)
         .selectExpr("request_id", "targets", "recipe_ids", "score", "posexplode(slots) AS (slot, opening)")
         .selectExpr("* EXCEPT (opening)", "opening.other", "explode(opening.cells) AS cell")
     )

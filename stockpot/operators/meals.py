@@ -106,9 +106,9 @@ def plan_reports(plans: DataFrame, recipes: DataFrame, files: DataFrame) -> Data
     )
 
     def line(comparison: Column) -> Column:
-        fields = {name: comparison[name] for name in ("total", "target", "unit", "difference", "percent_off", "direction")}
+        shown = ("total", "target", "unit", "difference", "percent_off", "direction")
         template = "  {name}: {total} / {target} {unit}, difference {difference} {unit} ({percent_off}% {direction})\n"
-        return render(template, name=F.initcap(comparison["macro"]), **fields)
+        return render(template, name=F.initcap(comparison["macro"]), **{name: comparison[name] for name in shown})
 
     report = render(
         "Meal Plan\n\n{menu}\nTotals against targets:\n{lines}",

@@ -18,11 +18,11 @@ from stockpot.functions.arrays import concatenated_ranges, list_lengths, list_ow
 from stockpot.operators.item_sets import SKETCHED_OVERLAP, measure_pairs, prefixed, similarity
 from stockpot.operators.ordering import first_per_group
 from stockpot.operators.partitioning import skew_join
-from stockpot.storage import materialize
+from stockpot.storage import materialize, materialize_counted
 
 SEEDS_PER_KEY = 24
 
-_SCORED_AT_ONCE = 1_000_000
+_SCORED_AT_ONCE = 300_000
 _OTHER_TITLE = "left_title_key IS DISTINCT FROM right_title_key"
 
 
@@ -60,7 +60,8 @@ class _Leaders:
         sizes = list_lengths(rows["items"])
         shared = self._shared(rows["items"], sizes)
         bar, last = self.scores[:, -1], self.matches[:, -1]
-        row, query = np.nonzero(shared >= np.maximum(1, np.floor(bar * self.sizes)).astype(np.int64))
+        needed = np.ceil(bar / (1 + bar) * (self.sizes + sizes.min()) - 1e-6).clip(1).astype(np.int64)
+        row, query = np.divmod(np.flatnonzero(shared >= needed), len(self.ids))
         overlap, ids = shared[row, query], np.asarray(rows["id"])[row]
         scores = overlap / (sizes[row] + self.sizes[query] - overlap)
         enters = (scores > bar[query]) | ((scores == bar[query]) & (ids < last[query]))
@@ -92,6 +93,8 @@ def search_by_scan(queries: pa.Table, corpus: DataFrame, count: int) -> DataFram
         # Short steps at first raise the bar before many rows are measured against it.
         step = 8
         for batch in batches:
+            # Rows of like size need a like overlap, so one comparison rules most of them out.
+            batch = batch.take(np.argsort(list_lengths(batch["items"]), kind="stable"))
             while batch.num_rows:
                 step = min(2 * step, longest_step)
                 leaders.consider(batch.slice(0, step))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.ingredients import ingredient_items
 from stockpot.functions.text import fold, text_array
-from stockpot.operators.partitioning import spread
+from stockpot.operators.partitioning import fan_out
 
 PANTRY_SIZE = 4
 
@@ -53,7 +53,7 @@ def _subsets(rows: DataFrame, width: int) -> DataFrame:
 
 
 def fill_pantries(requests: DataFrame, listed: Sequence[str]) -> DataFrame:
-    """Add the cleaned entries as ``typed``, the first four listed ones as ``pantry`` and, if it is full, its ``mask``."""
+    """Add the cleaned entries as ``typed``, the first four listed ones as ``pantry`` and, if full, its ``mask``."""
     offer = text_array(listed)
     accepted = F.array_distinct(F.filter("typed", lambda item: F.array_contains(offer, item)))
     return (
@@ -85,14 +85,14 @@ def pantry_items(listed: Sequence[str]) -> Column:
 
 
 def best_recipes(pantries: DataFrame, recipes: DataFrame, listed: Sequence[str]) -> DataFrame:
-    """Per distinct ``mask`` of ``pantries``: the recipe with most ``matches``, then fewest ``missing``, then lowest id."""
+    """Per distinct pantry ``mask``: the recipe with most ``matches``, then fewest ``missing``, then lowest id."""
     smallest_per_mask = (
         recipes.select("recipe_id", F.array_distinct(ingredient_items()).alias("items"))
         .select(_mask(F.col("items"), listed).alias("mask"), F.expr("struct(size(items) AS size, recipe_id) AS recipe"))
         .groupBy("mask")
         .agg(F.min("recipe").alias("recipe"))
     )
-    subsets = _subsets(spread(smallest_per_mask, "mask"), len(listed))
+    subsets = _subsets(fan_out(smallest_per_mask, "mask"), len(listed))
     smallest = subsets.groupBy("subset").agg(F.min("recipe").alias("recipe"))
     # With 25 listed items there are at most 15,275 subsets to broadcast.
     options = _subsets(pantries.select("mask").distinct(), len(listed)).join(F.broadcast(smallest), "subset")

@@ -26,12 +26,17 @@ def is_small(rows: DataFrame) -> bool:
     return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size())) < limit
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a small input before costly per-row work. Large inputs are not shuffled."""
-    if not is_small(rows):
-        return rows
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows to all cores before work that costs far more than their bytes suggest."""
+    spark = rows.sparkSession
+    width = spark.sparkContext.defaultParallelism if is_small(rows) else shuffle_width(spark)
     # Hashing the keys once more keeps Spark from reusing an earlier shuffle on them, which it may have coalesced.
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*keys))
+    return rows.repartition(width, F.xxhash64(*keys))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Like :func:`fan_out`, but only for small inputs. A large one has enough splits and is not shuffled."""
+    return fan_out(rows, *keys) if is_small(rows) else rows
 
 
 def skew_join(

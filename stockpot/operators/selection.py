@@ -58,7 +58,8 @@ def pick_by_image_name(candidates: DataFrame, patterns: Sequence[str], size: int
     """The first recipe for each image name pattern, topped up to ``size``."""
     candidates = materialize(candidates.select("recipe_id", "image_name", "image_path"))
     picks = match_image_names(candidates, patterns).withColumn("matched_id", F.col("recipe_id"))
-    return top_up(picks, candidates, "image_name", size).select("slot", "pattern", "matched_id", "recipe_id", "image_path")
+    slots = top_up(picks, candidates, "image_name", size)
+    return slots.select("slot", "pattern", "matched_id", "recipe_id", "image_path")
 
 
 def pick_files(files: DataFrame, size: int) -> DataFrame:

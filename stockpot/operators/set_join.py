@@ -119,7 +119,7 @@ def families(
     """Each recipe's ``family_id``, the lowest id that it reaches through similar pairs, and ``family_size``."""
     members, sets = _distinct_sets(recipes, min_items)
     components = connected_components(_spanning_links(sets, threshold, crowd_size))
-    placed = sets.join(components, "id", "left").selectExpr("digest", "id", "copies", "coalesce(component, id) component")
+    placed = sets.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     totals = placed.groupBy("component").agg(F.min("id").alias("family_id"), F.sum("copies").alias("family_size"))
     by_set = skew_join(placed, totals, "component", salt_by=["id"])
     return skew_join(members, by_set, "digest", "left", salt_by=["recipe_id"]).selectExpr(

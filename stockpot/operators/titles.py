@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.functions.text import fold, text_array
-from stockpot.operators.partitioning import skew_join, spread
-from stockpot.storage import materialize
+from stockpot.operators.partitioning import fan_out, skew_join
 
 # Words that tell kinds of dishes apart, in the order in which samples cover them.
 DISH_KEYWORDS = ("turkey", "pork", "shrimp", "chicken", "beef", "salad", "soup", "pasta", "dessert", "bread")
 
+# Terms are filed by their first characters, hashed into a fixed number of slots that bounds the broadcast.
 _HEAD = 4
+_HEAD_SLOTS = 2**20
 
 
 def titles_containing(recipes: DataFrame, terms: Sequence[str]) -> DataFrame:
@@ -29,23 +30,24 @@ def _first_per_term(terms: DataFrame, recipes: DataFrame) -> DataFrame:
     Testing each term against each title would be quadratic. Instead, every title position looks up how long the
     terms are that begin like it, and gives its substrings of those lengths, which an equi-join can match.
     """
-    heads = materialize(
-        terms.groupBy(F.expr(f"left(term, if(length(term) < {_HEAD}, 1, {_HEAD})) AS head")).agg(
-            F.expr("collect_set(length(term)) AS lengths")
-        )
-    )
-    titles = (
-        recipes.where("title IS NOT NULL").groupBy(F.lower("title").alias("title")).agg(F.min("recipe_id").alias("id"))
+    slot = f"pmod(xxhash64(head), {_HEAD_SLOTS}) AS slot"
+    lengths = (
+        terms.where("term IS NOT NULL")
+        .selectExpr("length(term) AS length", f"left(term, if(length(term) < {_HEAD}, 1, {_HEAD})) AS head")
+        .groupBy(F.expr(slot))
+        .agg(F.expr("bit_or(shiftleft(1L, length % 64)) AS length_bits"), F.max("length").alias("longest"))
     )
+    titled = recipes.where("title IS NOT NULL")
+    titles = titled.groupBy(F.lower("title").alias("title")).agg(F.min("recipe_id").alias("id"))
     # One position past the end is the empty head, which lets the empty term match every title.
-    positions = (
-        spread(titles, "title")
+    return (
+        fan_out(titles, "title")
         .selectExpr("*", "explode(sequence(1, length(title) + 1)) AS start")
         .selectExpr("*", f"explode(array(substr(title, start, 1), substr(title, start, {_HEAD}))) AS head")
-    )
-    return (
-        skew_join(positions, heads, "head", salt_by=["id", "start"])
-        .selectExpr("id", "title", "start", "explode(lengths) AS length")
+        .selectExpr("*", slot)
+        .join(F.broadcast(lengths), "slot")
+        .selectExpr("*", "explode(sequence(0, least(longest, length(title) - start + 1))) AS length")
+        .where("getbit(length_bits, length % 64) = 1")
         .groupBy(F.expr("substr(title, start, length) AS term"))
         .agg(F.min("id").alias("recipe_id"))
     )

@@ -51,10 +51,6 @@ def classifier_examples(tables: Tables) -> DataFrame:
     return _examples(tables.read("recipes"), tables)
 
 
-def _example_titles(tables: Tables) -> DataFrame:
-    return materialize(classifier_examples(tables).select("recipe_id", "title"))
-
-
 def recipe_lookup(tables: Tables, store: Store) -> DataFrame:
     """The labelled examples, built unless the store already has them."""
 
@@ -88,24 +84,29 @@ def materialize_recipe_lookup(spark: SparkSession, data_dir: str, output_dir: st
     return recipe_lookup(Tables(spark, data_dir), Store(spark, output_dir))
 
 
+def _recipe_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir).read("recipes").select("recipe_id")
+
+
 def sample_exact(spark: SparkSession, data_dir: str, share: Fraction = Fraction(3, 5)) -> DataFrame:
     """Draw a repeatable sample of exactly 60% of the recipes, rounded down."""
-    return sampling.draw_sample(Tables(spark, data_dir).read("recipes").select("recipe_id"), RECIPE_KEY, share)
+    return sampling.draw_sample(_recipe_ids(spark, data_dir), RECIPE_KEY, share)
 
 
 def split_ordered(spark: SparkSession, data_dir: str, training_share: Fraction = Fraction(4, 5)) -> DataFrame:
     """Split the recipes in source order: the first 80% for training and the rest for validation."""
-    return sampling.split_in_order(Tables(spark, data_dir).read("recipes").select("recipe_id"), RECIPE_KEY, training_share)
+    return sampling.split_in_order(_recipe_ids(spark, data_dir), RECIPE_KEY, training_share)
 
 
 def split_random(spark: SparkSession, data_dir: str, training_share: Fraction = Fraction(9, 10)) -> DataFrame:
     """Split the recipes at random: exactly 90%, rounded down, for training and the rest for validation."""
-    return sampling.split_at_random(Tables(spark, data_dir).read("recipes").select("recipe_id"), RECIPE_KEY, training_share)
+    return sampling.split_at_random(_recipe_ids(spark, data_dir), RECIPE_KEY, training_share)
 
 
 def split_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out a fifth of the pictured recipes in proportion to each title. Titles that occur once stay in training."""
-    return sampling.split_by_class(_example_titles(Tables(spark, data_dir)), RECIPE_KEY, "title", VALIDATION_SHARE)
+    examples = classifier_examples(Tables(spark, data_dir)).select("recipe_id", "title")
+    return sampling.split_by_class(examples, RECIPE_KEY, "title", VALIDATION_SHARE)
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,10 @@ def pair_with_truth(spark: SparkSession, data_dir: str) -> DataFrame:
 def bleu4(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each generated recipe with smoothed sentence BLEU-4."""
     return scoring.with_bleu(text_pairs(Tables(spark, data_dir))).selectExpr(
-        "generation_id", "size(generated_words) AS generated_tokens", "size(true_words) AS true_tokens", "bleu4 AS score"
+        "generation_id",
+        "size(generated_words) AS generated_tokens",
+        "size(true_words) AS true_tokens",
+        "bleu4 AS score",
     )
 
 
@@ -124,9 +127,9 @@ def format_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score and report each run's output once titles are enforced: BLEU-4, ROUGE-L, METEOR, perplexity, title F1."""
-    tables = Tables(spark, data_dir)
+    tables, store = Tables(spark, data_dir), Store(spark, output_dir)
     pairs = text_pairs(tables, repair.with_titled_text(tables.generations()))
-    return score_runs(pairs, tables.read("token_scores"), tables, Store(spark, output_dir), "title_f1", 4).drop("dishes")
+    return score_runs(pairs, tables.read("token_scores"), tables, store, "title_f1", 4).drop("dishes")
 
 
 def run_scoring_raw(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -153,8 +156,8 @@ def repair_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     # Most texts come through a step unchanged, so each distinct text of a generation is scored only once.
     distinct_texts = (
         repair.with_titled_text(repaired)
-        .selectExpr("run_id", "true_text", "map('raw', generated_text, 'titled', coalesce(text, ''), 'repaired', repaired) AS texts")
-        .selectExpr("*", "explode(array_distinct(map_values(texts))) AS generated_text")
+        .withColumn("texts", F.expr("map('raw', generated_text, 'titled', coalesce(text, ''), 'repaired', repaired)"))
+        .selectExpr("run_id", "true_text", "texts", "explode(array_distinct(map_values(texts))) AS generated_text")
         .selectExpr(
             "* EXCEPT (texts)",
             "map_keys(map_filter(texts, (variant, text) -> text = generated_text)) AS variants",
@@ -163,7 +166,8 @@ def repair_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         scoring.with_bleu(distinct_texts)
-        .select("run_id", "changed", "bleu4", *scoring.format_flags("generated_text"), F.explode_outer("variants").alias("variant"))
+        .select("run_id", "changed", "bleu4", *scoring.format_flags("generated_text"), "variants")
+        .withColumn("variant", F.explode_outer("variants"))
         .groupBy("run_id", "variant")
         .agg(
             F.count("*").alias("pairs"),

@@ -35,9 +35,13 @@ def ingested_records(tables: Tables, store: Store) -> DataFrame:
     return store.save("records", deliveries.accepted_records(files))
 
 
+def _unpacked(tables: Tables) -> DataFrame:
+    return unpack_archives(spread(tables.read("image_archives"), "archive_id"))
+
+
 def stored_members(tables: Tables, store: Store) -> DataFrame:
     """The files inside the archives, unpacked unless the store already has them."""
-    unpacked = store.reuse("archive_members", lambda: unpack_archives(spread(tables.read("image_archives"), "archive_id")))
+    unpacked = store.reuse("archive_members", lambda: _unpacked(tables))
     if not store.latest("unreadable_archives"):
         save_rejects(unpacked.where("error IS NOT NULL").select("archive_id", "error"), store, "unreadable_archives")
     return unpacked.where("error IS NULL").drop("error")
@@ -76,8 +80,7 @@ def refresh_image_index(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     tables, store = Tables(spark, data_dir), Store(spark, output_dir)
     index = store.reuse("image_index", lambda: catalog.start_index(tables.read("image_files")))
-    members = unpack_archives(spread(tables.read("image_archives"), "archive_id"))
-    return store.save("image_index", catalog.merge_into_index(index, members))
+    return store.save("image_index", catalog.merge_into_index(index, _unpacked(tables)))
 
 
 def write_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

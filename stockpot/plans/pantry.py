@@ -16,10 +16,18 @@ from stockpot.sources.reports import save_request_reports
 from stockpot.sources.tables import Tables
 from stockpot.storage import Store, materialize
 
-__all__ = ["validate_pantries", "suggest_pantry_recipes", "shopping_list", "pantry_answer_table", "write_pantry_reports"]
+__all__ = [
+    "validate_pantries",
+    "suggest_pantry_recipes",
+    "shopping_list",
+    "pantry_answer_table",
+    "write_pantry_reports",
+]
 
 REPORTS = "pantry_reports"
 
+_SUGGESTION = ("request_id", "pantry", "status", "recipe_id", "title", "matches", "missing", "needed", "image_path")
+
 
 def offered_items(tables: Tables) -> tuple[list[Row], list[str]]:
     """The ranking of the commonest items, and those items: the only ones that a pantry may hold."""
@@ -48,7 +56,7 @@ def _reported_suggestions(tables: Tables, store: Store) -> DataFrame:
         skew_join(pantries, choices, "mask", "left", salt_by=["request_id"])
         .withColumn("needed", F.expr("sort_array(array_except(items, pantry))"))
         .withColumn("report", F.when(F.expr("status = 'ok'"), pantry_report(ranking, RANKING_SIZE)))
-        .select("request_id", "pantry", "status", "recipe_id", "title", "matches", "missing", "needed", "image_path", "report")
+        .select(*_SUGGESTION, "report")
     )
     save_request_reports(suggestions.where("status = 'ok'"), store, REPORTS)
     return suggestions

@@ -23,7 +23,8 @@ def publish(recipes: DataFrame, store: Store, *columns: str) -> DataFrame:
     """Write each run's ``recipe`` rows as a text report. Returns them with their ``block`` of it and ``columns``."""
     block = result_block(F.col("recipe")).alias("block")
     results = materialize(recipes.select("generation_id", "run_id", *columns, "recipe", block))
-    save_run_reports(results.selectExpr("run_id", "generation_id AS position", "block AS text"), store, "inference_reports")
+    passages = results.selectExpr("run_id", "generation_id AS position", "block AS text")
+    save_run_reports(passages, store, "inference_reports")
     return results
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.functions import csv_text
@@ -50,8 +50,8 @@ def read_recipe_csv(spark: SparkSession, path: str, lenient: bool = False) -> Da
     if not lenient and (bad := numbered.where(too_long).first()):
         raise ValueError(f"A record of {bad.file_path} has more fields than the header")
 
-    def value(column: str):
-        text = csv_text.null_if_missing(F.col(f"field{positions[column]}")) if column in positions else F.expr("string(NULL)")
+    def value(column: str) -> Column:
+        text = csv_text.null_if_missing(F.expr(f"field{positions[column]}" if column in positions else "string(NULL)"))
         return (csv_text.decimal_number(text) if column in MACROS else text).alias(column)
 
     return numbered.where(~too_long).select(F.expr("pos + 1 AS recipe_id"), *map(value, HEADERS))

@@ -49,7 +49,7 @@ class Tables:
         ship_package(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self.given = {name: rows for name, rows in given.items() if rows is not None}
+        self._read = {name: rows for name, rows in given.items() if rows is not None}
 
     def path(self, name: str) -> str:
         """Where the table is kept."""
@@ -61,10 +61,10 @@ class Tables:
         return self.path(name)
 
     def read(self, name: str) -> DataFrame:
-        """Read a table with its declared schema."""
-        if name in self.given:
-            return self.given[name]
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._existing_path(name))
+        """Read a table with its declared schema. Its files are listed once, so a job sees one state of it."""
+        if name not in self._read:
+            self._read[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._existing_path(name))
+        return self._read[name]
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """Read a table as a stream of its files, with its declared schema."""

@@ -68,12 +68,13 @@ def _updating(rows: DataFrame, store: Store, name: str, apply: Callable[[DataFra
 def upsert_recipes(files: DataFrame, store: Store) -> list[DataStreamWriter]:
     """Keep :func:`recipe_table` and :func:`quarantine_table` current from a stream of CSV deliveries."""
     recipes, quarantine = recipe_table(store), quarantine_table(store)
-    records = accepted_records(files).select("title", "image_name", "file_id", "record_no", "ingredients", "instructions")
+    version = ("file_id", "record_no", "ingredients", "instructions")
+    records = accepted_records(files).select(*recipes.key, *version)
     has_key = F.expr("title IS NOT NULL AND image_name IS NOT NULL")
     latest = (
         where_computed(records, has_key)
         .groupBy(*recipes.key)
-        .agg(F.expr("max(struct(file_id, record_no, ingredients, instructions)) AS latest"), F.count("*").alias("versions"))
+        .agg(F.max(F.struct(*version)).alias("latest"), F.count("*").alias("versions"))
         .select(*recipes.key, "latest.*", "versions")
     )
     set_aside = (

@@ -14,7 +14,7 @@ from tests.plain import png_prediction
 
 
 def png(values, colour=2, filters=(0,), palette=None):
-    """A PNG of height x width x channels bytes. Rows take the filters in turn, and the data is split over two chunks."""
+    """A PNG of height x width x channels bytes. Rows take the filters in turn; the data fills two chunks."""
     values = np.asarray(values, np.uint8)
     height, width, step = values.shape
     rows = np.pad(values, ((1, 0), (1, 0), (0, 0))).reshape(height + 1, -1).tolist()
@@ -22,12 +22,16 @@ def png(values, colour=2, filters=(0,), palette=None):
     for y in range(height):
         kind, above, row = filters[y % len(filters)], rows[y], rows[y + 1]
         lines.append(kind)
-        lines.extend((row[x + step] - png_prediction(kind, row[x], above[x + step], above[x])) % 256 for x in range(width * step))
+        lines.extend(
+            (row[x + step] - png_prediction(kind, row[x], above[x + step], above[x])) % 256 for x in range(width * step)
+        )
     data = zlib.compress(lines)
     chunks = [b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, 0)]
     chunks += [] if palette is None else [b"PLTE" + np.asarray(palette, np.uint8).tobytes()]
     chunks += [b"IDAT" + data[:5], b"IDAT" + data[5:], b"IEND"]
-    return b"\x89PNG\r\n\x1a\n" + b"".join(struct.pack(">I", len(c) - 4) + c + struct.pack(">I", zlib.crc32(c)) for c in chunks)
+    return b"\x89PNG\r\n\x1a\n" + b"".join(
+        struct.pack(">I", len(c) - 4) + c + struct.pack(">I", zlib.crc32(c)) for c in chunks
+    )
 
 
 def noise(seed, height=6, width=9, channels=3):

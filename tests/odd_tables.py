@@ -12,7 +12,9 @@ NOW = datetime(2025, 3, 1, 23, 59, 50, tzinfo=UTC)
 HEADER = b"Title,Ingredients,Instructions,Image_Name\n"
 GOOD_RECORD = b"Soup,\"['leek', 'sea salt']\",Simmer for about 20 minutes.,soup\n"
 
-TITLES = ["Red Soup", "red soup", None, "", " Pork Bread ", "100% Rye_(v2).", "Crème Brûlée", "🍲 Stew", "Ｚiti", "Turkey Salad"]
+TITLES = [
+    "Red Soup", "red soup", None, "", " Pork Bread ", "100% Rye_(v2).", "Crème Brûlée", "🍲 Stew", "Ｚiti", "Turkey Salad"
+]
 INGREDIENTS = [
     None,
     "",
@@ -44,16 +46,20 @@ INSTRUCTIONS = [
     "NA",
     "Stir the big pan gently for 2 minutes. " * 300,
 ]
-IMAGE_NAMES = ["soup", "soup", "soup", None, "", "both", "both.png", " Pork Bread!", "deep", "missing", "broken", "thin", "UPPER"]
+IMAGE_NAMES = [
+    "soup", "soup", "soup", None, "", "both", "both.png", " Pork Bread!", "deep", "missing", "broken", "thin", "UPPER"
+]
 TEXTS = [
     None,
     "",
     "hello",
     "\u00a0TITLE: Pie\nINGREDIENTS: ['egg', 'egg', ' salt ', '']\nINSTRUCTIONS: Mix.\nBake.\nBake.\n Bake.\r\n",
     "INSTRUCTIONS: Preheat oven.",
-    "chatter\nTITLE: Unknown\nTITLE:\nTITLE: Late\nINGREDIENTS:\n½ cup crème, salt-cod. leek\nTITLE: x\nrice\nINSTRUCTIONS:",
+    "chatter\nTITLE: Unknown\nTITLE:\nTITLE: Late\n"
+    "INGREDIENTS:\n½ cup crème, salt-cod. leek\nTITLE: x\nrice\nINSTRUCTIONS:",
     "title: pie\nUse a Baking Sheet.\nINSTRUCTIONS: a INSTRUCTIONS: baking\nsheet\nINGREDIENTS: INGREDIENTS: None",
-    "TITLE: Red Soup INGREDIENTS: salt, oils INSTRUCTIONS: " + "Mix the large skillet softly, stirring for 2 minute. " * 9,
+    "TITLE: Red Soup INGREDIENTS: salt, oils INSTRUCTIONS: "
+    + "Mix the large skillet softly, stirring for 2 minute. " * 9,
 ]
 
 
@@ -98,7 +104,8 @@ def _recipe_files():
         b"\n\r\n",
         HEADER,
         b"\xef\xbb\xbf" + HEADER + GOOD_RECORD,
-        b'\r\n,"Title", Ingredients\t,Instructions,Main IMAGE,image_2,Fat,Calories\r\n\r\n0,"a ""b""",NA,"x\r\n\r\ny",both,,1.5,1e3',
+        b'\r\n,"Title", Ingredients\t,Instructions,Main IMAGE,image_2,Fat,Calories\r\n\r\n'
+        b'0,"a ""b""",NA,"x\r\n\r\ny",both,,1.5,1e3',
         b"Image_Name,Instructions,Title,Title,Ingredients,Calories\nthin,\"\",5\" pan,second, null,about 5\nsoup\n",
         HEADER + b"Caf\xe9,rice and beans,Boil it all until it is done.,both\n",
         HEADER + b"a,b,c,d,e\nPie,a long list of things,Bake it until it is done.,broken\n",
@@ -171,7 +178,9 @@ def _token_scores():
 def _photos(draw):
     for number in range(40):
         vector = [draw.gauss(number % 2, 0.5) for _ in range(128)]
-        odd_vectors = [None, [], vector[:-1], [*vector[1:], None], [math.nan, *vector[1:]], [-math.inf] * 128, [0.0] * 128]
+        odd_vectors = [
+            None, [], vector[:-1], [*vector[1:], None], [math.nan, *vector[1:]], [-math.inf] * 128, [0.0] * 128
+        ]
         yield {
             "photo_id": number,
             "split": ["train", "train", "val", None, "train"][number % 5],
@@ -200,7 +209,15 @@ def build(folder, fixed):
     ]
     paths = ["pie.jpg", "dir.x/Pork_pie-o'neil.2.JPG", "shrimp/default", "..ßa_ǆx", "é.png"]
     generations = [
-        (number, number % 3 + 1, draw.choice([None, 999_999, *ids[:30]]), paths[number % 5], text, None, NOW + timedelta(0, number))
+        (
+            number,
+            number % 3 + 1,
+            draw.choice([None, 999_999, *ids[:30]]),
+            paths[number % 5],
+            text,
+            None,
+            NOW + timedelta(0, number),
+        )
         for number, text in enumerate(TEXTS * 5)
     ]
     keywords = [row for row in fixed.rows("keyword_lists") if row["list_name"] != "target"]

@@ -56,7 +56,9 @@ def cleaned_text(recipe):
         return None
     kept = "".join(c for c in recipe["ingredients"] if unicodedata.category(c)[0] in "LN" or c.isspace() or c in "_,.-")
     even = re.sub(r"\s+", " ", recipe["instructions"])
-    return recipe_text(recipe | {"ingredients": kept, "instructions": even}, " ") if len(kept) > 10 < len(even) - 10 else None
+    if len(kept) <= 10 or len(even) <= 20:
+        return None
+    return recipe_text(recipe | {"ingredients": kept, "instructions": even}, " ")
 
 
 def is_picture_name(path):
@@ -95,7 +97,8 @@ def csv_records(text):
 
 
 def _field(record, position):
-    return record[position - 1] if position and position <= len(record) and record[position - 1] not in MISSING_WORDS else None
+    value = record[position - 1] if position and position <= len(record) else ""
+    return None if value in MISSING_WORDS else value
 
 
 def header(content):
@@ -104,7 +107,12 @@ def header(content):
     at = {name: position for position, name in reversed(list(enumerate(names, 1)))}
     image = next((name for name in ["Image_Name", *names] if name in at and "image" in name.lower()), None)
     found = {f"{column}_at": at.get(name) for column, name in TEXT_HEADERS.items()}
-    problems = {"no_header": not names, "missing_column": None in found.values(), "no_image_column": not image, "ok": True}
+    problems = {
+        "no_header": not names,
+        "missing_column": None in found.values(),
+        "no_image_column": not image,
+        "ok": True,
+    }
     return {"status": max(problems, key=problems.get), **found, "image_at": at.get(image), "image_column": image}, at
 
 
@@ -153,7 +161,9 @@ def archive_members(content):
                 return {name: archive.read(name) for name in archive.namelist() if not name.endswith("/")}
         content = gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
         with tarfile.open(fileobj=io.BytesIO(content)) as archive:
-            members = {entry.name: archive.extractfile(entry).read() for entry in archive.getmembers() if entry.isfile()}
+            members = {
+                entry.name: archive.extractfile(entry).read() for entry in archive.getmembers() if entry.isfile()
+            }
         return members if content.endswith(bytes(1024)) else {}
     except (zipfile.BadZipFile, tarfile.TarError, EOFError):
         return {}
@@ -270,7 +280,9 @@ def restructured(generation, templates):
     template = _template(generation, templates)
     return recipe_text(
         {
-            "title": template.split("\n")[0][7:] if template else next((t for t in titles if t != "Unknown"), "Unknown"),
+            "title": template.split("\n")[0][7:] if template else next(
+                (t for t in titles if t != "Unknown"), "Unknown"
+            ),
             "ingredients": ", ".join(distinct) or "None",
             "instructions": " ".join(filter(None, instructions)) if instructions else "None",
         }
@@ -320,7 +332,9 @@ def bleu(generated, truth):
 
 @cache
 def rouge(generated, truth):
-    ours, theirs = ([stem(w) if len(w) > 3 else w for w in re.findall("[a-z0-9]+", t.lower())] for t in (generated, truth))
+    ours, theirs = (
+        [stem(w) if len(w) > 3 else w for w in re.findall("[a-z0-9]+", t.lower())] for t in (generated, truth)
+    )
     row = [0] * (len(theirs) + 1)
     for word in ours:
         above, row = row, [0]
@@ -337,7 +351,9 @@ def meteor(generated, truth, synonyms):
     free = list(reversed(range(len(theirs))))
     for fits in (str.__eq__, lambda a, b: stems[a] == stems[b], lambda a, b: (a, b) in synonyms or (b, a) in synonyms):
         for place in reversed(range(len(ours))):
-            partner = None if place in links else next((other for other in free if fits(ours[place], theirs[other])), None)
+            partner = (
+                None if place in links else next((other for other in free if fits(ours[place], theirs[other])), None)
+            )
             if partner is not None:
                 links[place] = partner
                 free.remove(partner)

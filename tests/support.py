@@ -93,7 +93,9 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
         return isinstance(value, float) or (isinstance(value, list) and any(map(is_inexact, value[:1])))
 
     exact = [name for name in (actual[0] if actual else ()) if not any(is_inexact(row[name]) for row in actual)]
-    for got, wanted in zip(*(sorted(rows, key=lambda row: [str(row[name]) for name in exact]) for rows in (actual, expected))):
+    for got, wanted in zip(
+        *(sorted(rows, key=lambda row: [str(row[name]) for name in exact]) for rows in (actual, expected))
+    ):
         assert list(got) == list(wanted)
         wrong = {name: (got[name], wanted[name]) for name in got if not _close(got[name], wanted[name], tolerance)}
         assert not wrong, f"in the row that starts with {next(iter(got.items()))}"

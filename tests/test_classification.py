@@ -15,7 +15,9 @@ from tests.support import assert_same_rows, by, rows_of
 
 def picture_inputs(dataset):
     files = dataset.keyed("image_files").items()
-    return {path: plain.classifier_input(row["content"]) for path, row in files if plain.picture(row["content"]) is not None}
+    return {
+        path: plain.classifier_input(row["content"]) for path, row in files if plain.picture(row["content"]) is not None
+    }
 
 
 def usable_photos(dataset):
@@ -35,7 +37,9 @@ def predictions(dataset):
 
 def test_pictures_are_embedded(spark, tables):
     encoder = plain.layer(tables, "encoder")
-    expected = [{"path": path, "embedding": plain.outputs(encoder, vector)} for path, vector in picture_inputs(tables).items()]
+    expected = [
+        {"path": path, "embedding": plain.outputs(encoder, vector)} for path, vector in picture_inputs(tables).items()
+    ]
     assert_same_rows(classification.embed_images(spark, tables.dir), expected)
 
 
@@ -43,7 +47,9 @@ def test_vectors_are_projected_and_bad_ones_reported(spark, tables, output):
     projection, (token,), expected = plain.layer(tables, "projection"), plain.layer(tables, "first_token"), []
     for photo_id, photo in usable_photos(tables).items():
         projected = plain.outputs(projection, photo["features"])
-        expected.append({"photo_id": photo_id, "projected": projected, "fused": [*map(sum, zip(projected, token["weights"]))]})
+        expected.append(
+            {"photo_id": photo_id, "projected": projected, "fused": [*map(sum, zip(projected, token["weights"]))]}
+        )
     assert_same_rows(classification.project_features(spark, tables.dir, output), expected)
     rejected = by(rows_of(Store(spark, output).load("rejected_vectors")), "photo_id")
     assert rejected.keys() == tables.keyed("photo_features").keys() - usable_photos(tables).keys()
@@ -121,13 +127,17 @@ def test_the_stream_gives_every_file_its_best_prediction(spark, tables):
 def assert_learned(rows, accuracy):
     seen = {row["title"] for row in rows if row["split"] == "train"}
     assert all(row["predicted_title"] in seen and 0 < row["confidence"] <= 1 for row in rows)
-    assert fmean(row["predicted_title"] == row["title"] for row in rows if row["split"] == "val" and row["title"]) >= accuracy
+    assert fmean(
+        row["predicted_title"] == row["title"] for row in rows if row["split"] == "val" and row["title"]
+    ) >= accuracy
 
 
 def test_the_picture_classifier_learns_and_can_be_used_again(spark, data, output):
     rows = rows_of(classification.train_title_classifier(spark, data.dir, output))
     assert_learned(rows, accuracy=0.5)
-    store, paths = Store(spark, output), {row["recipe_id"]: row["image_path"] for row in data.sql("recipes_with_images")}
+    store, paths = Store(spark, output), {
+        row["recipe_id"]: row["image_path"] for row in data.sql("recipes_with_images")
+    }
     assert by(rows, "recipe_id").keys() == paths.keys()
     validated = store.load("history").where("split = 'val'").orderBy("epoch").collect()
     assert store.load_arrays(training.HIGHEST_ACCURACY)["epoch"] == max(validated, key=lambda row: row.accuracy).epoch
@@ -145,7 +155,9 @@ def test_the_vector_classifier_learns(spark, tables):
 
 
 def test_titles_beyond_the_class_limit_are_trained_on_but_never_predicted(spark, data):
-    examples = Tables(spark, data.dir).read("photo_features").dropna().where(f"photo_id IN {tuple(usable_photos(data))}")
+    examples = Tables(spark, data.dir).read("photo_features").dropna().where(
+        f"photo_id IN {tuple(usable_photos(data))}"
+    )
     store = Store(spark)
     train_classifier(examples, "photo_id", 128, "head", store, training.Schedule(1, 0.5), max_classes=3)
     assert len(Layer.load_classifier(store.load("model"), "head", 128).titles) == 3

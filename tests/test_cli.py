@@ -62,8 +62,8 @@ def test_given_pictures_are_classified(run, spark, tiny, tmp_path):
 
 
 def write_jpeg(spark, source, target):
-    java = spark._jvm
-    java.javax.imageio.ImageIO.write(java.javax.imageio.ImageIO.read(java.java.io.File(str(source))), "jpg", java.java.io.File(str(target)))
+    image_io, file = spark._jvm.javax.imageio.ImageIO, spark._jvm.java.io.File
+    image_io.write(image_io.read(file(str(source))), "jpg", file(str(target)))
 
 
 def test_files_are_imported_as_tables(run, spark, tmp_path):
@@ -74,12 +74,18 @@ def test_files_are_imported_as_tables(run, spark, tmp_path):
     write_jpeg(spark, pictures / "red.png", pictures / "red.jpg")
     (tmp_path / "one.zip").write_bytes(zipped([("a.txt", b"a")]))
     csv = tmp_path / "recipes.csv"
-    csv.write_text(', Title ,Ingredients,Instructions,image_file,Fat\n0,"A ""pie""",NA,"Mix.\nBake.",red,2.5\n1,Short\n')
-    sources = ["--recipes", csv, "--recipe-files", csv, "--image-files", pictures, "--image-archives", tmp_path / "one.zip"]
+    csv.write_text(
+        ', Title ,Ingredients,Instructions,image_file,Fat\n0,"A ""pie""",NA,"Mix.\nBake.",red,2.5\n1,Short\n'
+    )
+    sources = [
+        "--recipes", csv, "--recipe-files", csv, "--image-files", pictures, "--image-archives", tmp_path / "one.zip"
+    ]
     run("import", "--data", data, *sources)
 
     tables = Tables(spark, data)
-    assert sorted(tables.read("recipes").select("recipe_id", "title", "ingredients", "instructions", "fat").collect()) == [
+    assert sorted(
+        tables.read("recipes").select("recipe_id", "title", "ingredients", "instructions", "fat").collect()
+    ) == [
         (1, 'A "pie"', None, "Mix.\nBake.", 2.5),
         (2, "Short", None, None, None),
     ]

@@ -65,10 +65,14 @@ def test_classifier_data_is_labelled_and_stratified(spark, tables, output):
     paths, expected = tables.keyed("image_files"), []
     records = [record for file in tables.rows("recipe_files") for record in plain.strict_records(file)]
     for record in records:
-        names = [record["image_name"] + suffix for suffix in ("", ".jpg", ".jpeg", ".png")] if record["image_name"] else []
+        names = (
+            [record["image_name"] + suffix for suffix in ("", ".jpg", ".jpeg", ".png")] if record["image_name"] else []
+        )
         texts = {column: record[column] or f"No {column} available" for column in plain.TEXT_HEADERS}
         if path := next((name for name in names if name in paths), None):
-            expected.append({"file_id": record["file_id"], "record_no": record["record_no"], **texts, "image_path": path})
+            expected.append(
+                {"file_id": record["file_id"], "record_no": record["record_no"], **texts, "image_path": path}
+            )
     sizes = Counter(row["title"] for row in expected)
     labels = {title: label for label, title in enumerate(sorted(sizes))}
 
@@ -77,7 +81,9 @@ def test_classifier_data_is_labelled_and_stratified(spark, tables, output):
     assert_same_rows(rows, [row | {"label": labels[row["title"]]} for row in expected])
     repeated = sum(size for size in sizes.values() if size > 1)
     shares = {title: Fraction(math.ceil(repeated / 5) * size, repeated) for title, size in sizes.items() if size > 1}
-    rounded_up = sorted(shares, key=lambda title: (-(shares[title] % 1), title))[: int(sum(s % 1 for s in shares.values()))]
+    rounded_up = sorted(shares, key=lambda title: (-(shares[title] % 1), title))[
+        : int(sum(s % 1 for s in shares.values()))
+    ]
     assert held_out == Counter({title: int(share) + (title in rounded_up) for title, share in shares.items()})
 
     store = Store(spark, output)

@@ -13,7 +13,9 @@ from tests.support import assert_same_rows, by, rows_of, text_in
 
 
 def test_headers_are_bound_by_name(spark, tables):
-    expected = [{"file_id": file["file_id"], **plain.header(file["content"])[0]} for file in tables.rows("recipe_files")]
+    expected = [
+        {"file_id": file["file_id"], **plain.header(file["content"])[0]} for file in tables.rows("recipe_files")
+    ]
     assert_same_rows(ingestion.conform_columns(spark, tables.dir), expected)
 
 
@@ -58,7 +60,9 @@ def test_archives_are_unpacked(spark, tables):
 
 def test_unreadable_archives_are_reported_and_a_stored_result_is_reused(spark, odd, own, output):
     first = rows_of(ingestion.expand_archives(spark, odd.dir, output))
-    assert sorted(row.archive_id for row in Store(spark, output).load("unreadable_archives").collect()) == [3, 4, 5, 7, 8]
+    assert sorted(
+        row.archive_id for row in Store(spark, output).load("unreadable_archives").collect()
+    ) == [3, 4, 5, 7, 8]
     assert_same_rows(ingestion.expand_archives(spark, own.dir, output), first)
 
 
@@ -97,7 +101,12 @@ def test_stages_are_counted(spark, tables):
     readable = [key for key in matched if plain.picture(winners[key]) is not None]
     counts = [*map(len, (read, read, complete, cleaned, matched, readable)), round(len(readable) / 5)]
     expected = [
-        {"stage_no": number, "stage": stage, "remaining": counts[number], "dropped": counts[number - 1] - counts[number]}
+        {
+            "stage_no": number,
+            "stage": stage,
+            "remaining": counts[number],
+            "dropped": counts[number - 1] - counts[number],
+        }
         for number, stage in enumerate(["read", "complete", "cleaned", "matched", "readable", "sampled"], 1)
     ]
     assert_same_rows(corpus.stage_counts(spark, tables.dir), expected)

@@ -15,7 +15,9 @@ FRAGMENTS = ["1", "/", "2", " ", "\u00a0", "\n", ",", "'", "[", "cup", "s", ".",
 
 
 def computed(spark, column, texts):
-    return [row[0] for row in spark.createDataFrame([(text,) for text in texts], "text string").select(column).collect()]
+    return [
+        row[0] for row in spark.createDataFrame([(text,) for text in texts], "text string").select(column).collect()
+    ]
 
 
 @pytest.mark.parametrize(
@@ -49,7 +51,9 @@ def test_printed_lists_are_read_back(spark, lists):
 
 def test_unusual_escapes(spark):
     text = r"['\x4', '\u12', '\q', '\\n', '\ud83c\udf72', '\ud83c']"
-    assert computed(spark, list_entries(F.col("text")), [text]) == [[r"\x4", r"\u12", r"\q", r"\n", "🍲", "\N{REPLACEMENT CHARACTER}"]]
+    assert computed(spark, list_entries(F.col("text")), [text]) == [
+        [r"\x4", r"\u12", r"\q", r"\n", "🍲", "\N{REPLACEMENT CHARACTER}"]
+    ]
 
 
 def test_list_literals_are_decoded(spark, tables):
@@ -79,7 +83,9 @@ def test_estimated_counts_are_close(spark, tables):
 def test_estimates_hold_when_the_vocabulary_overflows_the_sketch(spark, common_items):
     text = f"concat('a', id, ', b', id, ', common ', int(sqrt(id % {common_items**2})))"
     recipes = spark.range(60_000, numPartitions=3).selectExpr("id AS recipe_id", f"{text} AS ingredients")
-    assert_within_sketch_error(rows_of(estimate_commonest_items(recipes)), [row["ingredients"] for row in rows_of(recipes)])
+    assert_within_sketch_error(
+        rows_of(estimate_commonest_items(recipes)), [row["ingredients"] for row in rows_of(recipes)]
+    )
 
 
 def test_worked_examples_of_time_estimates(spark, own):
@@ -90,7 +96,9 @@ def test_worked_examples_of_time_estimates(spark, own):
         ("Take a 10-minute rest.", "Easy", (5, 0, 15)),
         ("Wait 0000000000001 minutes", None, (5, None, None)),
     ]
-    own.add("recipes", [{"recipe_id": n, "instructions": case[0], "difficulty": case[1]} for n, case in enumerate(cases)])
+    own.add(
+        "recipes", [{"recipe_id": n, "instructions": case[0], "difficulty": case[1]} for n, case in enumerate(cases)]
+    )
     assert [row[2:] for row in sorted(timing.estimate_times(spark, own.dir).collect())] == [case[2] for case in cases]
 
 
@@ -99,7 +107,9 @@ def test_time_quantiles_lie_near_their_ranks(spark, tables):
     for row in tables.sql("estimate_times"):
         level = (recipes[row["recipe_id"]]["difficulty"] or "").lower()
         if row["total_minutes"] is not None:
-            groups.setdefault(level if level in ("easy", "medium", "hard") else "other", []).append(row["total_minutes"])
+            groups.setdefault(
+                level if level in ("easy", "medium", "hard") else "other", []
+            ).append(row["total_minutes"])
     rows = by(rows_of(timing.time_quantiles_approx(spark, tables.dir)), "difficulty")
     assert rows.keys() == groups.keys()
     for level, row in rows.items():

@@ -60,7 +60,11 @@ def test_files_are_decoded(spark, tables):
 def test_pictures_are_resized_by_nearest_neighbour(spark, tables):
     resized = ((path, plain.nearest(rgb)) for path, rgb in readable(tables).items())
     expected = [
-        {"path": path, "pixel_md5": md5(rgb), "cell_means": plain.cell_means(rgb).ravel().tolist()} for path, rgb in resized
+        {
+            "path": path,
+            "pixel_md5": md5(rgb),
+            "cell_means": plain.cell_means(rgb).ravel().tolist(),
+        } for path, rgb in resized
     ]
     assert_same_rows(pictures.resize_images(spark, tables.dir), expected)
 
@@ -71,7 +75,13 @@ def test_pictures_are_centre_cropped_and_normalized(spark, tables):
         tensor, width, height = (np.zeros((224, 224, 3)), None, None) if rgb is None else plain.centre_crop(rgb)
         means = plain.cell_means(tensor).transpose(2, 0, 1).ravel().tolist()
         expected.append(
-            {"path": path, "readable": rgb is not None, "scaled_width": width, "scaled_height": height, "cell_means": means}
+            {
+                "path": path,
+                "readable": rgb is not None,
+                "scaled_width": width,
+                "scaled_height": height,
+                "cell_means": means,
+            }
         )
     assert_same_rows(pictures.normalize_pixels(spark, tables.dir), expected, tolerance=1e-4)
 

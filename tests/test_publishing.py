@@ -66,7 +66,9 @@ def assert_published(spark, tables, output, job, flag, outcome):
 
 def test_repaired_texts_are_published(spark, tables, output):
     templates = tables.keywords("template")
-    assert_published(spark, tables, output, publishing.run_inference, "is_fallback", lambda row: plain.repaired(row, templates))
+    assert_published(
+        spark, tables, output, publishing.run_inference, "is_fallback", lambda row: plain.repaired(row, templates)
+    )
 
 
 def test_titled_texts_are_published(spark, tables, output):

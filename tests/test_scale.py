@@ -92,7 +92,9 @@ def test_a_cluster_must_name_a_shared_folder(master):
 
 def test_a_long_run_report_is_written_by_many_tasks_in_order(spark, tmp_path):
     store = Store(spark, tmp_path)
-    passages = spark.range(9000).repartition(5).selectExpr("least(id % 6, 2) AS run_id", "id AS position", "string(id) AS text")
+    passages = spark.range(9000).repartition(5).selectExpr(
+        "least(id % 6, 2) AS run_id", "id AS position", "string(id) AS text"
+    )
     save_run_reports(passages, store, "reports")
     folder = tmp_path / "reports/v00001/run_id=2"
     assert len(list(folder.glob("part-*"))) > 3

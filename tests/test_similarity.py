@@ -19,9 +19,15 @@ def variants(seed, count):
         items = list(draw.choice(sets)) if sets and draw.random() < 0.8 else []
         edits = draw.randint(0, 1 + len(items) // 2) if items else draw.choice([1, 2, 3, 5, 9, 15, 17, 31, 33, 70])
         items = draw.sample(items, max(0, len(items) - draw.randint(0, edits)))
-        sets.append(sorted({*items, *(f"item {int(400 * draw.random() ** 2)}" for _ in range(draw.randint(edits // 2, edits)))}))
+        sets.append(
+            sorted({*items, *(f"item {int(400 * draw.random() ** 2)}" for _ in range(draw.randint(edits // 2, edits)))})
+        )
     return [
-        {"recipe_id": number, "title": draw.choice(["Soup", "SOUP", "Pie", None, f"Dish {number}"]), "ingredients": ", ".join(items)}
+        {
+            "recipe_id": number,
+            "title": draw.choice(["Soup", "SOUP", "Pie", None, f"Dish {number}"]),
+            "ingredients": ", ".join(items),
+        }
         for number, items in enumerate(sets)
     ]
 
@@ -84,11 +90,17 @@ def test_ties_among_crowded_items_go_to_the_lowest_id(spark, own, max_scan_queri
     own.add(
         "recipes",
         [
-            {"recipe_id": number, "title": f"<{number % 40}>", "ingredients": ", ".join(draw.sample(letters, draw.randint(3, 6)))}
+            {
+                "recipe_id": number,
+                "title": f"<{number % 40}>",
+                "ingredients": ", ".join(draw.sample(letters, draw.randint(3, 6))),
+            }
             for number in draw.sample(range(9000), 2500)
         ],
     )
-    lists = [{"kind": "similar_list", "entries": draw.sample([*letters, *"xyz"], draw.randint(1, 12))} for _ in range(150)]
+    lists = [
+        {"kind": "similar_list", "entries": draw.sample([*letters, *"xyz"], draw.randint(1, 12))} for _ in range(150)
+    ]
     terms = [{"kind": "similar_title", "title_term": f"<{number}>"} for number in range(40)]
     own.add("cook_requests", [row | {"request_id": number} for number, row in enumerate(lists + terms)])
     assert_ranks_like_sql(answers(spark, own, max_scan_queries), own)

@@ -53,7 +53,9 @@ def test_the_result_ignores_order_cuts_and_restarts(spark, odd, own, output, nam
     assert_same_rows(result, rows_of(job(spark, odd.dir)))
 
 
-@pytest.mark.parametrize("name", ["stream_recipe_upserts", "stream_top_ingredients", "stream_epoch_losses", "stream_format_errors"])
+@pytest.mark.parametrize(
+    "name", ["stream_recipe_upserts", "stream_top_ingredients", "stream_epoch_losses", "stream_format_errors"]
+)
 def test_a_batch_that_was_stored_but_not_committed_is_replayed_harmlessly(spark, odd, output, monkeypatch, name):
     job, save = getattr(streams, name), Store.save
 

@@ -25,7 +25,9 @@ def kitchen(tmp_path_factory, tiny):
     """Three dishes that can only be told apart by the colour of their pictures."""
     tables, titles = Dataset.empty(tmp_path_factory.mktemp("kitchen") / "tables"), list(DISHES) * 300
     recipe = {"ingredients": "['salt']", "instructions": "Stir it and serve."}
-    tables.add("recipes", [recipe | {"recipe_id": n, "title": t, "image_name": f"{t}-{n}"} for n, t in enumerate(titles)])
+    tables.add(
+        "recipes", [recipe | {"recipe_id": n, "title": t, "image_name": f"{t}-{n}"} for n, t in enumerate(titles)]
+    )
     files = [{"path": f"{t}-{n}.png", "content": png(noise(n) // 5 + DISHES[t])} for n, t in enumerate(titles)]
     tables.add("image_files", [*files, {"path": "notes.txt", "content": b"no picture"}])
     tables.add("keyword_lists", tiny.rows("keyword_lists"))
@@ -115,7 +117,9 @@ def test_a_wide_beam_finds_the_best_text(no_repeat):
         if not no_repeat or len(set(grams)) == len(grams):
             scores[text] = fmean(math.log(chances[pair]) for pair in zip((1, *text), text))
     preset = Preset("", max_length=6, beams=400, no_repeat=no_repeat)
-    assert decode(proposing(chances), [1], 0, [7, 8], preset).tolist() == [plain.padded([*max(scores, key=scores.get)], 5, 0)] * 2
+    assert decode(proposing(chances), [1], 0, [7, 8], preset).tolist() == [
+        plain.padded([*max(scores, key=scores.get)], 5, 0)
+    ] * 2
 
 
 def test_a_failure_of_a_supplied_model_is_pinned_on_its_picture(spark):

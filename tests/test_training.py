@@ -48,7 +48,9 @@ def test_a_resumed_training_ends_where_an_unbroken_one_does(spark, output):
 def test_training_stops_early_and_keeps_the_best_weights(spark, as_if_large):
     weights, history = fit(shards(spark, [10.0], [1.0]), Schedule(20, 0.1, patience=2), Store(spark))
     assert weights == pytest.approx([1.0])
-    assert sorted(history.where("split = 'val'").select("epoch", "is_best").collect()) == [(1, True), (2, False), (3, False)]
+    assert sorted(history.where("split = 'val'").select("epoch", "is_best").collect()) == [
+        (1, True), (2, False), (3, False)
+    ]
 
 
 def test_failed_batches_are_counted_and_skipped(spark):

@@ -7,6 +7,7 @@ import pytest
 
 from stockpot.functions.pixels import as_tensor
 from stockpot.functions.tokens import encode_text
+from stockpot.operators.batches import MAIN_TRAINING, with_text_inputs
 from stockpot.plans import training_data
 from stockpot.sources.manifest import load_manifest
 from stockpot.storage import Store
@@ -37,7 +38,9 @@ def test_texts_are_encoded_and_decoded(spark, tables):
     for recipe_id, recipe in tables.keyed("recipes").items():
         text = plain.recipe_text(recipe)
         ids, decoded = plain.token_ids(text), text.replace("<|endoftext|>", "")
-        expected.append({"recipe_id": recipe_id, "text": text, "token_ids": ids, "token_count": len(ids), "decoded": decoded})
+        expected.append(
+            {"recipe_id": recipe_id, "text": text, "token_ids": ids, "token_count": len(ids), "decoded": decoded}
+        )
     assert_same_rows(training_data.tokenize_texts(spark, tables.dir), expected)
 
 
@@ -50,16 +53,28 @@ def test_encoding_word_by_word_changes_no_token(spark):
 
 def test_main_model_inputs(spark, tables):
     recipes = tables.keyed("recipes").items()
-    expected = [{"recipe_id": recipe_id, **model_inputs(plain.recipe_text(recipe), 512)} for recipe_id, recipe in recipes]
+    expected = [
+        {"recipe_id": recipe_id, **model_inputs(plain.recipe_text(recipe), 512)} for recipe_id, recipe in recipes
+    ]
     assert_same_rows(training_data.build_lm_inputs(spark, tables.dir), expected)
 
 
 def test_small_model_inputs_have_a_slot_for_the_picture(spark, tables):
-    expected = [{"recipe_id": row["recipe_id"], **model_inputs(row["text"], 64)} for row in tables.sql("clean_recipe_text")]
-    slotted = [row | {"attention_mask": [1, *row["attention_mask"]], "labels": [-100, *row["labels"]]} for row in expected]
+    expected = [
+        {"recipe_id": row["recipe_id"], **model_inputs(row["text"], 64)} for row in tables.sql("clean_recipe_text")
+    ]
+    slotted = [
+        row | {"attention_mask": [1, *row["attention_mask"]], "labels": [-100, *row["labels"]]} for row in expected
+    ]
     assert_same_rows(training_data.build_image_slot_inputs(spark, tables.dir), slotted)
 
 
+def test_absent_text_columns_are_rendered_with_defaults(spark):
+    recipes = spark.range(1).selectExpr("id AS recipe_id", "'rice' AS ingredients")
+    text = "TITLE: Unknown\nINGREDIENTS: rice\nINSTRUCTIONS: "
+    assert with_text_inputs(recipes, MAIN_TRAINING).first().token_ids == plain.token_ids(text)
+
+
 def test_every_epoch_is_a_shuffle_of_its_own(spark, tables):
     ids = [recipe["recipe_id"] for recipe in pictured(tables)]
     rows = by(rows_of(training_data.assign_batches(spark, tables.dir)), "epoch", "recipe_id")
@@ -98,7 +113,9 @@ def test_loaded_batches_supply_tokens_and_pixels(spark, odd, output):
         if rgb is None:
             assert not tensor.any()
         else:
-            assert np.allclose(tensor.transpose(1, 2, 0), plain.centre_crop(rgb)[0], atol=1e-3) == (row["split"] == "val")
+            assert np.allclose(
+                tensor.transpose(1, 2, 0), plain.centre_crop(rgb)[0], atol=1e-3
+            ) == (row["split"] == "val")
 
 
 def test_fine_tuning_batches_hold_all_pictured_recipes(spark, tables):
@@ -145,7 +162,9 @@ def test_generation_data_is_matched_sampled_stored_and_reused(spark, tables, own
     for row in sample:
         inputs, rgb = model_inputs(row["text"], 64), winners[plain.file_key(row["member"])][2]
         assert (row["input_ids"], row["attention_mask"]) == (inputs["input_ids"], inputs["attention_mask"])
-        assert np.allclose(as_tensor(row["pixels"]).transpose(1, 2, 0), plain.normalized(plain.bilinear(rgb, 224, 224)), atol=1e-3)
+        assert np.allclose(
+            as_tensor(row["pixels"]).transpose(1, 2, 0), plain.normalized(plain.bilinear(rgb, 224, 224)), atol=1e-3
+        )
 
 
 def test_generation_data_needs_both_inputs(spark, odd, tmp_path):
