@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """All of ``rows``, or None if there are more than ``max_rows``."""
-    table = rows.limit(max_rows + 1).toArrow()
-    return table if table.num_rows <= max_rows else None
+    return rows.toArrow() if rows.count() <= max_rows else None
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, subject: str) -> pa.Table:
     """All of ``rows``. Fails, naming ``subject``, if there are more than ``max_rows``."""
-    table = collect_if_small(rows, max_rows)
-    if table is None:
+    table = rows.limit(max_rows + 1).toArrow()
+    if table.num_rows > max_rows:
         raise ValueError(f"{subject} has more than {max_rows:,} rows")
     return table

@@ -24,7 +24,7 @@ from stockpot.operators.bounded import collect_if_small
 from stockpot.operators.meals import recipe_amounts
 from stockpot.operators.ordering import first_per_group
 from stockpot.operators.partitioning import fan_out, skew_join
-from stockpot.storage import materialize, materialize_counted
+from stockpot.storage import materialize, materialize_counted, materialize_measured
 
 MIN_GAIN = 1e-9
 MAX_POOL = 150_000
@@ -162,8 +162,7 @@ def _offers(plans: DataFrame, placed: DataFrame, cells: Broadcast) -> DataFrame:
 
 def _improve_by_cells(plans: DataFrame, recipes: DataFrame, max_cells: int) -> Sequence[DataFrame]:
     context = plans.sparkSession.sparkContext
-    plans = materialize(plans)
-    most_slots = plans.selectExpr("coalesce(max(size(recipe_ids)), 0)").first()[0]
+    plans, most_slots = materialize_measured(plans, F.expr("coalesce(max(size(recipe_ids)), 0)"))
     # Among recipes with equal amounts, one more than a plan can hold is as good as all of them.
     distinct = materialize(first_per_group(recipes, ["amounts"], ["recipe_id"], most_slots + 1).drop("place"))
     placed, summary = _cells(distinct, max_cells)

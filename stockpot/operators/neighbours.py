@@ -6,6 +6,7 @@ Both ways of searching take queries and a corpus as rows of ``id, items, title_k
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,7 +22,9 @@ from stockpot.operators.partitioning import skew_join
 from stockpot.storage import materialize, materialize_counted
 
 SEEDS_PER_KEY = 24
+FIRST_WAVE_POSTINGS = 1_000_000
 
+_WAVE_GROWTH = 32
 _SCORED_AT_ONCE = 300_000
 _OTHER_TITLE = "left_title_key IS DISTINCT FROM right_title_key"
 
@@ -131,14 +134,21 @@ def _challengers(barred: DataFrame, rest: DataFrame) -> DataFrame:
     return entered.join(rest.hint("merge"), group).where(f"{_OTHER_TITLE} AND {_beats_bar(overlap)}")
 
 
+def _waves(postings: DataFrame, total: int) -> list[DataFrame]:
+    """Cut postings into random parts of growing size. The bars that one part sets rule out most of the next."""
+    last = math.ceil(math.log(max(1, total / FIRST_WAVE_POSTINGS), _WAVE_GROWTH))
+    lot = F.pmod(F.xxhash64("id"), _WAVE_GROWTH**last)
+    return [postings.where(lot.between(_WAVE_GROWTH**n // _WAVE_GROWTH, _WAVE_GROWTH**n - 1)) for n in range(last + 1)]
+
+
 def search_by_index(
     queries: DataFrame, corpus: DataFrame, keys: Callable[[DataFrame], DataFrame], count: int, floor: float = 0.0
 ) -> DataFrame:
     """Search for any number of queries with joins. Both sides are stored results of ``rarest_first``.
 
     Each query is first measured against the few most promising sets under each of its ``keys``, the seeds, which
-    gives it a bar to beat. It then meets the other sets of crowded keys only where they could beat that bar. Every
-    match from ``floor`` up is found; weaker ones only if they are among the seeds.
+    gives it a bar to beat. It then meets all other sets of crowded keys, wave by wave, wherever they could beat its
+    rising bar. Every match from ``floor`` up is found; weaker ones only if they are among the seeds.
     """
     seeds = postings = keys(corpus)
     crowds, crowd_count = materialize_counted(
@@ -157,12 +167,14 @@ def search_by_index(
     if not crowd_count:
         return leading
 
-    leading = materialize(leading)
-    bars = leading.where(f"place = {count} AND similarity >= {floor}D").selectExpr(
-        "left_id AS id", "similarity AS bar", "right_id AS bar_id"
-    )
-    barred = keys(queries.join(bars, "id", "left").fillna(floor, ["bar"])).join(crowds, "key", "left_semi")
-    rest = crowded.join(promising, ["key", "id"], "left_anti")
-    challengers = _challengers(prefixed(barred, "left", "key", "bar", "bar_id"), prefixed(rest, "right", "key"))
-    found = measure_pairs(challengers, queries, corpus).unionByName(leading, allowMissingColumns=True)
-    return keep_best(found.select("left_id", "right_id", "similarity").distinct(), count)
+    rest, waiting = materialize_counted(crowded.join(promising, ["key", "id"], "left_anti"))
+    for wave in _waves(rest, waiting):
+        leading = materialize(leading)
+        bars = leading.where(f"place = {count} AND similarity >= {floor}D").selectExpr(
+            "left_id AS id", "similarity AS bar", "right_id AS bar_id"
+        )
+        barred = keys(queries.join(bars, "id", "left").fillna(floor, ["bar"])).join(crowds, "key", "left_semi")
+        challengers = _challengers(prefixed(barred, "left", "key", "bar", "bar_id"), prefixed(wave, "right", "key"))
+        found = measure_pairs(challengers, queries, corpus).unionByName(leading, allowMissingColumns=True)
+        leading = keep_best(found.select("left_id", "right_id", "similarity").distinct(), count)
+    return leading

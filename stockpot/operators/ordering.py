@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -28,7 +29,7 @@ def random_key(purpose: str, *keys: str | Column, seed: int = SEED) -> Column:
 
 
 def _pick(values: Sequence[int], index: str) -> Column:
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})[{index}]")
+    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")[F.col(index)]
 
 
 def number_rows(rows: DataFrame, *order: str | Column) -> Numbered:

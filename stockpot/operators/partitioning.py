@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SMALL_INPUT_SETTING = "spark.stockpot.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 64 * 2**20
 
-# The lowest share that Spark's frequent-items summary accepts. It also bounds the number of hot keys.
-_MIN_HOT_SHARE = 1e-4
+# Hot keys are looked for in about this much of the input, but never in less than a thousandth of it.
+_SAMPLED_BYTES = 2**28
+_MIN_SAMPLED_SHARE = 0.001
+_MAX_HOT_KEYS = 1000
+_SHARES_PER_TASK = 4
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -19,11 +24,18 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def _input_bytes(rows: DataFrame) -> int | None:
+    """The size of everything that ``rows`` is computed from, or None if Spark does not know it."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    total = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+    return total if total < sys.maxsize else None
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether everything that ``rows`` is computed from would fit a single task. An unknown size is not small."""
+    size = _input_bytes(rows)
     limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size())) < limit
+    return size is not None and size < limit
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
@@ -39,24 +51,41 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return fan_out(rows, *keys) if is_small(rows) else rows
 
 
+def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
+    """For each key that would fill a good part of a task, the number of shares to cut its rows into."""
+    fraction = _SAMPLED_BYTES / max(_SAMPLED_BYTES, _input_bytes(rows) or 0)
+    sampled = Observation()
+    commonest = (
+        rows.selectExpr(f"{key_hash} AS key")
+        .sample(max(fraction, _MIN_SAMPLED_SHARE), seed=0)
+        .groupBy("key")
+        .count()
+        .observe(sampled, F.sum("count").alias("rows"))
+        .where("count > 3")
+        .orderBy(F.desc("count"))
+        .take(_MAX_HOT_KEYS)
+    )
+    all_shares = _SHARES_PER_TASK * shuffle_width(rows.sparkSession)
+    share_size = sampled.get["rows"] / all_shares if commonest else 0
+    return {key: math.ceil(_SHARES_PER_TASK * count / share_size) for key, count in commonest if count > share_size}
+
+
 def skew_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner", *, salt_by: Sequence[str]
 ) -> DataFrame:
     """An inner or left equi-join that stays balanced when a few keys hold much of ``rows``.
 
-    One pass over the key finds the hot keys. Their rows are scattered by a hash of the ``salt_by`` columns, which
-    is the same when a task is retried, and their partners in ``other`` are copied to every share. ``rows`` is read
-    twice, so it should be a scan or a stored table.
+    A sample of the keys finds the hot ones. Their rows are scattered, in proportion to their number, by a hash of the
+    ``salt_by`` columns, which is the same when a task is retried. Their partners in ``other`` are copied to every
+    share. ``rows`` is read twice, so it should be cheap to compute.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if is_small(rows):
-        return rows.join(other, keys, how)
-    width = shuffle_width(rows.sparkSession)
     key_hash = f"xxhash64({', '.join(keys)})"
-    hot = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], max(_MIN_HOT_SHARE, 0.25 / width)).first()[0]
+    hot = {} if is_small(rows) else _hot_keys(rows, key_hash)
     if not hot:
         return rows.join(other, keys, how)
-    shares = F.expr(f"if({key_hash} IN ({', '.join(f'{key}L' for key in hot)}), {4 * width}, 1)")
+    hashes, counts = ", ".join(f"{key}L" for key in hot), ", ".join(map(str, hot.values()))
+    shares = F.expr(f"if({key_hash} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{key_hash}], 1)")
     scattered = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), shares))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.ingredients import ingredient_items, item_set
 from stockpot.functions.text import fold
-from stockpot.operators.bounded import collect_if_small
 from stockpot.operators.item_sets import item_pair_keys, rarest_first, single_item_keys
 from stockpot.operators.neighbours import keep_best, search_by_index, search_by_scan
 from stockpot.operators.ordering import first_per_group
 from stockpot.operators.partitioning import skew_join, spread
 from stockpot.operators.titles import with_first_match
-from stockpot.storage import materialize
+from stockpot.storage import materialize, materialize_counted, materialize_measured
 
 NEIGHBOURS = 3
 RELATED_FROM = Fraction(1, 2)
 
-# Up to this many distinct queries are broadcast to one scan of the corpus. More are worth building an index for.
+# Within these bounds the distinct queries are broadcast to one scan of the corpus. More are worth building an index.
 MAX_SCAN_QUERIES = 25_000
+MAX_SCAN_BYTES = 2**27
 
 
 def _titled_sets(recipes: DataFrame) -> DataFrame:
@@ -98,11 +98,11 @@ def most_similar(
     The result is exact. Ties go to the lower id, recipes with the target's title are left out, and a similarity of
     zero qualifies. Equal wishes are searched for once. A wish without any candidate keeps a row with a null place.
     """
-    wishes = materialize(_with_query_digest(wishes))
-    queries = _distinct_queries(wishes, "request_id")
-    few = collect_if_small(queries.drop("query"), max_scan_queries)
-    if few is not None:
-        found = search_by_scan(few, _corpus(recipes), count)
+    widest = F.expr("coalesce(max(octet_length(to_json(items))), 1)")
+    wishes, query_bytes = materialize_measured(_with_query_digest(wishes), widest)
+    queries, query_count = materialize_counted(_distinct_queries(wishes, "request_id"))
+    if query_count <= min(max_scan_queries, MAX_SCAN_BYTES // query_bytes):
+        found = search_by_scan(queries.drop("query").toArrow(), _corpus(recipes), count)
     else:
         found = search_by_index(*_indexed(queries, materialize(_corpus(recipes)), count), single_item_keys, count)
     scored = (

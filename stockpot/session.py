@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import weakref
 import zipfile
 from pathlib import Path
@@ -23,6 +24,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_shipping = threading.Lock()
 _shipped_to = weakref.WeakSet()
 
 
@@ -34,17 +36,20 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return spark
 
 
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    return content.getvalue()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, once per application."""
-    if spark.sparkContext in _shipped_to:
-        return
     package = Path(__file__).parent
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for source in sorted(package.rglob("*.py")):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = f"{scratch_folder(spark)}/stockpot-code.zip"
-        write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
-    _shipped_to.add(spark.sparkContext)
+    with _shipping:
+        if package.is_dir() and spark.sparkContext not in _shipped_to:
+            path = f"{scratch_folder(spark)}/stockpot-code.zip"
+            write_bytes(spark, path, _zipped(package))
+            spark.sparkContext.addPyFile(path)
+            _shipped_to.add(spark.sparkContext)

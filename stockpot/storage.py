@@ -11,9 +11,10 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from contextlib import closing
+from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _COMPLETE = "_SUCCESS"
@@ -91,11 +92,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Like :func:`materialize`, computing an aggregate of the rows as they are written."""
+    seen = Observation()
+    table = materialize(rows.observe(seen, measure.alias("value")))
+    return table, seen.get["value"]
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, counting the rows as they are written."""
-    seen = Observation()
-    table = materialize(rows.observe(seen, F.count("*").alias("rows")))
-    return table, seen.get["rows"]
+    return materialize_measured(rows, F.count("*"))
 
 
 class Store:

@@ -19,7 +19,7 @@ from stockpot.operators.losses import BATCH_KEY, EPOCH_KEY, epoch_means
 from stockpot.operators.pantry import fill_pantries
 from stockpot.operators.partitioning import where_computed
 from stockpot.operators.pictures import with_classifier_input
-from stockpot.sources.deliveries import accepted_records, rejected_files
+from stockpot.sources.deliveries import parse_files
 from stockpot.storage import Store
 from stockpot.streaming.upserts import UpsertTable
 
@@ -69,7 +69,7 @@ def upsert_recipes(files: DataFrame, store: Store) -> list[DataStreamWriter]:
     """Keep :func:`recipe_table` and :func:`quarantine_table` current from a stream of CSV deliveries."""
     recipes, quarantine = recipe_table(store), quarantine_table(store)
     version = ("file_id", "record_no", "ingredients", "instructions")
-    records = accepted_records(files).select(*recipes.key, *version)
+    records = parse_files(files).select(*recipes.key, *version, "reason")
     has_key = F.expr("title IS NOT NULL AND image_name IS NOT NULL")
     latest = (
         where_computed(records, has_key)
@@ -77,11 +77,8 @@ def upsert_recipes(files: DataFrame, store: Store) -> list[DataStreamWriter]:
         .agg(F.max(F.struct(*version)).alias("latest"), F.count("*").alias("versions"))
         .select(*recipes.key, "latest.*", "versions")
     )
-    set_aside = (
-        where_computed(records, ~has_key)
-        .withColumn("reason", F.lit("no_key"))
-        .unionByName(rejected_files(files).select("file_id", "reason"), allowMissingColumns=True)
-    )
+    reason = F.expr("if(record_no IS NULL, reason, 'no_key')")
+    set_aside = where_computed(records.withColumn("reason", reason), ~has_key & F.isnotnull("reason"))
     return [
         _updating(latest, store, recipes.name, recipes.upsert),
         _updating(set_aside, store, quarantine.name, quarantine.upsert),
@@ -140,8 +137,9 @@ def track_losses(logs: DataFrame, store: Store) -> list[DataStreamWriter]:
 
     def update(arrived: DataFrame, batch_id: int) -> None:
         batches.upsert(arrived, batch_id)
-        touched = arrived.select(*EPOCH_KEY).distinct()
-        current = batches.newest(batches.changes().join(touched, list(EPOCH_KEY), "left_semi"))
+        # The range lets Parquet statistics skip the logs of runs that have long ended.
+        nearby = batches.changes().where(F.col("run_id").between(*arrived.agg(F.min("run_id"), F.max("run_id")).first()))
+        current = batches.newest(nearby.join(arrived.select(*EPOCH_KEY).distinct(), list(EPOCH_KEY), "left_semi"))
         curves.upsert(epoch_means(current).select(*EPOCH_KEY, "batches", "failed", "mean_loss"), batch_id)
 
     return [_updating(logs.selectExpr(*BATCH_KEY, "loss", "accuracy", "log_id AS version"), store, curves.name, update)]

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from stockpot.operators import set_join, similarity
+from stockpot.operators import neighbours, set_join, similarity
 from stockpot.operators.components import connected_components
 from stockpot.plans.similarity import related_recipes_approx
 from stockpot.sources.tables import Tables
@@ -85,7 +85,8 @@ def test_the_index_finds_what_ranking_everything_finds(spark, tables):
 
 
 @pytest.mark.parametrize("max_scan_queries", [0, 1000])
-def test_ties_among_crowded_items_go_to_the_lowest_id(spark, own, max_scan_queries):
+def test_ties_among_crowded_items_go_to_the_lowest_id(spark, own, monkeypatch, max_scan_queries):
+    monkeypatch.setattr(neighbours, "FIRST_WAVE_POSTINGS", 1000)
     draw, letters = random.Random(4), list("abcdefghijklmnop")
     own.add(
         "recipes",
