@@ -138,7 +138,8 @@ def track_losses(logs: DataFrame, store: Store) -> list[DataStreamWriter]:
     def update(arrived: DataFrame, batch_id: int) -> None:
         batches.upsert(arrived, batch_id)
         # The range lets Parquet statistics skip the logs of runs that have long ended.
-        nearby = batches.changes().where(F.col("run_id").between(*arrived.agg(F.min("run_id"), F.max("run_id")).first()))
+        first_run, last_run = arrived.agg(F.min("run_id"), F.max("run_id")).first()
+        nearby = batches.changes().where(F.col("run_id").between(first_run, last_run))
         current = batches.newest(nearby.join(arrived.select(*EPOCH_KEY).distinct(), list(EPOCH_KEY), "left_semi"))
         curves.upsert(epoch_means(current).select(*EPOCH_KEY, "batches", "failed", "mean_loss"), batch_id)
 

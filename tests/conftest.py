@@ -16,8 +16,11 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Tests run many tiny jobs, so a JVM that warms up quickly beats one that peaks high.
+            # Most tests run many jobs over a few rows, where compiling takes longer than computing.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.wholeStage": "false",
+            "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+            "spark.sql.ui.explainMode": "simple",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -48,9 +51,8 @@ def odd(tmp_path_factory, tiny):
 
 @pytest.fixture(params=["data", "odd"])
 def tables(request):
-    """Run a test on the shared tables, and again on the odd ones with the plans that large inputs get."""
-    if request.param == "odd":
-        request.getfixturevalue("as_if_large")
+    """Run a test on the shared tables with generated code, and on the odd ones with the plans of large inputs."""
+    request.getfixturevalue("compiled" if request.param == "data" else "as_if_large")
     return request.getfixturevalue(request.param)
 
 
@@ -66,6 +68,13 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def compiled(spark):
+    """Generate code for queries, as Spark does by default."""
+    with session_settings(spark, {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}):
+        yield
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make jobs plan as they do for large inputs: hot keys are salted and nothing is broadcast by size."""

@@ -189,6 +189,13 @@ def _photos(draw):
         }
 
 
+def _model_weights(fixed):
+    for row in fixed.rows("model_weights"):
+        if row["layer"] == "pixel_head":
+            row["title"] = [*TITLES, "No Such Dish"][row["unit"] % 11]
+        yield row
+
+
 def build(folder, fixed):
     """Write the tables, taking the supplied model and the keyword lists from ``fixed``."""
     draw, tables = random.Random(1), Dataset.empty(folder)
@@ -236,6 +243,6 @@ def build(folder, fixed):
     logs = [(number, NOW, *row) for number, row in enumerate(_batch_losses(draw))]
     add("batch_losses", "log_id logged_at run_id epoch split step loss accuracy", logs, repeat=True)
     add("photo_features", "", _photos(draw))
-    add("model_weights", "", fixed.rows("model_weights"))
+    add("model_weights", "", _model_weights(fixed))
     add("keyword_lists", "", keywords)
     return tables

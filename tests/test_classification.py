@@ -107,7 +107,7 @@ def test_the_best_prediction_is_rendered_as_a_card(spark, tables):
     def card(row):
         entries, steps = plain.list_entries(row["ingredients"]), row["instructions"]
         items = row["ingredients"] if entries is None else "\n".join(f"• {entry}" for entry in entries)
-        heading = f"Recipe: {row['title']}\nConfidence: {row['confidence']:.2f}"
+        heading = f"Recipe: {row['title'] or ''}\nConfidence: {row['confidence']:.2f}"
         return f"{heading}\n\nINGREDIENTS:\n{items}\n\nINSTRUCTIONS:\n{steps[:1000]}{'...' * (len(steps) > 1000)}"
 
     expected = [{"path": row["path"], "card": card(row)} for row in predictions(tables) if row["place"] == 1]

@@ -51,7 +51,7 @@ def test_thinning_crowded_keys_keeps_families_whole(spark, own):
     assert_same_rows(families, own.sql("recipe_families"))
 
 
-def test_a_huge_group_of_variants_is_not_compared_pair_by_pair(spark):
+def test_a_huge_group_of_variants_is_not_compared_pair_by_pair(spark, compiled):
     text = "if(id < 30000, concat('a, b, c, d, e, f, g, h, own ', id), concat('a, x', id, ', y', id, ', z', id))"
     recipes = spark.range(60_000).selectExpr("id AS recipe_id", "string(id % 7) AS title", f"{text} AS ingredients")
     assert dict(set_join.families(recipes).groupBy("family_size").count().collect()) == {30_000: 30_000, 1: 30_000}
