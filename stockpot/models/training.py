@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.arrays import from_matrix, to_matrix
 from stockpot.operators.ordering import random_key
-from stockpot.operators.partitioning import is_small, shuffle_width
+from stockpot.operators.partitioning import fan_out, is_small
 from stockpot.operators.sampling import TRAIN, VALIDATION
 from stockpot.storage import Store, materialize
 
@@ -31,6 +31,19 @@ CHECKPOINT, LOWEST_LOSS, HIGHEST_ACCURACY = "checkpoint", "lowest_loss", "highes
 # Task results are first added up in this many groups, so no single place receives one from every task.
 _PARTIAL_SUMS = 64
 
+_HISTORY = pa.schema(
+    {
+        "epoch": pa.int32(),
+        "split": pa.string(),
+        "examples": pa.int64(),
+        "batches": pa.int64(),
+        "failed": pa.int64(),
+        "loss": pa.float64(),
+        "accuracy": pa.float64(),
+        "is_best": pa.bool_(),
+    }
+)
+
 
 class Step(NamedTuple):
     """What an objective reports for a batch: sums over its ``targets``, and the direction in which the loss rises."""
@@ -98,9 +111,8 @@ def sum_over_tasks(
 
 def shard_batches(examples: DataFrame) -> DataFrame:
     """Store examples so that the rows of each ``split`` and ``batch`` lie together, with batches in random order."""
-    shards = examples.repartition(shuffle_width(examples.sparkSession), "split", "batch")
     order = ["split", random_key("order", "batch"), F.xxhash64(*examples.columns)]
-    return materialize(shards.sortWithinPartitions(*order))
+    return materialize(fan_out(examples, "split", "batch").sortWithinPartitions(*order))
 
 
 def _mini_batches(rows: pa.RecordBatch, epoch: int) -> Iterator[tuple[bool, pa.RecordBatch]]:
@@ -150,35 +162,67 @@ def _scan(
     return validation, training, (weights + change).astype(weights.dtype)
 
 
-def _watched(history: list[tuple[Tally, Tally]]) -> list[Tally]:
-    """Each epoch's validation tally, or its training tally if nothing was validated."""
-    return [validation if validation.targets else training for training, validation in history]
+def _best_epoch(values: list[float]) -> int:
+    """The earliest epoch with the lowest value, or 0 if there is no value."""
+    return 0 if np.isnan(values).all() else int(np.nanargmin(values)) + 1
 
 
-def _best_epoch(values: list[float]) -> int:
-    return int(np.argmin(np.nan_to_num(values, nan=np.inf))) + 1
-
-
-def _history_table(store: Store, history: list[tuple[Tally, Tally]]) -> DataFrame:
-    rows = [
-        (epoch, split, tally)
-        for epoch, tallies in enumerate(history, start=1)
-        for split, tally in zip((TRAIN, VALIDATION), tallies)
-        if tally.batches
-    ]
-    epochs, splits, tallies = zip(*rows)
-    best = _best_epoch([tally.loss for tally in _watched(history)])
-    columns = {
-        "epoch": pa.array(epochs, pa.int32()),
-        "split": splits,
-        "examples": [int(tally.examples) for tally in tallies],
-        "batches": [int(tally.batches) for tally in tallies],
-        "failed": [int(tally.failed) for tally in tallies],
-        "loss": pa.array([tally.loss for tally in tallies], pa.float64(), from_pandas=True),
-        "accuracy": pa.array([tally.accuracy for tally in tallies], pa.float64(), from_pandas=True),
-        "is_best": [epoch == best for epoch in epochs],
-    }
-    return store.spark.createDataFrame(pa.table(columns)).coalesce(1)
+@dataclass
+class _Progress:
+    """What a checkpoint holds: the tallies of all finished epochs, the last weights and the best ones."""
+
+    weights: np.ndarray
+    history: list[tuple[Tally, Tally]] = field(default_factory=list)
+    best: dict[str, np.ndarray] = field(default_factory=dict)
+
+    @classmethod
+    def load(cls, store: Store) -> _Progress:
+        saved = store.load_arrays(CHECKPOINT)
+        history = [(Tally(*training), Tally(*validation)) for training, validation in saved.pop("history")]
+        return cls(saved.pop("weights"), history, saved)
+
+    def save(self, store: Store) -> None:
+        store.save_arrays(CHECKPOINT, weights=self.weights, history=np.array(self.history), **self.best)
+
+    def best_epochs(self) -> dict[str, int]:
+        """The best epoch by each measure, judged on validation, or on training if nothing is validated."""
+        watched = [validation if validation.targets else training for training, validation in self.history]
+        return {
+            LOWEST_LOSS: _best_epoch([tally.loss for tally in watched]),
+            HIGHEST_ACCURACY: _best_epoch([-tally.accuracy for tally in watched]),
+        }
+
+    def record(self, weights: np.ndarray, training: Tally, validation: Tally) -> None:
+        self.weights = weights
+        self.history.append((training, validation))
+        self.best |= {measure: weights for measure, epoch in self.best_epochs().items() if epoch == len(self.history)}
+
+    def is_done(self, schedule: Schedule) -> bool:
+        waited = len(self.history) - self.best_epochs()[LOWEST_LOSS]
+        return len(self.history) >= schedule.epochs or waited == schedule.patience
+
+    def table(self) -> pa.Table:
+        best = self.best_epochs()[LOWEST_LOSS]
+        rows = [
+            (epoch, split, tally.examples, tally.batches, tally.failed, tally.loss, tally.accuracy, epoch == best)
+            for epoch, tallies in enumerate(self.history, start=1)
+            for split, tally in zip((TRAIN, VALIDATION), tallies)
+            if tally.batches
+        ]
+        return pa.table([pa.array(column, from_pandas=True) for column in zip(*rows)], schema=_HISTORY)
+
+
+def _train(shards: DataFrame, objective: Broadcast, progress: _Progress, schedule: Schedule, store: Store) -> None:
+    epoch = len(progress.history) + 1
+    _, training, weights = _scan(shards, objective, progress.weights, epoch, schedule.rate(epoch))
+    if not training.examples:
+        raise ValueError("There is no usable training batch")
+    while not progress.is_done(schedule):
+        validation, next_training, next_weights = _scan(shards, objective, weights, epoch + 1, schedule.rate(epoch + 1))
+        logger.info("Epoch %d: training loss %.4f, validation loss %.4f", epoch, training.loss, validation.loss)
+        progress.record(weights, training, validation)
+        progress.save(store)
+        epoch, training, weights = epoch + 1, next_training, next_weights
 
 
 def fit(
@@ -186,40 +230,24 @@ def fit(
 ) -> tuple[np.ndarray, DataFrame]:
     """Train on :func:`shard_batches` rows, from the store's latest checkpoint if it has one, else from ``weights``.
 
-    After every epoch the store gets a checkpoint, and a copy of the weights if their validation loss or accuracy is
-    the best so far. Returns the stored weights with the lowest loss and the stored history per epoch and split.
+    Every epoch ends in a checkpoint, which also carries the weights with the lowest validation loss and the highest
+    validation accuracy so far. In the end both are saved under those names. Returns the weights with the lowest loss
+    and the stored history per epoch and split.
     """
-    history = []
+    progress = _Progress(weights)
     if store.latest(CHECKPOINT):
-        saved = store.load_arrays(CHECKPOINT)
-        if saved["weights"].shape != weights.shape:
+        progress = _Progress.load(store)
+        if progress.weights.shape != weights.shape:
             raise ValueError(f"The checkpoint in {store.folder} belongs to a model of another shape")
-        weights, history = saved["weights"], [(Tally(*pair[0]), Tally(*pair[1])) for pair in saved["history"]]
-        logger.info("Resuming after epoch %d", len(history))
-
-    def goes_on() -> bool:
-        waited = len(history) - _best_epoch([tally.loss for tally in _watched(history)]) if history else 0
-        return len(history) < schedule.epochs and (schedule.patience is None or waited < schedule.patience)
-
-    shared = _share(shards, objective)
-    if goes_on():
-        _, training, weights = _scan(shards, shared, weights, len(history) + 1, schedule.rate(len(history) + 1))
-        if not training.examples:
-            raise ValueError("There is no usable training batch")
-    while goes_on():
-        epoch = len(history) + 1
-        validation, next_training, next_weights = _scan(shards, shared, weights, epoch + 1, schedule.rate(epoch + 1))
-        history.append((training, validation))
-        logger.info("Epoch %d: training loss %.4f, validation loss %.4f", epoch, training.loss, validation.loss)
-        watched = _watched(history)
-        if _best_epoch([tally.loss for tally in watched]) == epoch:
-            store.save_arrays(LOWEST_LOSS, weights=weights, epoch=epoch)
-        if _best_epoch([-tally.accuracy for tally in watched]) == epoch and not np.isnan(watched[-1].accuracy):
-            store.save_arrays(HIGHEST_ACCURACY, weights=weights, epoch=epoch)
-        store.save_arrays(CHECKPOINT, weights=weights, history=np.array(history))
-        training, weights = next_training, next_weights
-    shared.destroy()
-    return store.load_arrays(LOWEST_LOSS)["weights"], store.save("history", _history_table(store, history))
+        logger.info("Resuming after epoch %d", len(progress.history))
+    if not progress.is_done(schedule):
+        shared = _share(shards, objective)
+        _train(shards, shared, progress, schedule, store)
+        shared.destroy()
+    for measure, best_weights in progress.best.items():
+        store.save_arrays(measure, weights=best_weights, epoch=progress.best_epochs()[measure])
+    history = store.spark.createDataFrame(progress.table()).coalesce(1)
+    return progress.best[LOWEST_LOSS], store.save("history", history)
 
 
 def validate(shards: DataFrame, objective: Objective, weights: np.ndarray) -> Tally:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockpot.operators.partitioning import shuffle_width
+from stockpot.operators.partitioning import task_count
 from stockpot.storage import materialize
 
 SEED = 42
@@ -59,7 +59,7 @@ def reshuffle_rows(rows: DataFrame, keys: Sequence[str], purpose: str, epochs: i
 
     The leading bits of the draw cut the order into even buckets, which are counted and then sorted in parallel.
     """
-    bits = (4 * shuffle_width(rows.sparkSession)).bit_length()
+    bits = (4 * task_count(rows)).bit_length()
     buckets = 2**bits
     drawn = (
         rows.withColumn("epoch", F.expr(f"explode(sequence(1, {epochs}))"))

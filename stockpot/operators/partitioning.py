@@ -19,8 +19,7 @@ _MAX_HOT_KEYS = 1000
 _SHARES_PER_TASK = 4
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle should feed."""
+def _shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
@@ -38,12 +37,16 @@ def is_small(rows: DataFrame) -> bool:
     return size is not None and size < limit
 
 
+def task_count(rows: DataFrame) -> int:
+    """Into how many parts to cut ``rows``: one per core if they are small, otherwise as many as a shuffle has."""
+    spark = rows.sparkSession
+    return spark.sparkContext.defaultParallelism if is_small(rows) else _shuffle_width(spark)
+
+
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows to all cores before work that costs far more than their bytes suggest."""
-    spark = rows.sparkSession
-    width = spark.sparkContext.defaultParallelism if is_small(rows) else shuffle_width(spark)
     # Hashing the keys once more keeps Spark from reusing an earlier shuffle on them, which it may have coalesced.
-    return rows.repartition(width, F.xxhash64(*keys))
+    return rows.repartition(task_count(rows), F.xxhash64(*keys))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -65,7 +68,7 @@ def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
         .orderBy(F.desc("count"))
         .take(_MAX_HOT_KEYS)
     )
-    all_shares = _SHARES_PER_TASK * shuffle_width(rows.sparkSession)
+    all_shares = _SHARES_PER_TASK * _shuffle_width(rows.sparkSession)
     share_size = sampled.get["rows"] / all_shares if commonest else 0
     return {key: math.ceil(_SHARES_PER_TASK * count / share_size) for key, count in commonest if count > share_size}
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stockpot.functions.text import render
-from stockpot.operators.partitioning import shuffle_width
+from stockpot.operators.partitioning import task_count
 from stockpot.storage import Store, exists
 
 logger = logging.getLogger(__name__)
@@ -58,7 +58,7 @@ def save_run_reports(passages: DataFrame, store: Store, name: str) -> None:
     A long report is written by several tasks. Its part files, in name order, make up the whole text.
     """
     (
-        passages.repartitionByRange(shuffle_width(store.spark), "run_id", "position")
+        passages.repartitionByRange(task_count(passages), "run_id", "position")
         .sortWithinPartitions("run_id", "position")
         .select("run_id", "text")
         .write.partitionBy("run_id")
