@@ -11,9 +11,11 @@ TITLE, INGREDIENTS, INSTRUCTIONS = "TITLE:", "INGREDIENTS:", "INSTRUCTIONS:"
 UNKNOWN_TITLE = "Unknown"
 EMPTY_SECTION = "None"
 
-# An item is a single-quoted span, or a run of words that ends before a comma or at the end of its line.
+# An item, group 1, is a single-quoted span or a run of words that ends before a comma or at the end of its line.
+# A run that is no item is consumed as well, so that it is not tried again from each of its words.
 _WORD_BOUNDARY = f"(?:(?<=[{WORD}])(?![{WORD}])|(?<![{WORD}])(?=[{WORD}]))"
-_ITEM = rf"'[^']*'|{_WORD_BOUNDARY}[{WORD}{SPACE},-]+(?=[{SPACE}]*,|[{SPACE}]*\z)"
+_RUN = f"{_WORD_BOUNDARY}[{WORD}{SPACE},-]+"
+_ITEM = rf"('[^']*'|{_RUN}(?=[{SPACE}]*,|[{SPACE}]*\z))|{_RUN}"
 
 
 def recipe_text(separator: str = "\n", **parts: Column) -> Column:
@@ -64,7 +66,7 @@ def _section_lines(sections: Column, marker: str) -> Column:
 
 def stated_ingredients(sections: Column) -> Column:
     """The distinct items of all ingredient sections, joined by commas."""
-    matches = F.flatten(F.transform(_section_lines(sections, INGREDIENTS), lambda line: find_all(line, _ITEM)))
+    matches = F.flatten(F.transform(_section_lines(sections, INGREDIENTS), lambda line: find_all(line, _ITEM, 1)))
     items = F.transform(
         matches, lambda match: F.when(match.startswith("'"), F.btrim(match, F.lit("'"))).otherwise(trim(match))
     )

@@ -8,7 +8,8 @@ weights move between machines, and a lost task is simply run again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.arrays import from_matrix, to_matrix
 from stockpot.operators.ordering import random_key
-from stockpot.operators.partitioning import fan_out, is_small
+from stockpot.operators.partitioning import fan_out, is_small, task_count
 from stockpot.operators.sampling import TRAIN, VALIDATION
 from stockpot.storage import Store, materialize
 
@@ -28,9 +29,6 @@ logger = logging.getLogger(__name__)
 
 CHECKPOINT, LOWEST_LOSS, HIGHEST_ACCURACY = "checkpoint", "lowest_loss", "highest_accuracy"
 
-# Task results are first added up in this many groups, so no single place receives one from every task.
-_PARTIAL_SUMS = 64
-
 _HISTORY = pa.schema(
     {
         "epoch": pa.int32(),
@@ -94,19 +92,24 @@ class Schedule:
 def sum_over_tasks(
     rows: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
 ) -> np.ndarray:
-    """Add up the vector of ``size`` numbers that ``summarize`` makes of each partition."""
+    """Add up the vector of ``size`` numbers that ``summarize`` makes of each partition.
+
+    The vectors of a large input are added in two stages, so that no single place receives one from every task.
+    """
+
+    def one_row_per_task(source: DataFrame, reduce: Callable) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"sums": from_matrix(reduce(batches).astype(np.float64)[None])})
 
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"sums": from_matrix(summarize(batches).astype(np.float64)[None])})
+        return source.mapInArrow(run, "sums array<double>")
 
-    def add(sums: pa.Table) -> pa.Table:
-        return pa.table({"sums": from_matrix(to_matrix(sums["sums"], size).sum(axis=0)[None])})
+    def add(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        return sum((to_matrix(batch["sums"], size).sum(axis=0) for batch in batches), np.zeros(size))
 
-    sums = rows.mapInArrow(per_task, "sums array<double>")
+    sums = one_row_per_task(rows, summarize)
     if not is_small(rows):
-        grouped = sums.withColumn("group", F.spark_partition_id() % _PARTIAL_SUMS).groupBy("group")
-        sums = grouped.applyInArrow(add, "sums array<double>")
-    return to_matrix(sums.toArrow()["sums"], size).sum(axis=0)
+        sums = one_row_per_task(sums.repartition(math.isqrt(task_count(rows))), add)
+    return add(sums.toArrow().to_batches())
 
 
 def shard_batches(examples: DataFrame) -> DataFrame:

@@ -156,14 +156,14 @@ def with_tensors(
 ) -> DataFrame:
     """Every row with its normalized tensor as ``pixels`` or, given an ``encoder``, with the tensor's ``features``.
 
-    ``view`` names one of ``VIEWS`` per row and ``draw`` seeds it. An unreadable picture gives a tensor of zeros.
+    ``view`` names one of ``VIEWS`` per row and ``draw`` seeds it. A picture that is not ``readable`` gives zeros.
     """
 
     def compute(rgb: np.ndarray | None, name: str, seed: int) -> dict:
         tensor = pixels.view_tensor(rgb, None if rgb is None else VIEWS[name](*rgb.shape[:2], seed))
-        return {"features": encoder(tensor)} if encoder else {"pixels": _raw(tensor)}
+        return {"readable": rgb is not None} | ({"features": encoder(tensor)} if encoder else {"pixels": _raw(tensor)})
 
-    columns = "features array<float>" if encoder else "pixels binary"
+    columns = "readable boolean, " + ("features array<float>" if encoder else "pixels binary")
     viewed = rows.withColumns({"_view": view, "_draw": draw})
     return map_pictures(viewed, columns, compute, "_view", "_draw").drop("_view", "_draw")
 

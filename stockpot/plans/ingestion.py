@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockpot.operators import catalog
 from stockpot.operators.partitioning import spread
@@ -11,7 +12,7 @@ from stockpot.sources.archives import unpack_archives
 from stockpot.sources.manifest import load_manifest, save_manifest
 from stockpot.sources.reports import save_rejects
 from stockpot.sources.tables import Tables
-from stockpot.storage import Store
+from stockpot.storage import Store, materialize
 
 __all__ = [
     "conform_columns",
@@ -35,15 +36,19 @@ def ingested_records(tables: Tables, store: Store) -> DataFrame:
     return store.save("records", deliveries.accepted_records(files))
 
 
-def _unpacked(tables: Tables) -> DataFrame:
-    return unpack_archives(spread(tables.read("image_archives"), "archive_id"))
+def _unpacked(archives: DataFrame) -> DataFrame:
+    return unpack_archives(spread(archives, "archive_id"))
+
+
+def _report_unreadable(unpacked: DataFrame, store: Store) -> None:
+    save_rejects(unpacked.where("error IS NOT NULL").select("archive_id", "error"), store, "unreadable_archives")
 
 
 def stored_members(tables: Tables, store: Store) -> DataFrame:
     """The files inside the archives, unpacked unless the store already has them."""
-    unpacked = store.reuse("archive_members", lambda: _unpacked(tables))
+    unpacked = store.reuse("archive_members", lambda: _unpacked(tables.read("image_archives")))
     if not store.latest("unreadable_archives"):
-        save_rejects(unpacked.where("error IS NOT NULL").select("archive_id", "error"), store, "unreadable_archives")
+        _report_unreadable(unpacked, store)
     return unpacked.where("error IS NULL").drop("error")
 
 
@@ -80,7 +85,17 @@ def refresh_image_index(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     tables, store = Tables(spark, data_dir), Store(spark, output_dir)
     index = store.reuse("image_index", lambda: catalog.start_index(tables.read("image_files")))
-    return store.save("image_index", catalog.merge_into_index(index, _unpacked(tables)))
+    archives = tables.read("image_archives")
+    delivered = archives.select("archive_id")
+    if store.latest("merged_archives"):
+        # Merging twice is harmless, so a range that Parquet can skip to does as well as the exact set of new archives.
+        unmerged = delivered.join(store.load("merged_archives"), "archive_id", "left_anti")
+        archives = archives.where(F.col("archive_id") >= unmerged.agg(F.min("archive_id")).first()[0])
+    members = materialize(_unpacked(archives).drop("content"))
+    _report_unreadable(members, store)
+    index = store.save("image_index", catalog.merge_into_index(index, members))
+    store.save("merged_archives", delivered)
+    return index
 
 
 def write_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -51,9 +51,11 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """Read a small file."""
+def read_bytes(spark: SparkSession, path: str, max_bytes: int = 2**29) -> bytes:
+    """Read a small file. Fails if it is larger than ``max_bytes``."""
     file_system, location = _locate(spark, path)
+    if file_system.getFileStatus(location).getLen() > max_bytes:
+        raise ValueError(f"{path} has more than {max_bytes:,} bytes")
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes())
 

@@ -54,3 +54,19 @@ def tarred(members, compress=False):
             entry.size, entry.type = len(data), tarfile.DIRTYPE if name.endswith("/") else tarfile.REGTYPE
             archive.addfile(entry, io.BytesIO(data))
     return gzip.compress(content.getvalue()) if compress else content.getvalue()
+
+
+def _message(*fields):
+    """A protocol buffer from (number, value) pairs. All numbers, integers and lengths must be small."""
+    return b"".join(
+        bytes([number << 3, value]) if isinstance(value, int) else bytes([number << 3 | 2, len(value)]) + value
+        for number, value in fields
+    )
+
+
+def channel_mean_network():
+    """An ONNX model of one node, which gives the mean of each channel."""
+    floats = _message((1, _message((1, 1))))
+    node = _message((1, b"x"), (2, b"y"), (4, b"GlobalAveragePool"))
+    ends = [(number, _message((1, name), (2, floats))) for number, name in ((11, b"x"), (12, b"y"))]
+    return _message((1, 8), (7, _message((1, node), (2, b"means"), *ends)), (8, _message((2, 17))))

@@ -10,6 +10,7 @@ from stockpot.plans import classification, streams
 from stockpot.sources.tables import Tables
 from stockpot.storage import Store
 from tests import plain
+from tests.files import channel_mean_network
 from tests.support import assert_same_rows, by, rows_of
 
 
@@ -43,6 +44,14 @@ def test_pictures_are_embedded(spark, tables):
     assert_same_rows(classification.embed_images(spark, tables.dir), expected)
 
 
+def test_an_exported_network_can_be_the_encoder(spark, odd, tmp_path):
+    (tmp_path / "encoder.onnx").write_bytes(channel_mean_network())
+    files = odd.keyed("image_files")
+    tensors = {path: plain.centre_crop(plain.picture(files[path]["content"]))[0] for path in picture_inputs(odd)}
+    expected = [{"path": path, "embedding": tensor.mean(axis=(0, 1)).tolist()} for path, tensor in tensors.items()]
+    assert_same_rows(classification.embed_images(spark, odd.dir, str(tmp_path)), expected, tolerance=1e-3)
+
+
 def test_vectors_are_projected_and_bad_ones_reported(spark, tables, output):
     projection, (token,), expected = plain.layer(tables, "projection"), plain.layer(tables, "first_token"), []
     for photo_id, photo in usable_photos(tables).items():

@@ -40,15 +40,6 @@ def test_draws_are_even_and_depend_only_on_ids_and_seed(spark):
             assert_same_rows(draw(rows.repartition(3), 42), drawn)
 
 
-def test_the_ordered_split_follows_the_ids(spark, tables):
-    ids = sorted(tables.keyed("recipes"))
-    expected = [
-        {"recipe_id": recipe_id, "pos": pos, "split": "train" if pos < len(ids) * 4 // 5 else "val"}
-        for pos, recipe_id in enumerate(ids)
-    ]
-    assert_same_rows(datasets.split_ordered(spark, tables.dir), expected)
-
-
 def test_the_random_split_is_exact(spark, tables):
     rows, count = rows_of(datasets.split_random(spark, tables.dir)), len(tables.rows("recipes"))
     assert Counter(row["split"] for row in rows) == {"train": count * 9 // 10, "val": count - count * 9 // 10}

@@ -9,6 +9,7 @@ from stockpot.sources.manifest import load_manifest, save_manifest
 from stockpot.storage import Store
 from tests import plain
 from tests.files import zipped
+from tests.odd_tables import GOOD_RECORD, HEADER
 from tests.support import assert_same_rows, by, rows_of, text_in
 
 
@@ -42,11 +43,24 @@ def test_rejected_files_are_quarantined_with_their_reason(spark, odd, output):
     }
 
 
-def test_a_huge_field_is_read_whole(spark, own):
+def test_huge_fields_and_files_are_read_whole(spark, own):
     value = 'say "hi",\n' * 200_000
     content = 'Title,Ingredients,Instructions,Image_Name\na,b,"' + value.replace('"', '""') + '",d'
-    own.add("recipe_files", [{"file_id": 1, "content": content.encode()}])
-    assert ingestion.ingest_recipe_files(spark, own.dir).first().instructions == value
+    own.add("recipe_files", [{"file_id": 1, "content": content.encode() + b"\n" + GOOD_RECORD * 50_000}])
+    records = ingestion.ingest_recipe_files(spark, own.dir)
+    assert records.count() == 50_001 and records.where("record_no = 1").first().instructions == value
+
+
+def test_any_arrangement_of_quotes_and_line_breaks_is_read_like_a_csv_parser_does(spark, own):
+    parts = [b'"', b",", b"\n", b"\r\n", b"a"]
+    bodies = (b"".join(body) for length in range(6) for body in product(parts, repeat=length))
+    files = [{"file_id": number, "content": HEADER + body} for number, body in enumerate(bodies)]
+    own.add("recipe_files", files)
+    for job, parse in (
+        (ingestion.ingest_recipe_files, plain.strict_records),
+        (ingestion.read_recipes_lenient, plain.lenient_records),
+    ):
+        assert_same_rows(job(spark, own.dir), [record for file in files for record in parse(file)])
 
 
 def test_archives_are_unpacked(spark, tables):
@@ -88,7 +102,8 @@ def test_merging_again_or_out_of_order_changes_nothing(spark, own, output):
     own.add("image_archives", [{"archive_id": 2, "content": zipped([("z/a.png", b""), ("b.png", b"")])}])
     at_once = rows_of(ingestion.refresh_image_index(spark, own.dir))
     assert by(at_once, "image_key")["a"]["path"] == "A.png"
-    assert_same_rows(ingestion.refresh_image_index(spark, own.dir, output), at_once)
+    for _ in range(2):
+        assert_same_rows(ingestion.refresh_image_index(spark, own.dir, output), at_once)
 
 
 def test_stages_are_counted(spark, tables):

@@ -1,10 +1,13 @@
+from itertools import product
+
+import pyarrow as pa
 import pytest
 
 from stockpot.operators import repair
 from stockpot.plans import publishing
 from stockpot.storage import Store
 from tests import plain
-from tests.support import assert_same_rows, text_in
+from tests.support import assert_same_rows, rows_of, text_in
 
 TEMPLATES = [("pork", "TITLE: Roast\nINGREDIENTS: pork"), ("default", "TITLE: Bowl\nINGREDIENTS: rice")]
 
@@ -41,6 +44,13 @@ def test_repair_needs_a_default_template(spark):
         repair.repair(generation(spark, "a.jpg", None), TEMPLATES[:1])
 
 
+def test_any_ingredient_line_is_split_by_the_rule(spark):
+    lines = ["".join(line) for length in range(6) for line in product("é ,-.'", repeat=length)]
+    rows = pa.table({"image_path": ["a.jpg"] * len(lines), "text": [f"INGREDIENTS: {line}" for line in lines]})
+    for row in rows_of(repair.restructure(spark.createDataFrame(rows).repartition(4), TEMPLATES)):
+        assert row["recipe"] == plain.restructured(row, TEMPLATES)
+
+
 def test_texts_are_restructured(spark, tables):
     templates = tables.keywords("template")
     expected = [
