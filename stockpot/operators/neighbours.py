@@ -131,7 +131,8 @@ def _challengers(barred: DataFrame, rest: DataFrame) -> DataFrame:
         .drop("right_id", "only_title_key")
     )
     overlap = f"least(left_reach, right_reach, {SKETCHED_OVERLAP})"
-    return entered.join(rest.hint("merge"), group).where(f"{_OTHER_TITLE} AND {_beats_bar(overlap)}")
+    pairs = skew_join(rest, entered.hint("merge"), group, salt_by=["right_id"])
+    return pairs.where(f"{_OTHER_TITLE} AND {_beats_bar(overlap)}")
 
 
 def _waves(postings: DataFrame, total: int) -> list[DataFrame]:

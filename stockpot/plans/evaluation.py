@@ -11,7 +11,7 @@ from stockpot.functions.cards import result_block
 from stockpot.functions.text import decimals, or_text, render
 from stockpot.operators import repair, scoring
 from stockpot.operators.catalog import pictured
-from stockpot.operators.partitioning import spread
+from stockpot.operators.partitioning import fan_out
 from stockpot.operators.selection import match_image_names
 from stockpot.plans.datasets import EVALUATION_PICKS, target_patterns
 from stockpot.sources.reports import save_run_reports
@@ -49,7 +49,7 @@ SCORE_NAMES = {
 def text_pairs(tables: Tables, generations: DataFrame | None = None) -> DataFrame:
     """Generations, by default the stored ones, with their true texts, spread for scoring."""
     generations = tables.generations() if generations is None else generations
-    return spread(scoring.with_truth(generations, tables.read("recipes")), "generation_id")
+    return fan_out(scoring.with_truth(generations, tables.read("recipes")), "generation_id")
 
 
 def score_runs(

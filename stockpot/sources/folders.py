@@ -22,7 +22,7 @@ from stockpot.storage import qualified
 
 
 def _bind_header(names: Sequence[str]) -> dict[str, int]:
-    names = [name.strip() for name in names]
+    names = [name.removeprefix("\N{BYTE ORDER MARK}").strip() for name in names]
     positions = {column: names.index(header) for column, header in HEADERS.items() if header in names}
     image_like = [index for index, name in enumerate(names) if "image" in name.lower()]
     if image_like:
@@ -32,8 +32,16 @@ def _bind_header(names: Sequence[str]) -> dict[str, int]:
     return positions
 
 
+def _without_headers(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Drop the first line of each file. Fails unless all of those are equal, because fields are bound by position."""
+    headers = lines.groupBy("file_path").agg(F.min(F.struct("pos", *fields)).alias("first")).select("first.*")
+    if headers.drop("pos").distinct().count() > 1:
+        raise ValueError("The CSV files have different headers; import them as deliveries instead")
+    return lines.join(headers.select("pos"), "pos", "left_anti")
+
+
 def read_recipe_csv(spark: SparkSession, path: str, lenient: bool = False) -> DataFrame:
-    """Read CSV files that share one header as the ``recipes`` table, with ids from 1 in source order.
+    """Read CSV files that share one header as the ``recipes`` table, with ids that rise in source order.
 
     Short records are padded with nulls. A record with too many fields is an error; with ``lenient`` it is skipped,
     and the files are read as Latin-1, which accepts any bytes.
@@ -41,20 +49,21 @@ def read_recipe_csv(spark: SparkSession, path: str, lenient: bool = False) -> Da
     dialect = {"multiLine": True, "escape": '"', "encoding": "ISO-8859-1" if lenient else "UTF-8"}
     header = spark.read.csv(path, **dialect).first() or ()
     positions = _bind_header([name or "" for name in header])
-    schema = ", ".join([*(f"field{index} string" for index in range(len(header))), "_corrupt_record string"])
-    records = spark.read.csv(path, schema=schema, header=True, **dialect).selectExpr(
-        "*", "_metadata.file_path", "monotonically_increasing_id() AS record"
+    fields = [f"field{index}" for index in range(len(header))]
+    schema = ", ".join(f"{name} string" for name in (*fields, "_corrupt_record"))
+    lines = spark.read.csv(path, schema=schema, **dialect).selectExpr(
+        "*", "_metadata.file_path", "monotonically_increasing_id() AS line"
     )
-    numbered, _ = number_rows(records, "file_path", "record")
+    records = _without_headers(number_rows(lines, "file_path", "line").rows, fields)
     too_long = F.coalesce(F.size(csv_text.header_fields(F.col("_corrupt_record"))) > len(header), F.lit(False))
-    if not lenient and (bad := numbered.where(too_long).first()):
+    if not lenient and (bad := records.where(too_long).first()):
         raise ValueError(f"A record of {bad.file_path} has more fields than the header")
 
     def value(column: str) -> Column:
         text = csv_text.null_if_missing(F.expr(f"field{positions[column]}" if column in positions else "string(NULL)"))
         return (csv_text.decimal_number(text) if column in MACROS else text).alias(column)
 
-    return numbered.where(~too_long).select(F.expr("pos + 1 AS recipe_id"), *map(value, HEADERS))
+    return records.where(~too_long).select(F.col("pos").alias("recipe_id"), *map(value, HEADERS))
 
 
 def _as_png(images: pa.Array) -> pa.Array:

@@ -106,3 +106,12 @@ def test_bad_csv_records_fail_unless_reading_is_lenient(spark, tmp_path):
     csv.write_text("Title,Instructions\n")
     with pytest.raises(ValueError, match="lacks Ingredients, Image_Name"):
         read_recipe_csv(spark, str(csv))
+
+
+def test_csv_files_are_read_in_name_order_and_must_share_their_header(spark, tmp_path):
+    for name in "ba":
+        (tmp_path / f"{name}.csv").write_text(f"Title,Ingredients,Instructions,Image_Name\n{name}\n", "utf-8-sig")
+    assert [row.title for row in sorted(read_recipe_csv(spark, str(tmp_path)).collect())] == ["a", "b"]
+    (tmp_path / "c.csv").write_text("Image_Name,Title,Ingredients,Instructions\nc\n")
+    with pytest.raises(ValueError, match="different headers"):
+        read_recipe_csv(spark, str(tmp_path))
