@@ -87,12 +87,13 @@ def test_the_objective_is_a_distribution_and_its_gradient_is_right(spark):
     texts = spark.createDataFrame([([1, 2, 3, 1, 2, 4, 50256],), ([2, 3, 3, 9],)], "ids array<int>")
     backbone, draw = Backbone(count_ngrams(texts, known_tokens=3, known_contexts=2)), np.random.default_rng(0)
     assert backbone.chances.sum(axis=1) == pytest.approx(1)
-    features = from_matrix(draw.normal(size=(2, 48)))
-    batch = pa.record_batch({"ids": [[1, 2, 3, 7], [3, 3, 50256]], "features": features})
+    inputs = np.column_stack([draw.normal(size=(2, 48)), np.ones(2)])
+    batch = pa.record_batch({"ids": [[1, 2, 3, 7], [3, 3, 50256]], "features": from_matrix(inputs[:, :-1])})
     weights = draw.normal(0, 0.05, backbone.untrained_projection().shape)
     nudge = draw.normal(0, 1e-4, weights.shape)
     rise = (backbone(weights + nudge, batch, False).loss - backbone(weights - nudge, batch, False).loss) / 2
-    gradient = backbone(weights, batch, True).gradient * (1 + backbone.uses_per_text)
+    gradient = backbone(weights, batch, True).gradient * np.linalg.norm(inputs.T @ inputs)
+    gradient *= 1 + backbone.uses_per_text
     assert rise == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
