@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockpot.functions.pixels import CELL_VALUES
+from stockpot.models.layers import Layer
 from stockpot.operators.partitioning import is_small
-from stockpot.plans.classification import picture_classifier
+from stockpot.plans.classification import PIXEL_HEAD, picture_classifier
 from stockpot.plans.pantry import all_answers, offered_items
 from stockpot.sources.tables import Tables
 from stockpot.storage import Store, materialize
@@ -55,14 +57,22 @@ def stream_pantry_suggestions(spark: SparkSession, data_dir: str, output_dir: st
 def stream_image_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Name the dish in each picture, exactly once, as files land in the picture table."""
-    tables = Tables(spark, data_dir)
-    head, recipes = picture_classifier(tables, model_dir)
+    """Name the dish in each picture, exactly once, as files land in the picture table.
+
+    The first run stores its classifier and recipe lookup, and later runs use those unless given a ``model_dir``. So
+    a picture's answer does not depend on which other pictures had arrived when the stream was restarted.
+    """
+    tables, store = Tables(spark, data_dir), Store(spark, output_dir)
+    if model_dir or not store.latest("stream_model"):
+        head, recipes = picture_classifier(tables, model_dir)
+        store.save("stream_lookup", recipes.select("title", "recipe_id"))
+        store.save("stream_model", head.to_table(spark).coalesce(1))
+    else:
+        head = Layer.load_classifier(store.load("stream_model"), PIXEL_HEAD, CELL_VALUES)
     files = tables.stream("image_files")
     if is_small(tables.read("image_files")):
         files = files.repartition(spark.sparkContext.defaultParallelism, "path")
-    guesses = queries.best_guesses(files, head, materialize(recipes.select("title", "recipe_id")))
-    return _append(guesses, Store(spark, output_dir), queries.PREDICTIONS)
+    return _append(queries.best_guesses(files, head, store.load("stream_lookup")), store, queries.PREDICTIONS)
 
 
 def stream_epoch_losses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stockpot.plans import streams
-from stockpot.sources.tables import SCHEMAS
+from stockpot.plans.datasets import recipe_lookup
+from stockpot.sources.tables import SCHEMAS, Tables
 from stockpot.storage import Store
 from stockpot.streaming import queries
 from stockpot.streaming.upserts import UpsertTable
@@ -39,14 +40,23 @@ def test_later_deliveries_replace_earlier_recipes(spark, tables, output):
     assert "unclosed_quote" in {row.reason for row in quarantine}
 
 
+def saved_classifier(spark, dataset):
+    """A model folder with the supplied classifier and the recipe lookup of the whole tables."""
+    tables, store = Tables(spark, dataset.dir), Store(spark)
+    store.save("model", tables.read("model_weights"))
+    recipe_lookup(tables, store)
+    return store.folder
+
+
 @pytest.mark.parametrize("name", SOURCES)
 def test_the_result_ignores_order_cuts_and_restarts(spark, odd, own, output, name):
     job, rows = getattr(streams, name), odd.rows(SOURCES[name])
     for table in SCHEMAS.keys() - {SOURCES[name]}:
         own.add(table, odd.rows(table))
     random.Random(0).shuffle(rows)
+    first_start = {"model_dir": saved_classifier(spark, odd)} if job is streams.stream_image_predictions else {}
     with session_settings(spark, {"spark.sql.shuffle.partitions": "2", "spark.sql.session.timeZone": "Asia/Tokyo"}):
-        assert job(spark, own.dir, output).count() == 0
+        assert job(spark, own.dir, output, **first_start).count() == 0
         for part in (rows[::2], rows[1::2]):
             own.add(SOURCES[name], part)
             result = job(spark, own.dir, output)
