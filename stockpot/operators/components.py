@@ -16,18 +16,22 @@ from stockpot.storage import materialize, materialize_counted
 FINISHING_EDGES = 250_000
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    edges = [np.column_stack(batch.columns) for batch in batches]
-    if not edges:
-        return
-    ids, ends = np.unique(np.concatenate(edges), return_inverse=True)
-    root = np.arange(len(ids))
-    while (ends[:, 0] != ends[:, 1]).any():
-        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+def smallest_connected(edges: np.ndarray, nodes: int) -> np.ndarray:
+    """For a graph that one task holds, as rows of two node numbers, the smallest node that each is connected to."""
+    root = np.arange(nodes)
+    while len(edges := edges[edges[:, 0] != edges[:, 1]]):
+        np.minimum.at(root, np.maximum(*edges.T), np.minimum(*edges.T))
         while (root != root[root]).any():
             root = root[root]
-        ends = root[ends]
-    yield pa.record_batch({"id": ids, "component": ids[root]})
+        edges = root[edges]
+    return root
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edges = [np.column_stack(batch.columns) for batch in batches]
+    if edges:
+        ids, ends = np.unique(np.concatenate(edges), return_inverse=True)
+        yield pa.record_batch({"id": ids, "component": ids[smallest_connected(ends, len(ids))]})
 
 
 def _contract(edges: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:

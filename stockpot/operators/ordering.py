@@ -28,7 +28,8 @@ def random_key(purpose: str, *keys: str | Column, seed: int = SEED) -> Column:
     return F.xxhash64(F.lit(f"{seed}:{purpose}"), *keys)
 
 
-def _pick(values: Sequence[int], index: str) -> Column:
+def pick(values: Sequence[int], index: str) -> Column:
+    """The one of ``values`` that the column ``index`` points to, counting from 0."""
     return F.from_json(F.lit(json.dumps(values)), "array<bigint>")[F.col(index)]
 
 
@@ -45,7 +46,7 @@ def number_rows(rows: DataFrame, *order: str | Column) -> Numbered:
     for index, size, first_id in extents:
         shifts[index] = total - first_id
         total += size
-    return Numbered(ranges.withColumn("pos", F.col("_id") + _pick(shifts, "_range")).drop("_range", "_id"), total)
+    return Numbered(ranges.withColumn("pos", F.col("_id") + pick(shifts, "_range")).drop("_range", "_id"), total)
 
 
 def shuffle_rows(rows: DataFrame, keys: Sequence[str], purpose: str, seed: int = SEED) -> Numbered:
@@ -71,7 +72,7 @@ def reshuffle_rows(rows: DataFrame, keys: Sequence[str], purpose: str, epochs: i
     total = starts[buckets]
     offsets = [start - total * (bucket // buckets) for bucket, start in enumerate(starts)]
     within = F.row_number().over(Window.partitionBy("_bucket").orderBy("_draw", *keys)) - 1
-    return Numbered(drawn.withColumn("pos", _pick(offsets, "_bucket") + within).drop("_draw", "_bucket"), total)
+    return Numbered(drawn.withColumn("pos", pick(offsets, "_bucket") + within).drop("_draw", "_bucket"), total)
 
 
 def first_per_group(

@@ -19,7 +19,8 @@ _MAX_HOT_KEYS = 1000
 _SHARES_PER_TASK = 4
 
 
-def _shuffle_width(spark: SparkSession) -> int:
+def shuffle_width(spark: SparkSession) -> int:
+    """How many partitions a shuffle should have: as configured, and at least one per core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
@@ -40,7 +41,7 @@ def is_small(rows: DataFrame) -> bool:
 def task_count(rows: DataFrame) -> int:
     """Into how many parts to cut ``rows``: one per core if they are small, otherwise as many as a shuffle has."""
     spark = rows.sparkSession
-    return spark.sparkContext.defaultParallelism if is_small(rows) else _shuffle_width(spark)
+    return spark.sparkContext.defaultParallelism if is_small(rows) else shuffle_width(spark)
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
@@ -68,32 +69,50 @@ def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
         .orderBy(F.desc("count"))
         .take(_MAX_HOT_KEYS)
     )
-    all_shares = _SHARES_PER_TASK * _shuffle_width(rows.sparkSession)
+    all_shares = _SHARES_PER_TASK * shuffle_width(rows.sparkSession)
     share_size = sampled.get["rows"] / all_shares if commonest else 0
     return {key: math.ceil(_SHARES_PER_TASK * count / share_size) for key, count in commonest if count > share_size}
 
 
-def skew_join(
+def key_shares(rows: DataFrame, *keys: str) -> Column | None:
+    """Into how many shares to cut the rows of each key, by a sample of ``rows``. None if no key is hot.
+
+    At most a thousand keys get more than one share, each in proportion to its rows.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot = _hot_keys(rows, key_hash)
+    if not hot:
+        return None
+    hashes, counts = ", ".join(f"{key}L" for key in hot), ", ".join(map(str, hot.values()))
+    return F.expr(f"if({key_hash} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{key_hash}], 1)")
+
+
+def salted_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner", *, salt_by: Sequence[str]
 ) -> DataFrame:
     """An inner or left equi-join that stays balanced when a few keys hold much of ``rows``.
 
-    A sample of the keys finds the hot ones. Their rows are scattered, in proportion to their number, by a hash of the
-    ``salt_by`` columns, which is the same when a task is retried. Their partners in ``other`` are copied to every
-    share. ``rows`` is read twice, so it should be cheap to compute.
+    The rows of hot keys are scattered by a hash of the ``salt_by`` columns, which is the same when a task is retried.
+    Their partners in ``other`` are copied to every share. ``rows`` is read twice, so it should be cheap to compute.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot = {} if is_small(rows) else _hot_keys(rows, key_hash)
-    if not hot:
+    shares = key_shares(rows, *keys)
+    if shares is None:
         return rows.join(other, keys, how)
-    hashes, counts = ", ".join(f"{key}L" for key in hot), ", ".join(map(str, hot.values()))
-    shares = F.expr(f"if({key_hash} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{key_hash}], 1)")
     scattered = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), shares))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def skew_join(
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner", *, salt_by: Sequence[str]
+) -> DataFrame:
+    """Like :func:`salted_join`, but ``rows`` that would fit one task are not searched for hot keys."""
+    if is_small(rows):
+        return rows.join(other, [on] if isinstance(on, str) else list(on), how)
+    return salted_join(rows, other, on, how, salt_by=salt_by)
+
+
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on costly computed columns.
 

@@ -9,14 +9,17 @@ import io
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# Once a result is stored, the shuffle files behind it are of no more use. Spark would keep them until a collection.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _COMPLETE = "_SUCCESS"
 _VERSION = re.compile(r"v(\d+)")
 
@@ -81,17 +84,34 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
-    rows.write.options(**options).parquet(path)
+    with session_settings(rows.sparkSession, RELEASE_SHUFFLES):
+        rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 
     That cuts the lineage, survives the loss of executors and tells the optimizer the true size.
     """
-    return _write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    return _write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows", **options)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

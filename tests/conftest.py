@@ -5,8 +5,9 @@ import pytest
 
 from stockpot.operators.partitioning import SMALL_INPUT_SETTING
 from stockpot.session import build_session
+from stockpot.storage import session_settings
 from tests import odd_tables
-from tests.support import Dataset, session_settings
+from tests.support import Dataset
 
 
 @pytest.fixture(scope="session")
@@ -32,15 +33,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tiny():
+def shared_tables():
+    """The folder that holds the shared test tables, one set per size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def tiny(shared_tables):
     """The smallest set of shared test tables."""
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return Dataset(shared_tables / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def data():
+def data(shared_tables):
     """The shared test tables, large enough to hold every kind of dirt."""
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Dataset(shared_tables / "sf0.01")
 
 
 @pytest.fixture(scope="session")

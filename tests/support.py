@@ -2,7 +2,6 @@
 
 import math
 import uuid
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -104,18 +103,3 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 def text_in(folder):
     """The part files of a text report, joined in name order."""
     return "".join(path.read_bytes().decode() for path in sorted(Path(folder).glob("part-*")))
-
-
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

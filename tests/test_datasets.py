@@ -9,10 +9,10 @@ import pytest
 from stockpot.operators import sampling
 from stockpot.operators.titles import DISH_KEYWORDS
 from stockpot.plans import datasets
-from stockpot.storage import Store
+from stockpot.storage import Store, session_settings
 from tests import plain
 from tests.odd_tables import GOOD_RECORD, HEADER
-from tests.support import assert_same_rows, by, rows_of, session_settings
+from tests.support import assert_same_rows, by, rows_of
 
 
 def candidates_of(dataset):

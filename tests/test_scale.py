@@ -11,8 +11,8 @@ from stockpot.operators.partitioning import skew_join, spread
 from stockpot.plans import corpus, evaluation, ingredients, meals, timing
 from stockpot.sources.reports import find_request_report, save_request_reports, save_run_reports
 from stockpot.sources.tables import Tables
-from stockpot.storage import Store, materialize, shared_folder
-from tests.support import assert_same_rows, rows_of, session_settings, text_in
+from stockpot.storage import Store, materialize, session_settings, shared_folder
+from tests.support import assert_same_rows, rows_of, text_in
 
 
 @pytest.fixture

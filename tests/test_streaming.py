@@ -7,11 +7,11 @@ from pyspark.errors import StreamingQueryException
 from stockpot.plans import streams
 from stockpot.plans.datasets import recipe_lookup
 from stockpot.sources.tables import SCHEMAS, Tables
-from stockpot.storage import Store
+from stockpot.storage import Store, session_settings
 from stockpot.streaming import queries
 from stockpot.streaming.upserts import UpsertTable
 from tests import plain
-from tests.support import assert_same_rows, rows_of, session_settings
+from tests.support import assert_same_rows, rows_of
 
 SOURCES = {
     "stream_recipe_upserts": "recipe_files",

@@ -45,8 +45,9 @@ def test_texts_are_encoded_and_decoded(spark, tables):
 
 
 def test_encoding_word_by_word_changes_no_token(spark):
-    parts = [" ", "\n", "\u00a0", "a", "'s", "7", ".", "é", "<|endoftext|>"]
+    parts = [" ", "\n", "\u00a0", "a", "'s", "7", ".", "é", "<|endoftext|>", "|", "!"]
     texts = ["".join(text) for length in range(5) for text in product(parts, repeat=length)]
+    texts += ["\n" * length + end for length in (63, 64, 65, 66, 67, 130, 1_100_000) for end in ("", "a", " a")]
     encoded = spark.createDataFrame(pa.table({"text": texts})).select("text", encode_text("text").alias("ids"))
     assert all(row["ids"] == plain.token_ids(row["text"]) for row in rows_of(encoded))
 
