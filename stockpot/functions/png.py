@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from functools import cache
 
 import numpy as np
 
@@ -28,33 +29,37 @@ def _chunks(content: bytes) -> dict[bytes, bytes]:
     return {kind: b"".join(data) for kind, data in parts.items()}
 
 
-def _undo_prediction(kind: int, line: list[int], above: list[int]) -> list[int]:
-    """Undo the average or Paeth filter for one channel of a row. Each value needs the one before it."""
-    restored, left, corner = [], 0, 0
-    for value, up in zip(line, above):
-        if kind == _AVERAGE:
-            guess = (left + up) >> 1
-        else:
-            to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-            guess = left if to_left <= to_up and to_left <= to_corner else up if to_up <= to_corner else corner
-        left, corner = (value + guess) & 255, up
-        restored.append(left)
-    return restored
+@cache
+def _guesses() -> np.ndarray:
+    """What each filter predicts beyond the corner pixel, by how far the left and the upper pixel lie from that."""
+    left, up = np.mgrid[-255:256, -255:256]
+    to_left, to_up, to_corner = np.abs([up, left, left + up])
+    paeth = np.where((to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, 0))
+    return np.array([left, up, (left + up) >> 1, paeth]).astype(np.uint8).ravel()
 
 
 def _unfilter(kinds: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    rows = np.concatenate([np.zeros_like(rows[:1]), rows])
-    for y, kind in enumerate(kinds.tolist(), start=1):
-        if kind == _SUB:
-            np.cumsum(rows[y], axis=0, dtype=np.uint8, out=rows[y])
-        elif kind == _UP:
-            rows[y] += rows[y - 1]
-        elif kind in (_AVERAGE, _PAETH):
-            channels = zip(rows[y].T.tolist(), rows[y - 1].T.tolist())
-            rows[y].T[:] = [_undo_prediction(kind, line, above) for line, above in channels]
-        elif kind:
-            raise ValueError("unknown filter")
-    return rows[1:]
+    if kinds.max() > _PAETH:
+        raise ValueError("unknown filter")
+    height, width, channels = rows.shape
+    padded = np.zeros((height + 1, width + 1, channels), np.uint8)
+    padded[1:, 1:] = rows
+    if kinds.max() < _AVERAGE:
+        padded[1:][kinds == _SUB] = np.cumsum(padded[1:][kinds == _SUB], axis=1, dtype=np.uint8)
+        for y in np.flatnonzero(kinds == _UP).tolist():
+            padded[y + 1] += padded[y]
+        return padded[1:, 1:]
+    # A pixel needs those to its left and above, so all pixels of one diagonal are restored at once.
+    padded[1:, 1:][kinds == 0] = np.diff(padded[1:][kinds == 0], axis=1)
+    origins = ((np.maximum(kinds, _SUB) - _SUB).astype(np.int32) * 511 * 511 + 255 * 512)[:, None]
+    cells, guesses = padded.reshape(-1, channels).astype(np.int32), _guesses()
+    for diagonal in range(height + width - 1):
+        top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
+        start, stop = diagonal + top * width, diagonal + bottom * width
+        corner, up, left, own = (cells[start + shift : stop + shift : width] for shift in (0, 1, width + 1, width + 2))
+        own += corner + guesses.take(origins[top:bottom] + 511 * left + up - 512 * corner)
+        own &= 255
+    return cells.reshape(padded.shape)[1:, 1:].astype(np.uint8)
 
 
 def _decode(content: bytes) -> np.ndarray:
@@ -88,6 +93,15 @@ def decode_png(content: bytes | None) -> np.ndarray | None:
         return None
 
 
+def is_unsupported(content: bytes) -> bool:
+    """Whether this is a complete PNG that :func:`decode_png` refuses for its bit depth or its interlacing."""
+    try:
+        _, _, depth, _, *methods = _HEADER.unpack(_chunks(content)[b"IHDR"])
+    except (ValueError, LookupError, struct.error):
+        return False
+    return depth != 8 or any(methods)
+
+
 def encode_png(rgb: np.ndarray) -> bytes:
     """A PNG file of height x width x RGB bytes."""
     height, width, _ = rgb.shape

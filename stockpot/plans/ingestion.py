@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockpot.functions.paths import has_picture_extension
 from stockpot.operators import catalog
-from stockpot.operators.partitioning import spread
+from stockpot.operators.partitioning import skew_join, spread
+from stockpot.operators.pictures import describe_pictures
 from stockpot.sources import deliveries
 from stockpot.sources.archives import unpack_archives
+from stockpot.sources.folders import read_delivered_files
 from stockpot.sources.manifest import load_manifest, save_manifest
+from stockpot.sources.photos import convert_photos
 from stockpot.sources.reports import save_rejects
 from stockpot.sources.tables import Tables
 from stockpot.storage import Store, materialize
@@ -23,6 +27,8 @@ __all__ = [
     "write_manifest",
 ]
 
+_IMPORTED = "imported_archives"
+
 
 def delivered_files(tables: Tables) -> DataFrame:
     """The CSV deliveries, spread for parsing."""
@@ -32,8 +38,9 @@ def delivered_files(tables: Tables) -> DataFrame:
 def ingested_records(tables: Tables, store: Store) -> DataFrame:
     """Store the accepted ``records`` and put the rejected files into ``quarantine``."""
     files = delivered_files(tables)
-    save_rejects(deliveries.rejected_files(files), store, "quarantine")
-    return store.save("records", deliveries.accepted_records(files))
+    parsed = materialize(deliveries.parse_files(files))
+    save_rejects(files.join(parsed.select("file_id", "reason").dropna(), "file_id"), store, "quarantine")
+    return store.save("records", parsed.where("record_no IS NOT NULL").drop("reason"))
 
 
 def _unpacked(archives: DataFrame) -> DataFrame:
@@ -41,7 +48,11 @@ def _unpacked(archives: DataFrame) -> DataFrame:
 
 
 def _report_unreadable(unpacked: DataFrame, store: Store) -> None:
-    save_rejects(unpacked.where("error IS NOT NULL").select("archive_id", "error"), store, "unreadable_archives")
+    """Add the archives that could not be read to the stored report."""
+    unreadable = unpacked.where("error IS NOT NULL").select("archive_id", "error")
+    if store.latest("unreadable_archives"):
+        unreadable = unreadable.union(store.load("unreadable_archives")).distinct()
+    save_rejects(unreadable, store, "unreadable_archives")
 
 
 def stored_members(tables: Tables, store: Store) -> DataFrame:
@@ -52,6 +63,36 @@ def stored_members(tables: Tables, store: Store) -> DataFrame:
     return unpacked.where("error IS NULL").drop("error")
 
 
+def import_archive_folder(spark: SparkSession, folder: str, data_dir: str) -> DataFrame:
+    """Import the archive files in ``folder`` into the tables at ``data_dir``, and describe every member.
+
+    The files become the ``image_archives`` table. Their members are stored beside it with every photo as plain PNG,
+    together with reports of the unreadable archives and pictures. A member that is no complete picture keeps its row,
+    with a null ``format``, ``width``, ``height`` and ``mean_rgb``.
+    """
+    tables, store = Tables(spark, data_dir), Store(spark, f"{data_dir}/{_IMPORTED}")
+    read_delivered_files(spark, folder, "archive").write.parquet(tables.path("image_archives"))
+    archives = tables.read("image_archives")
+    unpacked = store.save("photos", convert_photos(_unpacked(archives), "archive_id"))
+    _report_unreadable(unpacked, store)
+    described = materialize(describe_pictures(spread(unpacked.where("error IS NULL").drop("error"), "member")))
+    unreadable = described.where(F.isnull("width") & (F.isnotnull("format") | has_picture_extension("member")))
+    save_rejects(unreadable.select("archive_id", "member"), store, "unreadable_pictures")
+    named = skew_join(described, archives.drop("content"), "archive_id", salt_by=["member"])
+    return named.withColumn("format", F.expr("if(width IS NULL, NULL, format)"))
+
+
+def delivered_photos(tables: Tables, store: Store) -> DataFrame:
+    """Like :func:`stored_members`, but with the converted photos of archives that were imported from files."""
+    imported = Store(tables.spark, f"{tables.folder}/{_IMPORTED}")
+    if not imported.latest("photos"):
+        return stored_members(tables, store)
+    photos = imported.load("photos").drop("format")
+    later = tables.read("image_archives").join(photos.select("archive_id").distinct(), "archive_id", "left_anti")
+    added = stored_members(Tables(tables.spark, tables.folder, image_archives=later), store)
+    return photos.where("error IS NULL").drop("error").unionByName(added)
+
+
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each CSV file's header: where its required columns are, or why it cannot be used."""
     return deliveries.check_headers(Tables(spark, data_dir).read("recipe_files"))

@@ -20,7 +20,7 @@ _MEMBERS = pa.schema({"archive_id": pa.int64(), "member": pa.string(), "content"
 _BATCH_BYTES = 16 * 2**20
 
 # What the standard library raises for damaged, encrypted and unsupported archives.
-_DAMAGE = (
+DAMAGE = (
     zipfile.BadZipFile,
     tarfile.TarError,
     zlib.error,
@@ -34,39 +34,48 @@ _DAMAGE = (
 )
 
 
-def _zip_members(content: bytes) -> dict[str, bytes]:
+def _zip_entries(content: bytes) -> Iterator[tuple[str, bytes]]:
     with zipfile.ZipFile(io.BytesIO(content), metadata_encoding="utf-8") as archive:
-        return {
-            entry.orig_filename: archive.read(entry)
-            for entry in archive.infolist()
-            if not entry.is_dir() and not stat.S_ISLNK(entry.external_attr >> 16)
-        }
+        for entry in archive.infolist():
+            if not entry.is_dir() and not stat.S_ISLNK(entry.external_attr >> 16):
+                yield entry.orig_filename, archive.read(entry)
 
 
-def _tar_members(content: bytes) -> dict[str, bytes]:
-    with tarfile.open(fileobj=io.BytesIO(content), mode="r:", encoding="utf-8", errors="replace") as archive:
-        members = {entry.name: archive.extractfile(entry).read() for entry in archive if entry.isfile()}
-        # A cut between two members is only visible as a missing end marker.
-        if content[archive.offset : archive.offset + tarfile.BLOCKSIZE] != bytes(tarfile.BLOCKSIZE):
-            raise tarfile.ReadError("the archive has no end marker")
-    return members
+class _StrictEntry(tarfile.TarInfo):
+    """Fails where a header is missing or broken. The standard reader takes that for the end of the archive."""
 
+    @classmethod
+    def fromtarfile(cls, archive: tarfile.TarFile) -> tarfile.TarInfo:
+        try:
+            return super().fromtarfile(archive)
+        except (tarfile.EmptyHeaderError, tarfile.TruncatedHeaderError, tarfile.InvalidHeaderError) as error:
+            raise tarfile.ReadError(str(error)) from None
 
-def _members(content: bytes) -> dict[str, bytes]:
-    if content.startswith((b"PK\x03\x04", b"PK\x05\x06")):
-        return _zip_members(content)
-    return _tar_members(gzip.decompress(content) if content.startswith(b"\x1f\x8b") else content)
+
+def _tar_entries(content: bytes) -> Iterator[tuple[str, bytes]]:
+    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+    with tarfile.open(fileobj=stream, mode="r:", tarinfo=_StrictEntry, encoding="utf-8", errors="replace") as archive:
+        yield from ((entry.name, archive.extractfile(entry).read()) for entry in archive if entry.isfile())
+    # The checksum of a gzip stream stands at its end.
+    stream.seek(0, io.SEEK_END)
+
+
+def read_members(content: bytes) -> Iterator[tuple[str, bytes]]:
+    """The name and bytes of each regular file, one at a time. A first reading finds damage before any is given."""
+    entries = _zip_entries if content.startswith((b"PK\x03\x04", b"PK\x05\x06")) else _tar_entries
+    last = {name: number for number, (name, _) in enumerate(entries(content))}
+    return ((name, data) for number, (name, data) in enumerate(entries(content)) if last[name] == number)
 
 
 def _member_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for archive_id, content in zip(batch["archive_id"].to_pylist(), batch["content"]):
             try:
-                members = _members(content.as_py())
-            except _DAMAGE as error:
+                members = read_members(content.as_py())
+            except DAMAGE as error:
                 yield {"archive_id": archive_id, "error": f"{type(error).__name__}: {error}"}
                 continue
-            for name, data in members.items():
+            for name, data in members:
                 yield {"archive_id": archive_id, "member": name, "content": data}
 
 

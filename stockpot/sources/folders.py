@@ -1,24 +1,25 @@
-"""Reading ordinary files and folders into the layout of the input tables.
-
-Spark's file sources skip empty files and names that start with a dot or an underscore.
-"""
+"""Reading ordinary files and folders into the layout of the input tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.functions import csv_text
 from stockpot.functions.nutrition import MACROS
 from stockpot.functions.paths import file_name
-from stockpot.functions.png import encode_png
 from stockpot.operators.ordering import number_rows
+from stockpot.operators.partitioning import shuffle_width
+from stockpot.session import ship_package
 from stockpot.sources.deliveries import HEADERS, REQUIRED_HEADERS
-from stockpot.storage import qualified
+from stockpot.sources.photos import convert_photos
+from stockpot.storage import exists, materialize_measured, qualified, task_file_system
+
+_ENTRY = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_folder": pa.bool_()})
 
 
 def _bind_header(names: Sequence[str]) -> dict[str, int]:
@@ -66,32 +67,58 @@ def read_recipe_csv(spark: SparkSession, path: str, lenient: bool = False) -> Da
     return records.where(~too_long).select(F.col("pos").alias("recipe_id"), *map(value, HEADERS))
 
 
-def _as_png(images: pa.Array) -> pa.Array:
-    def convert(image: dict) -> bytes:
-        if image["height"] <= 0:
-            return b""
-        bgr = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
-        return encode_png(bgr.repeat(3, axis=2) if bgr.shape[2] == 1 else bgr[..., 2::-1])
+def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What lies directly in each ``path``, or the path itself if it is a file."""
+    for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
+        file_system, path = task_file_system(uri)
+        own = file_system.get_file_info(path)
+        entries = [
+            {"path": uri + entry.path.removeprefix(path), "modified_at": entry.mtime, "is_folder": not entry.is_file}
+            for entry in ([own] if own.is_file else file_system.get_file_info(FileSelector(path)))
+            if entry.type in (FileType.File, FileType.Directory)
+        ]
+        yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+
+
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``path, modified_at`` of all files at or under ``paths``. Tasks list the folders, a level at a time.
+
+    Spark's own file sources would skip empty files and names that start with a dot or an underscore.
+    """
+    if missing := [path for path in paths if not exists(spark, path)]:
+        raise FileNotFoundError(f"There is nothing at {missing[0]}")
+    ship_package(spark)
+    waiting, files = spark.createDataFrame(pa.table({"path": [qualified(spark, path) for path in paths]})), None
+    while True:
+        listed = _dealt(waiting).mapInArrow(_list_entries, "path string, modified_at timestamp, is_folder boolean")
+        listed, any_folders = materialize_measured(listed, F.count_if("is_folder"))
+        found, waiting = listed.where("NOT is_folder").drop("is_folder"), listed.where("is_folder")
+        files = found if files is None else files.union(found)
+        if not any_folders:
+            return files
 
-    return pa.array([convert(image.as_py()) for image in images], pa.binary())
+
+def _dealt(paths: DataFrame) -> DataFrame:
+    """A list of paths is small whatever lies behind it, so it is always dealt to all partitions."""
+    return paths.repartition(shuffle_width(paths.sparkSession), "path")
+
+
+def _with_content(files: DataFrame) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(index, 1) for batch in batches for index in range(batch.num_rows)):
+            file_system, path = task_file_system(row["path"][0].as_py())
+            with file_system.open_input_file(path) as stream:
+                yield row.append_column("content", pa.array([stream.read()], pa.binary()))
+
+    return _dealt(files).mapInArrow(read, f"{files.schema.toDDL()}, content binary")
 
 
 def read_pictures(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read picture files, or folder trees of them, as rows of ``path, modified_at, content``.
+    """Read files, or folder trees of them, as rows of ``path, modified_at, content``.
 
-    Spark decodes JPEG, GIF, BMP and every kind of PNG, and the pixels are stored as plain PNG. A file that it cannot
-    decode gets empty content.
+    JPEG, GIF, BMP and every kind of PNG become plain PNG. Any other file keeps its bytes.
     """
-    return (
-        spark.read.format("image")
-        .option("recursiveFileLookup", True)
-        .load(list(paths))
-        .select(
-            F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS path"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.arrow_udf(_as_png, "binary")("image").alias("content"),
-        )
-    )
+    return convert_photos(_with_content(list_files(spark, paths)), "path").drop("format")
 
 
 def read_picture_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,8 +129,7 @@ def read_picture_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_delivered_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read whole files as rows of ``<kind>_id, <kind>_name, content``, with ids from 1 in order of modification."""
-    files = spark.read.format("binaryFile").load(path)
-    numbered, _ = number_rows(files.select("path", "modificationTime"), "modificationTime", "path")
-    return files.join(numbered.select("path", "pos"), "path").select(
+    numbered, _ = number_rows(list_files(spark, [path]), "modified_at", "path")
+    return _with_content(numbered).select(
         F.expr(f"pos + 1 AS {kind}_id"), file_name("path").alias(f"{kind}_name"), "content"
     )

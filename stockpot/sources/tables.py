@@ -34,6 +34,7 @@ SCHEMAS = {
     "photo_features": "photo_id bigint, split string, title string, features array<float>",
     "model_weights": "layer string, unit int, title string, bias double, weights array<double>",
     "keyword_lists": "list_name string, priority int, keyword string, text string",
+    "text_model": "prev2 bigint, prev1 bigint, token bigint, bias double, weights array<double>",
 }
 
 MAX_KEYWORDS = 200_000

@@ -14,6 +14,7 @@ from contextlib import closing, contextmanager
 from typing import Any
 
 import numpy as np
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +48,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in ``folder``, which may be missing."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return [entry.getPath().getName() for entry in entries]
+
+
+def task_file_system(uri: str) -> tuple[FileSystem, str]:
+    """How Python code in a task reaches a :func:`qualified` path: PyArrow's file system for it, and the path there."""
+    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups("")
+    file_system, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+    return file_system, root.rstrip("/") + path
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. Fails if it exists."""
     file_system, location = _locate(spark, path)
@@ -149,10 +164,7 @@ class Store:
         return f"{self.path(name)}/v{version:05d}"
 
     def _versions(self, name: str) -> list[int]:
-        file_system, location = _locate(self.spark, self.path(name))
-        if not file_system.exists(location):
-            return []
-        matches = (_VERSION.fullmatch(entry.getPath().getName()) for entry in file_system.listStatus(location))
+        matches = map(_VERSION.fullmatch, list_names(self.spark, self.path(name)))
         return sorted((int(match[1]) for match in matches if match), reverse=True)
 
     def latest(self, name: str) -> str | None:

@@ -1,14 +1,16 @@
 import hashlib
+import tracemalloc
 from collections import defaultdict
 from itertools import product
 
 import pytest
 
 from stockpot.plans import corpus, ingestion
+from stockpot.sources.archives import read_members
 from stockpot.sources.manifest import load_manifest, save_manifest
 from stockpot.storage import Store
 from tests import plain
-from tests.files import zipped
+from tests.files import tarred, zipped
 from tests.odd_tables import GOOD_RECORD, HEADER
 from tests.support import assert_same_rows, by, rows_of, text_in
 
@@ -106,6 +108,22 @@ def test_merging_again_or_out_of_order_changes_nothing(spark, own, output):
         assert_same_rows(ingestion.refresh_image_index(spark, own.dir, output), at_once)
 
 
+def test_a_later_merge_keeps_the_report_of_unreadable_archives(spark, own, output):
+    for archive_id in (1, 2, 2):
+        own.add("image_archives", [{"archive_id": archive_id, "content": b"no archive"}])
+        ingestion.refresh_image_index(spark, own.dir, output)
+    assert sorted(row.archive_id for row in Store(spark, output).load("unreadable_archives").collect()) == [1, 2]
+
+
+def test_members_are_inflated_one_at_a_time():
+    content = tarred([(f"{number}.bin", bytes(2**20)) for number in range(64)], compress=True)
+    tracemalloc.start()
+    sizes = [len(data) for _, data in read_members(content)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes == [2**20] * 64 and peak < 8 * 2**20
+
+
 def test_stages_are_counted(spark, tables):
     files = sorted(tables.keyed("image_files").items())
     winners = {plain.file_key(path): file["content"] for path, file in files if plain.is_picture_name(path)}
