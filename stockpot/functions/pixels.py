@@ -13,6 +13,7 @@ SIDE = 224
 SHORT_SIDE = 256
 GRID = 4
 CELL_VALUES = GRID * GRID * 3
+STORED_TYPE = np.float16
 
 # Per-channel statistics, for R, G and B on a scale of 0 to 1, that vision models expect their input normalized by.
 CHANNEL_MEANS = np.array([0.485, 0.456, 0.406], np.float32)
@@ -110,7 +111,7 @@ def view_tensor(rgb: np.ndarray | None, view: View | None) -> np.ndarray:
 
 def as_tensor(stored: bytes) -> np.ndarray:
     """The 3 x 224 x 224 floats held in a binary ``pixels`` column."""
-    return np.frombuffer(stored, np.float32).reshape(3, SIDE, SIDE)
+    return np.frombuffer(stored, STORED_TYPE).astype(np.float32).reshape(3, SIDE, SIDE)
 
 
 def pool_cells(planes: np.ndarray) -> np.ndarray:

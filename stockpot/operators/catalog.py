@@ -77,6 +77,13 @@ def folder_index(files: DataFrame) -> DataFrame:
     )
 
 
+def named_winners(files: DataFrame, recipes: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Per ``image_key`` that a recipe names, the file with the greatest ``key``, whose last part is the file's path."""
+    named = recipes.select(image_key("image_name").alias("image_key")).distinct()
+    winners = keyed_pictures(files.select(*key), key[-1]).groupBy("image_key").agg(F.max(F.struct(*key)).alias("file"))
+    return winners.join(named, "image_key").select("image_key", "file.*")
+
+
 def join_on_image_key(
     recipes: DataFrame, index: DataFrame, how: str = "inner", key: tuple[str, ...] = RECIPE_KEY
 ) -> DataFrame:

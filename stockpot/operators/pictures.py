@@ -1,13 +1,15 @@
 """Decoding and transforming the pictures in a binary ``content`` column.
 
-Each operator is one pass without a shuffle. Pictures are decoded one at a time, and full-size pixels only leave the
-Python worker when they are asked for: as a binary ``pixels`` column, in batches of a few rows.
+Each operator is one pass without a shuffle. Pictures are decoded one at a time, and full-size pixels leave the
+Python worker as a binary ``pixels`` column, in batches of a few rows. A picture is height x width x RGB bytes there,
+and a tensor 3 x 224 x 224 floats of 16 bits, which resolve a grey level into eight steps or more.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,9 @@ from pyspark.sql.types import StructType
 from stockpot.functions import pixels
 from stockpot.functions.png import decode_png
 from stockpot.operators.ordering import SEED, random_key
+from stockpot.storage import Store
+
+logger = logging.getLogger(__name__)
 
 VIEWS = {
     "whole": pixels.whole_view,
@@ -28,7 +33,7 @@ VIEWS = {
 }
 
 # Parquet options for tables with a pixels column. They keep row groups, and so readers' memory, small.
-PIXEL_TABLE_OPTIONS = {
+_PIXEL_TABLE_OPTIONS = {
     "parquet.block.size": str(16 * 2**20),
     "parquet.page.size.row.check.min": "2",
     "parquet.block.row.count.limit": "32",
@@ -48,15 +53,12 @@ def map_pictures(files: DataFrame, columns: str, compute: Callable[..., dict | N
     arrow_schema = to_arrow_schema(added)
     step = _ROWS_WITH_PIXELS if "pixels" in added.names else _ROWS_WITHOUT_PIXELS
 
-    def wanted(result: dict | None) -> dict | None:
-        return result and {name: result[name] for name in arrow_schema.names if name in result}
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, step):
                 part = batch.slice(start, step)
                 inputs = zip(*(part[name].to_pylist() for name in ("content", *extras)))
-                results = [wanted(compute(decode_png(content), *values)) for content, *values in inputs]
+                results = [compute(decode_png(content), *values) for content, *values in inputs]
                 kept = part.filter(pa.array([result is not None for result in results])).drop_columns("content")
                 new = pa.RecordBatch.from_pylist([result for result in results if result is not None], arrow_schema)
                 yield pa.record_batch(kept.columns + new.columns, kept.schema.names + new.schema.names)
@@ -72,11 +74,28 @@ def _raw(array: np.ndarray) -> memoryview:
     return array.data.cast("B")
 
 
-def _columns(columns: Sequence[str], with_pixels: bool) -> str:
-    return ", ".join([*columns, "pixels binary"] if with_pixels else columns)
+def save_pixels(rows: DataFrame, store: Store, name: str) -> DataFrame:
+    """Store a table that has a ``pixels`` column, log where it lies, and return it as stored."""
+    stored = store.save(name, rows, **_PIXEL_TABLE_OPTIONS)
+    logger.info("Stored %s", store.latest(name))
+    return stored
+
+
+def with_readable(files: DataFrame) -> DataFrame:
+    """Every file with whether it is a ``readable`` picture."""
+    return map_pictures(files, "readable boolean", lambda rgb: {"readable": rgb is not None})
+
+
+def describe_pictures(files: DataFrame) -> DataFrame:
+    """Every file with its picture's ``width``, ``height`` and ``mean_rgb``, which are null if it is unreadable."""
+
+    def compute(rgb: np.ndarray | None) -> dict:
+        return {} if rgb is None else {"width": rgb.shape[1], "height": rgb.shape[0], "mean_rgb": rgb.mean(axis=(0, 1))}
+
+    return map_pictures(files, "width int, height int, mean_rgb array<double>", compute)
 
 
-def decode_pictures(files: DataFrame, with_pixels: bool = False) -> DataFrame:
+def decode_pictures(files: DataFrame) -> DataFrame:
     """Every file with ``readable`` and, if so, its ``width``, ``height`` and the ``pixel_md5`` of its RGB bytes."""
 
     def compute(rgb: np.ndarray | None) -> dict:
@@ -85,11 +104,10 @@ def decode_pictures(files: DataFrame, with_pixels: bool = False) -> DataFrame:
         height, width, _ = rgb.shape
         return {"readable": True, "width": width, "height": height, "pixel_md5": _digest(rgb), "pixels": _raw(rgb)}
 
-    columns = ["readable boolean", "width int", "height int", "pixel_md5 string"]
-    return map_pictures(files, _columns(columns, with_pixels), compute)
+    return map_pictures(files, "readable boolean, width int, height int, pixel_md5 string, pixels binary", compute)
 
 
-def resize_pictures(files: DataFrame, with_pixels: bool = False) -> DataFrame:
+def resize_pictures(files: DataFrame) -> DataFrame:
     """The readable pictures as 224 x 224 x RGB bytes by nearest neighbour, with ``pixel_md5`` and ``cell_means``."""
 
     def compute(rgb: np.ndarray | None) -> dict | None:
@@ -98,10 +116,10 @@ def resize_pictures(files: DataFrame, with_pixels: bool = False) -> DataFrame:
         resized = pixels.resize_nearest(rgb)
         return {"pixel_md5": _digest(resized), "cell_means": pixels.nearest_cell_means(rgb), "pixels": _raw(resized)}
 
-    return map_pictures(files, _columns(["pixel_md5 string", "cell_means array<double>"], with_pixels), compute)
+    return map_pictures(files, "pixel_md5 string, cell_means array<double>, pixels binary", compute)
 
 
-def normalize_pictures(files: DataFrame, with_pixels: bool = False) -> DataFrame:
+def normalize_pictures(files: DataFrame) -> DataFrame:
     """Every file as a centre-cropped, normalized tensor, with its size before cropping and its ``cell_means``."""
 
     def compute(rgb: np.ndarray | None) -> dict:
@@ -109,13 +127,14 @@ def normalize_pictures(files: DataFrame, with_pixels: bool = False) -> DataFrame
         tensor = pixels.view_tensor(rgb, view)
         sizes = {"scaled_width": view.columns.scaled, "scaled_height": view.rows.scaled} if view else {}
         means = pixels.pool_cells(tensor).ravel().astype(float)
-        return {"readable": rgb is not None, "cell_means": means, "pixels": _raw(tensor), **sizes}
+        stored = _raw(tensor.astype(pixels.STORED_TYPE))
+        return {"readable": rgb is not None, "cell_means": means, "pixels": stored, **sizes}
 
-    columns = ["readable boolean", "scaled_width int", "scaled_height int", "cell_means array<double>"]
-    return map_pictures(files, _columns(columns, with_pixels), compute)
+    columns = "readable boolean, scaled_width int, scaled_height int, cell_means array<double>, pixels binary"
+    return map_pictures(files, columns, compute)
 
 
-def augment_pictures(files: DataFrame, with_pixels: bool = False, seed: int = SEED) -> DataFrame:
+def augment_pictures(files: DataFrame, seed: int = SEED) -> DataFrame:
     """The readable pictures cropped and mirrored at random, by their path, with the crop and its ``cell_means``."""
 
     def compute(rgb: np.ndarray | None, draw: int) -> dict | None:
@@ -133,11 +152,11 @@ def augment_pictures(files: DataFrame, with_pixels: bool = False, seed: int = SE
             "crop_height": view.rows.length,
             "flipped": view.flipped,
             "cell_means": pixels.pool_cells(planes).transpose(1, 2, 0).ravel().astype(float).clip(0, 255),
-            "pixels": _raw(planes),
+            "pixels": _raw(np.dstack(planes.round().astype(np.uint8))),
         }
 
     sizes = [f"{name} int" for name in ("width", "height", "crop_left", "crop_top", "crop_width", "crop_height")]
-    columns = _columns([*sizes, "flipped boolean", "cell_means array<double>"], with_pixels)
+    columns = ", ".join([*sizes, "flipped boolean, cell_means array<double>, pixels binary"])
     drawn = files.withColumn("_draw", random_key("augment", "path", seed=seed))
     return map_pictures(drawn, columns, compute, "_draw").drop("_draw")
 
@@ -161,7 +180,8 @@ def with_tensors(
 
     def compute(rgb: np.ndarray | None, name: str, seed: int) -> dict:
         tensor = pixels.view_tensor(rgb, None if rgb is None else VIEWS[name](*rgb.shape[:2], seed))
-        return {"readable": rgb is not None} | ({"features": encoder(tensor)} if encoder else {"pixels": _raw(tensor)})
+        content = {"features": encoder(tensor)} if encoder else {"pixels": _raw(tensor.astype(pixels.STORED_TYPE))}
+        return {"readable": rgb is not None, **content}
 
     columns = "readable boolean, " + ("features array<float>" if encoder else "pixels binary")
     viewed = rows.withColumns({"_view": view, "_draw": draw})

@@ -11,7 +11,7 @@ from stockpot.functions.cards import recipe_card
 from stockpot.operators import catalog, cleaning, titles
 from stockpot.operators.batches import SMALL_TRAINING
 from stockpot.operators.partitioning import spread
-from stockpot.operators.pictures import decode_pictures
+from stockpot.operators.pictures import with_readable
 from stockpot.sources.tables import Tables
 
 __all__ = [
@@ -47,10 +47,11 @@ def clean_recipe_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many recipes remain after each stage of preparing the small model's data, in one pass."""
+    """Show how many recipes remain after each stage of preparing the small model's data."""
     tables = Tables(spark, data_dir)
-    pictures = decode_pictures(catalog.keyed_pictures(spread(tables.read("image_files").drop("modified_at"), "path")))
-    winners = pictures.groupBy("image_key").agg(F.max_by("readable", "path").alias("readable"))
+    files = tables.read("image_files").select("path", "content")
+    named = catalog.named_winners(files, tables.read("recipes"), ("path",))
+    winners = with_readable(spread(files.join(named, "path"), "path"))
     recipes = cleaning.scrub_text(spread(tables.read("recipes"), "recipe_id")).select(
         "recipe_id",
         "image_name",

@@ -39,6 +39,9 @@ VALIDATION_SHARE = Fraction(1, 5)
 CLASSIFIER_BATCH_SIZE = 16
 EVALUATION_PICKS, INFERENCE_PICKS = 10, 5
 
+# Spark's names for the ways in which a Parquet file itself can be at fault.
+_DAMAGED_TABLE = ("CANNOT_READ_FILE_FOOTER", "PARQUET_COLUMN_DATA_TYPE_MISMATCH", "FILE_NOT_EXIST")
+
 
 def _examples(recipes: DataFrame, tables: Tables, key: tuple[str, ...] = RECIPE_KEY) -> DataFrame:
     """What a classifier learns from: rows with an image, whose name may carry its extension, and no null text."""
@@ -143,13 +146,23 @@ def select_diverse(spark: SparkSession, data_dir: str, picks: int = EVALUATION_P
     return selection.pick_by_keyword(_candidates(Tables(spark, data_dir)), DISH_KEYWORDS[:picks], picks)
 
 
-def select_for_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def _cannot_read(error: Exception, table: str) -> bool:
+    """Whether a failure means that a table is missing or damaged, rather than that the cluster had trouble."""
+    message = str(error)
+    if isinstance(error, FileNotFoundError):
+        return f"'{table}'" in message
+    return f"/{table}.parquet" in message and any(sign in message for sign in _DAMAGED_TABLE)
+
+
+def select_for_inference(spark: SparkSession, data_dir: str, picks: int = INFERENCE_PICKS) -> DataFrame:
     """Pick five varied pictures to write recipes for, or five random files if the recipes cannot be read."""
     try:
-        return select_diverse(spark, data_dir, INFERENCE_PICKS)
-    except (FileNotFoundError, PySparkException, Py4JJavaError):
+        return select_diverse(spark, data_dir, picks)
+    except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
+        if not _cannot_read(error, "recipes"):
+            raise
         logger.warning("The recipes cannot be read, so pictures are picked at random", exc_info=True)
-        return selection.pick_files(Tables(spark, data_dir).read("image_files"), INFERENCE_PICKS)
+        return selection.pick_files(Tables(spark, data_dir).read("image_files"), picks)
 
 
 def target_patterns(tables: Tables) -> list[str]:

@@ -1,4 +1,5 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -77,6 +78,13 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def last_stored(spark, caplog):
+    """Read the table of pixels with a given name from where the log says that it was stored."""
+    caplog.set_level("INFO", "stockpot")
+    return lambda name: spark.read.parquet(re.findall(rf"Stored (.*/{name}/v\d+)", caplog.text)[-1])
+
+
 @pytest.fixture
 def compiled(spark):
     """Generate code for queries, as Spark does by default."""

@@ -5,6 +5,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from stockpot.operators import sampling
 from stockpot.operators.titles import DISH_KEYWORDS
@@ -136,6 +137,15 @@ def test_inference_falls_back_on_files_if_the_recipes_cannot_be_read(spark, own)
     assert {row.image_path for row in datasets.select_for_inference(spark, own.dir).collect()} == {"a.jpg", "b.PNG"}
 
 
+def test_inference_hides_no_other_failure(spark, odd, monkeypatch):
+    def fail(*_arguments):
+        raise PySparkException("No space left on device while reading /tables/recipes.parquet")
+
+    monkeypatch.setattr(datasets.selection, "pick_by_keyword", fail)
+    with pytest.raises(PySparkException, match="No space"):
+        datasets.select_for_inference(spark, odd.dir)
+
+
 def test_named_targets_are_the_first_matches(spark, tables):
     candidates, expected = candidates_of(tables), []
     for pattern, _ in tables.keywords("target"):

@@ -8,7 +8,6 @@ from hypothesis import strategies as st
 from stockpot.functions import pixels
 from stockpot.functions.png import decode_png, encode_png
 from stockpot.plans import pictures
-from stockpot.storage import Store
 from tests import plain
 from tests.files import noise, png
 from tests.support import assert_same_rows, by, rows_of
@@ -117,14 +116,14 @@ def test_random_views_cover_their_ranges():
     [
         (pictures.read_images, "decoded_pictures", lambda rgb, row: rgb, np.uint8),
         (pictures.resize_images, "resized_pictures", lambda rgb, row: plain.nearest(rgb), np.uint8),
-        (pictures.normalize_pixels, "normalized_pictures", lambda rgb, row: plain.centre_crop(rgb)[0], np.float32),
-        (pictures.augment_images, "augmented_pictures", augmented, np.float32),
+        (pictures.normalize_pixels, "normalized_pictures", lambda rgb, row: plain.centre_crop(rgb)[0], np.float16),
+        (pictures.augment_images, "augmented_pictures", augmented, np.uint8),
     ],
 )
-def test_whole_pictures_are_stored_on_request(spark, odd, output, job, name, expect, dtype):
-    assert "pixels" not in job(spark, odd.dir, output).columns
-    stored = by(rows_of(Store(spark, output).load(name)), "path")
+def test_whole_pictures_are_stored_without_an_output_folder_too(spark, odd, last_stored, job, name, expect, dtype):
+    assert "pixels" not in job(spark, odd.dir).columns
+    stored = by(rows_of(last_stored(name)), "path")
     for path, rgb in readable(odd).items():
         wanted = expect(rgb, stored[path])
-        wanted = wanted.transpose(2, 0, 1) if dtype is np.float32 else wanted
-        assert np.allclose(np.frombuffer(stored[path]["pixels"], dtype), wanted.ravel(), atol=1e-3)
+        wanted, rounding = (wanted.transpose(2, 0, 1), 1e-3) if dtype is np.float16 else (wanted, 0.501)
+        assert np.allclose(np.frombuffer(stored[path]["pixels"], dtype), wanted.ravel(), atol=rounding)

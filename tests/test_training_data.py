@@ -1,4 +1,5 @@
 from collections import Counter
+from fractions import Fraction
 from itertools import product
 
 import numpy as np
@@ -6,11 +7,11 @@ import pyarrow as pa
 import pytest
 
 from stockpot.functions.pixels import as_tensor
-from stockpot.functions.tokens import encode_text
+from stockpot.functions.tokens import VOCABULARY_SETTING, encode_text, vocabulary_path
 from stockpot.operators.batches import MAIN_TRAINING, with_text_inputs
 from stockpot.plans import training_data
 from stockpot.sources.manifest import load_manifest
-from stockpot.storage import Store
+from stockpot.storage import Store, session_settings
 from tests import plain
 from tests.support import assert_same_rows, by, rows_of
 
@@ -130,12 +131,26 @@ def test_fine_tuning_batches_hold_all_pictured_recipes(spark, tables):
     assert_same_rows(rows, expected)
 
 
-def test_fine_tuning_batches_supply_pixels(spark, odd, output):
-    count = training_data.prepare_finetune_batches(spark, odd.dir, output).count()
-    tensors = [row.pixels for row in Store(spark, output).load("finetune_batches").collect()]
+def test_fine_tuning_batches_supply_pixels(spark, odd, last_stored):
+    count = training_data.prepare_finetune_batches(spark, odd.dir).count()
+    tensors = [row.pixels for row in last_stored("finetune_batches").collect()]
     assert len(tensors) == count and len(set(tensors)) > count // 2
 
 
+def test_any_share_is_batched_without_an_output_folder_too(spark, odd, last_stored):
+    count = training_data.prepare_training_batches(spark, odd.dir, sample_share=Fraction(1, 3)).count()
+    rows = last_stored("training_batches").collect()
+    assert [(len(row.labels), as_tensor(row.pixels).shape) for row in rows] == [(512, (3, 224, 224))] * (count // 3)
+
+
+def test_the_vocabulary_comes_from_a_setting(spark, monkeypatch):
+    with session_settings(spark, {VOCABULARY_SETTING: "/shared/tokenizers"}):
+        assert vocabulary_path() == "/shared/tokenizers/byte_bpe_50k.json"
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        encode_text("text")
+
+
 def test_generation_data_is_matched_sampled_stored_and_reused(spark, tables, own, output):
     winners, expected = {}, []
     for archive_id, archive in sorted(tables.keyed("image_archives").items()):
