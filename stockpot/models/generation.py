@@ -1,77 +1,64 @@
-"""Running an image-to-text model over a table of pictures."""
+"""Running a supplied image-to-text model over a table of pictures."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stockpot.functions.pixels import centre_view, view_tensor
-from stockpot.functions.png import decode_png
-from stockpot.models.decoding import Preset
 from stockpot.operators.ordering import SEED, random_key
+from stockpot.operators.pictures import map_pictures
 
-PICTURES_AT_ONCE = 512
 
-_OUTCOME = pa.schema({"text": pa.string(), "error": pa.string()})
+@dataclass(frozen=True)
+class Preset:
+    """How to continue the ``prompt``: by nucleus sampling or, with more than one of ``beams``, by beam search.
 
+    ``max_length`` includes the prompt's tokens. ``top_p`` and ``temperature`` only affect sampling. ``no_repeat``
+    forbids repeating an n-gram of that length.
+    """
 
-class RecipeWriter(Protocol):
-    """What :func:`write_recipes` needs from a model."""
-
-    def encode(self, tensor: np.ndarray) -> np.ndarray:
-        """The features of one normalized 3 x 224 x 224 picture."""
-
-    def write(self, features: np.ndarray, seeds: Sequence[int], preset: Preset) -> list[str]:
-        """The text that follows the preset's prompt, for each row of features."""
-
+    prompt: str = "TITLE:"
+    max_length: int = 150
+    top_p: float = 0.92
+    temperature: float = 0.7
+    beams: int = 1
+    no_repeat: int = 0
 
-def _write(writer: RecipeWriter, contents: list[bytes], seeds: list[int], preset: Preset) -> list[dict]:
-    outcomes, features = [{"error": "unreadable picture"} for _ in contents], {}
-    for index, rgb in enumerate(map(decode_png, contents)):
-        if rgb is not None:
-            features[index] = writer.encode(view_tensor(rgb, centre_view(*rgb.shape[:2])))
-    if features:
-        texts = writer.write(np.stack(list(features.values())), [seeds[index] for index in features], preset)
-        for index, text in zip(features, texts, strict=True):
-            outcomes[index] = {"text": preset.prompt + text if preset.keep_prompt else text}
-    return outcomes
 
+class RecipeWriter(Protocol):
+    """What :func:`write_recipes` needs from a model."""
 
-def _write_safely(writer: RecipeWriter, contents: list[bytes], seeds: list[int], preset: Preset) -> list[dict]:
-    """A supplied model may raise anything. Halving a batch that fails pins the error on the picture that causes it."""
-    try:
-        return _write(writer, contents, seeds, preset)
-    except Exception as error:
-        if len(contents) == 1:
-            return [{"error": f"{type(error).__name__}: {error}"}]
-    halves = slice(len(contents) // 2), slice(len(contents) // 2, None)
-    return [outcome for half in halves for outcome in _write_safely(writer, contents[half], seeds[half], preset)]
+    def write(self, tensor: np.ndarray, preset: Preset, seed: int) -> tuple[str, list[int]]:
+        """The text and the token ids that follow the prompt, for one normalized 3 x 224 x 224 picture."""
 
 
 def write_recipes(
-    files: DataFrame,
-    load_writer: Callable[[], RecipeWriter],
-    preset: Preset,
-    seed: int = SEED,
-    pictures_at_once: int = PICTURES_AT_ONCE,
+    files: DataFrame, load_writer: Callable[[], RecipeWriter], preset: Preset, seed: int = SEED
 ) -> DataFrame:
-    """Replace each row's ``content`` by the ``text`` that the model writes for it, or by an ``error``.
+    """Replace each row's ``content`` by the ``text`` and ``token_ids`` that the model writes, or by an ``error``.
 
     ``load_writer`` runs once per task. Random choices depend only on the ``image_path`` and the seed.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = load_writer()
-        for batch in batches:
-            for start in range(0, batch.num_rows, pictures_at_once):
-                part = batch.slice(start, pictures_at_once)
-                outcomes = _write_safely(writer, part["content"].to_pylist(), part["_seed"].to_pylist(), preset)
-                kept, new = part.drop_columns(["content", "_seed"]), pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
-                yield pa.record_batch(kept.columns + new.columns, kept.schema.names + new.schema.names)
-
-    seeded = files.withColumn("_seed", random_key("write", "image_path", seed=seed))
-    return seeded.mapInArrow(run, f"{files.drop('content').schema.toDDL()}, text string, error string")
+    loaded: list[RecipeWriter] = []
+
+    def compute(rgb: np.ndarray | None, path: str, draw: int) -> dict:
+        failure = f"Error: Failed to generate recipe for {path}"
+        if rgb is None:
+            return {"error": failure}
+        if not loaded:
+            loaded.append(load_writer())
+        # A supplied model may raise anything, and that must only cost the one picture.
+        try:
+            text, token_ids = loaded[0].write(view_tensor(rgb, centre_view(*rgb.shape[:2])), preset, draw)
+        except Exception as error:
+            return {"error": f"{failure}: {type(error).__name__}: {error}"}
+        return {"text": text, "token_ids": token_ids}
+
+    seeded = files.withColumn("_draw", random_key("write", "image_path", seed=seed))
+    columns = "text string, error string, token_ids array<int>"
+    return map_pictures(seeded, columns, compute, "image_path", "_draw").drop("_draw")

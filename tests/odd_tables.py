@@ -245,4 +245,5 @@ def build(folder, fixed):
     add("photo_features", "", _photos(draw))
     add("model_weights", "", _model_weights(fixed))
     add("keyword_lists", "", keywords)
+    add("text_model", "", fixed.rows("text_model"))
     return tables

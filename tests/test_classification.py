@@ -1,17 +1,16 @@
 import math
 from statistics import fmean
 
+import numpy as np
 import pytest
 
-from stockpot.models import training
-from stockpot.models.classifier import train_classifier
-from stockpot.models.layers import Layer
+from stockpot.models.classifier import CHECKPOINT, HIGHEST_ACCURACY
+from stockpot.operators import labels
 from stockpot.plans import classification, streams
-from stockpot.sources.tables import Tables
-from stockpot.storage import Store
+from stockpot.storage import Store, session_settings
 from tests import plain
 from tests.files import channel_mean_network
-from tests.support import assert_same_rows, by, rows_of
+from tests.support import Dataset, assert_same_rows, by, rows_of
 
 
 def picture_inputs(dataset):
@@ -149,7 +148,9 @@ def test_the_picture_classifier_learns_and_can_be_used_again(spark, data, output
     }
     assert by(rows, "recipe_id").keys() == paths.keys()
     validated = store.load("history").where("split = 'val'").orderBy("epoch").collect()
-    assert store.load_arrays(training.HIGHEST_ACCURACY)["epoch"] == max(validated, key=lambda row: row.accuracy).epoch
+    best = min(validated, key=lambda row: round(row.loss, 3))
+    assert len(validated) == min(20, best.epoch + 5) and store.latest(HIGHEST_ACCURACY)
+    assert best.accuracy == fmean(row["predicted_title"] == row["title"] for row in rows if row["split"] == "val")
 
     again = by(rows_of(classification.predict_recipes(spark, data.dir, model_dir=output).where("place = 1")), "path")
     for row in rows:
@@ -163,14 +164,42 @@ def test_the_vector_classifier_learns(spark, tables):
     assert_learned(rows, accuracy=0.5)
 
 
-def test_titles_beyond_the_class_limit_are_trained_on_but_never_predicted(spark, data):
-    examples = Tables(spark, data.dir).read("photo_features").dropna().where(
-        f"photo_id IN {tuple(usable_photos(data))}"
+def test_many_examples_give_high_accuracy_on_any_number_of_partitions(spark, shared_tables, compiled, request):
+    large = Dataset(shared_tables / "sf0.1")
+    rows = rows_of(classification.train_feature_classifier(spark, large.dir, epochs=2))
+    assert_learned(rows, accuracy=0.65)
+    request.getfixturevalue("as_if_large")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert_same_rows(classification.train_feature_classifier(spark, large.dir, epochs=2), rows, tolerance=1e-6)
+
+
+def test_every_training_title_is_a_class_that_can_be_predicted(spark, own, output):
+    draw = np.random.default_rng(0)
+    centres, splits = draw.normal(size=(700, 128)), ["train"] * 1400 + ["val"] * 700
+    features = (np.tile(centres, (3, 1)) + draw.normal(0, 0.3, (2100, 128))).tolist()
+    own.add(
+        "photo_features",
+        [{"photo_id": n, "split": splits[n], "title": f"Dish {n % 700}", "features": features[n]} for n in range(2100)],
     )
-    store = Store(spark)
-    train_classifier(examples, "photo_id", 128, "head", store, training.Schedule(1, 0.5), max_classes=3)
-    assert len(Layer.load_classifier(store.load("model"), "head", 128).titles) == 3
-    assert sum(row.examples for row in store.load("history").collect()) == examples.count()
+    assert_learned(rows_of(classification.train_feature_classifier(spark, own.dir, output)), accuracy=0.99)
+    assert Store(spark, output).load("labels").count() == 700
+
+
+def test_a_resumed_training_on_a_bounded_sample_ends_where_an_unbroken_one_does(spark, data, output):
+    def train(folder, epochs):
+        return rows_of(classification.train_feature_classifier(spark, data.dir, folder, epochs, max_examples=200))
+
+    train(output, 1)
+    assert_same_rows(train(output, 3), train(None, 3), tolerance=1e-6)
+    store = Store(spark, output)
+    assert store.latest(CHECKPOINT).endswith("v00003")
+    assert {row.examples for row in store.load("history").where("split = 'train'").collect()} == {200}
+
+
+def test_recipes_too_large_to_broadcast_are_joined(spark, odd, monkeypatch):
+    monkeypatch.setattr(labels, "MAX_BROADCAST_BYTES", 0)
+    expected = [row for row in predictions(odd) if row["place"] <= 2]
+    assert_same_rows(classification.predict_recipes(spark, odd.dir, top_n=2), expected)
 
 
 def test_one_training_title_is_not_enough(spark, own):

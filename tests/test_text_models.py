@@ -1,140 +1,215 @@
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import product
 from statistics import fmean
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from stockpot.functions.arrays import from_matrix
-from stockpot.models.decoding import Preset, decode
-from stockpot.models.generation import write_recipes
-from stockpot.models.text_model import Backbone, TextModel, count_ngrams
-from stockpot.plans import text_models
+from stockpot.models import text_model
+from stockpot.models.generation import Preset
+from stockpot.models.table_writer import TableWriter
+from stockpot.plans import pictures, text_models
+from stockpot.sources.tables import SCHEMAS
 from stockpot.storage import Store
 from tests import plain
 from tests.files import noise, png
 from tests.support import Dataset, assert_same_rows, by, rows_of
 
 DISHES = {"Tomato Soup": (200, 20, 20), "Kale Salad": (20, 200, 20), "Plum Bread": (20, 20, 200)}
+END = 50256
+BLANK = np.zeros((3, 224, 224), np.float32)
+
+
+def scorer(rows):
+    """From the ids so far and a picture's cell means to the scores of the listed tokens."""
+    contexts = defaultdict(list)
+    for row in rows:
+        contexts[row["prev2"], row["prev1"]].append(row)
+
+    def scores(ids, means):
+        taken = contexts.get((-1, *ids)[-2:]) or contexts.get((-1, ids[-1])) or contexts[-1, -1]
+        return {row["token"]: row["bias"] + (np.dot(row["weights"], means) if row["weights"] else 0) for row in taken}
+
+    return scores
+
+
+def log_probs(scores, ids, means):
+    steps = ((scores(ids[:place], means), ids[place]) for place in range(1, len(ids)))
+    return [own.get(token, 0) - math.log(sum(map(math.exp, own.values())) + END + 1 - len(own)) for own, token in steps]
 
 
 @pytest.fixture(scope="module")
-def kitchen(tmp_path_factory, tiny):
+def kitchen(tmp_path_factory):
     """Three dishes that can only be told apart by the colour of their pictures."""
-    tables, titles = Dataset.empty(tmp_path_factory.mktemp("kitchen") / "tables"), list(DISHES) * 300
+    tables, titles = Dataset.empty(tmp_path_factory.mktemp("kitchen") / "tables"), list(DISHES) * 100
     recipe = {"ingredients": "['salt']", "instructions": "Stir it and serve."}
     tables.add(
         "recipes", [recipe | {"recipe_id": n, "title": t, "image_name": f"{t}-{n}"} for n, t in enumerate(titles)]
     )
     files = [{"path": f"{t}-{n}.png", "content": png(noise(n) // 5 + DISHES[t])} for n, t in enumerate(titles)]
-    tables.add("image_files", [*files, {"path": "notes.txt", "content": b"no picture"}])
-    tables.add("keyword_lists", tiny.rows("keyword_lists"))
+    tables.add("image_files", files)
     return tables
 
 
 @pytest.fixture(scope="module")
 def model_dir(spark, kitchen, tmp_path_factory):
+    """A training that stopped after one epoch and was resumed for a second."""
     folder = str(tmp_path_factory.mktemp("model"))
-    text_models.train_text_model(spark, kitchen.dir, folder, epochs=3)
+    for epochs in (1, 2):
+        text_models.train_text_model(spark, kitchen.dir, folder, epochs)
     return folder
 
 
-def test_the_validation_loss_falls_and_the_best_epoch_is_saved(spark, model_dir):
-    history = by(rows_of(Store(spark, model_dir).load("history")), "epoch", "split")
-    assert (history[1, "train"]["examples"], history[1, "val"]["examples"]) == (486, 54)
-    assert history[1, "val"]["loss"] > history[2, "val"]["loss"] > history[3, "val"]["loss"]
-    assert {epoch for (epoch, _), row in history.items() if row["is_best"]} == {3}
-
-
-def test_the_model_writes_the_dish_that_it_sees(spark, kitchen, model_dir):
-    rows = by(rows_of(text_models.generate_texts(spark, kitchen.dir, model_dir)), "image_path")
-    assert_same_rows(text_models.generate_texts(spark, kitchen.dir, model_dir), rows.values())
-    assert rows.pop("notes.txt") == {"image_path": "notes.txt", "text": None, "error": "unreadable picture"}
-    recipes = kitchen.rows("recipes")
-    assert fmean(rows[f"{recipe['image_name']}.png"]["text"] == plain.recipe_text(recipe) for recipe in recipes) > 0.95
-
-
-def test_fine_tuning_uses_all_recipes_and_saves_a_new_model(spark, kitchen, model_dir, output):
-    (summary,) = text_models.finetune_text_model(spark, kitchen.dir, output, model_dir).collect()
-    assert (summary.examples, summary.batches, summary.failed) == (900, 225, 0)
-    before, after = (TextModel.load(Store(spark, folder)).projection for folder in (model_dir, output))
-    assert not np.array_equal(before, after)
+def test_true_recipes_are_rated_by_the_supplied_model(spark, tables):
+    scores, expected = scorer(tables.rows("text_model")), []
+    for recipe_id, recipe in tables.keyed("recipes").items():
+        ids = plain.token_ids(plain.recipe_text(recipe))[:400]
+        own = log_probs(scores, ids, np.zeros(48))
+        perplexity = math.exp(-fmean(own))
+        expected.append({"recipe_id": recipe_id, "token_ids": ids, "log_probs": own, "perplexity": perplexity})
+    assert_same_rows(text_models.true_recipe_likelihood(spark, tables.dir), expected)
+
+
+def test_every_drawn_token_lies_in_the_nucleus(spark, tables):
+    rows = rows_of(text_models.generate_texts(spark, tables.dir))
+    assert_same_rows(text_models.generate_texts(spark, tables.dir), rows)
+    files, scores = by(rows_of(pictures.normalize_pixels(spark, tables.dir)), "path"), scorer(tables.rows("text_model"))
+    assert by(rows, "image_path").keys() == files.keys()
+    for path, text, error, drawn in (row.values() for row in rows):
+        if not files[path]["readable"]:
+            assert (text, error, drawn) == (None, f"Error: Failed to generate recipe for {path}", None)
+            continue
+        ids, means = plain.token_ids("TITLE:"), files[path]["cell_means"]
+        for token in drawn:
+            odds = {listed: math.exp(score / 0.7) for listed, score in scores(ids[-2:], means).items()}
+            likelier = sum(other for other in odds.values() if other > odds.get(token, 1))
+            assert likelier / (sum(odds.values()) + END + 1 - len(odds)) < 0.9201
+            ids.append(token)
+        assert END not in drawn[:-1] and len(ids) <= 150 and (drawn[-1] == END or len(ids) == 150)
+        assert (text, error) == (plain.tokenizer().decode(drawn), None)
+
+
+def test_a_missing_model_is_not_trained(spark, kitchen, output):
+    with pytest.raises(LookupError, match="text model"):
+        text_models.generate_texts(spark, kitchen.dir)
+    with pytest.raises(FileNotFoundError, match="text_model"):
+        text_models.finetune_text_model(spark, kitchen.dir, model_dir=output)
+
+
+def test_each_epoch_crops_anew_and_the_best_one_is_saved(spark, model_dir):
+    store = Store(spark, model_dir)
+    history = by(rows_of(store.load("history")), "epoch", "split")
+    assert (history[1, "train"]["examples"], history[1, "val"]["examples"]) == (162, 18)
+    assert store.latest("checkpoints/epoch-1/text_model").endswith("v00001")
+    first, second = (store.load(f"checkpoints/epoch-{epoch}/text_model") for epoch in (1, 2))
+    assert first.exceptAll(second).where("size(weights) = 48").count() == 3
+    best = min((1, 2), key=lambda epoch: round(history[epoch, "val"]["loss"], 9))
+    assert {epoch for (epoch, _), row in history.items() if row["is_best"]} == {best}
+    assert_same_rows(store.load("text_model"), rows_of((first, second)[best - 1]))
+
+
+def test_the_trained_model_names_the_dish_that_it_sees(spark, kitchen, model_dir):
+    rows = text_models.generate_texts(spark, kitchen.dir, model_dir).collect()
+    assert fmean(row.text.startswith(f" {row.image_path.split('-')[0]}\nINGREDIENTS:") for row in rows) > 0.95
+
+
+def test_a_model_keeps_every_trigram_and_is_scored_with_pictures(spark, data, compiled):
+    draw = np.random.default_rng(0)
+    texts = [
+        (recipe_id, plain.token_ids(plain.recipe_text(recipe))[:60], draw.normal(size=48).tolist())
+        for recipe_id, recipe in data.keyed("recipes").items()
+    ]
+    frame = spark.createDataFrame(texts, "key bigint, ids array<int>, features array<double>")
+    model = Store(spark).save("model", text_model.with_picture_weights(text_model.count_rows(frame), frame))
+    rows = by(rows_of(model), "prev2", "prev1", "token")
+    assert {key for key in rows if key[0] >= 0} == {gram for _, ids, _ in texts for gram in zip(ids, ids[1:], ids[2:])}
+    rated, scores = by(rows_of(text_model.log_probs(frame, model, "key")), "key", "place"), scorer(rows.values())
+    for key, ids, means in texts[::10]:
+        assert [rated[key, place]["log_prob"] for place in range(len(ids) - 1)] == pytest.approx(
+            log_probs(scores, ids, means)
+        )
+
+
+def test_fine_tuning_makes_the_recipes_likelier(spark, tiny, output):
+    (summary,) = text_models.finetune_text_model(spark, tiny.dir, output).collect()
+    pictured = sum(bool(row["image_path"]) for row in tiny.sql("resolve_image_paths"))
+    assert (summary.examples, summary.batches, summary.failed) == (pictured, math.ceil(pictured / 4), 0)
+    before, after = (text_models.true_recipe_likelihood(spark, tiny.dir, folder) for folder in (None, output))
+    assert after.agg({"perplexity": "median"}).first() < before.agg({"perplexity": "median"}).first()
+
+
+def test_failed_batches_are_counted_and_skipped(spark, kitchen, model_dir, monkeypatch):
+    working = text_model.pool_cells
+    monkeypatch.setattr(
+        text_model, "picture_features", lambda tensor: working(tensor).ravel() * (np.nan if tensor[0].mean() > 1 else 1)
+    )
+    (summary,) = text_models.finetune_text_model(spark, kitchen.dir, model_dir=model_dir).collect()
+    assert 0 < summary.failed < summary.batches == 75 and math.isfinite(summary.loss)
 
 
 def test_the_small_model_trains_on_the_stored_sample(spark, data, output):
     history = by(rows_of(text_models.train_small_text_model(spark, data.dir, output)), "epoch", "split")
     assert history.keys() == set(product(range(1, 6), ["train", "val"]))
-    assert history[5, "train"]["loss"] < history[1, "train"]["loss"]
+    assert history[5, "train"]["loss"] < history[5, "val"]["loss"] < 0.8 * math.log(END)
     sample_size = Store(spark, output).load("generation_sample").count()
     assert history[1, "train"]["examples"] + history[1, "val"]["examples"] == sample_size
 
 
-def test_sample_recipes_are_published(spark, kitchen, model_dir, output):
-    rows = rows_of(text_models.publish_sample_recipes(spark, kitchen.dir, output, model_dir))
-    assert len(rows) == 5 and not any(plain.is_malformed(row["recipe"]) for row in rows)
+def test_published_recipes_are_the_model_s_own(spark, data, output):
+    rows = rows_of(text_models.publish_sample_recipes(spark, data.dir, output))
+    assert len({row["recipe"] for row in rows}) == 5 and sum(row["is_fallback"] for row in rows) <= 1
     assert Store(spark, output).latest("inference_reports")
 
 
-def test_a_model_is_evaluated_from_picture_to_scorecard(spark, kitchen, model_dir):
-    (card,) = text_models.evaluate_text_model(spark, kitchen.dir, model_dir=model_dir, preset="preview").collect()
+def test_the_supplied_model_is_evaluated_from_picture_to_scorecard(spark, data):
+    (card,) = text_models.evaluate_text_model(spark, data.dir).collect()
     assert (card.pairs, card.title_f1) == (10, 1.0)
-    assert min(card.bleu4, card.rouge_l, card.meteor) > 0.9 and 1 < card.perplexity < 1.5
+    assert card.bleu4 > 0.04 and card.rouge_l > 0.15 and 1 < card.perplexity < 100
 
 
-def test_the_objective_is_a_distribution_and_its_gradient_is_right(spark):
-    texts = spark.createDataFrame([([1, 2, 3, 1, 2, 4, 50256],), ([2, 3, 3, 9],)], "ids array<int>")
-    backbone, draw = Backbone(count_ngrams(texts, known_tokens=3, known_contexts=2)), np.random.default_rng(0)
-    assert backbone.chances.sum(axis=1) == pytest.approx(1)
-    inputs = np.column_stack([draw.normal(size=(2, 48)), np.ones(2)])
-    batch = pa.record_batch({"ids": [[1, 2, 3, 7], [3, 3, 50256]], "features": from_matrix(inputs[:, :-1])})
-    weights = draw.normal(0, 0.05, backbone.untrained_projection().shape)
-    nudge = draw.normal(0, 1e-4, weights.shape)
-    rise = (backbone(weights + nudge, batch, False).loss - backbone(weights - nudge, batch, False).loss) / 2
-    gradient = backbone(weights, batch, True).gradient * np.linalg.norm(inputs.T @ inputs)
-    gradient *= 1 + backbone.uses_per_text
-    assert rise == pytest.approx((gradient * nudge).sum(), rel=1e-3)
+def writer_of(spark, chances):
+    """A model over the end token and the ids 1 to 3 whose next token depends on the last one."""
+    tokens = [END, 1, 2, 3]
+    rows = [
+        (-1, last, token, 60 + math.log(chance), [])
+        for last, own in zip([-1, 1, 2, 3], chances)
+        for token, chance in zip(tokens, own)
+    ]
+    return TableWriter(spark.createDataFrame(rows, SCHEMAS["text_model"]))
 
 
-def proposing(chances):
-    """A model whose next token depends on the last one, by a table of probabilities."""
-    return lambda pictures, before, last: (np.tile(np.arange(len(chances)), (len(last), 1)), np.log(chances)[last])
-
-
-def test_sampling_draws_from_the_nucleus_only():
-    preset = Preset("", max_length=1, top_p=0.7)
-    written = decode(proposing([[0.05, 0.3, 0.5, 0.15]] * 4), [], 0, range(4000), preset)
-    assert Counter(written[:, 0].tolist()) == {1: pytest.approx(1500, rel=0.1), 2: pytest.approx(2500, rel=0.1)}
+def test_sampling_draws_from_the_nucleus_in_proportion(spark):
+    writer, preset = writer_of(spark, [[0.05, 0.3, 0.5, 0.15]]), Preset("", max_length=1, top_p=0.7, temperature=1)
+    drawn = Counter(writer.write(BLANK, preset, seed)[1][0] for seed in range(2000))
+    assert drawn == {1: pytest.approx(750, rel=0.1), 2: pytest.approx(1250, rel=0.1)}
+    for seed in range(20):
+        ids = writer.write(BLANK, Preset("", top_p=0.9, no_repeat=1), seed)[1]
+        assert len(set(ids)) == len(ids) and ids[-1] == END
 
 
 @pytest.mark.parametrize("no_repeat", [0, 1, 2])
-def test_a_wide_beam_finds_the_best_text(no_repeat):
+def test_a_wide_beam_finds_the_best_text(spark, no_repeat):
     chances = np.random.default_rng(1).dirichlet([0.3, 1, 1, 1], 4)
     scores = {}
     for full in product(range(4), repeat=5):
         text = full[: full.index(0) + 1] if 0 in full else full
         grams = [text[start : start + no_repeat] for start in range(len(text) - no_repeat + 1)]
         if not no_repeat or len(set(grams)) == len(grams):
-            scores[text] = fmean(math.log(chances[pair]) for pair in zip((1, *text), text))
-    preset = Preset("", max_length=6, beams=400, no_repeat=no_repeat)
-    assert decode(proposing(chances), [1], 0, [7, 8], preset).tolist() == [
-        plain.padded([*max(scores, key=scores.get)], 5, 0)
-    ] * 2
+            scores[text] = fmean(math.log(chances[pair]) for pair in zip((0, *text), text))
+    _, ids = writer_of(spark, chances).write(BLANK, Preset("", max_length=5, beams=400, no_repeat=no_repeat), 0)
+    assert ids == [token or END for token in max(scores, key=scores.get)]
 
 
-def test_a_failure_of_a_supplied_model_is_pinned_on_its_picture(spark):
+def test_a_supplied_writer_gets_the_preset_and_fails_picture_by_picture(spark, own):
     class Brightness:
-        def encode(self, tensor):
-            return tensor.mean(keepdims=True)
-
-        def write(self, features, seeds, preset):
-            if (features > 2).any():
+        def write(self, tensor, preset, seed):
+            if tensor.mean() > 2:
                 raise ArithmeticError("too bright")
-            return [" dark"] * len(seeds)
+            return f"{preset.prompt} in {preset.beams} beams", [7]
 
-    files = [(str(grey), png([[[grey] * 3]])) for grey in (0, 10, 255, 20, 30)]
-    rows = spark.createDataFrame(files, "image_path string, content binary").coalesce(1)
-    written = by(rows_of(write_recipes(rows, Brightness, Preset("Very", keep_prompt=True))), "image_path")
-    assert written.pop("255")["error"] == "ArithmeticError: too bright"
-    assert [row["text"] for row in written.values()] == ["Very dark"] * 4
+    own.add("image_files", [{"path": str(grey), "content": png([[[grey] * 3]])} for grey in (0, 10, 255, 20, 30)])
+    written = text_models.generate_texts(spark, own.dir, preset=Preset("Dark", beams=3), load_writer=Brightness)
+    rows = by(rows_of(written), "image_path")
+    assert rows.pop("255")["error"] == "Error: Failed to generate recipe for 255: ArithmeticError: too bright"
+    assert [row["text"] for row in rows.values()] == ["Dark in 3 beams"] * 4
