@@ -13,6 +13,8 @@ RANKING_SIZE = 25
 # A frequent-items sketch of this size is off by less than 1/4,000 of all occurrences.
 SKETCH_ITEMS = 10_000
 
+_FILLER_BUCKETS = 1000
+
 
 def item_rows(recipes: DataFrame, tidy: bool = False) -> DataFrame:
     """One row of ``recipe_id, pos, item`` per listed item, counting from 1."""
@@ -20,10 +22,15 @@ def item_rows(recipes: DataFrame, tidy: bool = False) -> DataFrame:
     return items.selectExpr("recipe_id", "index + 1 AS pos", "item")
 
 
+def item_lists(recipes: DataFrame) -> DataFrame:
+    """Each ``recipe_id`` with its ``items``, which are parsed unless the rows already have them."""
+    return recipes.select("recipe_id", "items" if "items" in recipes.columns else ingredient_items().alias("items"))
+
+
 def count_items(recipes: DataFrame) -> DataFrame:
     """Per item: its ``occurrences``, the ``recipe_count`` and where it is first seen. Works on streams too."""
     return (
-        recipes.select("recipe_id", ingredient_items().alias("items"))
+        item_lists(recipes)
         # With an inner explode, Spark would parse the text twice more to drop empty lists beforehand.
         .selectExpr("*", "posexplode_outer(items) AS (index, item)")
         .where("item IS NOT NULL")
@@ -49,18 +56,15 @@ def commonest_items(recipes: DataFrame, size: int = RANKING_SIZE) -> DataFrame:
 
 
 def estimate_commonest_items(recipes: DataFrame, size: int = RANKING_SIZE, tracked: int = SKETCH_ITEMS) -> DataFrame:
-    """Rows of ``place, item, estimate`` from fixed-size sketches, so that no item is ever shuffled.
+    """Rows of ``place, item, estimate``, found in passes whose memory and shuffle are of fixed size.
 
-    The sketch only reports items that stand out from its error. If too few do, the items are counted exactly.
+    A sketch names the items that stand out from its error. In case too few do, the least item of each of a thousand
+    hash buckets is a candidate too. The last pass counts the candidates.
     """
-    estimates = (
-        item_rows(recipes)
-        .selectExpr(f"approx_top_k(item, {size}, {tracked}) AS top")
-        .selectExpr("inline(top) AS (item, estimate)")
-        .toArrow()
-    )
-    if estimates.num_rows == size:
-        candidates = recipes.sparkSession.createDataFrame(estimates)
-    else:
-        candidates = item_rows(recipes).groupBy("item").agg(F.count("*").alias("estimate"))
-    return first_rows(candidates, [-F.col("estimate"), "item"], size)
+    items = item_rows(recipes).select("item")
+    outstanding = items.selectExpr(f"approx_top_k(item, {size}, {tracked}).item").first()[0]
+    if len(outstanding) < size:
+        fillers = items.groupBy(F.pmod(F.hash("item"), _FILLER_BUCKETS)).agg(F.min("item").alias("item"))
+        outstanding += [row.item for row in fillers.collect()]
+    counts = items.where(F.col("item").isin(outstanding)).groupBy("item").agg(F.count("*").alias("estimate"))
+    return first_rows(counts, [-F.col("estimate"), "item"], size)

@@ -1,77 +1,54 @@
-"""Random search for meal plans.
-
-Looking up the recipes of 5,000 random plans costs far more than scoring them. So plans are dealt into decks, and a
-few hundred requests share each deck. Every request still sees uniformly random plans from the whole corpus, and the
-number of decks, and with it the variety, grows with the number of requests.
-"""
+"""Random search for meal plans. Every draw is a hash of the request and the attempt, and of nothing else."""
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from stockpot.functions.arrays import to_matrix
-from stockpot.functions.nutrition import GOOD_SCORE, MACROS, plan_score, score_misses
-from stockpot.operators.meals import assemble_plans, recipe_amounts
+from stockpot.functions.nutrition import GOOD_SCORE, MACROS, plan_score
+from stockpot.operators.meals import recipe_amounts
 from stockpot.operators.ordering import SEED, number_rows, random_key
+from stockpot.operators.partitioning import fan_out
 
 ATTEMPTS = 5000
 FEWEST_MEALS, MOST_MEALS = 3, 5
-REQUESTS_PER_DECK = 256
-
-_CHOSEN = pa.schema(
-    {
-        "request_id": pa.int64(),
-        "targets": pa.list_(pa.int64()),
-        "attempt": pa.int32(),
-        "recipe_ids": pa.list_(pa.int64()),
-        "totals": pa.list_(pa.float64()),
-    }
-)
 
 
-def deal_plans(recipes: DataFrame, decks: int, attempts: int, seed: int = SEED) -> DataFrame:
-    """Random plans of distinct recipes, by ``deck`` from 0 and ``attempt`` from 1, with ids in rising order."""
+def deal_plans(requests: DataFrame, recipes: DataFrame, attempts: int, seed: int = SEED) -> DataFrame:
+    """For each request and ``attempt`` from 1, a random plan: distinct, rising ``recipe_ids`` and ``totals``."""
+    if attempts < 1:
+        raise ValueError("A search needs at least one attempt")
     numbered, available = number_rows(recipe_amounts(recipes), "recipe_id")
-    size = FEWEST_MEALS + F.pmod(random_key("plan size", "id", seed=seed), MOST_MEALS - FEWEST_MEALS + 1)
-    # Floyd's sampling: draw below a rising limit, and take the limit itself when the draw is already taken.
-    draw = "pmod(xxhash64(stream, top), top + 1)"
-    positions = f"""aggregate(
-        sequence({available} - size, {available} - 1L),
-        array()::array<bigint>,
-        (taken, top) -> array_append(taken, if(array_contains(taken, {draw}), top, {draw}))
-    )"""
-    meals = (
-        recipes.sparkSession.range(decks * attempts if available else 0)
-        .withColumns({"size": F.least(size, F.lit(available)), "stream": random_key("plan", "id", seed=seed)})
-        .withColumn("pos", F.explode(F.expr(positions)))
-        .selectExpr(f"id div {attempts} AS deck", f"int(id % {attempts}) + 1 AS attempt", "pos")
-        .join(numbered, "pos")
+    slots, plan = range(min(MOST_MEALS, max(1, available))), ("request_id", "attempt")
+    size = FEWEST_MEALS + F.pmod(random_key("plan size", *plan, seed=seed), MOST_MEALS - FEWEST_MEALS + 1)
+    draws = {f"draw{k}": F.pmod(random_key(f"meal {k}", *plan, seed=seed), max(1, available - k)) for k in slots}
+    plans = fan_out(requests, "request_id").withColumn("attempt", F.expr(f"explode(sequence(1, {attempts}))"))
+    plans = plans.withColumns({"size": size, **draws})
+    for slot in slots:
+        # A draw counts among the recipes that are left, so it steps over each earlier draw, the latest first.
+        position = F.col(f"draw{slot}")
+        for earlier in reversed(range(slot)):
+            position += (position >= F.col(f"draw{earlier}")).cast("int")
+        meals = numbered.selectExpr("pos", f"struct(recipe_id, amounts) AS meal{slot}")
+        # In a left join Spark cannot choose to broadcast the plans, which it sizes like the few requests.
+        plans = plans.withColumn("pos", position).join(meals, "pos", "left")
+    ids = ", ".join(f"meal{slot}.recipe_id" for slot in slots)
+    totals = (" + ".join(f"if(size > {k}, meal{k}.amounts[{macro}], 0)" for k in slots) for macro in range(len(MACROS)))
+    return plans.where(F.lit(available > 0)).selectExpr(
+        *requests.columns,
+        "attempt",
+        f"sort_array(slice(array({ids}), 1, int(size))) AS recipe_ids",
+        f"array({', '.join(totals)}) AS totals",
     )
-    return assemble_plans(meals.withColumn("slot", F.col("pos")), ["deck", "attempt"]).drop("amounts")
-
-
-def _choose(requests: pa.Table, deck: pa.Table) -> pa.Table:
-    deck = deck.sort_by("attempt")
-    requests = requests if deck.num_rows else requests.slice(0, 0)
-    totals = np.ascontiguousarray(to_matrix(deck["totals"], len(MACROS)).T)
-    chosen = np.zeros(requests.num_rows, np.int64)
-    for index, targets in enumerate(to_matrix(requests["targets"], len(MACROS))):
-        scores = score_misses(totals - targets[:, None], targets)
-        chosen[index] = np.where(scores < GOOD_SCORE, 0, scores).argmin()
-    plans = deck.select(["attempt", "recipe_ids", "totals"]).take(chosen)
-    return pa.table([requests["request_id"], requests["targets"], *plans.columns], schema=_CHOSEN)
 
 
 def search_plans(targets: DataFrame, recipes: DataFrame, attempts: int = ATTEMPTS, seed: int = SEED) -> DataFrame:
     """For each row of ``request_id, targets``: the first random plan with a good ``score``, or the earliest best."""
-    decks = max(1, math.ceil(targets.count() / REQUESTS_PER_DECK))
-    seated = targets.withColumn("deck", F.pmod(random_key("deck", "request_id", seed=seed), decks))
-    plans = deal_plans(recipes, decks, attempts, seed)
-    chosen = seated.groupBy("deck").cogroup(plans.groupBy("deck")).applyInArrow(_choose, from_arrow_schema(_CHOSEN))
-    return chosen.withColumn("score", plan_score())
+    rank = f"struct(if(score < {GOOD_SCORE}, 0, score), attempt)"
+    return (
+        deal_plans(targets, recipes, attempts, seed)
+        .withColumn("score", plan_score())
+        .groupBy("request_id")
+        .agg(F.expr(f"min_by(struct(targets, attempt, recipe_ids, totals, score), {rank}) AS plan"))
+        .select("request_id", "plan.*")
+    )

@@ -1,9 +1,8 @@
 """Improving meal plans by swapping one meal at a time.
 
-Tasks try swaps against a broadcast pool of recipes. A corpus of bounded size is the pool, and one pass settles every
-plan. A larger corpus is cut into cells of similar amounts, and the pool holds one recipe per cell. That brings most
-plans to a good score. Each of the others is joined to the cells whose range of amounts could still help it, takes
-the best recipes found there into its next pass, and is done when no recipe of the whole corpus helps.
+There is one rule: make the swap that gives the lowest score, with ties going to the first slot and the lowest recipe
+id. A corpus of bounded size is broadcast, and one pass settles every plan. A larger one is cut into cells of similar
+amounts, and for each swap a plan is joined to the cells that could hold its best recipe. Both end in the same plans.
 """
 
 from __future__ import annotations
@@ -29,8 +28,6 @@ from stockpot.storage import materialize, materialize_counted, materialize_measu
 MIN_GAIN = 1e-9
 MAX_POOL = 150_000
 
-_POOL_CHUNK = 8192
-_OFFERS_PER_SLOT = 16
 _CELLS_PER_LOG_UNIT = 6.0
 _PLAN = ["request_id", "start_score", "targets", "recipe_ids", "amounts", "score"]
 
@@ -42,10 +39,9 @@ class _Choices(NamedTuple):
     amounts: np.ndarray
 
 
-def _chunks(recipes: pa.Table) -> list[_Choices]:
+def _choices(recipes: pa.Table) -> _Choices:
     recipes = recipes.sort_by("recipe_id")
-    parts = (recipes.slice(start, _POOL_CHUNK) for start in range(0, recipes.num_rows, _POOL_CHUNK))
-    return [_Choices(np.asarray(part["recipe_id"]), to_matrix(part["amounts"], len(MACROS)).T.copy()) for part in parts]
+    return _Choices(np.asarray(recipes["recipe_id"]), to_matrix(recipes["amounts"], len(MACROS)).T.copy())
 
 
 class _Plan:
@@ -75,13 +71,14 @@ class _Plan:
         return True
 
 
-def _descend(plans: DataFrame, pool: Broadcast) -> DataFrame:
-    """Swap until each plan is good or neither its own ``offers`` nor the pool help. ``moved`` tells if it changed."""
+def _descend(plans: DataFrame, corpus: Broadcast | None = None) -> DataFrame:
+    """Make every swap that the whole ``corpus`` allows, or else the best of each plan's ``offers``. Adds ``moved``."""
 
     def improve(row: dict) -> dict:
         plan = _Plan(row)
-        sources = (_chunks(pa.Table.from_pylist(row["offers"])) if row["offers"] else []) + pool.value
-        while plan.score >= GOOD_SCORE and any(map(plan.try_swap, sources)):
+        if corpus is None:
+            row["moved"] = plan.try_swap(_choices(pa.Table.from_pylist(row["offers"])))
+        while corpus and len(corpus.value.ids) and plan.score >= GOOD_SCORE and plan.try_swap(corpus.value):
             row["moved"] = True
         return row | {"recipe_ids": plan.ids, "amounts": plan.amounts.tolist(), "score": plan.score}
 
@@ -94,7 +91,7 @@ def _descend(plans: DataFrame, pool: Broadcast) -> DataFrame:
 
 
 def _cells(recipes: DataFrame, max_cells: int) -> tuple[DataFrame, pa.Table]:
-    """Recipes with their ``cell`` on a logarithmic grid, and each cell's range and first recipe.
+    """Recipes with their ``cell`` on a logarithmic grid, and each cell's range of amounts.
 
     The grid is made coarser until its occupied cells are few enough to broadcast.
     """
@@ -106,8 +103,6 @@ def _cells(recipes: DataFrame, max_cells: int) -> tuple[DataFrame, pa.Table]:
         summary = placed.groupBy("cell").agg(
             F.expr(f"array({', '.join(f'min(amounts[{i}])' for i in indexes)}) AS low"),
             F.expr(f"array({', '.join(f'max(amounts[{i}])' for i in indexes)}) AS high"),
-            F.expr(f"array({', '.join(f'min_by(amounts[{i}], recipe_id)' for i in indexes)}) AS amounts"),
-            F.min("recipe_id").alias("recipe_id"),
         )
         cells = collect_if_small(summary, max_cells)
         if cells is not None:
@@ -148,7 +143,7 @@ def _openings(plans: DataFrame, cells: Broadcast) -> DataFrame:
 
 
 def _offers(plans: DataFrame, placed: DataFrame, cells: Broadcast) -> DataFrame:
-    """The best few gainful recipes per slot, as ``offers``, for each plan that has any."""
+    """The best gainful recipe per slot, as ``offers``, for each plan that has any."""
     totals = f"array({', '.join(f'other[{i}] + amounts[{i}]' for i in range(len(MACROS)))})"
     gains = (
         skew_join(placed, _openings(plans, cells).hint("merge"), "cell", salt_by=["recipe_id"])
@@ -156,7 +151,7 @@ def _offers(plans: DataFrame, placed: DataFrame, cells: Broadcast) -> DataFrame:
         .where(f"score - new_score > {MIN_GAIN} AND NOT array_contains(recipe_ids, recipe_id)")
         .select("request_id", "slot", "new_score", "recipe_id", "amounts")
     )
-    best = first_per_group(gains, ["request_id", "slot"], ["new_score", "recipe_id"], _OFFERS_PER_SLOT)
+    best = first_per_group(gains, ["request_id", "slot"], ["new_score", "recipe_id"], 1)
     return best.groupBy("request_id").agg(F.expr("collect_set(struct(recipe_id, amounts)) AS offers"))
 
 
@@ -166,25 +161,24 @@ def _improve_by_cells(plans: DataFrame, recipes: DataFrame, max_cells: int) -> S
     # Among recipes with equal amounts, one more than a plan can hold is as good as all of them.
     distinct = materialize(first_per_group(recipes, ["amounts"], ["recipe_id"], most_slots + 1).drop("place"))
     placed, summary = _cells(distinct, max_cells)
-    pool, cells = context.broadcast(_chunks(summary)), context.broadcast(summary)
+    cells = context.broadcast(summary)
 
-    plans, settled = materialize(_descend(plans, pool).withColumn("moved", F.lit(True))), []
+    plans, settled = plans.withColumn("moved", F.lit(True)), []
     while True:
         stuck = plans.where(f"moved AND score >= {GOOD_SCORE}").select(_PLAN)
         offered, count = materialize_counted(stuck.join(_offers(stuck, placed, cells), "request_id"))
         settled.append(plans.join(offered, "request_id", "left_anti"))
         if count == 0:
             return settled
-        plans = materialize(_descend(offered, pool))
+        plans = materialize(_descend(offered))
 
 
 def improve_plans(plans: DataFrame, recipes: DataFrame, max_pool: int = MAX_POOL) -> DataFrame:
     """Swap meals until each plan's ``score`` is good or no single swap lowers it. ``start_score`` is where it began."""
-    no_offers = "NULL::array<struct<recipe_id: bigint, amounts: array<double>>> AS offers"
-    plans = plans.withColumn("start_score", F.col("score")).selectExpr(*_PLAN, no_offers)
+    plans = plans.withColumn("start_score", F.col("score")).select(_PLAN)
     everything = collect_if_small(recipe_amounts(recipes), max_pool)
     if everything is not None:
-        improved = _descend(plans, plans.sparkSession.sparkContext.broadcast(_chunks(everything)))
+        improved = _descend(plans, plans.sparkSession.sparkContext.broadcast(_choices(everything)))
     else:
         improved = reduce(DataFrame.unionByName, _improve_by_cells(plans, recipe_amounts(recipes), max_pool))
     return improved.select("request_id", "start_score", "recipe_ids", "score")

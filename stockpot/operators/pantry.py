@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.ingredients import ingredient_items
 from stockpot.functions.text import fold, text_array
+from stockpot.operators.ingredients import item_lists
 from stockpot.operators.partitioning import fan_out
 
 PANTRY_SIZE = 4
@@ -87,7 +87,8 @@ def pantry_items(listed: Sequence[str]) -> Column:
 def best_recipes(pantries: DataFrame, recipes: DataFrame, listed: Sequence[str]) -> DataFrame:
     """Per distinct pantry ``mask``: the recipe with most ``matches``, then fewest ``missing``, then lowest id."""
     smallest_per_mask = (
-        recipes.select("recipe_id", F.array_distinct(ingredient_items()).alias("items"))
+        item_lists(recipes)
+        .withColumn("items", F.array_distinct("items"))
         .select(_mask(F.col("items"), listed).alias("mask"), F.expr("struct(size(items) AS size, recipe_id) AS recipe"))
         .groupBy("mask")
         .agg(F.min("recipe").alias("recipe"))

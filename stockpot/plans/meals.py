@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.operators import meals
-from stockpot.operators.meal_search import search_plans
+from stockpot.operators.meal_search import ATTEMPTS, search_plans
 from stockpot.operators.meal_swaps import improve_plans
 from stockpot.sources.reports import save_rejects, save_request_reports
 from stockpot.sources.tables import Tables
@@ -23,7 +23,11 @@ def _scored_drafts(tables: Tables) -> DataFrame:
 
 
 def plan_meals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, requests: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    requests: DataFrame | None = None,
+    attempts: int = ATTEMPTS,
 ) -> DataFrame:
     """Search 5,000 random plans of three to five recipes for every meal request, and report the plan that is kept.
 
@@ -32,7 +36,7 @@ def plan_meals(
     tables, store = Tables(spark, data_dir, cook_requests=requests), Store(spark, output_dir)
     requests, recipes = tables.requests("meal"), tables.read("recipes")
     save_rejects(meals.incomplete_requests(requests), store, "rejected_meal_requests")
-    plans = materialize(search_plans(meals.meal_targets(requests), recipes))
+    plans = materialize(search_plans(meals.meal_targets(requests), recipes, attempts))
     save_request_reports(meals.plan_reports(plans, recipes, tables.read("image_files")), store, REPORTS)
     return plans.selectExpr("request_id", "attempt", "recipe_ids", *meals.TOTAL_COLUMNS, "score")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from stockpot.functions.cards import pantry_report
 from stockpot.functions.ingredients import ingredient_items
 from stockpot.operators import pantry
 from stockpot.operators.catalog import with_image_path
-from stockpot.operators.ingredients import RANKING_SIZE, commonest_items
+from stockpot.operators.ingredients import RANKING_SIZE, commonest_items, item_lists
 from stockpot.operators.partitioning import skew_join
 from stockpot.plans.ingredients import ingredient_texts
 from stockpot.sources.reports import save_request_reports
@@ -29,33 +31,47 @@ REPORTS = "pantry_reports"
 _SUGGESTION = ("request_id", "pantry", "status", "recipe_id", "title", "matches", "missing", "needed", "image_path")
 
 
-def offered_items(tables: Tables) -> tuple[list[Row], list[str]]:
-    """The ranking of the commonest items, and those items: the only ones that a pantry may hold."""
-    ranking = sorted(commonest_items(ingredient_texts(tables)).collect())
-    return ranking, [row.item for row in ranking]
+class Offer(NamedTuple):
+    """The ``ranking`` of the commonest items, which alone a pantry may hold, and the item lists of all ``recipes``."""
+
+    ranking: list[Row]
+    recipes: DataFrame
+
+    @property
+    def listed(self) -> list[str]:
+        """The ranked items."""
+        return [row.item for row in self.ranking]
 
 
-def all_answers(tables: Tables, listed: list[str]) -> DataFrame:
+def offered_items(tables: Tables) -> Offer:
+    """Parse every ingredient list, once for all that follows, and rank the items."""
+    recipes = materialize(item_lists(ingredient_texts(tables)))
+    return Offer(sorted(commonest_items(recipes).collect()), recipes)
+
+
+def all_answers(offer: Offer) -> DataFrame:
     """The best recipe for every possible pantry ``mask``."""
-    return pantry.best_recipes(pantry.all_pantries(tables.spark, listed), ingredient_texts(tables), listed)
+    pantries = pantry.all_pantries(offer.recipes.sparkSession, offer.listed)
+    return pantry.best_recipes(pantries, offer.recipes, offer.listed)
 
 
-def _pantries_and_choices(tables: Tables, listed: list[str]) -> tuple[DataFrame, DataFrame]:
+def _pantries_and_choices(tables: Tables, offer: Offer) -> tuple[DataFrame, DataFrame]:
     """The requests' pantries, and for each distinct ``mask`` among them the whole chosen recipe."""
-    pantries = pantry.fill_pantries(tables.requests("pantry"), listed).select("request_id", "pantry", "status", "mask")
+    filled = pantry.fill_pantries(tables.requests("pantry"), offer.listed)
+    pantries = filled.select("request_id", "pantry", "status", "mask")
     # There is at most one row for each of the 12,650 possible pantries.
-    best = F.broadcast(pantry.best_recipes(pantries, ingredient_texts(tables), listed))
+    best = F.broadcast(pantry.best_recipes(pantries, offer.recipes, offer.listed))
     return pantries, tables.read("recipes").join(best, "recipe_id").withColumn("items", ingredient_items())
 
 
 def _reported_suggestions(tables: Tables, store: Store) -> DataFrame:
-    ranking, listed = offered_items(tables)
-    pantries, choices = _pantries_and_choices(tables, listed)
+    offer = offered_items(tables)
+    pantries, choices = _pantries_and_choices(tables, offer)
     choices = with_image_path(materialize(choices), tables.read("image_files"))
     suggestions = materialize(
         skew_join(pantries, choices, "mask", "left", salt_by=["request_id"])
         .withColumn("needed", F.expr("sort_array(array_except(items, pantry))"))
-        .withColumn("report", F.when(F.expr("status = 'ok'"), pantry_report(ranking, RANKING_SIZE)))
+        .withColumn("report", F.when(F.expr("status = 'ok'"), pantry_report(offer.ranking, RANKING_SIZE)))
         .select(*_SUGGESTION, "report")
     )
     save_request_reports(suggestions.where("status = 'ok'"), store, REPORTS)
@@ -65,8 +81,7 @@ def _reported_suggestions(tables: Tables, store: Store) -> DataFrame:
 def validate_pantries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every typed pantry entry against the 25 commonest items, with a reason for each one that is not taken."""
     tables = Tables(spark, data_dir)
-    _, listed = offered_items(tables)
-    return pantry.check_entries(tables.requests("pantry"), listed)
+    return pantry.check_entries(tables.requests("pantry"), offered_items(tables).listed)
 
 
 def suggest_pantry_recipes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,8 +103,7 @@ def write_pantry_reports(
 def shopping_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each item of every suggested recipe as held or still to buy."""
     tables = Tables(spark, data_dir)
-    _, listed = offered_items(tables)
-    pantries, choices = _pantries_and_choices(tables, listed)
+    pantries, choices = _pantries_and_choices(tables, offered_items(tables))
     return (
         skew_join(pantries, choices, "mask", salt_by=["request_id"])
         .selectExpr("request_id", "recipe_id", "pantry", "posexplode(items) AS (index, item)")
@@ -99,8 +113,7 @@ def shopping_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pantry_answer_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the suggestion for every pantry that can be entered, as a lookup table."""
-    tables = Tables(spark, data_dir)
-    _, listed = offered_items(tables)
+    offer = offered_items(Tables(spark, data_dir))
     items = (f"items[{index}] AS item_{index + 1}" for index in range(pantry.PANTRY_SIZE))
-    answers = all_answers(tables, listed).withColumn("items", pantry.pantry_items(listed))
+    answers = all_answers(offer).withColumn("items", pantry.pantry_items(offer.listed))
     return Store(spark, output_dir).save("pantry_lookup", answers.selectExpr(*items, "recipe_id", "matches", "missing"))

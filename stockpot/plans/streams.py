@@ -49,8 +49,8 @@ def stream_top_ingredients(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_pantry_suggestions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer pantry requests as they arrive, each exactly once, from the precomputed answers to all pantries."""
     tables = Tables(spark, data_dir)
-    _, listed = offered_items(tables)
-    answers = queries.pantry_answers(tables.stream("cook_requests"), listed, materialize(all_answers(tables, listed)))
+    offer = offered_items(tables)
+    answers = queries.pantry_answers(tables.stream("cook_requests"), offer.listed, materialize(all_answers(offer)))
     return _append(answers, Store(spark, output_dir), queries.PANTRY_ANSWERS)
 
 
