@@ -25,7 +25,8 @@ SEEDS_PER_KEY = 24
 FIRST_WAVE_POSTINGS = 1_000_000
 
 _WAVE_GROWTH = 32
-_SCORED_AT_ONCE = 300_000
+_STAPLES = 64
+_ROWS_AT_ONCE, _MEETINGS_AT_ONCE = 2048, 300_000
 _OTHER_TITLE = "left_title_key IS DISTINCT FROM right_title_key"
 
 
@@ -35,41 +36,64 @@ def keep_best(pairs: DataFrame, count: int) -> DataFrame:
     return first_per_group(scored, ["left_id"], [F.desc("similarity"), "right_id"], count)
 
 
+def _staple_masks(owners: np.ndarray, codes: np.ndarray, count: int) -> np.ndarray:
+    """For each owner, a bit for each of the commonest items that it holds."""
+    masks, is_staple = np.zeros(count, np.uint64), codes < _STAPLES
+    np.bitwise_or.at(masks, owners[is_staple], 1 << codes[is_staple].astype(np.uint64))
+    return masks
+
+
 class _Leaders:
-    """The best matches of a fixed set of queries among the corpus rows that one task has seen."""
+    """The best matches of a fixed set of queries among the corpus rows that one task has seen.
 
-    def __init__(self, queries: pa.Table, count: int):
+    A row meets a query only through an item that they share. If a query needs an overlap of ``n`` to improve, it does
+    not listen on its ``n - 1`` commonest items, as those alone cannot be enough (Turtle and Flood 1995).
+    """
+
+    def __init__(self, queries: pa.Table, count: int, sample: pa.RecordBatch):
         self.ids = np.asarray(queries["id"])
         self.sizes = list_lengths(queries["items"])
         self.has_title = np.asarray(queries["title_key"].is_valid())
         self.title_keys = np.asarray(queries["title_key"].fill_null(0))
-        encoded = pc.list_flatten(queries["items"]).combine_chunks().dictionary_encode()
-        self.items = encoded.dictionary
-        self.askers = list_owners(self.sizes)[np.argsort(encoded.indices)]
-        self.asker_counts = np.bincount(encoded.indices, minlength=len(self.items) + 1)
-        self.asker_starts = np.cumsum(self.asker_counts) - self.asker_counts
+        asked = pc.list_flatten(queries["items"]).combine_chunks()
+        self.items = asked.unique()
+        uses = np.bincount(self._codes(sample["items"].flatten()), minlength=len(self.items) + 1)[:-1]
+        self.items = self.items.take(np.argsort(-uses, kind="stable"))
+        # An entry per query and item, commonest items first, with the item's place among those of its query.
+        codes = self._codes(asked)
+        order = np.argsort(codes, kind="stable")
+        self.codes, self.askers, self.places = codes[order], list_owners(self.sizes)[order], np.empty_like(order)
+        self.places[np.argsort(self.askers, kind="stable")] = concatenated_ranges(0 * self.sizes, self.sizes)
         self.scores = np.zeros((len(self.ids), count))
         self.matches = np.zeros((len(self.ids), count), np.int64)
 
-    def _shared(self, items: pa.Array, sizes: np.ndarray) -> np.ndarray:
-        """The number of items that each row shares with each query."""
-        codes = np.asarray(pc.index_in(items.flatten(), self.items).fill_null(len(self.items)))
-        counts = self.asker_counts[codes]
-        cells = self.askers[concatenated_ranges(self.asker_starts[codes], counts)]
-        cells += np.repeat(list_owners(sizes) * len(self.ids), counts)
-        return np.bincount(cells, minlength=len(sizes) * len(self.ids)).reshape(len(sizes), -1)
-
-    def consider(self, rows: pa.RecordBatch) -> None:
-        sizes = list_lengths(rows["items"])
-        shared = self._shared(rows["items"], sizes)
+    def _codes(self, items: pa.Array) -> np.ndarray:
+        return np.asarray(pc.index_in(items, self.items).fill_null(len(self.items)))
+
+    def consider(self, rows: pa.RecordBatch) -> int:
+        """Take in as many of the first rows as make a bounded number of meetings, and return how many."""
+        sizes, codes = list_lengths(rows["items"]), self._codes(rows["items"].flatten())
         bar, last = self.scores[:, -1], self.matches[:, -1]
-        needed = np.ceil(bar / (1 + bar) * (self.sizes + sizes.min()) - 1e-6).clip(1).astype(np.int64)
-        row, query = np.divmod(np.flatnonzero(shared >= needed), len(self.ids))
-        overlap, ids = shared[row, query], np.asarray(rows["id"])[row]
+        needed = np.ceil(np.maximum(bar / (1 + bar) * (self.sizes + sizes.min()), bar * self.sizes) - 1e-6)
+        skipped = (self.codes < _STAPLES) & (self.places < needed[self.askers] - 1)
+        listeners = np.bincount(self.codes[~skipped], minlength=len(self.items) + 1)
+        owner = list_owners(sizes)
+        meetings = np.cumsum(np.bincount(owner, listeners[codes], len(sizes)))
+        taken = max(1, int(np.searchsorted(meetings, _MEETINGS_AT_ONCE)))
+        codes, owner = codes[owner < taken], owner[owner < taken]
+
+        met = self.askers[~skipped][concatenated_ranges((np.cumsum(listeners) - listeners)[codes], listeners[codes])]
+        cells, overlap = np.unique(met + np.repeat(owner * len(self.ids), listeners[codes]), return_counts=True)
+        row, query = np.divmod(cells, len(self.ids))
+        unheard = _staple_masks(self.askers[skipped], self.codes[skipped], len(self.ids))
+        overlap += np.bitwise_count(_staple_masks(owner, codes, taken)[row] & unheard[query])
+        row, query, overlap = (values[overlap >= needed[query]] for values in (row, query, overlap))
+        ids = np.asarray(rows["id"])[row]
         scores = overlap / (sizes[row] + self.sizes[query] - overlap)
         enters = (scores > bar[query]) | ((scores == bar[query]) & (ids < last[query]))
         enters &= ~(self.has_title[query] & (self.title_keys[query] == np.asarray(rows["title_key"])[row]))
         self._merge(query[enters], ids[enters], scores[enters])
+        return taken
 
     def _merge(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         changed, count = np.unique(query), self.scores.shape[1]
@@ -89,20 +113,19 @@ class _Leaders:
 def search_by_scan(queries: pa.Table, corpus: DataFrame, count: int) -> DataFrame:
     """Search for a bounded table of queries in one pass. Only each task's best matches are shuffled."""
     shared_queries = corpus.sparkSession.sparkContext.broadcast(queries)
-    longest_step = max(1, _SCORED_AT_ONCE // max(1, queries.num_rows))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaders = _Leaders(shared_queries.value, count)
         # Short steps at first raise the bar before many rows are measured against it.
-        step = 8
+        leaders, step = None, 8
         for batch in batches:
-            # Rows of like size need a like overlap, so one comparison rules most of them out.
+            leaders = leaders or _Leaders(shared_queries.value, count, batch)
+            # Rows of like size need a like overlap, which lets queries skip more of their items.
             batch = batch.take(np.argsort(list_lengths(batch["items"]), kind="stable"))
             while batch.num_rows:
-                step = min(2 * step, longest_step)
-                leaders.consider(batch.slice(0, step))
-                batch = batch.slice(step)
-        yield leaders.pairs()
+                step = min(2 * step, _ROWS_AT_ONCE)
+                batch = batch.slice(leaders.consider(batch.slice(0, step)))
+        if leaders:
+            yield leaders.pairs()
 
     rows = corpus.select("id", "items", "title_key").where(F.lit(queries.num_rows > 0))
     return keep_best(rows.mapInArrow(scan, "left_id bigint, right_id bigint, similarity double"), count)

@@ -28,7 +28,7 @@ BY_TITLE, BY_LIST = "similar_title", "similar_list"
 REPORTS = "similarity_reports"
 
 
-def _answer(tables: Tables, store: Store, *kinds: str) -> tuple[DataFrame, DataFrame]:
+def _answer(tables: Tables, store: Store, top_n: int, *kinds: str) -> tuple[DataFrame, DataFrame]:
     """Search once for all requests of these kinds and write their reports. Returns the answers and the reports."""
     recipes = tables.read("recipes")
     wishes = (
@@ -37,7 +37,7 @@ def _answer(tables: Tables, store: Store, *kinds: str) -> tuple[DataFrame, DataF
         else similarity.wishes_by_list(tables.requests(kind))
         for kind in kinds
     )
-    found = materialize(similarity.most_similar(reduce(DataFrame.unionByName, wishes), recipes))
+    found = materialize(similarity.most_similar(reduce(DataFrame.unionByName, wishes), recipes, top_n))
 
     # A request's target is shown like an answer at place 0.
     targets = found.where("coalesce(place, 1) = 1").selectExpr("request_id", "target_id", "0", "target_id", "NULL")
@@ -60,23 +60,32 @@ def _answer(tables: Tables, store: Store, *kinds: str) -> tuple[DataFrame, DataF
     return detailed.where("place > 0").select(*columns), reports
 
 
-def similar_by_title(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def similar_by_title(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top_n: int = similarity.NEIGHBOURS
+) -> DataFrame:
     """For every title search, find the three recipes of other titles most like the first match, and report them."""
-    answers, _ = _answer(Tables(spark, data_dir), Store(spark, output_dir), BY_TITLE)
+    answers, _ = _answer(Tables(spark, data_dir), Store(spark, output_dir), top_n, BY_TITLE)
     return answers
 
 
-def similar_by_ingredients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def similar_by_ingredients(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top_n: int = similarity.NEIGHBOURS
+) -> DataFrame:
     """For every typed ingredient list, find the three most similar recipes, and report them."""
-    answers, _ = _answer(Tables(spark, data_dir), Store(spark, output_dir), BY_LIST)
+    answers, _ = _answer(Tables(spark, data_dir), Store(spark, output_dir), top_n, BY_LIST)
     return answers.drop("target_id")
 
 
 def write_similarity_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, requests: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    requests: DataFrame | None = None,
+    top_n: int = similarity.NEIGHBOURS,
 ) -> DataFrame:
     """Write the report of every similarity request, answered or not, and return the reports."""
-    _, reports = _answer(Tables(spark, data_dir, cook_requests=requests), Store(spark, output_dir), BY_TITLE, BY_LIST)
+    tables = Tables(spark, data_dir, cook_requests=requests)
+    _, reports = _answer(tables, Store(spark, output_dir), top_n, BY_TITLE, BY_LIST)
     return reports
 
 

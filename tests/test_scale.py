@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockpot.operators.bounded import collect_bounded
+from stockpot.operators.item_sets import measure_pairs
 from stockpot.operators.ordering import number_rows, shuffle_rows
 from stockpot.operators.partitioning import skew_join, spread
 from stockpot.plans import corpus, evaluation, ingredients, meals, timing
@@ -41,6 +42,14 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, uncoalesced, hot_key):
     assert_same_rows(joined, rows_of(rows.join(other, "key", "left")))
 
 
+@pytest.mark.parametrize("ends", [("0L", "id"), ("id", "0L")])
+def test_the_pairs_of_one_huge_crowd_are_measured_by_many_tasks(spark, uncoalesced, ends):
+    sets = spark.range(20_000).selectExpr("id", "array('salt', string(id)) AS items")
+    measured = measure_pairs(spark.range(1, 20_000).selectExpr(*ends).toDF("left_id", "right_id"), sets, sets)
+    assert measured.where("shared = 1 AND combined = 3").count() == 19_999
+    assert largest_share(measured) < 1 / 4
+
+
 def test_rows_are_numbered_by_many_tasks(spark, uncoalesced):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     numbered, total = number_rows(rows, "key", "id")
