@@ -6,7 +6,8 @@ number of keys and belongs in the RocksDB state store, which :func:`stockpot.ses
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from stockpot.models.layers import Layer, likeliest_classes
 from stockpot.operators.ingredients import count_items, rank_items
 from stockpot.operators.losses import BATCH_KEY, EPOCH_KEY, epoch_means
 from stockpot.operators.pantry import fill_pantries
-from stockpot.operators.partitioning import where_computed
 from stockpot.operators.pictures import with_classifier_input
 from stockpot.sources.deliveries import parse_files
 from stockpot.storage import Store
@@ -65,24 +65,35 @@ def _updating(rows: DataFrame, store: Store, name: str, apply: Callable[[DataFra
     return _writer(rows, store, name).outputMode("update").foreachBatch(apply)
 
 
+@contextmanager
+def _computed_once(rows: DataFrame) -> Iterator[None]:
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def upsert_recipes(files: DataFrame, store: Store) -> list[DataStreamWriter]:
     """Keep :func:`recipe_table` and :func:`quarantine_table` current from a stream of CSV deliveries."""
     recipes, quarantine = recipe_table(store), quarantine_table(store)
     version = ("file_id", "record_no", "ingredients", "instructions")
-    records = parse_files(files).select(*recipes.key, *version, "reason")
-    has_key = F.expr("title IS NOT NULL AND image_name IS NOT NULL")
+    has_key = "title IS NOT NULL AND image_name IS NOT NULL"
+    # What is set aside passes through the aggregate in groups of its own, so that each file is parsed once.
+    apart = F.expr(f"if({has_key}, NULL, struct(file_id, record_no)) AS apart")
     latest = (
-        where_computed(records, has_key)
-        .groupBy(*recipes.key)
+        parse_files(files)
+        .groupBy(*recipes.key, "reason", apart)
         .agg(F.max(F.struct(*version)).alias("latest"), F.count("*").alias("versions"))
-        .select(*recipes.key, "latest.*", "versions")
+        .selectExpr(*recipes.key, "latest.*", "versions", "if(apart.record_no IS NULL, reason, 'no_key') AS reason")
     )
-    reason = F.expr("if(record_no IS NULL, reason, 'no_key')")
-    set_aside = where_computed(records.withColumn("reason", reason), ~has_key & F.isnotnull("reason"))
-    return [
-        _updating(latest, store, recipes.name, recipes.upsert),
-        _updating(set_aside, store, quarantine.name, quarantine.upsert),
-    ]
+
+    def update(changed: DataFrame, batch_id: int) -> None:
+        with _computed_once(changed):
+            recipes.upsert(changed.where(has_key).drop("reason"), batch_id)
+            quarantine.upsert(changed.where("reason IS NOT NULL").drop("versions"), batch_id)
+
+    return [_updating(latest, store, recipes.name, update)]
 
 
 def rank_ingredients(recipes: DataFrame, store: Store) -> list[DataStreamWriter]:
@@ -116,7 +127,7 @@ def best_guesses(files: DataFrame, head: Layer, recipes_by_title: DataFrame) ->
         .withColumn("guess", likeliest_classes(head, "features", 1)[0])
         .selectExpr("path", "readable", "if(readable, guess, NULL) AS guess")
         .select("path", "readable", "guess.title", "guess.confidence")
-        .join(F.broadcast(recipes_by_title.select("title", "recipe_id")), "title", "left")
+        .join(recipes_by_title.select("title", "recipe_id"), "title", "left")
         .select("path", "readable", "title", "confidence", "recipe_id")
     )
 
@@ -130,16 +141,14 @@ def track_losses(logs: DataFrame, store: Store) -> list[DataStreamWriter]:
     """Keep :func:`loss_table` current from a stream of training logs.
 
     A batch that is logged again must replace its old loss in a mean, which chained streaming aggregates cannot do.
-    So batches are upserted into a table of their own, and the epochs that a micro-batch touches are recomputed.
+    So batches are upserted into a table of their own, and the epochs that a micro-batch touches are recomputed from
+    their buckets alone.
     """
-    batches = UpsertTable(store, "logged_batches", BATCH_KEY, f"{_EPOCH}, step bigint, loss double, accuracy double")
-    curves = loss_table(store)
+    columns = f"{_EPOCH}, step bigint, loss double, accuracy double"
+    batches, curves = UpsertTable(store, "logged_batches", BATCH_KEY, columns, EPOCH_KEY), loss_table(store)
 
     def update(arrived: DataFrame, batch_id: int) -> None:
-        batches.upsert(arrived, batch_id)
-        # The range lets Parquet statistics skip the logs of runs that have long ended.
-        first_run, last_run = arrived.agg(F.min("run_id"), F.max("run_id")).first()
-        nearby = batches.changes().where(F.col("run_id").between(first_run, last_run))
+        nearby = batches.changes(batches.upsert(arrived, batch_id))
         current = batches.newest(nearby.join(arrived.select(*EPOCH_KEY).distinct(), list(EPOCH_KEY), "left_semi"))
         curves.upsert(epoch_means(current).select(*EPOCH_KEY, "batches", "failed", "mean_loss"), batch_id)
 

@@ -2,35 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.storage import Store
+from stockpot.operators.partitioning import shuffle_width
+from stockpot.storage import Store, list_names
 
 COMPACT_EVERY = 50
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """Changes are appended, and readers take the row with the greatest ``version`` of each key.
+    """Changes are appended to buckets, and readers take the row with the greatest ``version`` of each key.
 
-    So a micro-batch costs as much as it changes, and one that is replayed after a stop only adds rows that readers
-    fold away. Every so often the current rows are saved afresh, which keeps reads short.
+    The bucket is a hash of ``bucket_key``, by default the whole key, and there are as many as a shuffle had partitions
+    when the table was started. A micro-batch writes to the buckets that it touches, and folds only those of them that
+    have gathered ``compact_every`` parts. It then saves the list of live parts, which commits it. One that is replayed
+    after a stop only adds rows that readers fold away.
     """
 
     store: Store
     name: str
     key: Sequence[str]
     columns: str
+    bucket_key: Sequence[str] | None = None
     compact_every: int = COMPACT_EVERY
 
-    def changes(self) -> DataFrame:
-        """Every stored version of every row."""
-        schema, path = f"{self.columns}, version bigint", self.store.latest(self.name)
-        return self.store.spark.read.schema(schema).parquet(*([path] if path else []))
+    def _listing(self) -> tuple[int, list[tuple[int, str]]]:
+        """The number of buckets, and each live part as its bucket and its folder inside the store."""
+        if not self.store.latest(self.name):
+            return shuffle_width(self.store.spark), []
+        saved = self.store.load_arrays(self.name)
+        return int(saved["count"]), list(zip(saved["buckets"].tolist(), saved["folders"].tolist()))
+
+    def _read(self, parts: list[tuple[int, str]], buckets: Collection[int]) -> DataFrame:
+        paths = (self.store.path(folder) for bucket, folder in parts if bucket in buckets)
+        reader = self.store.spark.read.schema(f"{self.columns}, version bigint")
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, count: int) -> list[tuple[int, str]]:
+        path = self.store.next_version(f"{self.name}/parts")
+        bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(*(self.bucket_key or self.key)), count))
+        bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        folder, names = path.removeprefix(self.store.path("")), list_names(self.store.spark, path)
+        return [(int(name.removeprefix("bucket=")), f"{folder}/{name}") for name in names if name.startswith("bucket=")]
+
+    def changes(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """Every stored version of every row, or of those in the given buckets."""
+        count, parts = self._listing()
+        return self._read(parts, range(count) if buckets is None else buckets)
 
     def newest(self, changes: DataFrame) -> DataFrame:
         """The greatest version of each key among ``changes``."""
@@ -41,14 +65,17 @@ class UpsertTable:
         """The current rows."""
         return self.newest(self.changes()).drop("version")
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace rows. Unless they bring a ``version`` of their own, later micro-batches win."""
+    def upsert(self, rows: DataFrame, batch_id: int) -> set[int]:
+        """Insert or replace rows and return their buckets. Unless rows bring a ``version``, later micro-batches win."""
         if "version" not in rows.columns:
             rows = rows.withColumn("version", F.lit(batch_id).cast("bigint"))
-        path = self.store.latest(self.name)
-        if path is None:
-            self.store.save(self.name, rows)
-        elif batch_id % self.compact_every == 0:
-            self.store.save(self.name, self.newest(self.changes().unionByName(rows)).sortWithinPartitions(*self.key))
-        else:
-            rows.write.mode("append").parquet(path)
+        count, parts = self._listing()
+        added = self._write(rows, count)
+        parts += added
+        buckets = np.array([bucket for bucket, _ in parts], int)
+        if full := set(np.flatnonzero(np.bincount(buckets) >= self.compact_every).tolist()):
+            folded = self._write(self.newest(self._read(parts, full)), count)
+            parts = [part for part in parts if part[0] not in full] + folded
+        listing = {"buckets": [bucket for bucket, _ in parts], "folders": [folder for _, folder in parts]}
+        self.store.save_arrays(self.name, count=count, **listing)
+        return {bucket for bucket, _ in added}

@@ -1,4 +1,5 @@
 import random
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -67,14 +68,15 @@ def test_the_result_ignores_order_cuts_and_restarts(spark, odd, own, output, nam
     "name", ["stream_recipe_upserts", "stream_top_ingredients", "stream_epoch_losses", "stream_format_errors"]
 )
 def test_a_batch_that_was_stored_but_not_committed_is_replayed_harmlessly(spark, odd, output, monkeypatch, name):
-    job, save = getattr(streams, name), Store.save
+    job, method = getattr(streams, name), "save" if name == "stream_top_ingredients" else "save_arrays"
+    save = getattr(Store, method)
 
-    def save_and_die(*arguments):
-        save(*arguments)
+    def save_and_die(*arguments, **arrays):
+        save(*arguments, **arrays)
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(Store, "save", save_and_die)
+        patched.setattr(Store, method, save_and_die)
         job(spark, odd.dir, output)
     assert list(Path(output).glob("*/v00001/_SUCCESS"))
     assert_same_rows(job(spark, odd.dir, output), rows_of(job(spark, odd.dir)))
@@ -86,4 +88,28 @@ def test_compaction_keeps_the_newest_row_of_each_key(spark):
     for batch_id, rows in enumerate([[(1, "a"), (2, "b")], [(1, None)], [(3, "c")], [(2, "d")]]):
         table.upsert(spark.createDataFrame(rows, table.columns), batch_id)
     assert sorted(table.read().collect()) == [(1, None), (2, "d"), (3, "c")]
-    assert table.changes().count() == 4
+    assert table.changes().count() == 3
+
+
+def test_a_micro_batch_of_losses_reads_only_the_buckets_that_it_touches(spark, own, output, monkeypatch):
+    def logs(first_id, epochs):
+        steps = enumerate(product(epochs, range(3)), first_id)
+        return [
+            {"log_id": log_id, "run_id": run, "epoch": epoch, "split": "train", "step": step, "loss": 1.0}
+            for log_id, ((run, epoch), step) in steps
+        ]
+
+    own.add("batch_losses", logs(0, product(range(40), range(1, 11))))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        streams.stream_epoch_losses(spark, own.dir, output)
+    scanned, read = [], UpsertTable._read
+
+    def recording(table, *arguments):
+        rows = read(table, *arguments)
+        scanned.extend(path for path in rows.inputFiles() if "logged_batches" in path)
+        return rows
+
+    monkeypatch.setattr(UpsertTable, "_read", recording)
+    own.add("batch_losses", logs(10_000, [(7, 10), (900, 1)]))
+    assert streams.stream_epoch_losses(spark, own.dir, output).where("batches = 3").count() == 401
+    assert 1 <= len({Path(path).parent.name for path in scanned}) <= 2
