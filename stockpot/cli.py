@@ -5,17 +5,19 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import pkgutil
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
 from datetime import UTC, datetime
+from fractions import Fraction
 
 from pyspark.errors import AnalysisException
 
 from stockpot.functions.cards import prediction_card
 from stockpot.functions.nutrition import MACROS
 from stockpot.jobs import all_jobs
-from stockpot.models.decoding import PRESETS
-from stockpot.plans import classification, meals, pantry, similarity, timing
+from stockpot.plans import classification, ingestion, meals, pantry, similarity, timing
 from stockpot.session import build_session
 from stockpot.sources import folders
 from stockpot.sources.reports import find_request_report
@@ -30,6 +32,8 @@ _ANSWERED_BY = {
     "time": (timing.answer_time_requests, timing.REPORTS),
     "meal": (meals.plan_meals, meals.REPORTS),
 }
+_PLAIN_TYPES = (int, float, Fraction, str)
+_OPTIONAL_ARGUMENTS = {"model_dir": str, "load_writer": pkgutil.resolve_name}
 
 
 def _list(_options: argparse.Namespace) -> None:
@@ -37,13 +41,26 @@ def _list(_options: argparse.Namespace) -> None:
         print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _job_arguments(job: Callable, settings: Sequence[str]) -> dict:
+    """Turn ``name=value`` settings into a job's arguments. The fields of its decoding preset count as arguments too."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+    decoding = asdict(defaults["preset"]) if "preset" in defaults else {}
+    parsers = {name: type(value) for name, value in (defaults | decoding).items() if type(value) in _PLAIN_TYPES}
+    parsers |= {name: parse for name, parse in _OPTIONAL_ARGUMENTS.items() if name in defaults}
+    arguments = {}
+    for name, _, value in (setting.partition("=") for setting in settings):
+        if name not in parsers:
+            raise ValueError(f"{job.__name__} takes no {name}; its settings are: {', '.join(parsers) or 'none'}")
+        arguments[name] = parsers[name](value)
+    if changed := {name: arguments.pop(name) for name in decoding if name in arguments}:
+        arguments["preset"] = replace(defaults["preset"], **changed)
+    return arguments
+
+
 def _run(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
-    accepted = inspect.signature(job).parameters
-    arguments = {name: value for name, value in (("model_dir", options.model), ("preset", options.preset)) if value}
-    if unused := arguments.keys() - accepted.keys():
-        raise ValueError(f"{options.job} takes no {' and no '.join(sorted(unused))}")
-    if "output_dir" in accepted:
+    arguments = _job_arguments(job, options.set + ([f"model_dir={options.model}"] if options.model else []))
+    if "output_dir" in inspect.signature(job).parameters:
         arguments["output_dir"] = options.output
     spark = build_session(options.master)
     result = job(spark, options.data, **arguments)
@@ -60,19 +77,22 @@ def _import(options: argparse.Namespace) -> None:
         "recipes": lambda path: folders.read_recipe_csv(spark, path, options.lenient),
         "image_files": lambda path: folders.read_picture_folder(spark, path),
         "recipe_files": lambda path: folders.read_delivered_files(spark, path, "file"),
-        "image_archives": lambda path: folders.read_delivered_files(spark, path, "archive"),
     }
     for table, read in readers.items():
         if source := getattr(options, table):
             target = Tables(spark, options.data).path(table)
             read(source).write.parquet(target)
             print(f"Wrote {target}")
+    if options.image_archives:
+        members = ingestion.import_archive_folder(spark, options.image_archives, options.data)
+        print(f"Imported {members.count()} files from the archives")
 
 
 def _predict(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     store, files = Store(spark), folders.read_pictures(spark, options.pictures)
-    predictions = classification.predict_recipes(spark, options.data, store.folder, options.model, files)
+    job = classification.predict_recipes
+    predictions = job(spark, options.data, store.folder, options.model, files, **_job_arguments(job, options.set))
     for row in predictions.withColumn("card", prediction_card()).orderBy("path", "place").toLocalIterator():
         print(f"{row.path}\n{row.card}\n" if row.place == 1 else f"Or else: {row.title} ({row.confidence:.2f})\n")
     for row in store.load(classification.UNREADABLE_FILES).orderBy("path").toLocalIterator():
@@ -90,10 +110,10 @@ def _ask(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     store, (job, reports) = Store(spark), _ANSWERED_BY[options.kind]
     requests = store.save("request", spark.createDataFrame([request], SCHEMAS["cook_requests"]))
-    job(spark, options.data, store.folder, requests)
+    job(spark, options.data, store.folder, requests, **_job_arguments(job, options.set))
     report = find_request_report(store, reports, request["request_id"])
     if report is None:
-        _, listed = pantry.offered_items(Tables(spark, options.data))
+        listed = pantry.offered_items(Tables(spark, options.data)).listed
         raise ValueError(f"Name four different ingredients out of: {', '.join(listed)}")
     print(report)
 
@@ -114,7 +134,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--output", help="folder for the result and whatever else the job writes; reuse it to resume")
     run.add_argument("--model", help="output folder of a training job")
-    run.add_argument("--preset", choices=PRESETS, help="prompt and decoding settings")
     run.add_argument("--rows", type=int, default=20, help="number of rows to show")
 
     load = command("import", _import, "create input tables from files; existing tables are never replaced")
@@ -131,6 +150,9 @@ def _parser() -> argparse.ArgumentParser:
     ask = command("ask", _ask, "answer one request and print its report")
     ask.add_argument("kind", choices=_ANSWERED_BY)
     ask.add_argument("values", nargs="+", help="ingredients, a piece of a title, or calories, protein, carbs and fat")
+    for adjustable in (run, predict, ask):
+        summary = "an argument of the job, such as top_n=5, attempts=100, sample_share=1/2, epochs=3 or prompt=TITLE:"
+        adjustable.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help=summary)
     return parser
 
 

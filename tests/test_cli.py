@@ -5,6 +5,7 @@ from stockpot.cli import main
 from stockpot.functions.png import decode_png
 from stockpot.jobs import all_jobs
 from stockpot.plans.classification import render_prediction_cards
+from stockpot.plans.training_data import prepare_generation_data
 from stockpot.sources.folders import read_recipe_csv
 from stockpot.sources.tables import Tables
 from stockpot.storage import Store
@@ -46,6 +47,29 @@ def test_a_question_is_answered_with_its_report(run, odd, question, answer):
     assert answer in run("ask", *question, "--data", odd.dir)
 
 
+class Echo:
+    """A writer that repeats its settings."""
+
+    def write(self, tensor, preset, seed):
+        return f"{preset.prompt} {preset.beams} {preset.top_p}", []
+
+
+@pytest.mark.parametrize(
+    ("job", "settings", "column", "greatest"),
+    [
+        ("similar_by_ingredients", ["top_n=5"], "place", 5),
+        ("plan_meals", ["attempts=1"], "attempt", 1),
+        ("assign_batches", ["epochs=2"], "epoch", 2),
+        ("select_diverse", ["picks=3"], "slot", 3),
+        ("sample_exact", ["share=0/7"], "sample_size", 0),
+        ("generate_texts", [f"load_writer={__name__}:Echo", "prompt=A=B", "beams=4"], "text", "A=B 4 0.92"),
+    ],
+)
+def test_settings_reach_the_job(run, spark, tiny, output, job, settings, column, greatest):
+    run("run", job, "--data", tiny.dir, "--output", output, *(f"--set={setting}" for setting in settings))
+    assert Store(spark, output).load(job).agg({column: "max"}).first()[0] == greatest
+
+
 def test_an_incomplete_pantry_is_told_what_to_choose_from(run, odd):
     assert "out of: salt, oil" in run("ask", "pantry", "salt", "--data", odd.dir, status=1)
 
@@ -72,6 +96,8 @@ def test_files_are_imported_as_tables(run, spark, tmp_path):
     (pictures / "a+b/crème 100%.png").write_bytes(png(noise(1, channels=4), 6))
     (pictures / "red.png").write_bytes(png(np.full((16, 16, 3), (200, 40, 10))))
     write_jpeg(spark, pictures / "red.png", pictures / "red.jpg")
+    (pictures / "._red.png").write_bytes(b"")
+    (pictures / "_red.jpg").write_bytes((pictures / "red.jpg").read_bytes())
     (tmp_path / "one.zip").write_bytes(zipped([("a.txt", b"a")]))
     csv = tmp_path / "recipes.csv"
     csv.write_text(
@@ -92,11 +118,30 @@ def test_files_are_imported_as_tables(run, spark, tmp_path):
     files = by(rows_of(tables.read("image_files")), "path")
     assert np.array_equal(decode_png(files["a+b/crème 100%.png"]["content"]), noise(1, channels=4)[..., :3])
     assert np.allclose(decode_png(files["red.jpg"]["content"]), (200, 40, 10), atol=4)
+    assert (files["._red.png"]["content"], files["_red.jpg"]["content"]) == (b"", files["red.jpg"]["content"])
     assert tables.read("image_archives").select("archive_id", "archive_name").collect() == [(1, "one.zip")]
     assert tables.read("recipe_files").first().content == csv.read_bytes()
     assert "already exists" in run("import", "--data", data, "--recipes", csv, status=1)
 
 
+def test_imported_archives_of_jpegs_give_training_rows(run, spark, tmp_path):
+    (tmp_path / "red.png").write_bytes(png(np.full((16, 16, 3), (200, 40, 10))))
+    write_jpeg(spark, tmp_path / "red.png", tmp_path / "red.jpg")
+    photo, archives, data = (tmp_path / "red.jpg").read_bytes(), tmp_path / "archives", tmp_path / "tables"
+    archives.mkdir()
+    (archives / "photos.zip").write_bytes(zipped([("red.jpg", photo), ("cut.jpg", photo[:-9]), (".empty", b"")]))
+    (archives / "broken.zip").write_bytes(b"")
+    records = "".join(f"Soup,leek and sea salt,Boil it all for a good while.,{name}\n" for name in ("red", "cut"))
+    (tmp_path / "recipes.csv").write_text(f"Title,Ingredients,Instructions,Image_Name\n{records}")
+    sources = "--recipe-files", tmp_path / "recipes.csv", "--image-archives", archives
+    assert "Imported 3 files" in run("import", "--data", data, *sources)
+
+    assert [row.member for row in prepare_generation_data(spark, str(data)).collect()] == ["red.jpg"]
+    reports = Store(spark, data / "imported_archives")
+    assert reports.load("unreadable_archives").count() == 1
+    assert [row.member for row in reports.load("unreadable_pictures").collect()] == ["cut.jpg"]
+
+
 def test_bad_csv_records_fail_unless_reading_is_lenient(spark, tmp_path):
     csv = tmp_path / "recipes.csv"
     csv.write_bytes(b"Title,Ingredients,Instructions,Image_Name\nLong,b,c,d,\nCaf\xe9,b\n")
