@@ -71,7 +71,7 @@ class ChosenPaths:
 
     @property
     def runs(self) -> int:
-        """How often the splitting is repeated so that even a pair that is split to the full depth reaches the recall."""
+        """How often the splitting is repeated, so that even a pair that is split to full depth reaches the recall."""
         agreeing, together = np.arange(SAMPLES + 1), 1.0
         for _ in range(_LEVELS * _SPLITS_PER_LEVEL):
             together = 1 - np.prod(1 - np.outer(self._branch_chances(), agreeing / SAMPLES * together), axis=0)
@@ -79,7 +79,7 @@ class ChosenPaths:
         return next(runs for runs in count(1) if chances @ parted**runs <= 1 - self.recall)
 
     def sample(self, tokens: np.ndarray, sizes: np.ndarray) -> dict:
-        """The ``samples`` of sets of hashed tokens that are not empty, and a ``sketch`` with one byte of each sample."""
+        """The ``samples`` of sets of hashed tokens, none empty, and a ``sketch`` with one byte of each sample."""
         factors = mix(np.arange(SAMPLES, dtype=np.uint64) + self._roots()[0]).astype(np.uint32) | 1
         short, starts = tokens.astype(np.uint32), np.cumsum(sizes) - sizes
         samples = np.column_stack([np.minimum.reduceat(short * factor, starts) for factor in factors])
@@ -92,7 +92,8 @@ class ChosenPaths:
         """Move each set from the buckets that its ``paths`` name to their descendants on the next level."""
         for batch in (whole[start : start + 2048] for whole in batches for start in range(0, len(whole), 2048)):
             samples = _to_matrix(batch["samples"], np.uint32)
-            paths, owner = np.asarray(batch["paths"].flatten()).view(np.uint64), list_owners(list_lengths(batch["paths"]))
+            paths = np.asarray(batch["paths"].flatten()).view(np.uint64)
+            owner = list_owners(list_lengths(batch["paths"]))
             for _ in range(_SPLITS_PER_LEVEL):
                 chances = self._branch_chances()
                 draws = hash_pairs(paths[:, None], np.arange(len(chances)))

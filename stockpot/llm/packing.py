@@ -133,7 +133,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence of :func:`pack_documents`: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence of :func:`pack_documents`: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         pieces.groupBy("sequence_id")

@@ -92,7 +92,10 @@ def _select(candidates: Column, model: PiiModel) -> Column:
         return span["score"] >= F.coalesce(thresholds[span["kind"]], F.lit(1.0))
 
     def uncovered(spans: Column) -> Column:
-        return let(_reach(spans), lambda reach: F.filter(spans, lambda span, i: span["base"] | (span["end"] > reach[i])))
+        def reaching(reach: Column) -> Column:
+            return F.filter(spans, lambda span, index: span["base"] | (span["end"] > reach[index]))
+
+        return let(_reach(spans), reaching)
 
     return let(F.filter(F.sort_array(F.transform(candidates, judged))["span"], is_accepted), uncovered)
 
@@ -129,7 +132,8 @@ def redacted(text: Column, spans: Column) -> Column:
             mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
             return F.when(span["start"] >= reach[index], F.concat(between(reach[index], span["start"]), mark))
 
-        return F.concat(F.array_join(F.transform(spans, up_to_mark), ""), between(F.element_at(reach, -1), F.length(text)))
+        rest = between(F.element_at(reach, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, up_to_mark), ""), rest)
 
     rewritten = let(F.encode(text, "UTF-32"), lambda wide: let(_reach(spans), lambda reach: rewrite(wide, reach)))
     return F.when(F.size(spans) > 0, rewritten).otherwise(text)

@@ -36,7 +36,8 @@ def _digits(value: Column) -> Column:
 def passes_luhn(digits: Column) -> Column:
     """Whether a string of digits ends in its Luhn check digit."""
     weighted = F.transform(F.split(F.reverse(digits), ""), lambda digit, place: (F.ascii(digit) - 48) * (place % 2 + 1))
-    return F.aggregate(weighted, F.lit(0), lambda total, term: total + F.when(term > 9, term - 9).otherwise(term)) % 10 == 0
+    folded = F.transform(weighted, lambda term: F.when(term > 9, term - 9).otherwise(term))
+    return F.aggregate(folded, F.lit(0), lambda total, term: total + term) % 10 == 0
 
 
 def is_iban(value: Column) -> Column:

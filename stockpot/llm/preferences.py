@@ -70,8 +70,8 @@ def format_preferences(
     what follows it is ``chosen`` and ``rejected``. ``chosen_mask`` and ``rejected_mask`` list the ranges of these, in
     code points with the end excluded, that count in the loss. A row is ``usable`` if both masks hold a range.
 
-    A pair is one row, unless its turn numbers reach ``part_turns``. It then has a row per ``part`` of that many numbers,
-    whose texts join in the order of ``part``, so that no task holds a conversation of unbounded length.
+    A pair is one row, unless its turn numbers reach ``part_turns``. It then has a row per ``part`` of that many
+    numbers, whose texts join in the order of ``part``, so that no task holds a conversation of unbounded length.
 
     Equal conversations are all prompt, and a missing side is empty. Repeated rows count once, and turns with one number
     are ordered by role and text. A null turn counts as 0, a null role as ``unknown`` and a null text as empty. Rows

@@ -40,7 +40,9 @@ FROM reached GROUP BY doc_id
 
 REPEATED_PASSAGE_REMOVALS = f"""
 WITH split AS ({_WORDS}),
-placed AS (SELECT doc_id, len(words) AS total, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split),
+placed AS (
+    SELECT doc_id, len(words) AS total, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split
+),
 passages AS (
     SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
               AS passage

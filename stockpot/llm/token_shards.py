@@ -174,7 +174,7 @@ def write_token_shards(
 
 
 def read_token_shards(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
-    """The sequences in ``folder``, in training order from ``first_slot`` on. This is for trainers and needs no Spark."""
+    """The sequences in ``folder``, in training order from ``first_slot`` on. A trainer needs no Spark for it."""
     files, path = FileSystem.from_uri(folder)
     with files.open_input_stream(f"{path}/layout.json") as stream:
         layout = Layout(**json.loads(stream.read()))

@@ -34,7 +34,7 @@ ODD_TEXTS = {
     3: "one",
     4: "o n e",
     5: "\n" + "\t ".join(prose(1, 70)) + "\r\n",
-    6: "café crème \U0001f370 東京　x \x00 \x1c \x85 ﻿ <|endoftext|>",
+    6: "café\u00a0crème \U0001f370 東京\u3000x \x00 \x1c \x85 \ufeff <|endoftext|>",
     7: "again " * 200,
     8: "again " * 60 + "and so on\nand so on\n \n \nand so on\r\n",
     9: " ".join(prose(2, 30_000)),

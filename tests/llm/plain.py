@@ -102,5 +102,9 @@ def base_spans(text):
         ("card", r"[0-9]([\x20-]?[0-9])+", is_card),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     )
-    matches = ((kind, match, is_valid) for kind, pattern, is_valid in rules for match in re.finditer(pattern, text or ""))
-    return [(kind, *match.span()) for kind, match, is_valid in matches if is_valid(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, pattern, is_valid in rules
+        for match in re.finditer(pattern, text or "")
+        if is_valid(match[0])
+    ]

@@ -14,7 +14,7 @@ from tests.llm.corpora import ODD_TEXTS, odd_documents
 
 
 @settings(deadline=None)
-@given(strategies.lists(strategies.text(" \t\n\x0b\x0c\r\x1c\x85 aé"), max_size=6))
+@given(strategies.lists(strategies.text(" \t\n\x0b\x0c\r\x1c\x85\u00a0aé"), max_size=6))
 def test_words_are_split_at_ascii_white_space_only(texts):
     words = Words.split(pa.array(["skipped text", *texts])[1:])
     assert words.flat.to_pylist() == [word for text in texts for word in plain.words(text)]
@@ -30,13 +30,15 @@ def test_slices_hold_every_text_once():
 def test_running_totals_cross_block_borders(spark):
     lists = [[(7 * value) % 11 for value in range(size)] for size in (0, 1, 127, 128, 129, 256, 1000)]
     rows = spark.createDataFrame(pa.table({"values": pa.array(lists, pa.list_(pa.int32()))}))
-    for values, sums, peaks in rows.select("values", running(rows["values"]), running(rows["values"], F.greatest)).collect():
+    scanned = rows.select("values", running(rows["values"]), running(rows["values"], F.greatest))
+    for values, sums, peaks in scanned.collect():
         assert (sums, peaks) == (list(accumulate(values, initial=0)), list(accumulate(values, max, initial=0)))
 
 
 @pytest.mark.parametrize("count", [1, 2, 3, 5, 16, 17, 10_001])
 def test_the_feistel_network_permutes_any_range(spark, count):
-    assert sorted(row[0] for row in spark.range(count).select(permute(F.col("id"), count, 7)).collect()) == [*range(count)]
+    slots = spark.range(count).select(permute(F.col("id"), count, 7)).collect()
+    assert sorted(row[0] for row in slots) == list(range(count))
 
 
 def test_the_permutation_mixes_and_follows_its_key(spark):
