@@ -24,7 +24,7 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def _input_bytes(rows: DataFrame) -> int | None:
+def input_bytes(rows: DataFrame) -> int | None:
     """The size of everything that ``rows`` is computed from, or None if Spark does not know it."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     total = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
@@ -33,7 +33,7 @@ def _input_bytes(rows: DataFrame) -> int | None:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether everything that ``rows`` is computed from would fit a single task. An unknown size is not small."""
-    size = _input_bytes(rows)
+    size = input_bytes(rows)
     limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
     return size is not None and size < limit
 
@@ -57,7 +57,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
     """For each key that would fill a good part of a task, the number of shares to cut its rows into."""
-    fraction = _SAMPLED_BYTES / max(_SAMPLED_BYTES, _input_bytes(rows) or 0)
+    fraction = _SAMPLED_BYTES / max(_SAMPLED_BYTES, input_bytes(rows) or 0)
     sampled = Observation()
     commonest = (
         rows.selectExpr(f"{key_hash} AS key")
