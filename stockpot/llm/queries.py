@@ -19,6 +19,18 @@ from stockpot.llm.token_shards import write_token_shards
 from stockpot.operators.partitioning import spread
 from stockpot.storage import materialize
 
+__all__ = [
+    "token_shard_index",
+    "near_duplicate_classes",
+    "quality_verdicts",
+    "shard_assignment",
+    "packed_pieces",
+    "exact_duplicate_groups",
+    "sentence_piece_ids",
+    "personal_data_spans",
+    "repeated_passage_removals",
+]
+
 SHARDS = 24
 PACKING_END_ID = 2
 

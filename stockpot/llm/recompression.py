@@ -18,6 +18,7 @@ from stockpot.llm.words import hash_pairs, mix
 _GROWTH = 4 / 3
 _ANCHORS_PER_WINDOW = 6
 _LENGTH_BITS = 5
+_WORDS_AT_ONCE = 2**16
 
 
 class _Parse(NamedTuple):
@@ -84,14 +85,7 @@ class _BestOffers:
         return self._table[0]
 
 
-def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
-    """For the ``window`` word hashes from each position on, an anchor that equal windows share wherever they stand.
-
-    It names the longest symbol that the window determines; among those of a sixth of the window or more, a hash picks.
-    Neighbouring windows mostly agree, and unrelated ones hardly ever do.
-    """
-    if not len(words):
-        return words
+def _anchors(words: np.ndarray, window: int) -> np.ndarray:
     enough = min(max(1, window // _ANCHORS_PER_WINDOW), 2**_LENGTH_BITS - 1)
     offers = _BestOffers(len(words), window)
 
@@ -111,3 +105,15 @@ def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
         parse, pairs = _name_pairs(parse, level)
         offer(parse, pairs)
     return offers.best()
+
+
+def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
+    """For the ``window`` word hashes from each position on, an anchor that equal windows share wherever they stand.
+
+    It names the longest symbol that the window determines; among those of a sixth of the window or more, a hash picks.
+    Neighbouring windows mostly agree, and unrelated ones hardly ever do. As nothing outside a window matters, a long
+    text is parsed in overlapping parts of bounded size.
+    """
+    starts = range(0, len(words), _WORDS_AT_ONCE)
+    parts = (_anchors(words[start : start + _WORDS_AT_ONCE + window - 1], window) for start in starts)
+    return np.concatenate([words[:0], *(part[:_WORDS_AT_ONCE] for part in parts)])

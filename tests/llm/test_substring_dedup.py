@@ -38,6 +38,11 @@ def test_anchors_are_few_and_tell_unrelated_passages_apart():
     assert 0.9 * stretches < len(set(anchors)) <= stretches < len(anchors) / 12
 
 
+def test_anchors_do_not_depend_on_where_a_long_text_is_cut():
+    words = mix(np.random.default_rng(0).integers(0, 20, 150_000).astype(np.uint64))
+    assert np.array_equal(window_anchors(words, 50)[777:-49], window_anchors(words[777:], 50)[:-49])
+
+
 def test_the_query_equals_its_sql(spark, data, compiled):
     expected = sql_rows(data, sql.REPEATED_PASSAGE_REMOVALS)
     assert any(0 < row["n_removed"] < row["n_words"] for row in expected)
