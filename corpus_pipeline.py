@@ -7,6 +7,8 @@ and rows without one are left out. Null and empty texts go in the first stage, a
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from stockpot.llm.packing import pack_documents
 from stockpot.llm.pii import find_pii, redacted
 from stockpot.llm.quality import judge_quality
 from stockpot.llm.queries import PACKING_END_ID
+from stockpot.session import build_session
 from stockpot.storage import Store
 
 
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = store.save(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under spark-submit."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    options = parser.parse_args()
+    print(f"Packed {run(build_session(), options.data, options.output).count()} pieces into {options.output}")
+
+
+if __name__ == "__main__":
+    main()
