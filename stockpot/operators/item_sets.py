@@ -20,8 +20,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.operators.partitioning import is_small, salted_join
-from stockpot.storage import materialize
+from stockpot.operators.partitioning import skew_join, stored_if_large
 
 SKETCH = ("sketch0", "sketch1", "sketch2", "sketch3")
 _DIFFERING_BITS = " + ".join(f"bit_count(left_{word} ^ right_{word})" for word in SKETCH)
@@ -118,15 +117,12 @@ def similarity(overlap: str) -> str:
 def measure_pairs(pairs: DataFrame, left_sets: DataFrame, right_sets: DataFrame) -> DataFrame:
     """Exact ``shared``, ``combined`` and ``similarity`` for each distinct pair of ``left_id, right_id``."""
     pairs = pairs.select("left_id", "right_id").distinct()
-    left, right = prefixed(left_sets.select("id", "items"), "left"), prefixed(right_sets.select("id", "items"), "right")
-    if is_small(pairs):
-        joined = pairs.join(left, "left_id").join(right, "right_id")
-    else:
-        # The leader of a crowd, or a seed under a staple, is one end of very many pairs.
-        joined = salted_join(materialize(pairs), left, "left_id", salt_by=["right_id"])
-        joined = salted_join(materialize(joined), right, "right_id", salt_by=["left_id"])
+    # The leader of a crowd, or a seed under a staple, is one end of very many pairs.
+    for sets, side, other in ((left_sets, "left", "right_id"), (right_sets, "right", "left_id")):
+        items = prefixed(sets.select("id", "items"), side)
+        pairs = skew_join(stored_if_large(pairs), items, f"{side}_id", salt_by=[other])
     return (
-        joined.withColumn("shared", F.expr("size(array_intersect(left_items, right_items))"))
+        pairs.withColumn("shared", F.expr("size(array_intersect(left_items, right_items))"))
         .selectExpr("left_id", "right_id", "shared", "size(left_items) + size(right_items) - shared AS combined")
         .withColumn("similarity", F.expr("shared / combined"))
     )

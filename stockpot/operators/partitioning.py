@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stockpot.storage import materialize
+
 SMALL_INPUT_SETTING = "spark.stockpot.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 64 * 2**20
 
@@ -113,6 +115,11 @@ def skew_join(
     return salted_join(rows, other, on, how, salt_by=salt_by)
 
 
+def stored_if_large(rows: DataFrame) -> DataFrame:
+    """Prepare costly rows for :func:`skew_join`, which reads large ones twice."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on costly computed columns.
 

@@ -13,7 +13,7 @@ from stockpot.functions.text import fold
 from stockpot.operators.item_sets import item_pair_keys, rarest_first, single_item_keys
 from stockpot.operators.neighbours import keep_best, search_by_index, search_by_scan
 from stockpot.operators.ordering import first_per_group
-from stockpot.operators.partitioning import skew_join, spread
+from stockpot.operators.partitioning import skew_join, spread, stored_if_large
 from stockpot.operators.titles import with_first_match
 from stockpot.storage import materialize, materialize_counted, materialize_measured
 
@@ -25,8 +25,9 @@ MAX_SCAN_QUERIES = 25_000
 MAX_SCAN_BYTES = 2**27
 
 
-def _titled_sets(recipes: DataFrame) -> DataFrame:
+def _titled_sets(recipes: DataFrame, *kept: str) -> DataFrame:
     return recipes.where("title IS NOT NULL").select(
+        *kept,
         F.col("recipe_id").alias("id"),
         item_set(ingredient_items()).alias("items"),
         F.expr("xxhash64(lower(title)) AS title_key"),
@@ -77,10 +78,10 @@ def _zero_matches(queries: DataFrame, recipes: DataFrame, count: int) -> DataFra
 
 def wishes_by_title(requests: DataFrame, recipes: DataFrame) -> DataFrame:
     """For each request whose term matches a title: that ``target_id``, its ``items`` and its ``title_key``."""
-    matched = materialize(with_first_match(requests.select("request_id", "title_term"), recipes).drop("title_term"))
-    targets = _titled_sets(recipes.join(matched.select("recipe_id").distinct(), "recipe_id", "left_semi"))
-    wishes = skew_join(matched.withColumnRenamed("recipe_id", "id"), targets, "id", salt_by=["request_id"])
-    return wishes.selectExpr("request_id", "id AS target_id", "items", "title_key")
+    matched = with_first_match(requests.select("request_id", "title_term"), recipes).drop("title_term")
+    texts = recipes.select("recipe_id", "title", "ingredients")
+    targets = skew_join(stored_if_large(matched), texts, "recipe_id", salt_by=["request_id"])
+    return _titled_sets(targets, "request_id").withColumnRenamed("id", "target_id")
 
 
 def wishes_by_list(requests: DataFrame) -> DataFrame:
@@ -98,10 +99,13 @@ def most_similar(
     The result is exact. Ties go to the lower id, recipes with the target's title are left out, and a similarity of
     zero qualifies. Equal wishes are searched for once. A wish without any candidate keeps a row with a null place.
     """
-    widest = F.expr("coalesce(max(octet_length(to_json(items))), 1)")
-    wishes, query_bytes = materialize_measured(_with_query_digest(wishes), widest)
-    queries, query_count = materialize_counted(_distinct_queries(wishes, "request_id"))
-    if query_count <= min(max_scan_queries, MAX_SCAN_BYTES // query_bytes):
+    extent = F.expr("array(count(*), coalesce(max(octet_length(to_json(items))), 1))")
+    wishes, (query_count, query_bytes) = materialize_measured(_with_query_digest(wishes), extent)
+    queries = _distinct_queries(wishes, "request_id")
+    most_queries = min(max_scan_queries, MAX_SCAN_BYTES // query_bytes)
+    if query_count > most_queries:
+        queries, query_count = materialize_counted(queries)
+    if query_count <= most_queries:
         found = search_by_scan(queries.drop("query").toArrow(), _corpus(recipes), count)
     else:
         found = search_by_index(*_indexed(queries, materialize(_corpus(recipes)), count), single_item_keys, count)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -45,10 +46,10 @@ class UpsertTable:
         return reader.parquet(*paths, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, count: int) -> list[tuple[int, str]]:
-        path = self.store.next_version(f"{self.name}/parts")
+        folder = f"{self.name}/parts/{uuid.uuid4().hex}"
         bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(*(self.bucket_key or self.key)), count))
-        bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
-        folder, names = path.removeprefix(self.store.path("")), list_names(self.store.spark, path)
+        bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(self.store.path(folder))
+        names = list_names(self.store.spark, self.store.path(folder))
         return [(int(name.removeprefix("bucket=")), f"{folder}/{name}") for name in names if name.startswith("bucket=")]
 
     def changes(self, buckets: Collection[int] | None = None) -> DataFrame:
