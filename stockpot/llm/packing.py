@@ -16,12 +16,13 @@ from stockpot.functions.tokens import END_OF_TEXT_ID, vocabulary_path
 from stockpot.llm.corpus import id_and_text
 from stockpot.llm.token_ids import TOKENIZED_BYTES, cut_bytes, ended_ids
 from stockpot.llm.words import map_texts
-from stockpot.operators.partitioning import shuffle_width
+from stockpot.operators.partitioning import input_bytes, shuffle_width
 
 # Each lane has a packer of its own and takes the short pieces of about this many documents.
 _LANE_DOCUMENTS = 2**14
 # Pieces that fill a sequence need no packing, so they are spread over further lanes whatever their number.
 _FULL_LANES = 2**16
+_TASK_INPUT_BYTES = 2**25
 
 
 class BestFit:
@@ -121,9 +122,11 @@ def pack_documents(
         pieces = pieces.select(*pieces.columns[:-1], *(column.alias(name) for name, column in payload.items()))
     draw = "xxhash64(doc_id, piece)"
     lane = F.expr(f"int(if(length < {capacity}, pmod({draw}, {lanes}), {lanes} + pmod({draw}, {_FULL_LANES})))")
+    # A task per lane, and more where documents are so long that full pieces make up most of the data.
+    tasks = max(lanes, (input_bytes(docs) or 0) // _TASK_INPUT_BYTES)
     return (
         pieces.withColumn("lane", lane)
-        .repartitionById(shuffle_width(docs.sparkSession), "lane")
+        .repartitionById(min(tasks, shuffle_width(docs.sparkSession)), "lane")
         .sortWithinPartitions("lane", F.expr(f"pmod(hash(doc_id), {bursts})"), F.desc("length"), "doc_id", "piece")
         .mapInArrow(
             partial(_pack_lanes, capacity=capacity, open_bins=open_bins),
