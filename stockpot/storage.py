@@ -6,11 +6,13 @@ All paths go through Hadoop's file system layer, so they may be local, on HDFS o
 from __future__ import annotations
 
 import io
+import os
 import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import numpy as np
@@ -23,6 +25,7 @@ RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "
 
 _COMPLETE = "_SUCCESS"
 _VERSION = re.compile(r"v(\d+)")
+_temporary: ContextVar[list[str]] = ContextVar("temporary")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -56,8 +59,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def task_file_system(uri: str) -> tuple[FileSystem, str]:
-    """How Python code in a task reaches a :func:`qualified` path: PyArrow's file system for it, and the path there."""
-    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups("")
+    """How code without a session reaches a :func:`qualified` or local path: a file system, and the path there."""
+    parts = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", uri, re.DOTALL)
+    scheme, authority, path = parts.groups("") if parts else ("file", "", os.path.abspath(uri))
     file_system, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
     return file_system, root.rstrip("/") + path
 
@@ -126,7 +130,22 @@ def materialize(rows: DataFrame, **options: str) -> DataFrame:
 
     That cuts the lineage, survives the loss of executors and tells the optimizer the true size.
     """
-    return _write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows", **options)
+    folder = scratch_folder(rows.sparkSession)
+    _temporary.get([]).append(folder)
+    return _write_table(rows, f"{folder}/rows", **options)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes in a block when it ends. What must last goes into a store."""
+    made: list[str] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for file_system, location in (_locate(spark, folder) for folder in made):
+            file_system.delete(location, True)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

@@ -12,7 +12,7 @@ from stockpot.operators.partitioning import skew_join, spread
 from stockpot.plans import corpus, evaluation, ingredients, meals, timing
 from stockpot.sources.reports import find_request_report, save_request_reports, save_run_reports
 from stockpot.sources.tables import Tables
-from stockpot.storage import Store, materialize, session_settings, shared_folder
+from stockpot.storage import Store, exists, materialize, session_settings, shared_folder, temporary_tables
 from tests.support import assert_same_rows, rows_of, text_in
 
 
@@ -50,6 +50,15 @@ def test_the_pairs_of_one_huge_crowd_are_measured_by_many_tasks(spark, uncoalesc
     assert largest_share(measured) < 1 / 4
 
 
+def test_temporary_tables_go_and_everything_else_stays(spark):
+    before = materialize(spark.range(3))
+    with temporary_tables(spark):
+        passing = materialize(before.where("id > 0"))
+        result = Store(spark).save("result", passing)
+    assert not any(exists(spark, path) for path in passing.inputFiles())
+    assert (before.count(), result.count()) == (3, 2)
+
+
 def test_rows_are_numbered_by_many_tasks(spark, uncoalesced):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     numbered, total = number_rows(rows, "key", "id")
