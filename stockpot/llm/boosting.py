@@ -19,7 +19,9 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def _grow(bins: np.ndarray, cuts: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth: int, rate: float):
+def _grow(
+    bins: np.ndarray, cuts: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth: int, rate: float
+) -> tuple[dict, np.ndarray]:
     """One complete tree, grown a level at a time from histograms. Also returns its value for each row."""
     rows, width = bins.shape
     node, tree = np.zeros(rows, np.int64), {"features": [], "cuts": []}
@@ -49,7 +51,9 @@ class BoostedTrees:
     shift: float = 0.0
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3):
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3
+    ) -> BoostedTrees:
         """Minimize the logistic loss by Newton steps, with splits at up to 32 values of each feature."""
         levels = np.linspace(0, 1, _BINS)
         cuts = np.array([np.quantile(np.unique(values), levels, method="lower") for values in features.T])

@@ -6,6 +6,7 @@ Everything here is made up: values are drawn at random from shapes, and set amon
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +69,7 @@ _ENDINGS = ("", " ~~~~ ~~~", ". ^~~ ~~~~", ", ~~~~~", "\n^~~~", "!! ~~~")
 
 
 def _with_check_digits(value: Column) -> Column:
-    def first_valid(mark: str, is_valid) -> Column:
+    def first_valid(mark: str, is_valid: Callable[[Column], Column]) -> Column:
         numbers = F.sequence(F.lit(0), F.lit(10 ** len(mark) - 1))
         tries = F.transform(numbers, lambda number: F.replace(value, F.lit(mark), F.lpad(number, len(mark), "0")))
         return F.filter(tries, is_valid)[0]

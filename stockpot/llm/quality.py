@@ -211,6 +211,35 @@ def fit_references(
     return References(words, word_shares, _usual_shares(typical, "chars", "avg", min_documents))
 
 
+def _distance(counts: Column, shares: dict[str, list[float]], least: int) -> Column:
+    """From the reference of the row's language, if there are at ``least`` so many observations."""
+    return F.when(_total(counts) >= least, jensen_shannon_distance(counts, _reference(shares, _language())))
+
+
+def _verdict(measured: Column, references: References, rules: Rules) -> Column:
+    repetitive = 100 * measured["n_repeat_words"] > rules.max_repeat_percent * measured["n_words"]
+    base_failed = (measured["n_words"] < rules.min_words) | repetitive
+
+    def exceeds(distance: Column, limit: float, histogram: str) -> Column:
+        by_chance = F.try_divide(rules.noise * F.size(measured[histogram]), measured["n_words"])
+        return F.coalesce(distance > F.sqrt(limit**2 + by_chance), F.lit(False))
+
+    def decide(distances: Column) -> Column:
+        chars, words = distances[0], distances[1]
+        strays = exceeds(chars, rules.max_char_distance, "chars") | exceeds(words, rules.max_word_distance, "words")
+        return F.struct(
+            *(measured[name].alias(name) for name in _COUNTS),
+            base_failed.alias("base_failed"),
+            (~base_failed & ~strays).alias("kept"),
+            chars.alias("char_distance"),
+            words.alias("word_distance"),
+        )
+
+    char_distance = _distance(measured["chars"], references.char_shares, rules.min_chars)
+    word_distance = _distance(measured["words"], references.word_shares, rules.min_histogram_words)
+    return let(F.array(char_distance, word_distance), decide)
+
+
 def judge_quality(docs: DataFrame, references: References | None = None, rules: Rules = Rules()) -> DataFrame:
     """Measure every whole text and decide whether it is ``kept``. By default, references are fitted to ``docs``.
 
@@ -227,28 +256,5 @@ def judge_quality(docs: DataFrame, references: References | None = None, rules:
     references = references or fit_references(docs, rules)
     fields = ", ".join([*(f"{name} bigint" for name in _COUNTS), _HISTOGRAMS])
     measure = text_udf(partial(_measure, common_words=references.common_words), fields)
-
-    def verdict(measured: Column) -> Column:
-        def compare(histogram: str, shares: dict, least: int, limit: float) -> tuple[Column, Column]:
-            counts, total = measured[histogram], _total(measured[histogram])
-            distance = F.when(total >= least, jensen_shannon_distance(counts, _reference(shares, _language())))
-            return distance, F.sqrt(limit**2 + F.try_divide(rules.noise * F.size(counts), measured["n_words"]))
-
-        chars, char_limit = compare("chars", references.char_shares, rules.min_chars, rules.max_char_distance)
-        words, word_limit = compare("words", references.word_shares, rules.min_histogram_words, rules.max_word_distance)
-        repetitive = 100 * measured["n_repeat_words"] > rules.max_repeat_percent * measured["n_words"]
-        base_failed = (measured["n_words"] < rules.min_words) | repetitive
-
-        def decide(distances: Column) -> Column:
-            strays = F.coalesce((distances[0] > char_limit) | (distances[1] > word_limit), F.lit(False))
-            return F.struct(
-                *(measured[name].alias(name) for name in _COUNTS),
-                base_failed.alias("base_failed"),
-                (~base_failed & ~strays).alias("kept"),
-                distances[0].alias("char_distance"),
-                distances[1].alias("word_distance"),
-            )
-
-        return let(F.array(chars, words), decide)
-
-    return with_fields(docs, let(measure(whole_text(), _language()), verdict))
+    measured = measure(whole_text(), _language())
+    return with_fields(docs, let(measured, lambda counts: _verdict(counts, references, rules)))
