@@ -19,6 +19,8 @@ _SAMPLED_BYTES = 2**28
 _MIN_SAMPLED_SHARE = 0.001
 _MAX_HOT_KEYS = 1000
 _SHARES_PER_TASK = 4
+# In a small table, a key with fewer rows than this is not worth splitting, whatever its share.
+_MIN_HOT_ROWS = 256
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -57,17 +59,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return fan_out(rows, *keys) if is_small(rows) else rows
 
 
-def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
+def _hot_keys(rows: DataFrame, key_hash: str, min_rows: int) -> dict[int, int]:
     """For each key that would fill a good part of a task, the number of shares to cut its rows into."""
-    fraction = _SAMPLED_BYTES / max(_SAMPLED_BYTES, input_bytes(rows) or 0)
+    fraction = max(_MIN_SAMPLED_SHARE, _SAMPLED_BYTES / max(_SAMPLED_BYTES, input_bytes(rows) or 0))
     sampled = Observation()
     commonest = (
         rows.selectExpr(f"{key_hash} AS key")
-        .sample(max(fraction, _MIN_SAMPLED_SHARE), seed=0)
+        .sample(fraction, seed=0)
         .groupBy("key")
         .count()
         .observe(sampled, F.sum("count").alias("rows"))
-        .where("count > 3")
+        .where(F.col("count") > max(3, min_rows * fraction))
         .orderBy(F.desc("count"))
         .take(_MAX_HOT_KEYS)
     )
@@ -82,7 +84,7 @@ def key_shares(rows: DataFrame, *keys: str) -> Column | None:
     At most a thousand keys get more than one share, each in proportion to its rows.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
-    hot = _hot_keys(rows, key_hash)
+    hot = _hot_keys(rows, key_hash, _MIN_HOT_ROWS if is_small(rows) else 0)
     if not hot:
         return None
     hashes, counts = ", ".join(f"{key}L" for key in hot), ", ".join(map(str, hot.values()))
