@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -27,9 +27,8 @@ from stockpot.storage import materialize, materialize_measured
 
 SAMPLES = 128
 
-# Buckets are counted after every second split, and split six times at most.
-_SPLITS_PER_LEVEL = 2
-_LEVELS = 3
+# How often buckets are split before they are counted, level by level. Most sets are alone after the first.
+_SPLITS_BY_LEVEL = (2, 4)
 
 
 def _to_rows(matrix: np.ndarray) -> pa.Array:
@@ -73,7 +72,7 @@ class ChosenPaths:
     def runs(self) -> int:
         """How often the splitting is repeated, so that even a pair that is split to full depth reaches the recall."""
         agreeing, together = np.arange(SAMPLES + 1), 1.0
-        for _ in range(_LEVELS * _SPLITS_PER_LEVEL):
+        for _ in range(sum(_SPLITS_BY_LEVEL)):
             together = 1 - np.prod(1 - np.outer(self._branch_chances(), agreeing / SAMPLES * together), axis=0)
         parted, chances = np.where(agreeing < self.least_agreement, 1, 1 - together), self._agreement_chances()
         return next(runs for runs in count(1) if chances @ parted**runs <= 1 - self.recall)
@@ -88,13 +87,13 @@ class ChosenPaths:
     def _roots(self) -> np.ndarray:
         return hash_pairs(mix(np.full(self.runs, self.seed).astype(np.uint64)), np.arange(self.runs))
 
-    def _split(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _split(self, splits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Move each set from the buckets that its ``paths`` name to their descendants on the next level."""
         for batch in (whole[start : start + 2048] for whole in batches for start in range(0, len(whole), 2048)):
             samples = _to_matrix(batch["samples"], np.uint32)
             paths = np.asarray(batch["paths"].flatten()).view(np.uint64)
             owner = list_owners(list_lengths(batch["paths"]))
-            for _ in range(_SPLITS_PER_LEVEL):
+            for _ in range(splits):
                 chances = self._branch_chances()
                 draws = hash_pairs(paths[:, None], np.arange(len(chances)))
                 parent, branch = np.nonzero((draws >> 32) < chances * 2**32)
@@ -131,11 +130,10 @@ class ChosenPaths:
         """
         active = sets.select("id", "samples", F.lit(self._roots().view(np.int64)).alias("paths"))
         small = []
-        for _ in range(_LEVELS):
-            members = materialize(active.mapInArrow(self._split, "path bigint, id bigint"))
+        for splits in _SPLITS_BY_LEVEL:
+            members = materialize(active.mapInArrow(partial(self._split, splits), "path bigint, id bigint"))
             sizes = members.groupBy("path").agg(F.count("*").alias("size"), F.min("id").alias("cell")).where("size > 1")
-            sizes, largest = materialize_measured(sizes, F.max("size"))
-            members = materialize(salted_join(members, sizes, "path", salt_by=["id"]))
+            members, largest = materialize_measured(salted_join(members, sizes, "path", salt_by=["id"]), F.max("size"))
             small.append(members.where(f"size <= {self.bucket_size}"))
             crowded = members.where(f"size > {self.bucket_size}")
             if (largest or 0) <= self.bucket_size:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -13,12 +14,14 @@ from stockpot.functions.arrays import list_lengths, list_owners
 from stockpot.llm.words import mix
 from stockpot.operators.components import smallest_connected
 from stockpot.operators.partitioning import salted_join
-from stockpot.storage import materialize, materialize_counted
+from stockpot.storage import materialize, materialize_measured
 
 BLOCK_TOKENS = 2**19
 
 # A set weighs this much on top of its tokens, which bounds the number of sets in a block too.
 _SET_WEIGHT = 512
+# A crowd of moderate size is cut into up to this many small blocks, so that its tiles are enough for many tasks.
+_SPREAD_BLOCKS, _SMALL_BLOCK_SETS = 16, 128
 _MATRIX_COLUMNS = 2048
 _LINKS = "id bigint, root bigint, links bigint"
 
@@ -62,53 +65,79 @@ def _search_tiles(placed: DataFrame, threshold: Fraction) -> DataFrame:
     return tiles.groupBy("component", "low", "high").applyInArrow(search, _LINKS)
 
 
+def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a batch's sets in each component hold each token."""
+    for batch in batches:
+        held = pa.table(batch.drop_columns("tokens").take(batch["tokens"].value_parent_indices()))
+        held = held.append_column("token", batch["tokens"].flatten())
+        yield from held.group_by(held.column_names, use_threads=False).aggregate([([], "count_all")]).to_batches()
+
+
 def _mark_cores(crowds: DataFrame, threshold: Fraction) -> DataFrame:
     """Flag the sets within half the allowed distance of the tokens that most of their component holds.
 
     Jaccard distance is a metric, so any two of them are linked.
     """
-    votes = crowds.select("component", "members", F.explode("tokens").alias("token"))
-    votes = votes.groupBy("component", "members", "token").count()
-    centres = votes.where("2 * count > members").groupBy("component").agg(F.collect_list("token").alias("centre"))
+    centres = (
+        crowds.select("component", "members", "tokens")
+        .mapInArrow(_count_votes, "component bigint, members bigint, token bigint, count_all bigint")
+        .groupBy("component", "members", "token")
+        .agg(F.sum("count_all").alias("votes"))
+        .where("2 * votes > members")
+        .groupBy("component")
+        .agg(F.collect_list("token").alias("centre"))
+    )
     above, below = ((1 + threshold) / 2).as_integer_ratio()
     near = f"{above + below}L * size(array_intersect(tokens, centre)) >= {above}L * (size(tokens) + size(centre))"
-    joined = salted_join(crowds, materialize(centres), "component", "left", salt_by=["id"])
+    joined = salted_join(crowds, centres, "component", "left", salt_by=["id"])
     return joined.withColumn("core", F.expr(f"centre IS NOT NULL AND {near}")).drop("centre")
 
 
+def _visits(located: DataFrame) -> DataFrame:
+    """For each ``id``, every ``partner`` block that it shares a cell with. Blocks travel 64 at a time, as bits."""
+    present = located.groupBy("cell", F.expr("block < 0 AS cores"), F.expr("shiftright(block, 6) AS word"))
+    present = present.agg(F.expr("bit_or(shiftleft(1L, int(block & 63))) AS bits"))
+    seeking = located.withColumn("cores", F.expr("explode(array_distinct(array(false, block > 0)))"))
+    return (
+        salted_join(seeking, present, ["cell", "cores"], salt_by=["id"])
+        .groupBy("id", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .selectExpr("*", "explode(filter(sequence(0, 63), bit -> getbit(bits, bit) = 1)) AS bit")
+        .selectExpr("id", "64 * word + bit AS partner")
+    )
+
+
 def _crowd_links(crowds: DataFrame, cells: DataFrame, threshold: Fraction) -> DataFrame:
     """Links in the components that take several blocks. Cores have the negative blocks, which never meet each other."""
     block = F.expr("if(core, -1, 1) * (1 + pmod(xxhash64(id), blocks))").alias("block")
     crowds = materialize(_mark_cores(crowds, threshold).select("id", "component", "copies", "tokens", block))
     core = crowds.where("block < 0").drop("tokens")
-    totals = materialize(core.groupBy("component").agg(F.min("id").alias("root"), F.sum("copies").alias("total")))
-    within_cores = salted_join(core, totals, "component", salt_by=["id"]).selectExpr("id", "root", "total - copies")
+    totals = core.groupBy("component").agg(F.min("id").alias("root"), F.sum("copies").alias("total"))
+    inner = salted_join(core, totals, "component", salt_by=["id"]).selectExpr("id", "root", "total - copies AS links")
+    visits = _visits(materialize(cells.join(crowds.select("id", "block"), "id")))
+    return materialize(_search_tiles(crowds.join(visits, "id"), threshold)).union(materialize(inner))
+
 
-    located = materialize(cells.join(crowds.select("id", "block"), "id"))
-    present = materialize(located.select("cell", F.col("block").alias("partner")).distinct())
-    outward = salted_join(located, present.where("partner > 0"), "cell", salt_by=["id"])
-    inward = salted_join(located.where("block > 0"), present.where("partner < 0"), "cell", salt_by=["id"])
-    visits = outward.unionByName(inward).select("id", "partner").distinct()
-    return _search_tiles(crowds.join(visits, "id"), threshold).union(within_cores)
+def plan_blocks(sets: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """To each ``id`` with its ``size`` and ``component``, add the component's ``members`` and number of ``blocks``."""
+    for_memory = f"ceil(sum(size + {_SET_WEIGHT}) / {block_tokens})"
+    for_spread = f"least({_SPREAD_BLOCKS}, ceil(count(*) / {_SMALL_BLOCK_SETS}))"
+    extents = F.count("*").alias("members"), F.expr(f"greatest({for_memory}, {for_spread}) AS blocks")
+    return salted_join(sets, sets.groupBy("component").agg(*extents), "component", salt_by=["id"])
 
 
-def count_links(sets: DataFrame, cells: DataFrame, threshold: float, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def count_links(sets: DataFrame, cells: DataFrame, threshold: float) -> DataFrame:
     """Find every pair of sets that shares a cell and reaches ``threshold``, and count it once on either side.
 
-    ``sets`` has an ``id``, its distinct ``tokens`` and their number ``size``, the number of its ``copies``, and the
-    ``component`` that its cells connect it to. Returns rows of ``id``, ``root`` and ``links``: a set's ``links`` add
+    ``sets`` has the columns of :func:`plan_blocks`, where a component is all that cells connect, and each set's
+    distinct ``tokens`` and number of ``copies``. Returns rows of ``id``, ``root`` and ``links``: a set's ``links`` add
     up to the copies of all its partners, and the edges from ``id`` to ``root`` connect the same sets as the links do.
 
-    A component that fits a block of about ``block_tokens`` is searched in one piece. A larger one is cut into blocks,
-    and a set only travels to the blocks that it shares a cell with. Its tight core is counted without any comparison.
+    A component of one block is searched in one piece. In a larger one, a set only travels to the blocks that it shares
+    a cell with, and the tight core is counted without any comparison.
     """
     exact = Fraction(threshold).limit_denominator(10_000)
-    blocks = F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / block_tokens).alias("blocks")
-    large = sets.groupBy("component").agg(blocks, F.count("*").alias("members")).where("blocks > 1")
-    large, any_large = materialize_counted(large)
-    if any_large:
-        sized = salted_join(sets.select("id", "component"), large, "component", salt_by=["id"])
-        sized = materialize(sized.drop("component"))
-        crowds, sets = materialize(sets.join(sized, "id")), sets.join(sized, "id", "left_anti")
-    links = _search_tiles(sets.selectExpr("id", "component", "copies", "tokens", "0 AS block", "0 AS partner"), exact)
-    return materialize(links.union(_crowd_links(crowds, cells, exact)) if any_large else links)
+    sets, any_crowd = materialize_measured(sets, F.count_if(F.col("blocks") > 1))
+    whole = sets.where("blocks = 1").selectExpr("id", "component", "copies", "tokens", "0 AS block", "0 AS partner")
+    links = materialize(_search_tiles(whole, exact))
+    return links.union(_crowd_links(sets.where("blocks > 1"), cells, exact)) if any_crowd else links

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from stockpot.llm.chosen_path import ChosenPaths
 from stockpot.llm.corpus import id_and_text
-from stockpot.llm.link_counts import BLOCK_TOKENS, count_links
+from stockpot.llm.link_counts import BLOCK_TOKENS, count_links, plan_blocks
 from stockpot.llm.words import Words, map_texts
 from stockpot.operators.components import connected_components
 from stockpot.operators.partitioning import salted_join
-from stockpot.storage import materialize
+from stockpot.storage import Store, materialize, temporary_tables
+
+_PLANNED = ("id", "component", "copies", "members", "blocks")
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -33,6 +35,7 @@ def _sample_sets(batch: pa.RecordBatch, shingle_words: int, search: ChosenPaths)
     sizes = np.array([len(shingles) for shingles in sets])
     return {
         "doc_id": batch["doc_id"].filter(sizes > 0),
+        "size": sizes[sizes > 0],
         "digest": pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets if len(shingles)], pa.binary()),
         **search.sample(np.concatenate(sets), sizes[sizes > 0]),
     }
@@ -40,16 +43,50 @@ def _sample_sets(batch: pa.RecordBatch, shingle_words: int, search: ChosenPaths)
 
 def _list_tokens(batch: pa.RecordBatch, shingle_words: int) -> dict:
     tokens = pa.array(_shingle_sets(batch["text"], shingle_words), pa.list_(pa.int64()))
-    kept = {name: batch[name] for name in ("id", "component", "copies")}
-    return kept | {"tokens": tokens, "size": tokens.value_lengths()}
+    return {name: batch[name] for name in _PLANNED} | {"tokens": tokens}
+
+
+def _first_of_equal_sets(docs: DataFrame, search: ChosenPaths, shingle_words: int) -> DataFrame:
+    """Each document that has a set, with the first ``id`` and the number of ``copies`` of that set."""
+    sample = partial(_sample_sets, shingle_words=shingle_words, search=search)
+    schema = "doc_id bigint, size bigint, digest binary, samples binary, sketch binary"
+    sampled = materialize(map_texts(docs, sample, schema))
+    equal = sampled.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+    return materialize(salted_join(sampled, equal, "digest", salt_by=["doc_id"]).drop("digest"))
+
+
+def _with_tokens(candidates: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """The candidates are narrow but grow with the corpus, so each partition hashes its own and no text is sorted."""
+    texts = docs.withColumnRenamed("doc_id", "id").join(candidates.select(*_PLANNED).hint("shuffle_hash"), "id")
+    schema = ", ".join([*(f"{name} bigint" for name in _PLANNED), "tokens array<bigint>"])
+    return map_texts(texts, partial(_list_tokens, shingle_words=shingle_words), schema)
 
 
 def _classes(links: DataFrame) -> DataFrame:
     """For each linked set, the smallest id that it is connected to and the sum of its links."""
-    components = connected_components(links.select("id", "root").distinct())
-    smallest = materialize(components.groupBy("component").agg(F.min("id").alias("class_id")))
+    components = connected_components(links.select("id", "root"))
+    smallest = components.groupBy("component").agg(F.min("id").alias("class_id"))
     named = salted_join(components, smallest, "component", salt_by=["id"]).drop("component")
-    return materialize(named.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id"))
+    return named.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id")
+
+
+def _join(docs: DataFrame, search: ChosenPaths, shingle_words: int, block_tokens: int) -> DataFrame:
+    sets = _first_of_equal_sets(docs, search, shingle_words)
+    distinct = sets.where("doc_id = id")
+    cells = search.cells(distinct.select("id", "samples", "sketch"))
+    candidates = materialize(connected_components(cells).join(distinct.select("id", "size", "copies"), "id"))
+    whole_sets = _with_tokens(plan_blocks(candidates, block_tokens), docs, shingle_words)
+    classes = _classes(count_links(whole_sets, cells, search.threshold))
+    linked = salted_join(sets.select("doc_id", "id", "copies"), classes, "id", "left", salt_by=["doc_id"])
+    return (
+        docs.join(linked, "doc_id", "left")
+        .selectExpr(
+            "doc_id",
+            "coalesce(class_id, id, doc_id) AS class_id",
+            "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links",
+        )
+        .withColumn("kept", F.expr("doc_id = class_id"))
+    )
 
 
 def near_duplicates(
@@ -67,30 +104,5 @@ def near_duplicates(
     """
     if shingle_words < 1:
         raise ValueError("A shingle must hold a word")
-    docs = id_and_text(docs)
-    sample = partial(_sample_sets, shingle_words=shingle_words, search=search)
-    sampled = materialize(map_texts(docs, sample, "doc_id bigint, digest binary, samples binary, sketch binary"))
-    equal = materialize(sampled.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))
-    membership = salted_join(sampled.select("doc_id", "digest"), equal, "digest", salt_by=["doc_id"])
-    membership = materialize(membership.drop("digest"))
-    distinct = sampled.selectExpr("doc_id AS id", "samples", "sketch").join(equal, "id", "left_semi")
-
-    cells = search.cells(materialize(distinct))
-    candidates = materialize(connected_components(cells).join(equal.drop("digest"), "id"))
-    sets = map_texts(
-        docs.withColumnRenamed("doc_id", "id").join(candidates, "id"),
-        partial(_list_tokens, shingle_words=shingle_words),
-        "id bigint, component bigint, copies bigint, tokens array<bigint>, size int",
-    )
-    classes = _classes(count_links(materialize(sets), cells, search.threshold, block_tokens))
-
-    linked = salted_join(membership, classes, "id", "left", salt_by=["doc_id"])
-    return (
-        docs.join(linked, "doc_id", "left")
-        .selectExpr(
-            "doc_id",
-            "coalesce(class_id, id, doc_id) AS class_id",
-            "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links",
-        )
-        .withColumn("kept", F.expr("doc_id = class_id"))
-    )
+    with temporary_tables(docs.sparkSession):
+        return Store(docs.sparkSession).save("classes", _join(id_and_text(docs), search, shingle_words, block_tokens))

@@ -38,7 +38,9 @@ _ROW_OVERHEAD_BYTES = 8
 
 
 def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
-    return spread(read_documents(spark, data_dir).select("doc_id", "text", *more), "doc_id")
+    """The documents, dealt to all cores if they lie in too few files to keep those busy."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", *more)
+    return docs if len(docs.inputFiles()) >= spark.sparkContext.defaultParallelism else spread(docs, "doc_id")
 
 
 def token_shard_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
