@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockpot.llm.corpus import WHITE_SPACE, id_and_text
 from stockpot.llm.expressions import let
 from stockpot.operators.partitioning import key_shares, salted_join
-from stockpot.storage import materialize, materialize_measured
+from stockpot.storage import Store, materialize, materialize_measured, temporary_tables
 
 _BUCKETS = 2**31
 
@@ -77,6 +77,17 @@ def _identities(docs: DataFrame, block_bytes: int) -> DataFrame:
     return materialize(reduce(DataFrame.union, (root.select("doc_id", "chars", "level", "name") for root in roots)))
 
 
+def _groups(identities: DataFrame) -> DataFrame:
+    keeper = F.expr("min_by(doc_id, struct(-chars, doc_id)) AS keep_id")
+    groups = identities.groupBy("level", "name").agg(keeper, F.count("*").alias("group_size")).where("group_size > 1")
+    return salted_join(identities, materialize(groups), ["level", "name"], "left", salt_by=["doc_id"]).selectExpr(
+        "doc_id",
+        "coalesce(keep_id, doc_id) AS keep_id",
+        "coalesce(group_size, 1) AS group_size",
+        "coalesce(keep_id = doc_id, true) AS kept",
+    )
+
+
 def exact_duplicates(docs: DataFrame, block_bytes: int = 2048) -> DataFrame:
     """Group the documents whose texts are identical once all ASCII white space is deleted.
 
@@ -89,12 +100,5 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 2048) -> DataFrame:
     """
     if block_bytes < 1:
         raise ValueError("Blocks must not be empty")
-    identities = _identities(id_and_text(docs), block_bytes)
-    keeper = F.expr("min_by(doc_id, struct(-chars, doc_id)) AS keep_id")
-    groups = identities.groupBy("level", "name").agg(keeper, F.count("*").alias("group_size")).where("group_size > 1")
-    return salted_join(identities, materialize(groups), ["level", "name"], "left", salt_by=["doc_id"]).selectExpr(
-        "doc_id",
-        "coalesce(keep_id, doc_id) AS keep_id",
-        "coalesce(group_size, 1) AS group_size",
-        "coalesce(keep_id = doc_id, true) AS kept",
-    )
+    with temporary_tables(docs.sparkSession):
+        return Store(docs.sparkSession).save("groups", _groups(_identities(id_and_text(docs), block_bytes)))

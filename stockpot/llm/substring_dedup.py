@@ -17,7 +17,7 @@ from stockpot.llm.corpus import WHITE_SPACE, id_and_text
 from stockpot.llm.recompression import window_anchors
 from stockpot.llm.words import Words, map_texts
 from stockpot.operators.partitioning import salted_join
-from stockpot.storage import materialize
+from stockpot.storage import Store, materialize, temporary_tables
 
 # A stretch is the text under ``windows`` consecutive windows, of which the first begins at word ``start``.
 _STRETCHES = "doc_id bigint, start int, windows int, high bigint, low bigint"
@@ -131,6 +131,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 1:
         raise ValueError("A window must hold a word")
     docs = id_and_text(docs)
-    repeated = materialize(_per_document(_repeated_stretches(docs, window)))
+    with temporary_tables(docs.sparkSession):
+        repeated = Store(docs.sparkSession).save("repeated", _per_document(_repeated_stretches(docs, window)))
     schema = "doc_id bigint, text string, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>"
     return map_texts(docs.join(repeated, "doc_id", "left"), partial(_cut_out, window=window), schema)

@@ -13,7 +13,6 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from stockpot.llm.words import byte_slices
 from stockpot.operators.ordering import SEED, pick
 from stockpot.operators.partitioning import where_computed
 from stockpot.session import ship_package
-from stockpot.storage import Store, materialize, qualified, write_bytes
+from stockpot.storage import Store, materialize, qualified, task_file_system, temporary_tables, write_bytes
 
 _CHUNK_TOKENS = 2**12
 # Shards are written in this many jobs, so that only a part of the ids lies in shuffle files at any time.
@@ -104,7 +103,7 @@ def _fragments(chunks: DataFrame, layout: Layout) -> DataFrame:
 
 def _write_files(batches: Iterator[pa.RecordBatch], folder: str, layout: Layout) -> Iterator[pa.RecordBatch]:
     """Stream sorted fragments into their files. A file gets its name once it is whole, so attempts cannot mix."""
-    files, path = FileSystem.from_uri(folder)
+    files, path = task_file_system(folder)
     padding = np.full(layout.sequence_length, layout.end_id, layout.dtype).tobytes()
     fragments = (fragment for batch in batches for fragment in batch.to_pylist())
     for shard, in_shard in groupby(fragments, itemgetter("shard")):
@@ -119,6 +118,25 @@ def _write_files(batches: Iterator[pa.RecordBatch], folder: str, layout: Layout)
         yield pa.RecordBatch.from_pylist(index)
 
 
+def _write_wave(fragments: DataFrame, shards: range, folder: str, layout: Layout) -> DataFrame:
+    """Write a range of shards, each from a partition of its own, and store their part of the index."""
+    index = (
+        where_computed(fragments, F.col("shard").between(shards[0], shards[-1]))
+        .repartitionById(len(shards), F.col("shard") - shards[0])
+        .sortWithinPartitions("slot", "start")
+        .mapInArrow(partial(_write_files, folder=folder, layout=layout), _INDEX_SCHEMA)
+        .selectExpr(
+            "slot",
+            "sequence",
+            f"int(slot div {layout.shard_sequences}) AS shard",
+            f"slot % {layout.shard_sequences} * {layout.stride} AS byte_offset",
+            f"least({layout.sequence_length}, {layout.tokens} - sequence * {layout.sequence_length}) AS n_tokens",
+            "ids_crc32",
+        )
+    )
+    return Store(fragments.sparkSession, f"{folder}/index").save(f"from-{shards[0]:07d}", index)
+
+
 def write_token_shards(
     docs: DataFrame,
     output_dir: str | None = None,
@@ -146,36 +164,21 @@ def write_token_shards(
     spark, tokenizer_path = docs.sparkSession, tokenizer_path or vocabulary_path()
     ship_package(spark)
     dtype = "<u2" if max(load_tokenizer(tokenizer_path).size - 1, end_id) < 2**16 else "<u4"
-    chunks, tokens = _token_stream(docs, tokenizer_path, end_id, dtype)
-    layout = Layout(tokens, sequence_length, shard_sequences, dtype, end_id, seed)
     folder = qualified(spark, Store(spark, output_dir).next_version("token_shards"))
-    write_bytes(spark, f"{folder}/layout.json", json.dumps(asdict(layout)).encode())
-
-    fragments, at_once = _fragments(chunks, layout), max(1, -(-layout.shards // _WAVES))
-    indexes = []
-    for first in range(0, max(1, layout.shards), at_once):
-        written = (
-            where_computed(fragments, F.col("shard").between(first, first + at_once - 1))
-            .repartitionById(at_once, F.col("shard") - first)
-            .sortWithinPartitions("slot", "start")
-            .mapInArrow(partial(_write_files, folder=folder, layout=layout), _INDEX_SCHEMA)
-            .selectExpr(
-                "slot",
-                "sequence",
-                f"int(slot div {shard_sequences}) AS shard",
-                f"slot % {shard_sequences} * {layout.stride} AS byte_offset",
-                f"least({sequence_length}, {tokens} - sequence * {sequence_length}) AS n_tokens",
-                "ids_crc32",
-            )
-        )
-        indexes.append(Store(spark, f"{folder}/index").save(f"from-{first:07d}", written))
+    with temporary_tables(spark):
+        chunks, tokens = _token_stream(docs, tokenizer_path, end_id, dtype)
+        layout = Layout(tokens, sequence_length, shard_sequences, dtype, end_id, seed)
+        write_bytes(spark, f"{folder}/layout.json", json.dumps(asdict(layout)).encode())
+        fragments, at_once = _fragments(chunks, layout), max(1, -(-layout.shards // _WAVES))
+        waves = (range(first, first + at_once) for first in range(0, max(1, layout.shards), at_once))
+        indexes = [_write_wave(fragments, wave, folder, layout) for wave in waves]
     write_bytes(spark, f"{folder}/_SUCCESS", b"")
     return reduce(DataFrame.union, indexes)
 
 
 def read_token_shards(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """The sequences in ``folder``, in training order from ``first_slot`` on. A trainer needs no Spark for it."""
-    files, path = FileSystem.from_uri(folder)
+    files, path = task_file_system(folder)
     with files.open_input_stream(f"{path}/layout.json") as stream:
         layout = Layout(**json.loads(stream.read()))
     for shard in range(first_slot // layout.shard_sequences, layout.shards):
