@@ -19,7 +19,7 @@ from stockpot.llm.words import map_texts
 from stockpot.operators.partitioning import input_bytes, shuffle_width
 
 # Each lane has a packer of its own and takes the short pieces of about this many documents.
-_LANE_DOCUMENTS = 2**14
+_LANE_DOCUMENTS = 2**12
 # Pieces that fill a sequence need no packing, so they are spread over further lanes whatever their number.
 _FULL_LANES = 2**16
 _TASK_INPUT_BYTES = 2**25
