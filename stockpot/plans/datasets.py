@@ -39,9 +39,6 @@ VALIDATION_SHARE = Fraction(1, 5)
 CLASSIFIER_BATCH_SIZE = 16
 EVALUATION_PICKS, INFERENCE_PICKS = 10, 5
 
-# Spark's names for the ways in which a Parquet file itself can be at fault.
-_DAMAGED_TABLE = ("CANNOT_READ_FILE_FOOTER", "PARQUET_COLUMN_DATA_TYPE_MISMATCH", "FILE_NOT_EXIST")
-
 
 def _examples(recipes: DataFrame, tables: Tables, key: tuple[str, ...] = RECIPE_KEY) -> DataFrame:
     """What a classifier learns from: rows with an image, whose name may carry its extension, and no null text."""
@@ -151,7 +148,7 @@ def _cannot_read(error: Exception, table: str) -> bool:
     message = str(error)
     if isinstance(error, FileNotFoundError):
         return f"'{table}'" in message
-    return f"/{table}.parquet" in message and any(sign in message for sign in _DAMAGED_TABLE)
+    return any("FAILED_READ_FILE" in line and f"/{table}.parquet" in line for line in message.splitlines())
 
 
 def select_for_inference(spark: SparkSession, data_dir: str, picks: int = INFERENCE_PICKS) -> DataFrame:
