@@ -42,6 +42,7 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents, each once and with all its columns, without those whose verdict is not ``kept``."""
-    dropped = verdicts.where("NOT kept").select("doc_id")
+    # The dropped ids are narrow but grow with the corpus, so each partition hashes its own and no text is sorted.
+    dropped = verdicts.where("NOT kept").select("doc_id").hint("shuffle_hash")
     rows = unique_documents(docs).select("doc_id", F.struct("*").alias("row"))
     return rows.join(dropped, "doc_id", "left_anti").select("row.*")
