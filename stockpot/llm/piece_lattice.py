@@ -1,23 +1,127 @@
-"""The byte-pair segmentation of a text, as the one admissible path through the lattice of its pieces.
+"""The segmentation of a text as a path through the lattice of its pieces, for unigram and byte-pair models.
 
-Byte-pair encoding keeps merging the two neighbours that form the best-scoring piece. A row of pieces is its result
-exactly if each piece, and each two neighbours, come out unchanged when they are encoded alone (Berglund and van der
-Merwe 2023). So an edge relaxes its end if it may follow the piece that ends at its start, and exactly one edge does.
+Both find their edges in the same way and relax them in the order of their positions. They differ only in which of the
+edges that end at a position wins it.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
+from stockpot.functions.arrays import concatenated_ranges
 from stockpot.llm.suffix_array import Patterns
 
 _REMEMBERED_PAIRS = 1_000_003
+# A unigram model scores a character without a piece this much below its worst piece.
+_UNKNOWN_PENALTY = 10
+# What stands for a piece at the first byte of such a character, and at its further bytes.
+_UNKNOWN, _UNKNOWN_REST = -1, -2
 
 
-class Lattice:
-    """Segments texts into the pieces that are the keys of ``scores``. A piece's number is its place there."""
+class _Edges(NamedTuple):
+    """Occurrences of pieces, as ranges of bytes."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    pieces: np.ndarray
+
+    def take(self, rows: np.ndarray | slice) -> _Edges:
+        return _Edges(*(column[rows] for column in self))
+
+
+class _Paths:
+    """For each position that is settled: the ``last`` piece of the path to it, where that starts, and its ``score``.
+
+    Every path passes through a joint, which no edge crosses. The stretches between joints are independent.
+    """
+
+    def __init__(self, edges: _Edges, size: int):
+        positions = np.arange(size + 1)
+        reach = positions.copy()
+        np.maximum.at(reach, edges.starts + 1, edges.ends)
+        self.is_joint = np.maximum.accumulate(reach) == positions
+        self.stretch_start = np.maximum.accumulate(np.where(self.is_joint, positions, 0))
+        self.last, self.previous, self.score = np.full(size + 1, _UNKNOWN), positions - 1, np.zeros(size + 1)
+
+    def token_ends(self) -> np.ndarray:
+        """Follow the paths back from all joints at once."""
+        is_end, ends = self.is_joint.copy(), np.flatnonzero(self.is_joint)[1:]
+        while len(ends := self.previous[ends][~self.is_joint[self.previous[ends]]]):
+            is_end[ends] = True
+        return np.flatnonzero(is_end)[1:]
+
+
+class Lattice(ABC):
+    """Segments texts into the pieces that are the keys of ``numbers``."""
+
+    def __init__(self, numbers: dict[str, int]):
+        self._patterns = Patterns([piece.encode() for piece in numbers])
+        self._numbers = np.array(list(numbers.values()))
+
+    def _edges(self, text: bytes) -> _Edges:
+        starts, patterns = self._patterns.find(text)
+        return _Edges(starts, starts + self._patterns.lengths[patterns], self._numbers[patterns])
+
+    @abstractmethod
+    def _relax(self, edges: _Edges, paths: _Paths) -> np.ndarray:
+        """Given all edges that end at some positions, the row of the winner at each. Their starts are settled."""
+
+    def segment(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The end of each token of ``text``, and its piece's number, which is negative for a byte without a piece."""
+        edges = self._edges(text)
+        paths = _Paths(edges, len(text))
+        # All stretches are relaxed together, a position at a time.
+        depths = edges.ends - paths.stretch_start[edges.starts]
+        edges = edges.take(np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable"))
+        for low, high in pairwise(np.unique(np.cumsum(np.bincount(depths))).tolist()):
+            rivals = edges.take(slice(low, high))
+            winners = rivals.take(self._relax(rivals, paths))
+            paths.last[winners.ends], paths.previous[winners.ends] = winners.pieces, winners.starts
+        ends = paths.token_ends()
+        return ends, paths.last[ends]
+
+
+class UnigramLattice(Lattice):
+    """The path whose pieces have the greatest sum of ``scores`` (Kudo 2018). A piece's number is its place there.
+
+    Of two equally good paths to a position, the one with the longer last piece wins.
+    """
+
+    def __init__(self, scores: dict[str, float]):
+        super().__init__({piece: number for number, piece in enumerate(scores)})
+        self._is_character = np.array([len(piece) == 1 for piece in scores])
+        self._scores = np.array([*scores.values(), 0, 0], float)
+        self._scores[_UNKNOWN] = min(scores.values()) - _UNKNOWN_PENALTY
+
+    def _edges(self, text: bytes) -> _Edges:
+        """A character that is no piece can be passed a byte at a time, even where a longer piece holds it."""
+        edges = super()._edges(text)
+        characters, is_unknown = edges.take(self._is_character[edges.pieces]), np.ones(len(text), bool)
+        is_unknown[concatenated_ranges(characters.starts, characters.ends - characters.starts)] = False
+        starts = np.flatnonzero(is_unknown)
+        continues = np.frombuffer(text, np.uint8)[starts] >> 6 == 0b10
+        unknown = _Edges(starts, starts + 1, np.where(continues, _UNKNOWN_REST, _UNKNOWN))
+        return _Edges(*map(np.concatenate, zip(edges, unknown)))
+
+    def _relax(self, edges: _Edges, paths: _Paths) -> np.ndarray:
+        totals = np.where(paths.is_joint[edges.starts], 0, paths.score[edges.starts]) + self._scores[edges.pieces]
+        ranked = np.lexsort((edges.starts, -totals, edges.ends))
+        winners = ranked[np.diff(edges.ends[ranked], prepend=-1) != 0]
+        paths.score[edges.ends[winners]] = totals[winners]
+        return winners
+
+
+class BytePairLattice(Lattice):
+    """The one path that merging by ``scores`` can end in. A piece's number is its place there.
+
+    Byte-pair encoding keeps merging the two neighbours that form the best-scoring piece. A row of pieces is its result
+    exactly if each piece, and each two neighbours, come out unchanged when they are encoded alone (Berglund and van der
+    Merwe 2023). So an edge wins its end if it may follow the piece that ends at its start, and exactly one edge does.
+    """
 
     def __init__(self, scores: dict[str, float]):
         numbers = {piece: number for number, piece in enumerate(scores)}
@@ -25,9 +129,7 @@ class Lattice:
         # While a piece is encoded alone: the score of each merge, and the symbols at its two ends before that merge.
         self._merges = np.full((self._count, steps), -np.inf, np.float32)
         self._heads, self._tails = np.zeros((2, self._count, steps), np.int32)
-        reachable = [piece for piece in scores if self._trace(piece, scores, numbers)]
-        self._patterns = Patterns([piece.encode() for piece in reachable])
-        self._numbers = np.array([numbers[piece] for piece in reachable])
+        super().__init__({piece: numbers[piece] for piece in scores if self._trace(piece, scores, numbers)})
         splits = ((piece[:cut], piece[cut:]) for piece in scores for cut in range(1, len(piece)))
         joins = {
             numbers[head] * self._count + numbers[tail]: scores[head + tail]
@@ -78,31 +180,8 @@ class Lattice:
             self._remembered[new % _REMEMBERED_PAIRS], entries[unknown] = answers, answers[which]
         return (entries & 1).astype(bool)
 
-    def segment(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The end of each token of ``text``, and its piece or -1 for a byte that no piece covers."""
-        starts, patterns = self._patterns.find(text)
-        lengths, positions = self._patterns.lengths, np.arange(len(text) + 1)
-        reach = positions.copy()
-        np.maximum.at(reach, starts + 1, starts + lengths[patterns])
-        # Where no edge crosses, the lattice falls into stretches. All are relaxed together, a position at a time.
-        is_joint = np.maximum.accumulate(reach) == positions
-        depth = positions - np.maximum.accumulate(np.where(is_joint, positions, 0))
-        end_depth = depth[starts] + lengths[patterns]
-        order = np.argsort(end_depth.astype(np.min_scalar_type(end_depth.max(initial=0))), kind="stable")
-        starts, patterns = starts[order], patterns[order]
-
-        last, previous = np.full(len(positions), -1), positions - 1
-        for low, high in pairwise(np.unique(np.cumsum(np.bincount(end_depth))).tolist()):
-            start, pattern = starts[low:high], patterns[low:high]
-            piece, admitted = self._numbers[pattern], is_joint[start]
-            inner = np.flatnonzero(~admitted)
-            admitted[inner] = self._may_follow(last[start[inner]], piece[inner])
-            chosen = np.flatnonzero(admitted)
-            end = start[chosen] + lengths[pattern[chosen]]
-            last[end], previous[end] = piece[chosen], start[chosen]
-
-        is_end, ends = is_joint.copy(), np.flatnonzero(is_joint)[1:]
-        while len(ends := previous[ends][~is_joint[previous[ends]]]):
-            is_end[ends] = True
-        ends = np.flatnonzero(is_end)[1:]
-        return ends, last[ends]
+    def _relax(self, edges: _Edges, paths: _Paths) -> np.ndarray:
+        admitted = paths.is_joint[edges.starts]
+        inner = np.flatnonzero(~admitted)
+        admitted[inner] = self._may_follow(paths.last[edges.starts[inner]], edges.pieces[inner])
+        return np.flatnonzero(admitted)

@@ -1,4 +1,4 @@
-"""Encoding and decoding documents with a SentencePiece BPE model."""
+"""Encoding and decoding documents with a SentencePiece model, unigram or BPE."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from stockpot.functions.arrays import list_lengths, sliced_udf, to_lists
 from stockpot.functions.tokens import vocabulary_path
 from stockpot.llm.corpus import whole_text
 from stockpot.llm.expressions import with_fields
-from stockpot.llm.piece_lattice import Lattice
+from stockpot.llm.piece_lattice import BytePairLattice, Lattice, UnigramLattice
 from stockpot.llm.suffix_array import SEPARATOR
 from stockpot.llm.token_ids import TOKENIZED_BYTES
 from stockpot.llm.words import byte_slices, text_udf
@@ -27,6 +27,26 @@ _SPACE_MARK = "▁"
 _INDEXED_BYTES = 2**18
 
 
+def _is_unigram(library: SentencePieceProcessor) -> bool:
+    """The library does not tell a model's type, but only a unigram model can rank several segmentations."""
+    try:
+        return bool(library.nbest_encode_as_ids("a", 1))
+    except RuntimeError:
+        return False
+
+
+def _lattice(library: SentencePieceProcessor, scores: dict[str, float]) -> Lattice:
+    if " " not in scores or any(" " in piece.lstrip(" ") for piece in scores):
+        raise ValueError("The model needs a piece for the space, and pieces that stay within a word")
+    if any(map(library.is_unused, range(library.vocab_size()))):
+        raise ValueError("The model's vocabulary must not be restricted")
+    if _is_unigram(library):
+        return UnigramLattice(scores)
+    if not set("".join(scores)) <= scores.keys():
+        raise ValueError("A byte-pair model needs a piece for each character of its pieces")
+    return BytePairLattice(scores)
+
+
 class PieceModel:
     """A model file applied to Arrow batches. The SentencePiece library reads the file and normalizes the texts."""
 
@@ -36,14 +56,12 @@ class PieceModel:
         ordinary = [i for i in ids if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i))]
         scores = {library.id_to_piece(i).replace(_SPACE_MARK, " "): library.get_score(i) for i in ordinary}
         self._piece_ids = np.array(ordinary, np.int32)
+        # Without byte fallback, each of these is the id of the unknown piece.
         self._byte_ids = np.array([library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
-        spelled = all(set(piece) <= scores.keys() and " " not in piece.lstrip(" ") for piece in scores)
-        if library.unk_id() in self._byte_ids or not spelled:
-            raise ValueError(f"{path} needs byte fallback, a piece per character, and pieces that stay within a word")
-        self._lattice = Lattice(scores)
+        self._lattice = _lattice(library, scores)
 
-        surfaces = {library.unk_id(): library.decode([library.unk_id()]).encode()}
-        surfaces |= {number: bytes([byte]) for byte, number in enumerate(self._byte_ids.tolist())}
+        surfaces = {number: bytes([byte]) for byte, number in enumerate(self._byte_ids.tolist())}
+        surfaces[library.unk_id()] = library.decode([library.unk_id()]).encode()
         surfaces |= dict(zip(ordinary, map(str.encode, scores)))
         # The second half holds each piece as it is written at the start of a text, where the model adds a space.
         opening = surfaces | {number: library.decode([number]).encode() for number in ordinary}
@@ -52,15 +70,18 @@ class PieceModel:
 
         probes = ["".join(pieces) for pieces in zip(list(scores)[::37], list(scores)[::-41])]
         if self.encode(pa.array(probes, pa.string())).to_pylist() != library.encode(probes, num_threads=1):
-            raise ValueError(f"{path} does not segment by byte-pair merges")
+            raise ValueError(f"{path} segments neither by unigram scores nor by byte-pair merges")
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         text = SEPARATOR.join([*words.to_numpy(zero_copy_only=False), b""])
         ends, pieces = self._lattice.segment(text)
         last_bytes = np.frombuffer(text, np.uint8)[ends - 1]
         ids = np.where(pieces < 0, self._byte_ids[last_bytes], self._piece_ids[pieces])
-        separators = np.flatnonzero(last_bytes == SEPARATOR[0])
-        return to_lists(np.delete(ids, separators), np.diff(separators, prepend=-1) - 1)
+        is_separator = last_bytes == SEPARATOR[0]
+        is_unknown = (ids == self._library.unk_id()) & ~is_separator
+        # A run of unknown bytes is one token.
+        is_token = ~is_separator & ~(is_unknown & np.append(False, is_unknown[:-1]))
+        return to_lists(ids[is_token], np.diff(np.cumsum(is_token)[is_separator], prepend=0))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. No piece runs on into the spaces before a word, so each word is indexed once."""
@@ -106,11 +127,14 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
 
     A task joins the distinct words of a batch and builds their suffix array. A binary search gives each piece of the
     vocabulary its range of occurrences. These edges are sorted by position and relaxed. Characters without a piece
-    become byte pieces. ``round_trip`` says whether the ids decode to the text, which fails where the model's
-    normalization changes it or it holds the space mark U+2581.
+    become byte pieces or, if the model has none, one unknown piece per run. ``round_trip`` says whether the ids decode
+    to the text, which fails where the model normalizes or does not know a character, or at the space mark U+2581.
+
+    Unigram scores are summed per word in double precision. The library sums over the whole text in single precision,
+    so it may take another path where two lie within its rounding error.
 
     A null or empty text has no ids. Every row is encoded, repeated ones too, and keeps its other columns. Nothing is
-    shuffled, and an empty table stays empty. A model that is not a BPE with byte fallback is refused.
+    shuffled, and an empty table stays empty. A model whose pieces span several words is refused.
     """
     ship_package(docs.sparkSession)
     encode = partial(_encode, model_path=model_path or vocabulary_path(MODEL_FILE))
