@@ -105,8 +105,9 @@ def find_pii(docs: DataFrame, model: PiiModel | None = None) -> DataFrame:
 
     A span has a ``kind``, a ``start`` and ``end`` in code points with the end excluded, and a ``score``. Well-formed
     e-mail and IP addresses, card numbers and international phone numbers are ``base`` spans and always listed. Wider
-    generators propose overlapping candidates of further kinds, boosted trees score their format and context, and
-    those that reach their threshold are added. Without a ``model``, one is fitted to invented examples.
+    generators propose overlapping candidates of further kinds, such as account numbers, secrets, street addresses and
+    names that follow a title or an introduction. Boosted trees score their format and context, and those that reach
+    their threshold are added. Without a ``model``, one is fitted to invented examples.
 
     A null or empty text has no spans. Every row is searched, repeated ones too, and keeps its other columns. Nothing is
     shuffled, and an empty table stays empty.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from functools import reduce
 from operator import or_
@@ -22,6 +23,7 @@ _CUES = {
     "birth": "born|birth|birthday|dob|geboren|geburtsdatum|naissance|nacimiento",
     "secret": "password|passwd|pwd|secret|token|key|apikey|bearer|passwort|mot de passe|contraseña",
     "network": "ip|host|server|client|address",
+    "thing": "file|product|project|brand|company",
     "harmless": (
         "order|invoice|tracking|serial|isbn|sku|part|ticket|version|build|commit|checksum|sha|md5|timestamp|total|"
         "published|updated|bestellung|commande|pedido"
@@ -81,6 +83,20 @@ class Generator(NamedTuple):
 
 _ANY_DIGIT = tuple("0123456789")
 _LOCAL = "[A-Za-z0-9._%+-]"
+_PROPER_NOUN = r"(?:\p{Lu}')?\p{Lu}\p{Ll}\p{L}*+(?:-\p{Lu}\p{Ll}++)?"
+# What stands before a person's name, and the forms of address that can take the name's place.
+_NAME_LEADS = (
+    "Mr. ", "Mrs. ", "Ms. ", "Mx. ", "Dr. ", "Prof. ", "Herr ", "Frau ", "Mme ", "Sr. ", "Sra. ", "Dear ", "name is ",
+    "name: ", "Name: ",
+)
+_NO_NAMES = "Mr|Ms|Mx|Dr|Prof|Sir|Madam|Colleague|Customer|Friend|Reader|Team|User"
+# A street with a house number, as it is written in English, French, German and Spanish.
+_STREETS = (
+    rf"[0-9]{{1,5}} (?:{_PROPER_NOUN} ){{1,3}}(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Way)",
+    rf"[0-9]{{1,4}},? (?:rue|avenue|boulevard|chemin)(?: des?| du| la){{0,2}}(?: {_PROPER_NOUN}){{1,3}}",
+    r"\p{Lu}[\p{L}-]{1,40}(?i:straße|strasse|str\.|weg|gasse|platz|allee) [0-9]{1,4}[a-z]?",
+    rf"(?:Calle|Avenida|Plaza|Paseo)(?: del?| l[ao]s?){{0,2}}(?: {_PROPER_NOUN}){{1,3}},? [0-9]{{1,4}}",
+)
 
 # Valid matches of these are personal data whatever the model says.
 BASE_GENERATORS = (
@@ -138,6 +154,18 @@ WIDE_GENERATORS = (
         ("",),
         _matches(r"^(A[KS]IA[A-Z0-9]{16}$|gh[opsu]_|[sr]k[_-]|xox[abp]-|AIza|eyJ)"),
     ),
+    Generator(
+        "address",
+        rf"(?<![\p{{L}}0-9])(?:{'|'.join(_STREETS)})(?![\p{{L}}0-9])",
+        _ANY_DIGIT,
+        _matches(r"^(?!.*\b(19|20)[0-9]{2}\b)"),
+    ),
+    Generator(
+        "name",
+        rf"(?=\p{{Lu}})(?<=\b(?:{'|'.join(map(re.escape, _NAME_LEADS))})){_PROPER_NOUN}(?: {_PROPER_NOUN}){{0,2}}",
+        _NAME_LEADS,
+        _matches(rf"^(?!({_NO_NAMES})s?\b)"),
+    ),
 )
 KINDS = tuple(generator.kind for generator in BASE_GENERATORS + WIDE_GENERATORS)
 

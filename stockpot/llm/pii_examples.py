@@ -33,6 +33,12 @@ _NUMBERS = ("#" * 8, "#" * 9, "#" * 10, "#" * 12, "#" * 13, "#" * 18)
 _DATES = ("1#/0#/19##", "2#.1#.19##", "19##-0#-1#", "#/#/200#", "201#-1#-2#")
 _RANDOM = ("%" * 18, "%" * 32, "%" * 40, "%" * 64, "*" * 24, "*" * 40, "&" * 40)
 _WORDS = ("~" * 7, "^" + "~" * 9, "~" * 14, "~" * 21, "^" + "~" * 23, "^" * 20, "^" * 26, "~~~~~~-~~~~~~~-~~~~~~~~")
+_NAMES = ("^~~", "^~~~~~", "^~~~~~~~", "^~~~ ^~~~~~", "^~~~-^~~~~ ^~~", "^~~~~ ^~~ ^~~~~~~", "^~")
+_ADDRESSES = (
+    "## ^~~~~ Street", "### ^~~~ ^~~~~ Ave", "4### ^~~ Rd", "##, rue de la ^~~~", "^~~~~straße ##", "^~~~~~weg #b",
+    "Calle ^~~~~, ##",
+)
+_YEARS_OR_ADDRESSES = ("19## ^~~~ Street", "20## ^~~~~ Way", "^~~~~~~platz 20##")
 _PLAIN = ("{}", "{}", "see {}", "is {}", "({})")
 _LABELS = ("order {}", "Invoice no. {}", "tracking number: {}", "serial {}", "ticket #{}", "Bestellung {}", "pedido {}")
 _ASSIGNED = ("password={}", "Password: {}", 'token = "{}"', "api_key='{}'", 'SECRET = "{}"', "Passwort: {}", "pwd={}")
@@ -53,6 +59,13 @@ _CASES = (
     (True, (*_RANDOM, "^~~~~##!", "*" * 11 + "#", "~~~~~~##"), _ASSIGNED),
     (True, _RANDOM[1:], ("Bearer {}", "the key is {}", "secret {}")),
     (True, ("AKIA" + "&" * 16, "ASIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32, "AIza" + "*" * 35), _PLAIN),
+    (True, _ADDRESSES, (*_PLAIN, "lives at {}", "send the order to {}")),
+    (True, (*_ADDRESSES, *_YEARS_OR_ADDRESSES), ("Address: {}", "my address is {}", "company address: {}")),
+    (True, _NAMES, ("Dr. {}", "Ms. {}", "Herr {}", "Dear {}", "my name is {}", "Name: {}", "contact Mr. {}")),
+    (False, _YEARS_OR_ADDRESSES, ("in {}", "since {}", "published {}")),
+    (False, ("3##.4##.#.#", "##.#.####.##", "//~~~~~.org/~~#", *_WORDS[:2]), ("address: {}", "host: {}", "server={}")),
+    (False, _NAMES, ("File name: {}", "the product name is {}", "Project name: {}")),
+    (False, ("Sir", "Customer", "Readers", "Team ^~~~~", "Dr", "Prof"), ("Dear {}",)),
     (False, (*_NUMBERS, "#" * 16, "###-###-####", "###-##-####", "####-####-####-####", "^^##^^^^########"), _LABELS),
     (False, _NUMBERS, (*_PLAIN, "timestamp={}", "total: {}")),
     (False, ("19##-20##", "##.##", "## ###", "### ### ###", "##-##", "###.####", "##/##", "#.##########"), _PLAIN),
