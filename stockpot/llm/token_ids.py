@@ -7,8 +7,8 @@ import pyarrow as pa
 
 from stockpot.functions.tokens import load_tokenizer
 
-# The more text is tokenized at once, the more of its words are repeats that cost nothing.
-TOKENIZED_BYTES = 2**23
+# The more text is tokenized at once, the more of its words are repeats that cost nothing. It takes 16 times its size.
+TOKENIZED_BYTES = 2**22
 
 
 def ended_ids(texts: pa.Array, tokenizer_path: str, end_id: int, dtype: str) -> tuple[np.ndarray, np.ndarray]:
