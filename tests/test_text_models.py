@@ -1,9 +1,11 @@
 import math
 from collections import Counter, defaultdict
 from itertools import product
+from pathlib import Path
 from statistics import fmean
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from stockpot.models import text_model
@@ -11,7 +13,7 @@ from stockpot.models.generation import Preset
 from stockpot.models.table_writer import TableWriter
 from stockpot.plans import pictures, text_models
 from stockpot.sources.tables import SCHEMAS
-from stockpot.storage import Store
+from stockpot.storage import Store, shared_folder
 from tests import plain
 from tests.files import noise, png
 from tests.support import Dataset, assert_same_rows, by, rows_of
@@ -61,6 +63,14 @@ def model_dir(spark, kitchen, tmp_path_factory):
     return folder
 
 
+def test_an_epoch_leaves_no_examples_in_scratch_space(spark, kitchen, output):
+    scratch = Path(shared_folder(spark))
+    before = set(scratch.iterdir())
+    text_models.train_text_model(spark, kitchen.dir, output, epochs=1)
+    left = (part for folder in set(scratch.iterdir()) - before for part in folder.rglob("*.parquet"))
+    assert not any("features" in pq.read_schema(part).names for part in left)
+
+
 def test_true_recipes_are_rated_by_the_supplied_model(spark, tables):
     scores, expected = scorer(tables.rows("text_model")), []
     for recipe_id, recipe in tables.keyed("recipes").items():
