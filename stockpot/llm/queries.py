@@ -1,4 +1,4 @@
-"""The operators applied to the whole ``documents`` table of a folder, with results that are easy to audit."""
+"""The operators applied to the whole tables of a folder, with results that are easy to audit."""
 
 from __future__ import annotations
 
@@ -14,9 +14,13 @@ from stockpot.llm.pii_candidates import BASE_GENERATORS, KINDS
 from stockpot.llm.quality import judge_quality
 from stockpot.llm.sentence_pieces import encode_pieces
 from stockpot.llm.sharding import assign_shards
+from stockpot.llm.source_divergence import audit_sources
+from stockpot.llm.spelling import letter_runs, spelling_variants
 from stockpot.llm.substring_dedup import remove_repeated_passages
 from stockpot.llm.token_shards import write_token_shards
+from stockpot.llm.top_k import top_k_search
 from stockpot.operators.partitioning import spread
+from stockpot.sources.tables import Tables
 from stockpot.storage import materialize
 
 __all__ = [
@@ -29,10 +33,14 @@ __all__ = [
     "sentence_piece_ids",
     "personal_data_spans",
     "repeated_passage_removals",
+    "source_divergences",
+    "nearest_embeddings",
+    "spelling_groups",
 ]
 
 SHARDS = 24
 PACKING_END_ID = 2
+QUERY_EVERY = 100
 
 _ROW_OVERHEAD_BYTES = 8
 
@@ -113,3 +121,24 @@ def repeated_passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(_texts(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of each language, its distance from every other source and the 50 terms that it most overuses."""
+    return audit_sources(_texts(spark, data_dir, "lang", "source"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 100, the ten among all others with the greatest inner product."""
+    vectors = spark.read.parquet(Tables(spark, data_dir).path("embeddings"))
+    return top_k_search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
+
+
+def document_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occurrence of a word that is long enough for its spelling to be compared."""
+    return letter_runs(_texts(spark, data_dir))
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the documents, with the far commoner spelling that is one edit away, if there is one."""
+    return spelling_variants(document_words(spark, data_dir))

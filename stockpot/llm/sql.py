@@ -1,4 +1,4 @@
-"""What three of the queries return, stated in plain DuckDB SQL over ``documents``. The tests compare them with it."""
+"""What some of the queries return, stated in plain DuckDB SQL over their tables. The tests compare them with it."""
 
 _WORDS = r"""
 SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
@@ -57,3 +57,45 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
+
+SOURCE_DIVERGENCES = r"""
+WITH docs AS (SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source, text FROM documents),
+uses AS (
+    SELECT doc_id, lang, source, translate(unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')),
+                                           'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS term
+    FROM docs
+),
+kept AS (SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT doc_id) >= 30),
+counts AS (
+    SELECT lang, source, term, count(doc_id)::hugeint AS n
+    FROM (SELECT DISTINCT lang, source FROM docs) JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL
+),
+shares AS (
+    SELECT *, 1 + 1000000000 * (n + 5) // sum(n + 5) OVER own AS p,
+           1 + 1000000000 * (sum(n) OVER (PARTITION BY lang, term) + 5)
+               // (sum(n) OVER (PARTITION BY lang) + 5 * count(*) OVER own) AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)
+),
+padded AS (SELECT lang, source, term, p FROM shares UNION ALL SELECT DISTINCT lang, source, '', 0 FROM docs),
+parts AS (
+    SELECT lang, one.source, 'pair' AS part, other.source AS item, sum(abs(one.p - other.p))::bigint AS value
+    FROM padded one JOIN padded other USING (lang, term) WHERE one.source != other.source GROUP BY ALL
+    UNION ALL SELECT lang, source, 'term', term, (p - q)::bigint FROM shares WHERE n > 0 AND p > q
+)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::int AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 50
+"""
+
+NEAREST_EMBEDDINGS = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::double) FOR x IN embedding] AS vector
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id, list_inner_product(query.vector, other.vector)::bigint AS score
+    FROM vectors query JOIN vectors other ON query.vec_id != other.vec_id WHERE query.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::int AS rank, vec_id, score
+FROM scores QUALIFY rank <= 10
+"""

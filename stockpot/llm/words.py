@@ -21,11 +21,15 @@ SLICE_BYTES = 2**21
 _GOLDEN, _FIRST, _SECOND = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
+def sized_slices(sizes: np.ndarray, slice_size: int) -> Iterator[slice]:
+    """Runs of rows whose ``sizes`` add up to about ``slice_size`` each."""
+    starts = np.unique((np.cumsum(sizes) - sizes) // slice_size, return_index=True)[1].tolist()
+    return map(slice, starts, [*starts[1:], len(sizes)])
+
+
 def byte_slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     """Runs of whole texts with about ``slice_bytes`` each."""
-    sizes = np.asarray(pc.binary_length(texts), np.int64)
-    starts = np.unique((np.cumsum(sizes) - sizes) // slice_bytes, return_index=True)[1].tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    return sized_slices(np.asarray(pc.binary_length(texts), np.int64), slice_bytes)
 
 
 def map_texts(

@@ -64,7 +64,7 @@ def texts_of(dataset):
     return {row["doc_id"]: row["text"] for row in dataset.rows("documents")}
 
 
-def sql_rows(dataset, statement):
+def sql_rows(dataset, statement, table="documents"):
     with duckdb.connect() as database:
-        database.register("documents", pq.read_table(dataset.path("documents")))
+        database.register(table, pq.read_table(dataset.path(table)))
         return database.sql(statement).to_arrow_table().to_pylist()

@@ -108,3 +108,65 @@ def base_spans(text):
         for match in re.finditer(pattern, text or "")
         if is_valid(match[0])
     ]
+
+
+def ascii_lower(text):
+    return (text or "").encode().lower().decode()
+
+
+def source_audit(rows, min_documents=30, top_terms=50):
+    """``rows`` are (lang, source, text)."""
+    counts, holders = defaultdict(lambda: defaultdict(Counter)), defaultdict(Counter)
+    for lang, source, text in rows:
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", ascii_lower(text))
+        counts[lang or ""][source or ""].update(terms)
+        holders[lang or ""].update(set(terms))
+
+    def shares(own, kept):
+        total = sum(own[term] + 5 for term in kept)
+        return {term: 1 + 10**9 * (own[term] + 5) // total for term in kept}
+
+    for lang, sources in counts.items():
+        kept = [term for term, documents in holders[lang].items() if documents >= min_documents]
+        p = {name: shares(own, kept) for name, own in sources.items()}
+        q = shares(sum(sources.values(), Counter()), kept)
+        for source, own in p.items():
+            pairs = [(-sum(abs(own[term] - p[other][term]) for term in kept), other) for other in p if other != source]
+            terms = [(q[term] - own[term], term) for term in kept if sources[source][term] and own[term] > q[term]]
+            for part, ranked in (("pair", sorted(pairs)), ("term", sorted(terms)[:top_terms])):
+                for rank, (value, item) in enumerate(ranked, 1):
+                    yield {"lang": lang, "source": source, "part": part, "item": item, "value": -value, "rank": rank}
+
+
+def top_k(queries, candidates, k=10):
+    """Both are dicts from id to vector."""
+    queries, candidates = (
+        {key: [math.floor(1024 * x) for x in vector] for key, vector in side.items()} for side in (queries, candidates)
+    )
+    for query_id, query in queries.items():
+        scores = [(-sum(a * b for a, b in zip(query, other)), key) for key, other in candidates.items()]
+        for rank, (score, vec_id) in enumerate(sorted(pair for pair in scores if pair[1] != query_id)[:k], 1):
+            yield {"query_id": query_id, "rank": rank, "vec_id": vec_id, "score": -score}
+
+
+def letter_runs(text):
+    return re.findall("[a-zÀ-ÿ]+", ascii_lower(text))
+
+
+def spelling_variants(occurrences, min_length=6, min_count=5):
+    counts = {word: n for word, n in Counter(occurrences).items() if len(word) >= min_length and n >= min_count}
+    by_gap, near = defaultdict(set), defaultdict(set)
+    for word in counts:
+        for place in range(len(word)):
+            by_gap[place, word[:place] + word[place + 1 :]].add(word)
+    for (_, shorter), alike in by_gap.items():
+        for one, other in combinations(alike | ({shorter} & counts.keys()), 2):
+            near[one].add(other)
+            near[other].add(one)
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items()}
+    forms = {word: other for word, other in best.items() if counts[other] >= 5 * counts[word]}
+    for word, n in counts.items():
+        root, form = word, forms.get(word)
+        while root in forms:
+            root = forms[root]
+        yield {"word": word, "form": form, "root": root, "n": n, "n_near": len(near[word]), "form_n": counts.get(form)}
