@@ -24,7 +24,8 @@ from stockpot.llm.words import byte_slices
 from stockpot.operators.ordering import SEED, pick
 from stockpot.operators.partitioning import where_computed
 from stockpot.session import ship_package
-from stockpot.storage import Store, materialize, qualified, task_file_system, temporary_tables, write_bytes
+from stockpot.sources.files import task_file_system
+from stockpot.storage import Store, materialize, qualified, temporary_tables, write_bytes
 
 _CHUNK_TOKENS = 2**12
 # Shards are written in this many jobs, so that only a part of the ids lies in shuffle files at any time.
