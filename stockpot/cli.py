@@ -9,7 +9,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from fractions import Fraction
 
 from pyspark.errors import AnalysisException
@@ -18,8 +18,10 @@ from stockpot.functions.cards import prediction_card
 from stockpot.functions.nutrition import MACROS
 from stockpot.jobs import all_jobs
 from stockpot.plans import classification, ingestion, meals, pantry, similarity, timing
+from stockpot.retention import GRACE, expired_paths
 from stockpot.session import build_session
 from stockpot.sources import folders
+from stockpot.sources.recipe_csv import read_recipe_csv
 from stockpot.sources.reports import find_request_report
 from stockpot.sources.tables import SCHEMAS, Tables
 from stockpot.storage import Store
@@ -74,7 +76,7 @@ def _run(options: argparse.Namespace) -> None:
 def _import(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     readers = {
-        "recipes": lambda path: folders.read_recipe_csv(spark, path, options.lenient),
+        "recipes": lambda path: read_recipe_csv(spark, path, options.lenient),
         "image_files": lambda path: folders.read_picture_folder(spark, path),
         "recipe_files": lambda path: folders.read_delivered_files(spark, path, "file"),
     }
@@ -88,6 +90,21 @@ def _import(options: argparse.Namespace) -> None:
         print(f"Imported {members.count()} files from the archives")
 
 
+def _import_corpus(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    matched = ingestion.import_corpus(spark, options.recipes, options.pictures, options.data, options.lenient)
+    saved = Store(spark, options.data).save("corpus", matched)
+    records, pictured = saved.selectExpr("count(*)", "count(member)").first()
+    print(f"Imported {records} records, {pictured} of them with a picture")
+
+
+def _expired(options: argparse.Namespace) -> None:
+    grace = timedelta(hours=options.grace_hours)
+    paths = expired_paths(build_session(options.master), options.folder, options.keep, grace)
+    for row in paths.orderBy("path").toLocalIterator():
+        print(*row, sep="\t")
+
+
 def _predict(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     store, files = Store(spark), folders.read_pictures(spark, options.pictures)
@@ -139,10 +156,20 @@ def _parser() -> argparse.ArgumentParser:
     load = command("import", _import, "create input tables from files; existing tables are never replaced")
     load.add_argument("--recipes", help="CSV file, or folder of CSV files that share a header")
     load.add_argument("--lenient", action="store_true", help="read the recipes as Latin-1 and skip bad records")
-    load.add_argument("--image-files", help="folder tree of pictures")
+    load.add_argument("--image-files", help="folder tree of pictures, or a ZIP or TAR archive of one")
     load.add_argument("--recipe-files", help="folder of delivered CSV files")
     load.add_argument("--image-archives", help="folder of delivered ZIP and TAR archives")
 
+    corpus = command("import-corpus", _import_corpus, "store a CSV file and its pictures as delivered, and match them")
+    corpus.add_argument("recipes", help="CSV file of any size")
+    corpus.add_argument("pictures", help="ZIP or TAR archive, or folder, of any size")
+    corpus.add_argument("--lenient", action="store_true", help="read the recipes as Latin-1 and skip bad records")
+
+    expired = command("expired", _expired, "list what an output folder no longer needs, with the reason and the bytes")
+    expired.add_argument("folder", help="output folder of one or more jobs")
+    expired.add_argument("--keep", type=int, default=1, help="complete versions to keep of each result")
+    expired.add_argument("--grace-hours", type=float, default=GRACE / timedelta(hours=1), help="spare what is younger")
+
     predict = command("predict", _predict, "name the dish in each picture and print its recipe")
     predict.add_argument("pictures", nargs="+", help="picture files or folders")
     predict.add_argument("--model", help="output folder of train_title_classifier (default: the model in the tables)")

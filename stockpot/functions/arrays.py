@@ -1,8 +1,8 @@
-"""Moving between Arrow list columns and NumPy without building Python lists."""
+"""Moving between Arrow columns, NumPy arrays and rows inside a task."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BATCH_ROWS, BATCH_BYTES = 4096, 2**23
+
+
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of batches with narrow columns."""
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def record_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather rows into batches that hold a bounded number of them and of binary bytes. Absent values are null."""
+    gathered, size = [], 0
+    for row in rows:
+        gathered.append(row)
+        size += sum(len(value) for value in row.values() if isinstance(value, bytes))
+        if len(gathered) == BATCH_ROWS or size >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(gathered, schema)
+            gathered, size = [], 0
+    if gathered:
+        yield pa.RecordBatch.from_pylist(gathered, schema)
+
 
 def sliced_udf(compute: Callable[..., pa.Array], result_type: str, rows: int) -> Callable[..., Column]:
     """An Arrow UDF that works through each batch a few ``rows`` at a time, which keeps temporary arrays small."""

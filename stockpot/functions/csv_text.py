@@ -40,19 +40,20 @@ _RECORD = rf"(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
 _DECIMAL = r"\A\s*[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*\z"
 
 
-def _fields(record: Column) -> Column:
+def record_fields(record: Column) -> Column:
+    """The fields of one record without its line end, still quoted."""
     return find_all(F.concat(F.lit(","), record), f",({_FIELD})", 1)
 
 
 def header_fields(text: Column) -> Column:
     """The fields of the first record, still quoted. Empty if there is no record."""
-    return F.flatten(F.transform(F.array_remove(F.array(F.regexp_extract(text, _RECORD, 1)), ""), _fields))
+    return F.flatten(F.transform(F.array_remove(F.array(F.regexp_extract(text, _RECORD, 1)), ""), record_fields))
 
 
 def data_records(text: Column) -> Column:
     """The records after the first, each an array of fields that are still quoted. Empty lines are no records."""
     records = F.filter(find_all(text, _RECORD, 1), lambda record, index: (index > 0) & (record != ""))
-    return F.transform(records, _fields)
+    return F.transform(records, record_fields)
 
 
 def is_cut_off(record: Column) -> Column:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.functions.paths import has_picture_extension
 from stockpot.operators import catalog
 from stockpot.operators.partitioning import skew_join, spread
 from stockpot.operators.pictures import describe_pictures
-from stockpot.sources import deliveries
+from stockpot.sources import deliveries, folders, recipe_csv
+from stockpot.sources.archive_files import unpack_archive_files, whole_archives
 from stockpot.sources.archives import unpack_archives
-from stockpot.sources.folders import read_delivered_files
+from stockpot.sources.listing import list_files
 from stockpot.sources.manifest import load_manifest, save_manifest
 from stockpot.sources.photos import convert_photos
 from stockpot.sources.reports import save_rejects
@@ -28,6 +29,7 @@ __all__ = [
 ]
 
 _IMPORTED = "imported_archives"
+_MEASURES = "bigint(length(content)) AS size_bytes", "md5(content) AS md5"
 
 
 def delivered_files(tables: Tables) -> DataFrame:
@@ -43,8 +45,20 @@ def ingested_records(tables: Tables, store: Store) -> DataFrame:
     return store.save("records", parsed.where("record_no IS NOT NULL").drop("reason"))
 
 
-def _unpacked(archives: DataFrame) -> DataFrame:
-    return unpack_archives(spread(archives, "archive_id"))
+def _imported(tables: Tables) -> Store:
+    return Store(tables.spark, f"{tables.folder}/{_IMPORTED}")
+
+
+def _unpacked_rows(archives: DataFrame) -> DataFrame:
+    return unpack_archives(spread(archives.where("content IS NOT NULL"), "archive_id"))
+
+
+def _unpacked(tables: Tables, wanted: Column | str = "true") -> DataFrame:
+    """The members of the ``wanted`` archives. Those that were imported from files are stored beside the tables."""
+    unpacked = _unpacked_rows(tables.read("image_archives").where(wanted))
+    if _imported(tables).latest("members"):
+        return unpacked.unionByName(whole_archives(_imported(tables).load("members").where(wanted)))
+    return unpacked
 
 
 def _report_unreadable(unpacked: DataFrame, store: Store) -> None:
@@ -57,7 +71,7 @@ def _report_unreadable(unpacked: DataFrame, store: Store) -> None:
 
 def stored_members(tables: Tables, store: Store) -> DataFrame:
     """The files inside the archives, unpacked unless the store already has them."""
-    unpacked = store.reuse("archive_members", lambda: _unpacked(tables.read("image_archives")))
+    unpacked = store.reuse("archive_members", lambda: _unpacked(tables))
     if not store.latest("unreadable_archives"):
         _report_unreadable(unpacked, store)
     return unpacked.where("error IS NULL").drop("error")
@@ -66,31 +80,65 @@ def stored_members(tables: Tables, store: Store) -> DataFrame:
 def import_archive_folder(spark: SparkSession, folder: str, data_dir: str) -> DataFrame:
     """Import the archive files in ``folder`` into the tables at ``data_dir``, and describe every member.
 
-    The files become the ``image_archives`` table. Their members are stored beside it with every photo as plain PNG,
-    together with reports of the unreadable archives and pictures. A member that is no complete picture keeps its row,
-    with a null ``format``, ``width``, ``height`` and ``mean_rgb``.
+    The files may be of any size. The ``image_archives`` table names them, and their members are stored beside it, as
+    delivered and with every photo as plain PNG, together with reports of the unreadable archives and pictures. A member
+    that is no complete picture keeps its row, with a null ``format``, ``width``, ``height`` and ``mean_rgb``.
     """
-    tables, store = Tables(spark, data_dir), Store(spark, f"{data_dir}/{_IMPORTED}")
-    read_delivered_files(spark, folder, "archive").write.parquet(tables.path("image_archives"))
-    archives = tables.read("image_archives")
-    unpacked = store.save("photos", convert_photos(_unpacked(archives), "archive_id"))
+    tables, archives = Tables(spark, data_dir), folders.list_deliveries(spark, folder, "archive")
+    archives.selectExpr("* EXCEPT (path)", "binary(NULL) AS content").write.parquet(tables.path("image_archives"))
+    store = _imported(tables)
+    members = whole_archives(store.save("members", unpack_archive_files(archives)))
+    unpacked = store.save("photos", convert_photos(members, "archive_id", "member"))
     _report_unreadable(unpacked, store)
     described = materialize(describe_pictures(spread(unpacked.where("error IS NULL").drop("error"), "member")))
     unreadable = described.where(F.isnull("width") & (F.isnotnull("format") | has_picture_extension("member")))
     save_rejects(unreadable.select("archive_id", "member"), store, "unreadable_pictures")
-    named = skew_join(described, archives.drop("content"), "archive_id", salt_by=["member"])
+    named = skew_join(described, archives.drop("path"), "archive_id", salt_by=["member"])
     return named.withColumn("format", F.expr("if(width IS NULL, NULL, format)"))
 
 
 def delivered_photos(tables: Tables, store: Store) -> DataFrame:
     """Like :func:`stored_members`, but with the converted photos of archives that were imported from files."""
-    imported = Store(tables.spark, f"{tables.folder}/{_IMPORTED}")
-    if not imported.latest("photos"):
+    if not _imported(tables).latest("photos"):
         return stored_members(tables, store)
-    photos = imported.load("photos").drop("format")
+    photos = _imported(tables).load("photos").drop("format")
     later = tables.read("image_archives").join(photos.select("archive_id").distinct(), "archive_id", "left_anti")
-    added = stored_members(Tables(tables.spark, tables.folder, image_archives=later), store)
-    return photos.where("error IS NULL").drop("error").unionByName(added)
+    added = store.reuse("later_archive_members", lambda: _unpacked_rows(later))
+    _report_unreadable(added, store)
+    return photos.unionByName(added).where("error IS NULL").drop("error")
+
+
+def _state(listed: DataFrame) -> int | None:
+    """A checksum that changes when a listed file is added, removed or written again."""
+    return listed.agg(F.bit_xor(F.xxhash64("path", "modified_at", "size_bytes"))).first()[0]
+
+
+def import_corpus(
+    spark: SparkSession, recipes: str, pictures: str, output_dir: str | None = None, lenient: bool = False
+) -> DataFrame:
+    """Import a corpus that was delivered as a CSV file of ``recipes`` and an archive or folder of ``pictures``.
+
+    Many tasks read each of the two, so they may be of any size. The records are stored as ``corpus_records``, and every
+    file among the pictures, matched or not, as ``corpus_members``. Either is reused while its source is unchanged. A
+    missing source, a damaged archive and, unless reading is ``lenient``, a malformed record are errors.
+
+    Returns each record with its ``record_no``, from 1 in file order, and the ``member`` whose name matches its image
+    name once both are normalized, with that file's ``size_bytes`` and ``md5``. Without a match these three are null.
+    """
+    store = Store(spark, output_dir)
+    csv_files, picture_files = recipe_csv.list_csv_files(spark, recipes), list_files(spark, [pictures])
+    records = store.given(source=_state(csv_files), lenient=lenient).reuse(
+        "corpus_records", lambda: recipe_csv.parse_csv_files(csv_files, lenient)
+    )
+    records = recipe_csv.good_records(records, lenient)
+    members = store.given(source=_state(picture_files)).reuse(
+        "corpus_members", lambda: folders.read_collection(picture_files, pictures).selectExpr("*", *_MEASURES)
+    )
+    files = folders.undamaged(members, pictures).selectExpr("member AS path", "size_bytes", "md5")
+    index = catalog.folder_index(files).join(files, F.col("image_path") == F.col("path"))
+    return catalog.join_on_image_key(records, index, "left").selectExpr(
+        "recipe_id AS record_no", *deliveries.REQUIRED_HEADERS, "path AS member", "size_bytes", "md5"
+    )
 
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +163,7 @@ def read_recipes_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 def expand_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the picture archives into a stored table, and list each member with its size and checksum."""
     members = stored_members(Tables(spark, data_dir), Store(spark, output_dir))
-    return members.selectExpr("archive_id", "member", "bigint(length(content)) AS size_bytes", "md5(content) AS md5")
+    return members.selectExpr("archive_id", "member", *_MEASURES)
 
 
 def refresh_image_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -126,13 +174,12 @@ def refresh_image_index(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     tables, store = Tables(spark, data_dir), Store(spark, output_dir)
     index = store.reuse("image_index", lambda: catalog.start_index(tables.read("image_files")))
-    archives = tables.read("image_archives")
-    delivered = archives.select("archive_id")
+    delivered, wanted = tables.read("image_archives").select("archive_id"), F.lit(True)
     if store.latest("merged_archives"):
         # Merging twice is harmless, so a range that Parquet can skip to does as well as the exact set of new archives.
         unmerged = delivered.join(store.load("merged_archives"), "archive_id", "left_anti")
-        archives = archives.where(F.col("archive_id") >= unmerged.agg(F.min("archive_id")).first()[0])
-    members = materialize(_unpacked(archives).drop("content"))
+        wanted = F.col("archive_id") >= unmerged.agg(F.min("archive_id")).first()[0]
+    members = materialize(_unpacked(tables, wanted).drop("content"))
     _report_unreadable(members, store)
     index = store.save("image_index", catalog.merge_into_index(index, members))
     store.save("merged_archives", delivered)

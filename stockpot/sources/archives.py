@@ -11,13 +11,20 @@ import tarfile
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-_MEMBERS = pa.schema({"archive_id": pa.int64(), "member": pa.string(), "content": pa.binary(), "error": pa.string()})
-_BATCH_BYTES = 16 * 2**20
+from stockpot.functions.arrays import record_batches
+from stockpot.sources.zip_directory import ZIP_SIGNATURES
+
+MEMBERS = pa.schema({"archive_id": pa.int64(), "member": pa.string(), "content": pa.binary(), "error": pa.string()})
+GZIP_SIGNATURE = b"\x1f\x8b"
+
+# An archive that unpacks to no more than this is held in memory, which spares inflating it twice.
+_HELD_BYTES = 2**21
 
 # What the standard library raises for damaged, encrypted and unsupported archives.
 DAMAGE = (
@@ -34,6 +41,11 @@ DAMAGE = (
 )
 
 
+def describe_damage(error: Exception) -> str:
+    """How one of the ``DAMAGE`` errors is reported."""
+    return f"{type(error).__name__}: {error}"
+
+
 def _zip_entries(content: bytes) -> Iterator[tuple[str, bytes]]:
     with zipfile.ZipFile(io.BytesIO(content), metadata_encoding="utf-8") as archive:
         for entry in archive.infolist():
@@ -52,18 +64,33 @@ class _StrictEntry(tarfile.TarInfo):
             raise tarfile.ReadError(str(error)) from None
 
 
-def _tar_entries(content: bytes) -> Iterator[tuple[str, bytes]]:
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+def tar_files(source: io.BufferedReader) -> Iterator[tuple[tarfile.TarInfo, BinaryIO]]:
+    """The header of each regular file of a plain or gzipped TAR, with a stream to read before the next is asked for."""
+    stream = gzip.GzipFile(fileobj=source) if source.peek(2).startswith(GZIP_SIGNATURE) else source
     with tarfile.open(fileobj=stream, mode="r:", tarinfo=_StrictEntry, encoding="utf-8", errors="replace") as archive:
-        yield from ((entry.name, archive.extractfile(entry).read()) for entry in archive if entry.isfile())
+        while entry := archive.next():
+            # The reader would otherwise remember every header.
+            archive.members.clear()
+            if entry.isfile():
+                yield entry, archive.extractfile(entry)
     # The checksum of a gzip stream stands at its end.
     stream.seek(0, io.SEEK_END)
 
 
+def _tar_entries(content: bytes) -> Iterator[tuple[str, bytes]]:
+    return ((entry.name, data.read()) for entry, data in tar_files(io.BufferedReader(io.BytesIO(content))))
+
+
 def read_members(content: bytes) -> Iterator[tuple[str, bytes]]:
     """The name and bytes of each regular file, one at a time. A first reading finds damage before any is given."""
-    entries = _zip_entries if content.startswith((b"PK\x03\x04", b"PK\x05\x06")) else _tar_entries
-    last = {name: number for number, (name, _) in enumerate(entries(content))}
+    entries = _zip_entries if content.startswith(ZIP_SIGNATURES) else _tar_entries
+    last, held, size = {}, {}, 0
+    for number, (name, data) in enumerate(entries(content)):
+        last[name], size = number, size + len(data)
+        if size <= _HELD_BYTES:
+            held[name] = data
+    if size <= _HELD_BYTES:
+        return iter(held.items())
     return ((name, data) for number, (name, data) in enumerate(entries(content)) if last[name] == number)
 
 
@@ -73,22 +100,14 @@ def _member_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             try:
                 members = read_members(content.as_py())
             except DAMAGE as error:
-                yield {"archive_id": archive_id, "error": f"{type(error).__name__}: {error}"}
+                yield {"archive_id": archive_id, "error": describe_damage(error)}
                 continue
             for name, data in members:
                 yield {"archive_id": archive_id, "member": name, "content": data}
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, size = [], 0
-    for row in _member_rows(batches):
-        rows.append(row)
-        size += len(row.get("content", b"")) + len(row.get("member", ""))
-        if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(rows, _MEMBERS)
-            rows, size = [], 0
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows, _MEMBERS)
+    return record_batches(_member_rows(batches), MEMBERS)
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
@@ -96,4 +115,4 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
 
     The bytes decide the format. An archive that cannot be read to its end gives one row with only an ``error``.
     """
-    return archives.select("archive_id", "content").mapInArrow(_unpack, from_arrow_schema(_MEMBERS))
+    return archives.select("archive_id", "content").mapInArrow(_unpack, from_arrow_schema(MEMBERS))

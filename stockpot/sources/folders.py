@@ -1,135 +1,56 @@
-"""Reading ordinary files and folders into the layout of the input tables."""
+"""Reading ordinary files, folders and archives into the layout of the input tables."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions import csv_text
-from stockpot.functions.nutrition import MACROS
 from stockpot.functions.paths import file_name
 from stockpot.operators.ordering import number_rows
-from stockpot.operators.partitioning import shuffle_width
-from stockpot.session import ship_package
-from stockpot.sources.deliveries import HEADERS, REQUIRED_HEADERS
+from stockpot.sources.archive_files import unpack_archive_files
+from stockpot.sources.listing import list_files, relative_to, with_content
 from stockpot.sources.photos import convert_photos
-from stockpot.storage import exists, materialize_measured, qualified, task_file_system
+from stockpot.storage import is_file, materialize
 
-_ENTRY = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_folder": pa.bool_()})
 
+def read_pictures(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read files, or folder trees of them, as rows of ``path, modified_at, content``.
 
-def _bind_header(names: Sequence[str]) -> dict[str, int]:
-    names = [name.removeprefix("\N{BYTE ORDER MARK}").strip() for name in names]
-    positions = {column: names.index(header) for column, header in HEADERS.items() if header in names}
-    image_like = [index for index, name in enumerate(names) if "image" in name.lower()]
-    if image_like:
-        positions.setdefault("image_name", image_like[0])
-    if absent := [header for column, header in REQUIRED_HEADERS.items() if column not in positions]:
-        raise ValueError(f"The CSV header lacks {', '.join(absent)}")
-    return positions
-
-
-def _without_headers(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Drop the first line of each file. Fails unless all of those are equal, because fields are bound by position."""
-    headers = lines.groupBy("file_path").agg(F.min(F.struct("pos", *fields)).alias("first")).select("first.*")
-    if headers.drop("pos").distinct().count() > 1:
-        raise ValueError("The CSV files have different headers; import them as deliveries instead")
-    return lines.join(headers.select("pos"), "pos", "left_anti")
-
-
-def read_recipe_csv(spark: SparkSession, path: str, lenient: bool = False) -> DataFrame:
-    """Read CSV files that share one header as the ``recipes`` table, with ids that rise in source order.
-
-    Short records are padded with nulls. A record with too many fields is an error; with ``lenient`` it is skipped,
-    and the files are read as Latin-1, which accepts any bytes.
-    """
-    dialect = {"multiLine": True, "escape": '"', "encoding": "ISO-8859-1" if lenient else "UTF-8"}
-    header = spark.read.csv(path, **dialect).first() or ()
-    positions = _bind_header([name or "" for name in header])
-    fields = [f"field{index}" for index in range(len(header))]
-    schema = ", ".join(f"{name} string" for name in (*fields, "_corrupt_record"))
-    lines = spark.read.csv(path, schema=schema, **dialect).selectExpr(
-        "*", "_metadata.file_path", "monotonically_increasing_id() AS line"
-    )
-    records = _without_headers(number_rows(lines, "file_path", "line").rows, fields)
-    too_long = F.coalesce(F.size(csv_text.header_fields(F.col("_corrupt_record"))) > len(header), F.lit(False))
-    if not lenient and (bad := records.where(too_long).first()):
-        raise ValueError(f"A record of {bad.file_path} has more fields than the header")
-
-    def value(column: str) -> Column:
-        text = csv_text.null_if_missing(F.expr(f"field{positions[column]}" if column in positions else "string(NULL)"))
-        return (csv_text.decimal_number(text) if column in MACROS else text).alias(column)
-
-    return records.where(~too_long).select(F.col("pos").alias("recipe_id"), *map(value, HEADERS))
-
-
-def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What lies directly in each ``path``, or the path itself if it is a file."""
-    for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
-        file_system, path = task_file_system(uri)
-        own = file_system.get_file_info(path)
-        entries = [
-            {"path": uri + entry.path.removeprefix(path), "modified_at": entry.mtime, "is_folder": not entry.is_file}
-            for entry in ([own] if own.is_file else file_system.get_file_info(FileSelector(path)))
-            if entry.type in (FileType.File, FileType.Directory)
-        ]
-        yield pa.RecordBatch.from_pylist(entries, _ENTRY)
-
-
-def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``path, modified_at`` of all files at or under ``paths``. Tasks list the folders, a level at a time.
-
-    Spark's own file sources would skip empty files and names that start with a dot or an underscore.
+    JPEG, GIF, BMP and every kind of PNG become plain PNG. Any other file keeps its bytes.
     """
-    if missing := [path for path in paths if not exists(spark, path)]:
-        raise FileNotFoundError(f"There is nothing at {missing[0]}")
-    ship_package(spark)
-    waiting, files = spark.createDataFrame(pa.table({"path": [qualified(spark, path) for path in paths]})), None
-    while True:
-        listed = _dealt(waiting).mapInArrow(_list_entries, "path string, modified_at timestamp, is_folder boolean")
-        listed, any_folders = materialize_measured(listed, F.count_if("is_folder"))
-        found, waiting = listed.where("NOT is_folder").drop("is_folder"), listed.where("is_folder")
-        files = found if files is None else files.union(found)
-        if not any_folders:
-            return files
+    return convert_photos(with_content(list_files(spark, paths).drop("size_bytes")), "path").drop("format")
 
 
-def _dealt(paths: DataFrame) -> DataFrame:
-    """A list of paths is small whatever lies behind it, so it is always dealt to all partitions."""
-    return paths.repartition(shuffle_width(paths.sparkSession), "path")
+def read_collection(listed: DataFrame, path: str) -> DataFrame:
+    """``member, modified_at, content, error`` of each file in the archive or folder that was listed at ``path``."""
+    if is_file(listed.sparkSession, path):
+        unpacked = unpack_archive_files(listed.withColumn("archive_id", F.lit(1)))
+        return unpacked.select("member", listed.select("modified_at").scalar().alias("modified_at"), "content", "error")
+    files = relative_to(with_content(listed), path)
+    return files.selectExpr("path AS member", "modified_at", "content", "string(NULL) AS error")
 
 
-def _with_content(files: DataFrame) -> DataFrame:
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(index, 1) for batch in batches for index in range(batch.num_rows)):
-            file_system, path = task_file_system(row["path"][0].as_py())
-            with file_system.open_input_file(path) as stream:
-                yield row.append_column("content", pa.array([stream.read()], pa.binary()))
+def undamaged(members: DataFrame, path: str) -> DataFrame:
+    """The stored rows of :func:`read_collection`. Fails if any could not be read."""
+    if damage := members.where("error IS NOT NULL").select("member", "error").first():
+        raise ValueError(f"{damage.member or 'The table of contents'} of {path} is damaged: {damage.error}")
+    return members.drop("error")
 
-    return _dealt(files).mapInArrow(read, f"{files.schema.toDDL()}, content binary")
 
-
-def read_pictures(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read files, or folder trees of them, as rows of ``path, modified_at, content``.
-
-    JPEG, GIF, BMP and every kind of PNG become plain PNG. Any other file keeps its bytes.
-    """
-    return convert_photos(_with_content(list_files(spark, paths)), "path").drop("format")
+def read_picture_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder tree, or an archive of one, as the ``image_files`` table, with paths relative to it."""
+    members = undamaged(materialize(read_collection(list_files(spark, [path]), path)), path)
+    return convert_photos(members.withColumnRenamed("member", "path"), "path").drop("format")
 
 
-def read_picture_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder tree as the ``image_files`` table, with paths relative to it."""
-    start = len(qualified(spark, folder).rstrip("/")) + 2
-    return read_pictures(spark, [folder]).withColumn("path", F.expr(f"substr(path, {start})"))
+def list_deliveries(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The files at ``path`` as rows of ``<kind>_id, <kind>_name, path``, with ids from 1 in order of modification."""
+    numbered, _ = number_rows(list_files(spark, [path]), "modified_at", "path")
+    return numbered.select(F.expr(f"pos + 1 AS {kind}_id"), file_name("path").alias(f"{kind}_name"), "path")
 
 
 def read_delivered_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Read whole files as rows of ``<kind>_id, <kind>_name, content``, with ids from 1 in order of modification."""
-    numbered, _ = number_rows(list_files(spark, [path]), "modified_at", "path")
-    return _with_content(numbered).select(
-        F.expr(f"pos + 1 AS {kind}_id"), file_name("path").alias(f"{kind}_name"), "content"
-    )
+    """Like :func:`list_deliveries`, with the whole ``content`` of each file in place of its path."""
+    return with_content(list_deliveries(spark, path, kind)).drop("path")

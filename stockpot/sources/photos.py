@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import uuid
 from collections.abc import Iterator
 
@@ -12,8 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.functions import png
-from stockpot.operators.partitioning import skew_join
-from stockpot.storage import materialize_measured, qualified, scratch_folder, task_file_system
+from stockpot.operators.partitioning import skew_join, spread
+from stockpot.sources.files import task_file_system
+from stockpot.storage import list_names, materialize_measured, qualified, temporary_folder, temporary_tables
+
+# About this many photos lie in scratch space as files of their own at one time.
+WAVE_PHOTOS = 100_000
 
 # The bytes that each kind of picture file starts with.
 _SIGNATURES = {"png": png.SIGNATURE, "jpeg": b"\xff\xd8\xff", "gif": b"GIF8", "bmp": b"BM"}
@@ -37,35 +42,59 @@ def _as_png(images: pa.Array) -> pa.Array:
     return pa.array([convert(image.as_py()) for image in images], pa.binary())
 
 
-def convert_photos(files: DataFrame, key: str) -> DataFrame:
-    """Add the ``format`` that each file's bytes show, and turn the ``content`` of every picture into plain PNG.
+def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each file's ``format`` and, if it needs converting, its ``digest``."""
+    for batch in batches:
+        kinds, digests = [], []
+        for content in (value.as_py() or b"" for value in batch["content"]):
+            kinds.append(next((kind for kind, start in _SIGNATURES.items() if content.startswith(start)), None))
+            digests.append(hashlib.sha256(content).hexdigest() if _needs_converting(kinds[-1], content) else None)
+        described = batch.append_column("format", pa.array(kinds, pa.string()))
+        yield described.append_column("digest", pa.array(digests, pa.string()))
 
-    Spark's image source does the decoding. It only reads files, so tasks put each distinct photo that needs it into
-    scratch space. Anything that is no picture, or cannot be decoded, keeps its bytes. ``key`` spreads equal photos.
-    """
-    spark = files.sparkSession
-    staging = qualified(spark, scratch_folder(spark))
+
+def _decode_wave(photos: DataFrame, target: str) -> None:
+    """Spark's image source only reads files, so the photos are files for as long as it takes to store their PNG."""
+    spark = photos.sparkSession
 
     def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, folder = task_file_system(staging)
         for batch in batches:
-            kinds, names = [], []
-            for content in (value.as_py() or b"" for value in batch["content"]):
-                kinds.append(next((kind for kind, start in _SIGNATURES.items() if content.startswith(start)), None))
-                names.append(hashlib.sha256(content).hexdigest() if _needs_converting(kinds[-1], content) else None)
-                if names[-1]:
-                    with file_system.open_output_stream(draft := f"{folder}/.{uuid.uuid4().hex}") as stream:
-                        stream.write(content)
-                    file_system.move(draft, f"{folder}/{names[-1]}")
-            described = batch.append_column("format", pa.array(kinds, pa.string()))
-            yield described.append_column("staged", pa.array(names, pa.string()))
-
-    sorted_out = files.mapInArrow(stage, f"{files.schema.toDDL()}, format string, staged string")
-    sorted_out, any_staged = materialize_measured(sorted_out, F.count("staged"))
-    unchanged = sorted_out.where("staged IS NULL").drop("staged")
-    if not any_staged:
+            for digest, content in zip(batch["digest"].to_pylist(), batch["content"]):
+                with file_system.open_output_stream(draft := f"{folder}/.{uuid.uuid4().hex}") as stream:
+                    stream.write(content.as_buffer())
+                file_system.move(draft, f"{folder}/{digest}")
+            yield batch.select(["digest"])
+
+    with temporary_tables(spark):
+        staging = qualified(spark, temporary_folder(spark))
+        spread(photos, "digest").mapInArrow(stage, "digest string").write.format("noop").mode("append").save()
+        images = spark.read.format("image").load(staging).selectExpr("_metadata.file_name AS digest", "image")
+        images.select("digest", F.arrow_udf(_as_png, "binary")("image").alias("png")).write.parquet(target)
+
+
+def _decoded(photos: DataFrame, waves: int) -> DataFrame:
+    """The ``png`` of each distinct ``digest``."""
+    spark = photos.sparkSession
+    folder = temporary_folder(spark)
+    in_waves = photos.selectExpr("digest", "content", f"pmod(xxhash64(digest), {waves}) AS wave")
+    in_waves.hint("rebalance", "wave").write.partitionBy("wave").parquet(f"{folder}/photos")
+    for wave in (name for name in list_names(spark, f"{folder}/photos") if name.startswith("wave=")):
+        _decode_wave(spark.read.parquet(f"{folder}/photos/{wave}"), f"{folder}/decoded/{wave}")
+    return spark.read.parquet(f"{folder}/decoded").drop("wave")
+
+
+def convert_photos(files: DataFrame, *key: str, wave_photos: int = WAVE_PHOTOS) -> DataFrame:
+    """Add the ``format`` that each file's bytes show, and turn the ``content`` of every picture into plain PNG.
+
+    Spark's image source decodes each distinct photo that needs it, in waves of bounded size. Anything that is no
+    picture, or cannot be decoded, keeps its bytes. ``key`` spreads equal photos.
+    """
+    sorted_out = files.mapInArrow(_sort_out, f"{files.schema.toDDL()}, format string, digest string")
+    sorted_out, pending = materialize_measured(sorted_out, F.count("digest"))
+    unchanged, photos = sorted_out.where("digest IS NULL").drop("digest"), sorted_out.where("digest IS NOT NULL")
+    if not pending:
         return unchanged
-    images = spark.read.format("image").load(staging).selectExpr("_metadata.file_name AS staged", "image")
-    decoded = images.select("staged", F.arrow_udf(_as_png, "binary")("image").alias("png")).hint("merge")
-    converted = skew_join(sorted_out.where("staged IS NOT NULL"), decoded, "staged", "left", salt_by=[key])
+    decoded = _decoded(photos, math.ceil(pending / wave_photos)).hint("merge")
+    converted = skew_join(photos, decoded, "digest", "left", salt_by=key)
     return unchanged.union(converted.withColumn("content", F.coalesce("png", "content")).select(unchanged.columns))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.operators.bounded import collect_bounded
+from stockpot.operators.partitioning import input_bytes
 from stockpot.session import ship_package
 from stockpot.storage import exists, is_file
 
@@ -67,6 +70,11 @@ class Tables:
             self._read[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._existing_path(name))
         return self._read[name]
 
+    def state(self, *names: str) -> str:
+        """A digest of the named tables' file paths and total sizes, which tells whether a result is still theirs."""
+        described = [(sorted(rows.inputFiles()), input_bytes(rows)) for rows in map(self.read, names)]
+        return hashlib.sha256(repr(described).encode()).hexdigest()
+
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """Read a table as a stream of its files, with its declared schema."""
         path = self._existing_path(name)

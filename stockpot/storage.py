@@ -6,7 +6,7 @@ All paths go through Hadoop's file system layer, so they may be local, on HDFS o
 from __future__ import annotations
 
 import io
-import os
+import json
 import re
 import tempfile
 import uuid
@@ -16,15 +16,17 @@ from contextvars import ContextVar
 from typing import Any
 
 import numpy as np
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stockpot.sources.files import COMPLETE, version_numbers, version_path
+from stockpot.sources.ordered import OrderedTable
+
 # Once a result is stored, the shuffle files behind it are of no more use. Spark would keep them until a collection.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+ARRAYS = "arrays.npz"
 
-_COMPLETE = "_SUCCESS"
-_VERSION = re.compile(r"v(\d+)")
+_SETTINGS = "_settings.json"
 _temporary: ContextVar[list[str]] = ContextVar("temporary")
 
 
@@ -58,14 +60,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
-def task_file_system(uri: str) -> tuple[FileSystem, str]:
-    """How code without a session reaches a :func:`qualified` or local path: a file system, and the path there."""
-    parts = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", uri, re.DOTALL)
-    scheme, authority, path = parts.groups("") if parts else ("file", "", os.path.abspath(uri))
-    file_system, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-    return file_system, root.rstrip("/") + path
-
-
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. Fails if it exists."""
     file_system, location = _locate(spark, path)
@@ -125,14 +119,26 @@ def _write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """Like :func:`scratch_folder`, but removed as soon as the surrounding :func:`temporary_tables` ends."""
+    folder = scratch_folder(spark)
+    _temporary.get([]).append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 
     That cuts the lineage, survives the loss of executors and tells the optimizer the true size.
     """
-    folder = scratch_folder(rows.sparkSession)
-    _temporary.get([]).append(folder)
-    return _write_table(rows, f"{folder}/rows", **options)
+    return _write_table(rows, f"{temporary_folder(rows.sparkSession)}/rows", **options)
+
+
+def materialize_ordered(rows: DataFrame, key: str, *then_by: str, group_rows: int) -> OrderedTable:
+    """Sort ``rows`` into a scratch table in which tasks can look up any ``key``, reading ``group_rows`` at a time."""
+    path = qualified(rows.sparkSession, f"{temporary_folder(rows.sparkSession)}/rows")
+    _write_table(rows.orderBy(key, *then_by), path, **{"parquet.block.row.count.limit": str(group_rows)})
+    return OrderedTable(path, key)
 
 
 @contextmanager
@@ -167,9 +173,10 @@ class Store:
     that was interrupted is never read, and nothing is deleted. Without a folder, results go to scratch space.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, settings: dict[str, str] | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark)
+        self._settings = settings or {}
 
     def path(self, name: str) -> str:
         """The folder that holds everything saved under ``name``."""
@@ -177,19 +184,32 @@ class Store:
 
     def child(self, name: str) -> Store:
         """A store inside this one."""
-        return Store(self.spark, self.path(name))
+        return Store(self.spark, self.path(name), self._settings)
+
+    def given(self, **settings: Any) -> Store:
+        """This store for results that depend on ``settings``.
 
-    def _version_path(self, name: str, version: int) -> str:
-        return f"{self.path(name)}/v{version:05d}"
+        They are recorded with all that it saves, and a result that was last saved with other ones counts as missing.
+        """
+        return Store(self.spark, self.folder, self._settings | {name: str(value) for name, value in settings.items()})
+
+    def _record_settings(self, path: str) -> None:
+        if self._settings:
+            write_bytes(self.spark, f"{path}/{_SETTINGS}", json.dumps(self._settings).encode())
+
+    def _has_settings(self, path: str) -> bool:
+        record = f"{path}/{_SETTINGS}"
+        recorded = json.loads(read_bytes(self.spark, record) or "{}") if exists(self.spark, record) else {}
+        return recorded.items() >= self._settings.items()
 
     def _versions(self, name: str) -> list[int]:
-        matches = map(_VERSION.fullmatch, list_names(self.spark, self.path(name)))
-        return sorted((int(match[1]) for match in matches if match), reverse=True)
+        return version_numbers(list_names(self.spark, self.path(name)))
 
     def latest(self, name: str) -> str | None:
-        """The path of the newest complete version, if there is one."""
-        paths = (self._version_path(name, version) for version in self._versions(name))
-        return next((path for path in paths if exists(self.spark, f"{path}/{_COMPLETE}")), None)
+        """The path of the newest complete version, if there is one and it was made with this store's settings."""
+        paths = (version_path(self.path(name), version) for version in self._versions(name))
+        path = next((path for path in paths if exists(self.spark, f"{path}/{COMPLETE}")), None)
+        return path if path and (not self._settings or self._has_settings(path)) else None
 
     def require(self, name: str) -> str:
         """The path of the newest complete version. Fails if there is none."""
@@ -200,11 +220,14 @@ class Store:
 
     def next_version(self, name: str) -> str:
         """An unused path for a new version."""
-        return self._version_path(name, max(self._versions(name), default=0) + 1)
+        return version_path(self.path(name), max(self._versions(name), default=0) + 1)
 
     def save(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
         """Write a Parquet table and return it as stored."""
-        return _write_table(rows, self.next_version(name), **options)
+        path = self.next_version(name)
+        stored = _write_table(rows, path, **options)
+        self._record_settings(path)
+        return stored
 
     def load(self, name: str) -> DataFrame:
         """Read a saved table."""
@@ -219,10 +242,11 @@ class Store:
         content = io.BytesIO()
         np.savez(content, **arrays)
         path = self.next_version(name)
-        write_bytes(self.spark, f"{path}/arrays.npz", content.getvalue())
-        write_bytes(self.spark, f"{path}/{_COMPLETE}", b"")
+        write_bytes(self.spark, f"{path}/{ARRAYS}", content.getvalue())
+        self._record_settings(path)
+        write_bytes(self.spark, f"{path}/{COMPLETE}", b"")
 
     def load_arrays(self, name: str) -> dict[str, np.ndarray]:
         """Read arrays written by :meth:`save_arrays`."""
-        with np.load(io.BytesIO(read_bytes(self.spark, f"{self.require(name)}/arrays.npz"))) as arrays:
+        with np.load(io.BytesIO(read_bytes(self.spark, f"{self.require(name)}/{ARRAYS}"))) as arrays:
             return dict(arrays)

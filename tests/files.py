@@ -34,6 +34,11 @@ def png(values, colour=2, filters=(0,), palette=None):
     )
 
 
+def bitmap(grey):
+    """A BMP file of one pixel."""
+    return struct.pack("<2sIIIIiiHH24x", b"BM", 58, 0, 54, 40, 1, 1, 1, 24) + bytes([grey] * 3 + [0])
+
+
 def noise(seed, height=6, width=9, channels=3):
     return np.random.default_rng(seed).integers(0, 256, (height, width, channels), np.uint8)
 
