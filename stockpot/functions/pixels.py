@@ -13,7 +13,7 @@ SIDE = 224
 SHORT_SIDE = 256
 GRID = 4
 CELL_VALUES = GRID * GRID * 3
-STORED_TYPE = np.float16
+STORED_TYPES = ("float16", "float32")
 
 # Per-channel statistics, for R, G and B on a scale of 0 to 1, that vision models expect their input normalized by.
 CHANNEL_MEANS = np.array([0.485, 0.456, 0.406], np.float32)
@@ -109,9 +109,16 @@ def view_tensor(rgb: np.ndarray | None, view: View | None) -> np.ndarray:
     return _resample(rgb, view, 1 / (255 * CHANNEL_DEVIATIONS), -CHANNEL_MEANS / CHANNEL_DEVIATIONS)
 
 
+def stored_type(name: str) -> np.dtype:
+    """One of the ``STORED_TYPES``, in which tensors can be kept."""
+    if name not in STORED_TYPES:
+        raise ValueError(f"Tensors are stored as {' or '.join(STORED_TYPES)}")
+    return np.dtype(name)
+
+
 def as_tensor(stored: bytes) -> np.ndarray:
-    """The 3 x 224 x 224 floats held in a binary ``pixels`` column."""
-    return np.frombuffer(stored, STORED_TYPE).astype(np.float32).reshape(3, SIDE, SIDE)
+    """The 3 x 224 x 224 floats held in a binary ``pixels`` column. Its length tells their type."""
+    return np.frombuffer(stored, f"f{len(stored) // (3 * SIDE * SIDE)}").astype(np.float32).reshape(3, SIDE, SIDE)
 
 
 def pool_cells(planes: np.ndarray) -> np.ndarray:

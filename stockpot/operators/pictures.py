@@ -2,7 +2,7 @@
 
 Each operator is one pass without a shuffle. Pictures are decoded one at a time, and full-size pixels leave the
 Python worker as a binary ``pixels`` column, in batches of a few rows. A picture is height x width x RGB bytes there,
-and a tensor 3 x 224 x 224 floats of 16 bits, which resolve a grey level into eight steps or more.
+and a tensor 3 x 224 x 224 floats of the ``pixel_type``. The default of 16 bits resolves a grey level into eight steps.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from stockpot.storage import Store
 
 logger = logging.getLogger(__name__)
 
+PIXEL_TYPE = "float16"
 VIEWS = {
     "whole": pixels.whole_view,
     "centre": pixels.centre_view,
@@ -38,6 +39,7 @@ _PIXEL_TABLE_OPTIONS = {
     "parquet.page.size.row.check.min": "2",
     "parquet.block.row.count.limit": "32",
     "parquet.enable.dictionary": "false",
+    "maxRecordsPerFile": "4096",
 }
 
 _ROWS_WITH_PIXELS = 8
@@ -119,15 +121,16 @@ def resize_pictures(files: DataFrame) -> DataFrame:
     return map_pictures(files, "pixel_md5 string, cell_means array<double>, pixels binary", compute)
 
 
-def normalize_pictures(files: DataFrame) -> DataFrame:
+def normalize_pictures(files: DataFrame, pixel_type: str = PIXEL_TYPE) -> DataFrame:
     """Every file as a centre-cropped, normalized tensor, with its size before cropping and its ``cell_means``."""
+    stored_type = pixels.stored_type(pixel_type)
 
     def compute(rgb: np.ndarray | None) -> dict:
         view = None if rgb is None else pixels.centre_view(*rgb.shape[:2])
         tensor = pixels.view_tensor(rgb, view)
         sizes = {"scaled_width": view.columns.scaled, "scaled_height": view.rows.scaled} if view else {}
         means = pixels.pool_cells(tensor).ravel().astype(float)
-        stored = _raw(tensor.astype(pixels.STORED_TYPE))
+        stored = _raw(tensor.astype(stored_type))
         return {"readable": rgb is not None, "cell_means": means, "pixels": stored, **sizes}
 
     columns = "readable boolean, scaled_width int, scaled_height int, cell_means array<double>, pixels binary"
@@ -171,16 +174,21 @@ def with_classifier_input(files: DataFrame) -> DataFrame:
 
 
 def with_tensors(
-    rows: DataFrame, view: Column, draw: Column, encoder: Callable[[np.ndarray], np.ndarray] | None = None
+    rows: DataFrame,
+    view: Column,
+    draw: Column,
+    encoder: Callable[[np.ndarray], np.ndarray] | None = None,
+    pixel_type: str = PIXEL_TYPE,
 ) -> DataFrame:
     """Every row with its normalized tensor as ``pixels`` or, given an ``encoder``, with the tensor's ``features``.
 
     ``view`` names one of ``VIEWS`` per row and ``draw`` seeds it. A picture that is not ``readable`` gives zeros.
     """
+    stored_type = pixels.stored_type(pixel_type)
 
     def compute(rgb: np.ndarray | None, name: str, seed: int) -> dict:
         tensor = pixels.view_tensor(rgb, None if rgb is None else VIEWS[name](*rgb.shape[:2], seed))
-        content = {"features": encoder(tensor)} if encoder else {"pixels": _raw(tensor.astype(pixels.STORED_TYPE))}
+        content = {"features": encoder(tensor)} if encoder else {"pixels": _raw(tensor.astype(stored_type))}
         return {"readable": rgb is not None, **content}
 
     columns = "readable boolean, " + ("features array<float>" if encoder else "pixels binary")
