@@ -10,15 +10,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stockpot.functions.arrays import list_lengths, to_matrix
-from stockpot.functions.pixels import CELL_VALUES, pool_cells
+from stockpot.functions.pixels import pool_cells
 from stockpot.functions.tokens import END_OF_TEXT_ID, VOCABULARY_SIZE, load_tokenizer, vocabulary_path
+from stockpot.models.contexts import ContextIndex, Successors
 from stockpot.models.generation import Preset
 from stockpot.models.text_model import ANY
-from stockpot.operators.bounded import collect_bounded
 
-# Every task gets the whole model, so one with more rows is refused.
-MAX_ROWS = 2**22
+# A writer remembers the contexts that it has met until they list this many tokens, at up to 400 bytes each.
+REMEMBERED_TOKENS = 2**19
 
 
 def _repeating(ids: list[int], length: int) -> set[int]:
@@ -29,35 +28,42 @@ def _repeating(ids: list[int], length: int) -> set[int]:
     return {ids[end] for end in range(length - 1, len(ids)) if ids[end - length + 1 : end] == tail}
 
 
+class _Memo(dict):
+    """Values that are all forgotten once their sizes add up to too much."""
+
+    def __init__(self):
+        super().__init__()
+        self._held, self._limit = 0, REMEMBERED_TOKENS
+
+    def keep(self, key: tuple, value: tuple | None, size: int) -> None:
+        self._held += size + 1
+        if self._held > self._limit:
+            self.clear()
+            self._held = size + 1
+        self[key] = value
+
+
 class TableWriter:
-    """A :class:`~stockpot.models.generation.RecipeWriter` over the rows of a model."""
+    """A :class:`~stockpot.models.generation.RecipeWriter` over the rows of a model of any size."""
 
     def __init__(self, model: DataFrame):
-        rows = collect_bounded(model, MAX_ROWS, "The text model")
-        rows = rows.sort_by([(name, "ascending") for name in ("prev2", "prev1", "token")])
-        self._prev2, self._prev1, self._tokens, self._bias = map(np.asarray, rows.drop_columns("weights").columns)
-        weighted = list_lengths(rows["weights"]) > 0
-        self._weights = np.vstack([np.zeros(CELL_VALUES), to_matrix(rows["weights"], CELL_VALUES)])
-        self._weight_rows = np.cumsum(weighted) * weighted
-        self._vocabulary = vocabulary_path()
-        self._nuclei: dict[tuple, tuple] = {}
-
-    def _rows(self, ids: list[int]) -> slice:
-        before, last = (ANY, ANY, *ids)[-2:]
-        for prev2, prev1 in ((before, last), (ANY, last), (ANY, ANY)):
-            low, high = np.searchsorted(self._prev2, [prev2, prev2 + 1])
-            low, high = low + np.searchsorted(self._prev1[low:high], [prev1, prev1 + 1])
-            if low < high:
-                break
-        return slice(low, high)
-
-    def _scores(self, rows: slice, picture: np.ndarray) -> np.ndarray:
-        return self._bias[rows] + self._weights[self._weight_rows[rows]] @ picture
+        self._index, self._vocabulary = ContextIndex(model), vocabulary_path()
+        self._listed, self._nuclei = _Memo(), _Memo()
 
-    def _nucleus(self, rows: slice, picture: np.ndarray, banned: Collection[int], preset: Preset) -> tuple:
+    def _successors(self, ids: list[int]) -> Successors:
+        before, last = (ANY, ANY, *ids)[-2:]
+        for context in ((before, last), (ANY, last), (ANY, ANY)):
+            if context not in self._listed:
+                found = self._index.listed(*context)
+                self._listed.keep(context, found, len(found.tokens) if found else 0)
+            if self._listed[context]:
+                return self._listed[context]
+        raise LookupError("The text model lacks the rows that apply after any id")
+
+    def _nucleus(self, listed: Successors, picture: np.ndarray, banned: Collection[int], preset: Preset) -> tuple:
         """The ids that may be drawn, their running odds, and the ids that ``ANY``, for all others, excludes."""
-        allowed, taken = ~np.isin(self._tokens[rows], list(banned)), {*self._tokens[rows].tolist(), *banned}
-        tokens, scores = np.append(self._tokens[rows][allowed], ANY), np.append(self._scores(rows, picture)[allowed], 0)
+        allowed, taken = ~np.isin(listed.tokens, list(banned)), {*listed.tokens.tolist(), *banned}
+        tokens, scores = np.append(listed.tokens[allowed], ANY), np.append(listed.scores(picture)[allowed], 0)
         odds = np.exp((scores - scores.max()) / preset.temperature)
         odds[-1] *= VOCABULARY_SIZE - len(taken)
         order = np.argsort(-scores, kind="stable")
@@ -71,10 +77,10 @@ class TableWriter:
         while len(ids) < preset.max_length and token != END_OF_TEXT_ID:
             key, banned = (preset.top_p, preset.temperature, *ids[-2:]), _repeating(ids, preset.no_repeat)
             if banned or not (nucleus := self._nuclei.get(key)):
-                rows = self._rows(ids)
-                nucleus = self._nucleus(rows, picture, banned, preset)
-                if not banned and not self._weight_rows[rows].any() and len(self._nuclei) < VOCABULARY_SIZE:
-                    self._nuclei[key] = nucleus
+                listed = self._successors(ids)
+                nucleus = self._nucleus(listed, picture, banned, preset)
+                if not banned and listed.weights is None:
+                    self._nuclei.keep(key, nucleus, len(listed.tokens))
             tokens, running, taken = nucleus
             token = tokens[bisect(running, random.random() * running[-1])]
             while token == ANY:
@@ -88,10 +94,10 @@ class TableWriter:
         while beams:
             longer = []
             for total, ids in beams:
-                rows, banned = self._rows(ids), _repeating(ids, preset.no_repeat)
-                scores = self._scores(rows, picture)
-                scores += total - np.logaddexp.reduce(scores, initial=np.log(VOCABULARY_SIZE - len(scores)))
-                options = sorted(zip(scores.tolist(), self._tokens[rows].tolist()), reverse=True)
+                listed, banned = self._successors(ids), _repeating(ids, preset.no_repeat)
+                scores = listed.scores(picture)
+                totals = scores + (total - np.logaddexp.reduce(scores, initial=np.log(VOCABULARY_SIZE - len(scores))))
+                options = sorted(zip(totals.tolist(), listed.tokens.tolist()), reverse=True)
                 options = [option for option in options if option[1] not in banned][: preset.beams]
                 if not options or len(ids) >= preset.max_length or END_OF_TEXT_ID in ids[len(prompt) :][-1:]:
                     finished.append((total / max(1, len(ids) - len(prompt)), ids))

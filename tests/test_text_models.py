@@ -1,5 +1,8 @@
 import math
+import pickle
+import shutil
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import product
 from pathlib import Path
 from statistics import fmean
@@ -8,12 +11,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from stockpot.models import text_model
+from stockpot.models import contexts, table_writer, text_model
 from stockpot.models.generation import Preset
 from stockpot.models.table_writer import TableWriter
 from stockpot.plans import pictures, text_models
 from stockpot.sources.tables import SCHEMAS
-from stockpot.storage import Store, shared_folder
+from stockpot.storage import Store, session_settings, shared_folder
 from tests import plain
 from tests.files import noise, png
 from tests.support import Dataset, assert_same_rows, by, rows_of
@@ -100,6 +103,40 @@ def test_every_drawn_token_lies_in_the_nucleus(spark, tables):
         assert (text, error) == (plain.tokenizer().decode(drawn), None)
 
 
+@pytest.mark.parametrize("preset", [Preset(), Preset(max_length=20, beams=3, no_repeat=2)])
+def test_a_model_too_large_to_broadcast_writes_the_same_and_is_never_collected(spark, tiny, monkeypatch, preset):
+    expected = rows_of(text_models.generate_texts(spark, tiny.dir, preset=preset))
+    model = spark.read.parquet(str(tiny.path("text_model")))
+    with monkeypatch.context() as patch, session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "3000"}):
+        patch.setattr(contexts, "MAX_BROADCAST_BYTES", 1000)
+        patch.setattr(contexts, "PAGE_ROWS", 200)
+        patch.setattr(table_writer, "REMEMBERED_TOKENS", 2000)
+        patch.setattr(type(model), "toArrow", lambda _: pytest.fail("The model was collected"))
+        assert len(pickle.dumps(TableWriter(model))) < 5000
+        written = text_models.generate_texts(spark, tiny.dir, preset=preset)
+    assert_same_rows(written, expected)
+
+
+def test_a_new_share_does_not_resume_the_old_training(spark, kitchen, model_dir, output):
+    shutil.copytree(model_dir, output)
+    history = text_models.train_text_model(spark, kitchen.dir, output, epochs=1, sample_share=Fraction(1, 3))
+    assert dict(history.select("split", "examples").collect()) == {"train": 90, "val": 10}
+    assert Store(spark, output).latest("counts").endswith("v00002")
+
+
+def test_losses_equal_a_plain_scorer_and_only_steered_positions_are_rated_again(spark, tiny, as_if_large):
+    model, scores = spark.read.parquet(str(tiny.path("text_model"))), scorer(tiny.rows("text_model"))
+    all_ids = [plain.token_ids(plain.recipe_text(recipe))[:40] for recipe in tiny.rows("recipes")]
+    draw, scratch = np.random.default_rng(0), Store(spark)
+    for count, version in ((30, "v00001"), (30, "v00001"), (29, "v00002")):
+        texts = [(key, "val", ids, draw.normal(size=48).tolist()) for key, ids in enumerate(all_ids[:count])]
+        frame = spark.createDataFrame(texts, "key bigint, split string, ids array<int>, features array<double>")
+        expected = -fmean(value for *_, ids, means in texts for value in log_probs(scores, ids, means))
+        losses = text_model.mean_losses(Store(spark).save("texts", frame.coalesce(1)), model, scratch)
+        assert losses.collect() == [("val", pytest.approx(expected))] and scratch.latest("fixed").endswith(version)
+    assert 0 < scratch.load("steered").count() < scratch.load("fixed").first()["count"] / 4
+
+
 def test_a_missing_model_is_not_trained(spark, kitchen, output):
     with pytest.raises(LookupError, match="text model"):
         text_models.generate_texts(spark, kitchen.dir)
