@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stockpot.functions.recipe_text import is_malformed
-from stockpot.models.layers import Layer, likeliest_classes
+from stockpot.models.layers import Classifier, likeliest_classes
 from stockpot.operators.ingredients import count_items, rank_items
 from stockpot.operators.losses import BATCH_KEY, EPOCH_KEY, epoch_means
 from stockpot.operators.pantry import fill_pantries
@@ -120,7 +120,7 @@ def pantry_answers(requests: DataFrame, listed: Sequence[str], answers: DataFram
     )
 
 
-def best_guesses(files: DataFrame, head: Layer, recipes_by_title: DataFrame) -> DataFrame:
+def best_guesses(files: DataFrame, head: Classifier, recipes_by_title: DataFrame) -> DataFrame:
     """Each file's likeliest dish and its recipe. ``recipes_by_title`` has at most one row per class."""
     return (
         with_classifier_input(files.select("path", "content"))

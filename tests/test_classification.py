@@ -4,6 +4,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from stockpot.models import layers
 from stockpot.models.classifier import CHECKPOINT, HIGHEST_ACCURACY
 from stockpot.operators import labels
 from stockpot.plans import classification, streams
@@ -87,7 +88,24 @@ def test_a_classifier_is_measured_per_split(spark, tables):
     assert_same_rows(classification.classifier_metrics(spark, tables.dir), expected)
 
 
-def test_equal_classes_are_ranked_by_unit(spark, own):
+@pytest.mark.parametrize("job", ["classify_photos", "classifier_metrics", "predict_recipes", "project_features"])
+def test_layers_too_large_to_broadcast_give_the_same_from_shards(spark, odd, monkeypatch, job):
+    expected = rows_of(getattr(classification, job)(spark, odd.dir))
+    monkeypatch.setattr(layers, "MAX_WEIGHTS", 1600)
+    shards = layers.load_layer(spark.read.parquet(str(odd.path("model_weights"))), "pixel_head", 48).shards()
+    assert [len(shard.bias) for shard in shards] == [3] * 13 + [2]
+    assert_same_rows(getattr(classification, job)(spark, odd.dir), expected, tolerance=1e-12)
+
+
+def test_a_trained_layer_may_be_too_large_to_broadcast(spark, tiny, monkeypatch):
+    expected = rows_of(classification.train_feature_classifier(spark, tiny.dir, epochs=1))
+    monkeypatch.setattr(layers, "MAX_WEIGHTS", 256)
+    assert_same_rows(classification.train_feature_classifier(spark, tiny.dir, epochs=1), expected)
+
+
+@pytest.mark.parametrize("max_weights", [layers.MAX_WEIGHTS, 128])
+def test_equal_classes_are_ranked_by_unit(spark, own, monkeypatch, max_weights):
+    monkeypatch.setattr(layers, "MAX_WEIGHTS", max_weights)
     unit = {"layer": "feature_head", "bias": 0.1, "weights": [0.1 * index for index in range(128)]}
     own.add("model_weights", [unit | {"unit": number, "title": f"Dish {-number}"} for number in reversed(range(9))])
     own.add("photo_features", [{"photo_id": 1, "features": [0.3] * 128}])
