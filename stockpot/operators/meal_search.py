@@ -2,53 +2,96 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.functions.nutrition import GOOD_SCORE, MACROS, plan_score
 from stockpot.operators.meals import recipe_amounts
-from stockpot.operators.ordering import SEED, number_rows, random_key
-from stockpot.operators.partitioning import fan_out
+from stockpot.operators.ordering import SEED, Numbered, number_rows, random_key
+from stockpot.operators.partitioning import task_count
 
 ATTEMPTS = 5000
 FEWEST_MEALS, MOST_MEALS = 3, 5
+# The amounts of this many recipes take about 50 MB.
+MAX_BROADCAST_RECIPES = 2**19
 
+_PLAN = ("request_id", "attempt")
+_SLOTS = range(MOST_MEALS)
+_MEAL = ("recipe_id", *MACROS)
 
-def deal_plans(requests: DataFrame, recipes: DataFrame, attempts: int, seed: int = SEED) -> DataFrame:
-    """For each request and ``attempt`` from 1, a random plan: distinct, rising ``recipe_ids`` and ``totals``."""
+
+def _menu(recipes: DataFrame) -> Numbered:
+    """The recipes, numbered for drawing, with a column per macro."""
+    amounts = (F.col("amounts")[index].alias(macro) for index, macro in enumerate(MACROS))
+    return number_rows(recipe_amounts(recipes).select("recipe_id", *amounts), "recipe_id")
+
+
+def _attempts(requests: DataFrame, attempts: int) -> DataFrame:
     if attempts < 1:
         raise ValueError("A search needs at least one attempt")
-    numbered, available = number_rows(recipe_amounts(recipes), "recipe_id")
-    slots, plan = range(min(MOST_MEALS, max(1, available))), ("request_id", "attempt")
-    size = FEWEST_MEALS + F.pmod(random_key("plan size", *plan, seed=seed), MOST_MEALS - FEWEST_MEALS + 1)
-    draws = {f"draw{k}": F.pmod(random_key(f"meal {k}", *plan, seed=seed), max(1, available - k)) for k in slots}
-    plans = fan_out(requests, "request_id").withColumn("attempt", F.expr(f"explode(sequence(1, {attempts}))"))
-    plans = plans.withColumns({"size": size, **draws})
-    for slot in slots:
+    dealt = requests.repartition(task_count(requests), "request_id")
+    return dealt.withColumn("attempt", F.expr(f"explode(sequence(1, {attempts}))"))
+
+
+def _drawn(plans: DataFrame, available: int, seed: int) -> DataFrame:
+    """Add the distinct positions ``pos0`` to ``pos4`` of each plan's recipes, which are null beyond its size."""
+    size = FEWEST_MEALS + F.pmod(random_key("plan size", *_PLAN, seed=seed), MOST_MEALS - FEWEST_MEALS + 1)
+    draws = {f"draw{k}": F.pmod(random_key(f"meal {k}", *_PLAN, seed=seed), max(1, available - k)) for k in _SLOTS}
+
+    def position(slot: int) -> Column:
         # A draw counts among the recipes that are left, so it steps over each earlier draw, the latest first.
-        position = F.col(f"draw{slot}")
+        stepped = F.col(f"draw{slot}")
         for earlier in reversed(range(slot)):
-            position += (position >= F.col(f"draw{earlier}")).cast("int")
-        meals = numbered.selectExpr("pos", f"struct(recipe_id, amounts) AS meal{slot}")
-        # In a left join Spark cannot choose to broadcast the plans, which it sizes like the few requests.
-        plans = plans.withColumn("pos", position).join(meals, "pos", "left")
-    ids = ", ".join(f"meal{slot}.recipe_id" for slot in slots)
-    totals = (" + ".join(f"if(size > {k}, meal{k}.amounts[{macro}], 0)" for k in slots) for macro in range(len(MACROS)))
-    return plans.where(F.lit(available > 0)).selectExpr(
-        *requests.columns,
-        "attempt",
-        f"sort_array(slice(array({ids}), 1, int(size))) AS recipe_ids",
-        f"array({', '.join(totals)}) AS totals",
+            stepped += (stepped >= F.col(f"draw{earlier}")).cast("int")
+        return F.when(F.col("size") > slot, stepped).alias(f"pos{slot}")
+
+    sized = plans.where(F.lit(available > 0)).withColumns({"size": F.least(size, F.lit(available)), **draws})
+    return sized.select(*plans.columns, *map(position, _SLOTS))
+
+
+def _look_up(drawn: DataFrame, menu: DataFrame) -> DataFrame:
+    """Give each slot its meal from one broadcast, so that the attempts stay in the task that drew them."""
+    for slot in _SLOTS:
+        meals = F.broadcast(menu.select("pos", *_MEAL).toDF(*(f"{name}{slot}" for name in ("pos", *_MEAL))))
+        drawn = drawn.join(meals, f"pos{slot}", "left")
+    return drawn
+
+
+def _join(drawn: DataFrame, menu: DataFrame, kept: list[str]) -> DataFrame:
+    """Like :func:`_look_up`, for any number of recipes: one join of narrow rows, one for each slot."""
+    slots = drawn.select(*kept, F.posexplode(F.array(*(f"pos{slot}" for slot in _SLOTS))).alias("slot", "pos"))
+    # In a left join Spark cannot choose to broadcast the slots, which it sizes like the few requests.
+    meals = slots.where("pos IS NOT NULL").join(menu, "pos", "left").repartition("request_id")
+    by_slot = (F.expr(f"max(if(slot = {slot}, {name}, NULL)) AS {name}{slot}") for slot in _SLOTS for name in _MEAL)
+    return meals.groupBy(*kept).agg(*by_slot)
+
+
+def _with_meals(plans: DataFrame, menu: Numbered, seed: int) -> DataFrame:
+    """Add the rising ``recipe_ids`` and the ``totals`` of each request's attempt, which are added up in slot order."""
+    drawn, is_broadcast = _drawn(plans, menu.total, seed), menu.total <= MAX_BROADCAST_RECIPES
+    served = _look_up(drawn, menu.rows) if is_broadcast else _join(drawn, menu.rows, plans.columns)
+    ids = ", ".join(f"recipe_id{slot}" for slot in _SLOTS)
+    totals = ", ".join(" + ".join(f"coalesce({macro}{slot}, 0)" for slot in _SLOTS) for macro in MACROS)
+    return served.selectExpr(
+        *plans.columns, f"sort_array(array_compact(array({ids}))) AS recipe_ids", f"array({totals}) AS totals"
     )
 
 
+def deal_plans(requests: DataFrame, recipes: DataFrame, attempts: int, seed: int = SEED) -> DataFrame:
+    """For each request and ``attempt`` from 1, a random plan: distinct, rising ``recipe_ids`` and ``totals``."""
+    return _with_meals(_attempts(requests, attempts), _menu(recipes), seed)
+
+
 def search_plans(targets: DataFrame, recipes: DataFrame, attempts: int = ATTEMPTS, seed: int = SEED) -> DataFrame:
-    """For each row of ``request_id, targets``: the first random plan with a good ``score``, or the earliest best."""
-    rank = f"struct(if(score < {GOOD_SCORE}, 0, score), attempt)"
-    return (
-        deal_plans(targets, recipes, attempts, seed)
-        .withColumn("score", plan_score())
+    """For each row of ``request_id, targets``: the first random plan with a good ``score``, or the earliest best.
+
+    Attempts compete by their score and number alone. Only the winner is dealt again for its recipes.
+    """
+    menu = _menu(recipes)
+    winners = (
+        _with_meals(_attempts(targets, attempts), menu, seed)
+        .select(*_PLAN, plan_score().alias("score"))
         .groupBy("request_id")
-        .agg(F.expr(f"min_by(struct(targets, attempt, recipe_ids, totals, score), {rank}) AS plan"))
-        .select("request_id", "plan.*")
+        .agg(F.expr(f"min(struct(if(score < {GOOD_SCORE}, 0, score), attempt)).attempt AS attempt"))
     )
+    return _with_meals(targets.join(winners, "request_id"), menu, seed).withColumn("score", plan_score())
