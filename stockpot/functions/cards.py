@@ -23,8 +23,8 @@ _PANTRY_REPORT = (
     "Ingredients:\n{items}\nInstructions:\n{instructions}\n\nImage: {image}\n\n{closing}\n"
 )
 _TIME_REPORT = (
-    "Recipe: {title}\n\nEstimated Time:\n"
-    "  Prep: {prep_minutes} minutes\n  Cook: {cook_minutes} minutes\n  Total: {total_minutes} minutes\n\n{body}"
+    "How long {title} takes\n\n"
+    "Allow {total_minutes} minutes in all, with {prep_minutes} for preparing and {cook_minutes} for cooking.\n\n{body}"
 )
 _RESULT_BLOCK = "Image: {image_path}\nRecipe:\n{recipe}\n" + "-" * 50
 
@@ -97,10 +97,9 @@ def similarity_report(target_card: Column, cards: Column) -> Column:
 def time_report() -> Column:
     """The report of a time request, from a row with its ``title_term`` and the timed recipe, if one was found."""
     minutes = {name: whole_number(F.col(name)) for name in ("cook_minutes", "total_minutes")}
-    answer = F.when(F.isnull("recipe_id"), render("No recipe found for '{title_term}'.\n")).otherwise(
+    return F.when(F.isnull("recipe_id"), render("No recipe found for '{title_term}'.\n")).otherwise(
         render(_TIME_REPORT, body=_recipe_body(), **minutes)
     )
-    return render("Recipe Prep Time Estimator\n\n{answer}", answer=answer)
 
 
 def result_block(recipe: Column) -> Column:

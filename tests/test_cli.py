@@ -6,7 +6,7 @@ from stockpot.functions.png import decode_png
 from stockpot.jobs import all_jobs
 from stockpot.plans.classification import render_prediction_cards
 from stockpot.plans.training_data import prepare_generation_data
-from stockpot.sources.folders import read_recipe_csv
+from stockpot.sources.recipe_csv import read_recipe_csv
 from stockpot.sources.tables import Tables
 from stockpot.storage import Store
 from tests.files import noise, png, zipped
@@ -39,7 +39,7 @@ def test_a_job_saves_its_result(run, spark, tiny, output):
         (["pantry", "Salt", "oil", "leek", "rice"], "You have all the ingredients needed!"),
         (["similar_title", "red", "soup"], "Target Recipe: red soup"),
         (["time", "nothing"], "No recipe found for 'nothing'."),
-        (["time", "brûlée"], "  Total: "),
+        (["time", "brûlée"], " minutes in all, with "),
         (["meal", 1800, 90, 200, 60], "Totals against targets:"),
     ],
 )
