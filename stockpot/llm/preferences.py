@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.llm.expressions import let, running
-from stockpot.operators.partitioning import salted_join
-from stockpot.storage import materialize
 
 _SIDES = ("chosen", "rejected")
 
@@ -46,23 +44,21 @@ class ChatTemplate:
         return let(running(F.transform(turns, lambda turn: F.length(self._written(turn)))), ranges)
 
 
-def _aligned_parts(chosen: DataFrame, rejected: DataFrame, part_turns: int) -> DataFrame:
-    """Both sides' turns in each part of a pair, and the number of turns that are ``common`` to their starts."""
+def _aligned(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Both sides' turns in order, and the number of ``prompt_turns`` that are alike at the same positions."""
     columns = "conv_id", "coalesce(turn, 0) AS turn", "coalesce(role, 'unknown') AS role", "coalesce(text, '') AS text"
     turns = chosen.selectExpr("'chosen' AS side", *columns).union(rejected.selectExpr("'rejected'", *columns))
     gathered = (f"sort_array(collect_set(if(side = '{side}', struct(turn, role, text), NULL)))" for side in _SIDES)
     alike = "zip_with(chosen, rejected, (one, other) -> one.role <=> other.role AND one.text <=> other.text)"
     return (
         turns.where("conv_id IS NOT NULL")
-        .groupBy("conv_id", F.expr(f"turn div {part_turns} AS part"))
+        .groupBy("conv_id")
         .agg(*(F.expr(column).alias(side) for column, side in zip(gathered, _SIDES)))
-        .withColumn("common", F.expr(f"int(array_position(array_append({alike}, false), false)) - 1"))
+        .withColumn("prompt_turns", F.expr(f"int(array_position(array_append({alike}, false), false)) - 1"))
     )
 
 
-def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024
-) -> DataFrame:
+def format_preferences(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Render pairs of conversations as one shared prompt and two masked completions.
 
     Both inputs have a row per turn: ``conv_id``, ``turn``, ``role``, ``text``. The two conversations with one id are
@@ -70,24 +66,18 @@ def format_preferences(
     what follows it is ``chosen`` and ``rejected``. ``chosen_mask`` and ``rejected_mask`` list the ranges of these, in
     code points with the end excluded, that count in the loss. A row is ``usable`` if both masks hold a range.
 
-    A pair is one row, unless its turn numbers reach ``part_turns``. It then has a row per ``part`` of that many
-    numbers, whose texts join in the order of ``part``, so that no task holds a conversation of unbounded length.
+    Turn numbers only order each side, so they may have gaps or differ between the sides. A pair is always one row, with
+    all its turns and whole texts, so like a document it must fit a task. Turns are shuffled once.
 
     Equal conversations are all prompt, and a missing side is empty. Repeated rows count once, and turns with one number
     are ordered by role and text. A null turn counts as 0, a null role as ``unknown`` and a null text as empty. Rows
     without ``conv_id`` are left out, other columns are ignored, and empty tables give no rows.
     """
-    parts = materialize(_aligned_parts(chosen, rejected, part_turns))
-    differs = "common < greatest(size(chosen), size(rejected))"
-    forks = parts.groupBy("conv_id").agg(F.expr(f"min(if({differs}, part, NULL)) AS fork"), F.max("part").alias("last"))
-    early_forks = materialize(forks.where("fork < last").drop("last"))
     return (
-        salted_join(parts, early_forks, "conv_id", "left", salt_by=["part"])
-        .withColumn("prompt_turns", F.expr("if(part > fork, 0, common)"))
+        _aligned(chosen, rejected)
         .withColumns({f"{side}_rest": F.expr(f"slice({side}, prompt_turns + 1, size({side}))") for side in _SIDES})
         .select(
             "conv_id",
-            "part",
             "prompt_turns",
             template.render(F.slice("chosen", 1, "prompt_turns")).alias("prompt"),
             *(template.render(F.col(f"{side}_rest")).alias(side) for side in _SIDES),

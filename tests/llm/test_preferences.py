@@ -1,6 +1,7 @@
 """All chat turns in this file are made up for the tests."""
 
 import random
+from collections import defaultdict
 from os.path import commonprefix
 
 import pytest
@@ -36,25 +37,43 @@ def test_the_prompt_is_rendered_once_and_only_answers_are_learned(spark):
     assert [row.chosen[start:end] for start, end in row.chosen_mask] == ["4 \U0001f370<|im_end|>\n", "<|im_end|>\n"]
 
 
-@pytest.mark.parametrize("part_turns", [2, 1024])
-def test_random_pairs_equal_brute_force(spark, as_if_large, part_turns):
+def assert_equals_brute_force(formatted, chosen, rejected):
+    rows = by(rows_of(formatted), "conv_id")
+    assert rows.keys() == {conv_id for conv_id, pair in enumerate(zip(chosen, rejected)) if any(pair)}
+    for conv_id, row in rows.items():
+        prompt, answers = commonprefix([chosen[conv_id], rejected[conv_id]]), []
+        assert (row["prompt"], row["prompt_turns"]) == (written(prompt), len(prompt))
+        for side, whole in (("chosen", chosen[conv_id]), ("rejected", rejected[conv_id])):
+            rest = whole[len(prompt) :]
+            answers.append([f"{text};" for role, text in rest if role == "bot"])
+            assert row[side] == written(rest)
+            assert [row[side][span["start"] : span["end"]] for span in row[f"{side}_mask"]] == answers[-1]
+        assert row["usable"] == all(answers)
+
+
+@pytest.mark.parametrize(
+    "numbers", [("turn", "turn"), ("2000 * turn", "turn + 5000"), ("nullif(turn, 0)", "turn * turn - 9")]
+)
+def test_random_pairs_equal_brute_force_however_their_turns_are_numbered(spark, numbers):
     draw = random.Random(0)
 
     def talk(length):
         return [(draw.choice(["me", "bot"]), draw.choice(["", "a", "é b"])) for _ in range(length)]
 
     starts = [talk(3000), [("me", "long " * 100_000)], *(talk(draw.randrange(6)) for _ in range(300))]
-    sides = {side: [start + talk(draw.randrange(5)) for start in starts] for side in ("chosen", "rejected")}
-    formatted = format_preferences(*(turns(spark, numbered(own)) for own in sides.values()), SHORT, part_turns)
-    rows = sorted(rows_of(formatted), key=lambda row: row["part"])
-    for conv_id, pair in enumerate(zip(*sides.values())):
-        parts, prompt = [row for row in rows if row["conv_id"] == conv_id], commonprefix(pair)
-        assert "".join(part["prompt"] for part in parts) == written(prompt)
-        for side, whole in zip(sides, pair):
-            rest = whole[len(prompt) :]
-            assert "".join(part[side] for part in parts) == written(rest)
-            learned = [part[side][span["start"] : span["end"]] for part in parts for span in part[f"{side}_mask"]]
-            assert learned == [f"{text};" for role, text in rest if role == "bot"]
+    sides = [[start + talk(draw.randrange(5)) for start in starts] for _ in numbers]
+    tables = (turns(spark, numbered(side)).withColumn("turn", F.expr(number)) for side, number in zip(sides, numbers))
+    assert_equals_brute_force(format_preferences(*tables, SHORT), *sides)
+
+
+def test_the_shared_conversations_against_shortened_answers_equal_brute_force(spark, data, compiled):
+    talks = defaultdict(list)
+    for row in sorted(data.rows("conversations"), key=lambda row: row["turn"]):
+        talks[row["conv_id"]].append((row["role"].replace("assistant", "bot"), row["text"]))
+    chosen = list(talks.values())
+    rejected = [[*talk[: number % len(talk)], ("bot", talk[-1][1][:9])] for number, talk in enumerate(chosen)]
+    formatted = format_preferences(turns(spark, numbered(chosen)), turns(spark, numbered(rejected)), SHORT)
+    assert_equals_brute_force(formatted, chosen, rejected)
 
 
 def test_odd_rows(spark):
