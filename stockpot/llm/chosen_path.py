@@ -3,32 +3,42 @@
 Every set is stood for by a sample of its tokens, one per min-wise hash. A bucket of sets draws on average
 ``1 / threshold`` of these hashes and, for each, splits into the sets that share the sampled token. Two sets at the
 threshold thus expect to stay together in one child at every depth, while less similar ones soon part.
+
+Most sets are alone after six splits. A bucket that is still large, although its sets are on average far less alike than
+the threshold, is split on to any depth. Those splits sample the whole sets anew for every bucket and branch a little
+more, so the chance that a pair at the threshold stays together has a positive limit, from which the runs follow.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpot.functions.arrays import list_lengths, list_owners
-from stockpot.llm.words import hash_pairs, mix
+from stockpot.llm.words import hash_pairs, mix, sized_slices
 from stockpot.operators.components import smallest_connected
-from stockpot.operators.ordering import SEED
-from stockpot.operators.partitioning import salted_join
+from stockpot.operators.ordering import SEED, first_per_group
+from stockpot.operators.partitioning import salted_join, spread
 from stockpot.storage import materialize, materialize_measured
 
 SAMPLES = 128
 
-# How often buckets are split before they are counted, level by level. Most sets are alone after the first.
-_SPLITS_BY_LEVEL = (2, 4)
+# How often buckets are split between two counts: on each of the first levels, by the samples, and on all deeper ones.
+_SAMPLED_SPLITS, _DEEP_SPLITS = (2, 4), 6
+# Deep splitting starts with this many copies of a bucket, and a pair at the threshold expects this many children.
+_DEEP_COPIES, _DEEP_GROWTH = 4, 1.08
+# A large bucket is loose if some random members reach on average less than this share of the threshold.
+_LOOSE_SHARE, _PROBED_MEMBERS = 0.75, 16
+_PATHS_PER_ROW, _HASHES_AT_ONCE = 2**12, 2**21
+_MEMBERS = "path bigint, id bigint"
 
 
 def _to_rows(matrix: np.ndarray) -> pa.Array:
@@ -39,6 +49,33 @@ def _to_matrix(rows: pa.Array, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(rows.to_numpy(zero_copy_only=False)), dtype).reshape(-1, SAMPLES)
 
 
+def _sample_anew(tokens: pa.Array, owner: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """For each draw, the least value that a hash of its own gives any token of its ``owner``, whose numbers rise."""
+    factors, least = mix(draws).astype(np.uint32) | 1, np.empty(len(draws), np.uint32)
+    for own, (first, end) in zip(tokens, pairwise(np.searchsorted(owner, np.arange(len(tokens) + 1)))):
+        short, step = np.asarray(own.values).astype(np.uint32), 1 + _HASHES_AT_ONCE // len(own)
+        for part in (slice(start, min(start + step, end)) for start in range(first, end, step)):
+            least[part] = np.multiply.outer(factors[part], short).min(axis=1)
+    return least
+
+
+def _mean_agreements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each ``path``, the share of samples in which two of its ``sketches`` agree on average."""
+
+    def mean(sketches: np.ndarray) -> float:
+        return ((sketches[:, None] == sketches).mean() * len(sketches) - 1) / (len(sketches) - 1)
+
+    for batch in batches:
+        means = [mean(_to_matrix(sketches.values, np.uint8)) for sketches in batch["sketches"]]
+        yield pa.record_batch({"path": batch["path"], "agreement": means})
+
+
+def _paths_by_set(members: DataFrame) -> DataFrame:
+    """Each ``id`` with its ``paths``, in several rows if they are many."""
+    row = (F.row_number().over(Window.partitionBy("id").orderBy("path")) / _PATHS_PER_ROW).cast("int")
+    return members.withColumn("row", row).groupBy("id", "row").agg(F.collect_list("path").alias("paths"))
+
+
 @dataclass(frozen=True)
 class ChosenPaths:
     """A search that finds a pair of sets at ``threshold`` with a probability of at least ``recall``.
@@ -55,8 +92,15 @@ class ChosenPaths:
         if not (0.2 <= self.threshold <= 1 and 0 < self.recall <= 1 - 1e-9 and self.bucket_size >= 2):
             raise ValueError("It takes a threshold from 0.2 to 1, a recall between 0 and 1, and buckets of two or more")
 
-    def _branch_chances(self) -> np.ndarray:
-        return np.minimum(1, 1 / self.threshold - np.arange(math.ceil(1 / self.threshold)))
+    def _branch_chances(self, growth: float = 1) -> np.ndarray:
+        return np.minimum(1, growth / self.threshold - np.arange(math.ceil(growth / self.threshold)))
+
+    def _deep_survival(self) -> float:
+        """The probability that a pair at the threshold is still together after any number of deep splits."""
+        before, together = 2.0, 1.0
+        while before - together > 1e-9:
+            before, together = together, 1 - np.prod(1 - self._branch_chances(_DEEP_GROWTH) * self.threshold * together)
+        return 1 - (1 - together) ** _DEEP_COPIES
 
     def _agreement_chances(self) -> np.ndarray:
         """The probability that a pair at the threshold agrees in 0, 1, 2 and so on of its samples."""
@@ -70,9 +114,9 @@ class ChosenPaths:
 
     @property
     def runs(self) -> int:
-        """How often the splitting is repeated, so that even a pair that is split to full depth reaches the recall."""
-        agreeing, together = np.arange(SAMPLES + 1), 1.0
-        for _ in range(sum(_SPLITS_BY_LEVEL)):
+        """How often the splitting is repeated, so that even a pair that is split without end reaches the recall."""
+        agreeing, together = np.arange(SAMPLES + 1), self._deep_survival()
+        for _ in range(sum(_SAMPLED_SPLITS)):
             together = 1 - np.prod(1 - np.outer(self._branch_chances(), agreeing / SAMPLES * together), axis=0)
         parted, chances = np.where(agreeing < self.least_agreement, 1, 1 - together), self._agreement_chances()
         return next(runs for runs in count(1) if chances @ parted**runs <= 1 - self.recall)
@@ -87,19 +131,43 @@ class ChosenPaths:
     def _roots(self) -> np.ndarray:
         return hash_pairs(mix(np.full(self.runs, self.seed).astype(np.uint64)), np.arange(self.runs))
 
-    def _split(self, splits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _descend(self, sets: pa.RecordBatch, level: int) -> pa.RecordBatch:
         """Move each set from the buckets that its ``paths`` name to their descendants on the next level."""
-        for batch in (whole[start : start + 2048] for whole in batches for start in range(0, len(whole), 2048)):
-            samples = _to_matrix(batch["samples"], np.uint32)
-            paths = np.asarray(batch["paths"].flatten()).view(np.uint64)
-            owner = list_owners(list_lengths(batch["paths"]))
-            for _ in range(splits):
-                chances = self._branch_chances()
-                draws = hash_pairs(paths[:, None], np.arange(len(chances)))
-                parent, branch = np.nonzero((draws >> 32) < chances * 2**32)
-                draws, owner = draws[parent, branch], owner[parent]
-                paths = hash_pairs(draws, samples[owner, draws % SAMPLES])
-            yield pa.record_batch({"path": paths.view(np.int64), "id": batch["id"].take(owner)})
+        is_deep = level >= len(_SAMPLED_SPLITS)
+        paths, owner = np.asarray(sets["paths"].flatten()).view(np.uint64), list_owners(list_lengths(sets["paths"]))
+        if level == len(_SAMPLED_SPLITS):
+            paths, owner = hash_pairs(paths[:, None], np.arange(_DEEP_COPIES)).ravel(), owner.repeat(_DEEP_COPIES)
+        chances = self._branch_chances(_DEEP_GROWTH if is_deep else 1)
+        samples = None if is_deep else _to_matrix(sets["samples"], np.uint32)
+        for _ in range(_DEEP_SPLITS if is_deep else _SAMPLED_SPLITS[level]):
+            draws = hash_pairs(paths[:, None], np.arange(len(chances)))
+            parent, branch = np.nonzero((draws >> 32) < chances * 2**32)
+            draws, owner = draws[parent, branch], owner[parent]
+            sampled = _sample_anew(sets["tokens"], owner, draws) if is_deep else samples[owner, draws % SAMPLES]
+            paths = hash_pairs(draws, sampled)
+        return pa.record_batch({"path": paths.view(np.int64), "id": sets["id"].take(owner)})
+
+    def _split(self, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (self._descend(batch[part], level) for part in sized_slices(list_lengths(batch["paths"]), 2**15))
+
+    def _next_level(self, active: DataFrame, level: int) -> tuple[DataFrame, bool]:
+        """The ``id`` of each member of each new bucket of several, with its ``size``, and whether any is large."""
+        members = materialize(active.mapInArrow(partial(self._split, level), _MEMBERS))
+        sizes = members.groupBy("path").agg(F.count("*").alias("size"), F.min("id").alias("cell")).where("size > 1")
+        members, largest = materialize_measured(salted_join(members, sizes, "path", salt_by=["id"]), F.max("size"))
+        return members, (largest or 0) > self.bucket_size
+
+    def _mark_loose(self, large: DataFrame, sets: DataFrame) -> tuple[DataFrame, int]:
+        """Tell the members of large buckets whether theirs is ``loose``, and count those for which it is."""
+        draw = F.xxhash64("path", "id")
+        likely = large.where(F.pmod(draw, "size") < 4 * _PROBED_MEMBERS)
+        probed = first_per_group(likely, ["path"], [draw], _PROBED_MEMBERS).join(sets.select("id", "sketch"), "id")
+        sketches = probed.groupBy("path").agg(F.collect_list("sketch").alias("sketches"))
+        agreements = materialize(sketches.mapInArrow(_mean_agreements, "path bigint, agreement double"))
+        loose = (F.col("agreement") < _LOOSE_SHARE * self.threshold).alias("loose")
+        marked = salted_join(large, agreements, "path", salt_by=["id"]).select("path", "id", "cell", loose)
+        return materialize_measured(marked, F.count_if("loose"))
 
     def _compare_sketches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Try all pairs in each small bucket, and report the groups that the promising ones connect."""
@@ -122,23 +190,27 @@ class ChosenPaths:
         gathered = members.groupBy("path").agg(F.expr("sort_array(collect_list(struct(id, sketch))) AS members"))
         return gathered.mapInArrow(self._compare_sketches, "cell bigint, id bigint")
 
-    def cells(self, sets: DataFrame) -> DataFrame:
+    def cells(self, sets: DataFrame, with_tokens: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Overlapping groups of sets in which the similar pairs lie, as (``cell``, ``id``). No pairs are listed.
 
-        ``sets`` has an ``id`` and the columns of :meth:`sample`. A cell is named after its smallest id. A bucket that
-        is still large at the full depth is a crowd of like sets, and becomes a cell as a whole.
+        ``sets`` has an ``id`` and the columns of :meth:`sample`. ``with_tokens`` adds the whole set's ``tokens`` to the
+        ids that have to be split deeply. A cell is named after its smallest id. A large bucket that is not loose is a
+        crowd of like sets, which splitting would only multiply, and becomes a cell as a whole.
         """
-        active = sets.select("id", "samples", F.lit(self._roots().view(np.int64)).alias("paths"))
-        small = []
-        for splits in _SPLITS_BY_LEVEL:
-            members = materialize(active.mapInArrow(partial(self._split, splits), "path bigint, id bigint"))
-            sizes = members.groupBy("path").agg(F.count("*").alias("size"), F.min("id").alias("cell")).where("size > 1")
-            members, largest = materialize_measured(salted_join(members, sizes, "path", salt_by=["id"]), F.max("size"))
+        source, small, crowds = sets.select("id", "samples"), [], []
+        active = source.withColumn("paths", F.lit(self._roots().view(np.int64)))
+        for level in count():
+            members, unfinished = self._next_level(active, level)
             small.append(members.where(f"size <= {self.bucket_size}"))
-            crowded = members.where(f"size > {self.bucket_size}")
-            if (largest or 0) <= self.bucket_size:
+            large = members.where(f"size > {self.bucket_size}")
+            if unfinished and level + 1 >= len(_SAMPLED_SPLITS):
+                marked, unfinished = self._mark_loose(large, sets)
+                crowds.append(marked.where("NOT loose").select("cell", "id"))
+                large = marked.where("loose")
+            if not unfinished:
                 break
-            paths = crowded.groupBy("id").agg(F.collect_list("path").alias("paths"))
-            active = sets.select("id", "samples").join(paths, "id")
+            if level + 1 == len(_SAMPLED_SPLITS):
+                source = materialize(with_tokens(large.select("id").distinct()))
+            active = spread(source.join(_paths_by_set(large), "id"), "id")
         searched = self._brute_force(reduce(DataFrame.union, small), sets)
-        return materialize(searched.union(crowded.select("cell", "id")).distinct())
+        return materialize(reduce(DataFrame.union, crowds, searched).distinct())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -24,6 +24,9 @@ _SET_WEIGHT = 512
 _SPREAD_BLOCKS, _SMALL_BLOCK_SETS = 16, 128
 _MATRIX_COLUMNS = 2048
 _LINKS = "id bigint, root bigint, links bigint"
+# A set's standing in a crowd, which leads its block number: any two of the core are linked, and no two loners are.
+_PLAIN, _CORE, _LONER = range(3)
+_STANDING = "int(shiftright(block, 32))"
 
 
 def _overlaps(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -66,40 +69,51 @@ def _search_tiles(placed: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of a batch's sets in each component hold each token."""
+    """How many of a batch's sets in each component hold each token, and the first of them."""
     for batch in batches:
         held = pa.table(batch.drop_columns("tokens").take(batch["tokens"].value_parent_indices()))
         held = held.append_column("token", batch["tokens"].flatten())
-        yield from held.group_by(held.column_names, use_threads=False).aggregate([([], "count_all")]).to_batches()
+        by_token = held.group_by(["component", "members", "token"], use_threads=False)
+        yield from by_token.aggregate([([], "count_all"), ("id", "min")]).to_batches()
 
 
-def _mark_cores(crowds: DataFrame, threshold: Fraction) -> DataFrame:
-    """Flag the sets within half the allowed distance of the tokens that most of their component holds.
+def _with_standing(crowds: DataFrame, threshold: Fraction) -> DataFrame:
+    """``id, component, size, copies`` of each set, with a ``standing`` that spares most comparisons.
 
-    Jaccard distance is a metric, so any two of them are linked.
+    The core lies within half the allowed distance of the tokens that most of the component holds, and Jaccard distance
+    is a metric. A loner holds more tokens alone than its part of what may differ between two linked sets.
     """
-    centres = (
-        crowds.select("component", "members", "tokens")
-        .mapInArrow(_count_votes, "component bigint, members bigint, token bigint, count_all bigint")
+    tallies = materialize(
+        crowds.select("component", "members", "id", "tokens")
+        .mapInArrow(_count_votes, "component bigint, members bigint, token bigint, count_all bigint, id_min bigint")
         .groupBy("component", "members", "token")
-        .agg(F.sum("count_all").alias("votes"))
-        .where("2 * votes > members")
-        .groupBy("component")
-        .agg(F.collect_list("token").alias("centre"))
+        .agg(F.sum("count_all").alias("votes"), F.min("id_min").alias("id"))
+        .where("votes = 1 OR 2 * votes > members")
+        .groupBy("component", F.expr("if(votes = 1, id, NULL) AS id"))
+        .agg(F.count("*").alias("alone"), F.expr("collect_list(if(votes > 1, token, NULL)) AS centre"))
     )
     above, below = ((1 + threshold) / 2).as_integer_ratio()
-    near = f"{above + below}L * size(array_intersect(tokens, centre)) >= {above}L * (size(tokens) + size(centre))"
-    joined = salted_join(crowds, centres, "component", "left", salt_by=["id"])
-    return joined.withColumn("core", F.expr(f"centre IS NOT NULL AND {near}")).drop("centre")
+    near = f"{above + below}L * size(array_intersect(tokens, centre)) >= {above}L * (size + size(centre))"
+    above, below = threshold.as_integer_ratio()
+    apart = f"{below + above} * alone > {below - above} * size"
+    columns = "id", "component", "size", "copies"
+    centres = tallies.where("id IS NULL").select("component", "centre")
+    return materialize(
+        salted_join(crowds, centres, "component", "left", salt_by=["id"])
+        .selectExpr(*columns, f"centre IS NOT NULL AND {near} AS near")
+        .join(tallies.select("id", "alone").dropna(), "id", "left")
+        .selectExpr(*columns, f"CASE WHEN near THEN {_CORE} WHEN {apart} THEN {_LONER} ELSE {_PLAIN} END AS standing")
+    )
 
 
 def _visits(located: DataFrame) -> DataFrame:
-    """For each ``id``, every ``partner`` block that it shares a cell with. Blocks travel 64 at a time, as bits."""
-    present = located.groupBy("cell", F.expr("block < 0 AS cores"), F.expr("shiftright(block, 6) AS word"))
+    """For each ``id``, every ``partner`` block in its cells that it must meet. Blocks travel 64 at a time, as bits."""
+    present = located.groupBy("cell", F.expr(f"{_STANDING} AS standing"), F.expr("shiftright(block, 6) AS word"))
     present = present.agg(F.expr("bit_or(shiftleft(1L, int(block & 63))) AS bits"))
-    seeking = located.withColumn("cores", F.expr("explode(array_distinct(array(false, block > 0)))"))
+    sought = f"filter(array({_PLAIN}, {_CORE}, {_LONER}), other -> other = {_PLAIN} OR other != {_STANDING})"
+    seeking = located.withColumn("standing", F.expr(f"explode({sought})"))
     return (
-        salted_join(seeking, present, ["cell", "cores"], salt_by=["id"])
+        salted_join(seeking, present, ["cell", "standing"], salt_by=["id"])
         .groupBy("id", "word")
         .agg(F.bit_or("bits").alias("bits"))
         .selectExpr("*", "explode(filter(sequence(0, 63), bit -> getbit(bits, bit) = 1)) AS bit")
@@ -107,26 +121,28 @@ def _visits(located: DataFrame) -> DataFrame:
     )
 
 
-def _crowd_links(crowds: DataFrame, cells: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links in the components that take several blocks. Cores have the negative blocks, which never meet each other."""
-    block = F.expr("if(core, -1, 1) * (1 + pmod(xxhash64(id), blocks))").alias("block")
-    crowds = materialize(_mark_cores(crowds, threshold).select("id", "component", "copies", "tokens", block))
-    core = crowds.where("block < 0").drop("tokens")
+def _crowd_links(crowds: DataFrame, cells: DataFrame, threshold: Fraction, block_tokens: int) -> DataFrame:
+    """Links in the components that take several blocks. The sets of each standing have blocks of their own."""
+    planned = plan_blocks(_with_standing(crowds, threshold), block_tokens, ("component", "standing"))
+    block = "shiftleft(bigint(standing), 32) + pmod(xxhash64(id), blocks) AS block"
+    placed = materialize(planned.selectExpr("id", "component", "copies", block))
+    core = placed.where(f"{_STANDING} = {_CORE}")
     totals = core.groupBy("component").agg(F.min("id").alias("root"), F.sum("copies").alias("total"))
     inner = salted_join(core, totals, "component", salt_by=["id"]).selectExpr("id", "root", "total - copies AS links")
-    visits = _visits(materialize(cells.join(crowds.select("id", "block"), "id")))
-    return materialize(_search_tiles(crowds.join(visits, "id"), threshold)).union(materialize(inner))
+    visits = _visits(materialize(cells.join(placed.select("id", "block"), "id"))).join(placed, "id")
+    compared = _search_tiles(crowds.select("id", "tokens").join(visits, "id"), threshold)
+    return materialize(compared.union(inner))
 
 
-def plan_blocks(sets: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
-    """To each ``id`` with its ``size`` and ``component``, add the component's ``members`` and number of ``blocks``."""
+def plan_blocks(sets: DataFrame, block_tokens: int = BLOCK_TOKENS, group: Sequence[str] = ("component",)) -> DataFrame:
+    """To each ``id`` with its ``size``, add the number of ``members`` and of ``blocks`` of its ``group``."""
     for_memory = f"ceil(sum(size + {_SET_WEIGHT}) / {block_tokens})"
     for_spread = f"least({_SPREAD_BLOCKS}, ceil(count(*) / {_SMALL_BLOCK_SETS}))"
     extents = F.count("*").alias("members"), F.expr(f"greatest({for_memory}, {for_spread}) AS blocks")
-    return salted_join(sets, sets.groupBy("component").agg(*extents), "component", salt_by=["id"])
+    return salted_join(sets, sets.groupBy(*group).agg(*extents), group, salt_by=["id"])
 
 
-def count_links(sets: DataFrame, cells: DataFrame, threshold: float) -> DataFrame:
+def count_links(sets: DataFrame, cells: DataFrame, threshold: float, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Find every pair of sets that shares a cell and reaches ``threshold``, and count it once on either side.
 
     ``sets`` has the columns of :func:`plan_blocks`, where a component is all that cells connect, and each set's
@@ -134,10 +150,10 @@ def count_links(sets: DataFrame, cells: DataFrame, threshold: float) -> DataFram
     up to the copies of all its partners, and the edges from ``id`` to ``root`` connect the same sets as the links do.
 
     A component of one block is searched in one piece. In a larger one, a set only travels to the blocks that it shares
-    a cell with, and the tight core is counted without any comparison.
+    a cell with, and neither the tight core nor the sets with much text of their own are compared among themselves.
     """
     exact = Fraction(threshold).limit_denominator(10_000)
     sets, any_crowd = materialize_measured(sets, F.count_if(F.col("blocks") > 1))
     whole = sets.where("blocks = 1").selectExpr("id", "component", "copies", "tokens", "0 AS block", "0 AS partner")
     links = materialize(_search_tiles(whole, exact))
-    return links.union(_crowd_links(sets.where("blocks > 1"), cells, exact)) if any_crowd else links
+    return links.union(_crowd_links(sets.where("blocks > 1"), cells, exact, block_tokens)) if any_crowd else links

@@ -18,8 +18,6 @@ from stockpot.operators.components import connected_components
 from stockpot.operators.partitioning import salted_join
 from stockpot.storage import Store, materialize, temporary_tables
 
-_PLANNED = ("id", "component", "copies", "members", "blocks")
-
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """The sorted, distinct hashes of each text's shingles."""
@@ -43,7 +41,7 @@ def _sample_sets(batch: pa.RecordBatch, shingle_words: int, search: ChosenPaths)
 
 def _list_tokens(batch: pa.RecordBatch, shingle_words: int) -> dict:
     tokens = pa.array(_shingle_sets(batch["text"], shingle_words), pa.list_(pa.int64()))
-    return {name: batch[name] for name in _PLANNED} | {"tokens": tokens}
+    return {name: batch[name] for name in batch.schema.names if name != "text"} | {"tokens": tokens}
 
 
 def _first_of_equal_sets(docs: DataFrame, search: ChosenPaths, shingle_words: int) -> DataFrame:
@@ -57,8 +55,8 @@ def _first_of_equal_sets(docs: DataFrame, search: ChosenPaths, shingle_words: in
 
 def _with_tokens(candidates: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
     """The candidates are narrow but grow with the corpus, so each partition hashes its own and no text is sorted."""
-    texts = docs.withColumnRenamed("doc_id", "id").join(candidates.select(*_PLANNED).hint("shuffle_hash"), "id")
-    schema = ", ".join([*(f"{name} bigint" for name in _PLANNED), "tokens array<bigint>"])
+    texts = docs.withColumnRenamed("doc_id", "id").join(candidates.hint("shuffle_hash"), "id")
+    schema = f"{texts.drop('text').schema.toDDL()}, tokens array<bigint>"
     return map_texts(texts, partial(_list_tokens, shingle_words=shingle_words), schema)
 
 
@@ -73,10 +71,11 @@ def _classes(links: DataFrame) -> DataFrame:
 def _join(docs: DataFrame, search: ChosenPaths, shingle_words: int, block_tokens: int) -> DataFrame:
     sets = _first_of_equal_sets(docs, search, shingle_words)
     distinct = sets.where("doc_id = id")
-    cells = search.cells(distinct.select("id", "samples", "sketch"))
+    with_tokens = partial(_with_tokens, docs=docs, shingle_words=shingle_words)
+    cells = search.cells(distinct.select("id", "samples", "sketch"), with_tokens)
     candidates = materialize(connected_components(cells).join(distinct.select("id", "size", "copies"), "id"))
-    whole_sets = _with_tokens(plan_blocks(candidates, block_tokens), docs, shingle_words)
-    classes = _classes(count_links(whole_sets, cells, search.threshold))
+    whole_sets = with_tokens(plan_blocks(candidates, block_tokens))
+    classes = _classes(count_links(whole_sets, cells, search.threshold, block_tokens))
     linked = salted_join(sets.select("doc_id", "id", "copies"), classes, "id", "left", salt_by=["doc_id"])
     return (
         docs.join(linked, "doc_id", "left")
@@ -100,7 +99,8 @@ def near_duplicates(
     Returns per document: ``doc_id``, ``class_id`` (the smallest id that a chain of links leads to), ``n_links`` (the
     other documents that it is linked with, copies included) and ``kept`` (whether it is the first of its class).
     A text shorter than a shingle is its own single shingle. A null, empty or blank text has none and is linked with
-    nothing. Rows count as in ``unique_documents``; other columns are ignored; an empty table gives no rows.
+    nothing, and a very long one is compared whole. Rows count as in ``unique_documents``; other columns are ignored; an
+    empty table gives no rows.
     """
     if shingle_words < 1:
         raise ValueError("A shingle must hold a word")

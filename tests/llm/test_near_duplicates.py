@@ -45,19 +45,41 @@ def test_crowds_chains_and_copies_equal_brute_force(spark, as_if_large, percent)
     assert_same_rows(found, plain.near_duplicates(texts, percent))
 
 
-def test_a_tight_crowd_is_counted_without_comparing_its_members(spark, as_if_large, monkeypatch):
-    compared, search_tiles = [], link_counts._search_tiles
+@pytest.fixture
+def compared(monkeypatch):
+    """How many whole sets are sent to each search of tiles."""
+    counts, search_tiles = [], link_counts._search_tiles
 
     def counting(placed, threshold):
-        compared.append(placed.count())
+        counts.append(placed.count())
         return search_tiles(placed, threshold)
 
     monkeypatch.setattr(link_counts, "_search_tiles", counting)
+    return counts
+
+
+def test_a_tight_crowd_is_counted_without_comparing_its_members(spark, as_if_large, compared):
     texts = numbered([*prose(1, 60), str(number)] for number in range(5000))
     found = near_duplicates(documents(spark, texts)).select("class_id", "n_links").distinct().collect()
     assert (found, sum(compared)) == ([(0, 4999)], 0)
 
 
+def test_texts_that_only_share_a_header_are_split_apart_and_pairs_among_them_are_found(spark, compiled, compared):
+    # Of 180 shingles all texts share 116, and the two of a pair 160, which is exactly the threshold.
+    bodies = [[*prose(0, 120), *(f"{pair}.{place}" for place in range(44))] for pair in range(750)]
+    texts = numbered([*bodies[n // 2], *(f"{n}:{place}" for place in range(20))] for n in range(1500))
+    found = near_duplicates(documents(spark, texts)).select("doc_id", "class_id", "n_links").collect()
+    assert sorted(found) == [(doc_id, doc_id // 2 * 2, 1) for doc_id in texts]
+    assert sum(compared) < 1.2 * len(texts)
+
+
+def test_a_crowd_just_below_the_threshold_only_meets_the_few_sets_that_might_have_links(spark, compared):
+    crowd = [prose(0, 150) + prose(seed, 30) for seed in range(1, 1000)]
+    found = near_duplicates(documents(spark, numbered([*crowd, edited(crowd[5], 170)])))
+    assert sorted(found.where("n_links > 0").collect()) == [(5, 5, 1, True), (999, 5, 1, False)]
+    assert sum(compared) < 1100
+
+
 def test_odd_rows(spark):
     assert_same_rows(near_duplicates(odd_documents(spark)), plain.near_duplicates(ODD_TEXTS))
 
