@@ -48,9 +48,13 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = operat
     return let(let(values, scan_blocks), join_blocks)
 
 
-def with_fields(rows: DataFrame, result: Column) -> DataFrame:
-    """``rows`` with each field of the struct ``result`` as a column. ``result`` is computed once, even if filtered."""
-    both = rows.select(F.struct("*").alias("row"), F.explode(F.array(result)).alias("result"))
+def with_fields(rows: DataFrame, result: Column, kept: Column | None = None) -> DataFrame:
+    """The fields of the struct ``kept``, by default all of ``rows``, and those of the struct ``result``, as columns.
+
+    ``result`` is computed once, even if filtered.
+    """
+    row = F.struct("*") if kept is None else kept
+    both = rows.select(row.alias("row"), F.explode(F.array(result)).alias("result"))
     replaced = both.schema["result"].dataType.names
-    others = [F.col("row")[name].alias(name) for name in rows.drop(*replaced).columns]
+    others = [F.col("row")[name].alias(name) for name in both.select("row.*").drop(*replaced).columns]
     return both.select(*others, "result.*")

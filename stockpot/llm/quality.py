@@ -6,7 +6,7 @@ import string
 import sys
 import unicodedata
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +18,17 @@ from stockpot.functions.arrays import from_matrix
 from stockpot.llm.corpus import WHITE_SPACE, whole_text
 from stockpot.llm.expressions import constant, let, with_fields
 from stockpot.llm.words import Words, hash_pairs, map_texts, text_udf
-from stockpot.operators.bounded import collect_bounded
 from stockpot.operators.ordering import first_per_group
+from stockpot.operators.partitioning import salted_join
 from stockpot.session import ship_package
-from stockpot.storage import materialize
+from stockpot.storage import materialize, materialize_counted
 
 CHARACTER_CLASSES = ("space", "markup", "exclamation", "upper", "letter", "digit", "punctuation", "symbol", "other")
 _LISTED_CHARACTERS = {"space": WHITE_SPACE, "markup": "#*$%&|<>", "exclamation": "!"}
 _CATEGORIES = {"Lu": "upper", "L": "letter", "M": "letter", "N": "digit", "P": "punctuation", "S": "symbol"}
 
-# More than ISO 639-3 lists. It bounds the references, which every task gets.
-MAX_LANGUAGES = 10_000
+# The references of up to this many languages, more than ISO 639-3 lists, are broadcast. More are joined by a shuffle.
+MAX_BROADCAST_LANGUAGES = 10_000
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _HISTOGRAMS = "chars array<bigint>, words array<bigint>"
@@ -55,15 +55,26 @@ class Rules:
 
 @dataclass(frozen=True)
 class References:
-    """Per language, its ``common_words`` and the usual shares of these and of the character classes.
+    """A stored ``table`` with a row for each of its ``languages``.
 
-    The common word ``""`` stands for bare punctuation, and the last of the ``word_shares`` for all other words. The
-    language ``""`` holds the character shares of the whole corpus.
+    A complete one has ``lang``, its ``common_words``, their usual ``word_shares`` and the ``char_shares`` of the
+    character classes. The common word ``""`` stands for bare punctuation, and the last of the word shares for all other
+    words. The language ``""`` holds the character shares of the whole corpus.
     """
 
-    common_words: dict[str, list[str]]
-    word_shares: dict[str, list[float]]
-    char_shares: dict[str, list[float]]
+    table: DataFrame
+    languages: int
+
+    def attach(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Give each row the reference of its ``lang``. Without character shares of its own it gets those of all."""
+        if self.languages <= MAX_BROADCAST_LANGUAGES:
+            joined = rows.join(F.broadcast(self.table), "lang", "left")
+        else:
+            joined = salted_join(rows, self.table, "lang", "left", salt_by=[salt])
+        if "char_shares" not in self.table.columns:
+            return joined
+        pooled = self.table.where(F.col("lang") == _ANY_LANGUAGE).agg(F.first("char_shares")).first()[0]
+        return joined.withColumn("char_shares", F.coalesce("char_shares", constant(pooled, "array<double>")))
 
 
 @cache
@@ -86,10 +97,11 @@ def _plain_words(words: Words) -> pa.Array:
     return pc.utf8_lower(pc.ascii_trim(words.flat, string.punctuation))
 
 
-def _histograms(texts: pa.Array, languages: pa.Array, common_words: dict[str, list[str]]) -> dict:
+def _histograms(texts: pa.Array, languages: pa.Array, common_words: pa.Array) -> dict:
     """Each text's counts of character classes, and of its language's common words followed by all other words."""
     words, languages = Words.split(texts), languages.to_pylist()
-    listed = {language: pa.array(common_words.get(language, []), pa.string()) for language in set(languages)}
+    rows = {language: row for row, language in enumerate(languages)}
+    listed = {language: pa.array(common_words[row].as_py() or [], pa.string()) for language, row in rows.items()}
     known = pa.concat_arrays(listed.values()).unique()
     found = np.asarray(pc.index_in(_plain_words(words), known).fill_null(-1))
     bins = {name: np.append(pc.index_in(known, own).fill_null(len(own)), len(own)) for name, own in listed.items()}
@@ -117,7 +129,7 @@ def _repeated_words(words: Words) -> np.ndarray:
     return np.bincount(owner[covered], minlength=len(words.counts))
 
 
-def _measure(texts: pa.Array, languages: pa.Array, common_words: dict[str, list[str]]) -> dict:
+def _measure(texts: pa.Array, languages: pa.Array, common_words: pa.Array) -> dict:
     words, histograms = Words.split(texts), _histograms(texts, languages, common_words)
     chars = dict(zip(CHARACTER_CLASSES, np.asarray(histograms["chars"].values).reshape(len(texts), -1).T))
     return {
@@ -142,8 +154,8 @@ def _document_frequencies(batch: pa.RecordBatch) -> dict:
     return {"lang": languages.dictionary.take(keys >> 32), "word": word, "documents": counts}
 
 
-def _language() -> Column:
-    return F.coalesce("lang", F.lit(_ANY_LANGUAGE))
+def _text_and_language() -> list[Column]:
+    return [whole_text().alias("text"), F.coalesce("lang", F.lit(_ANY_LANGUAGE)).alias("lang")]
 
 
 def _total(counts: Column) -> Column:
@@ -164,30 +176,21 @@ def jensen_shannon_distance(one: Column, other: Column) -> Column:
     return F.sqrt(F.abs(_total(terms)))
 
 
-def _common_words(texts: DataFrame, count: int, min_documents: int) -> dict[str, list[str]]:
+def _common_words(texts: DataFrame, count: int, min_documents: int) -> References:
     counted = map_texts(texts, _document_frequencies, "lang string, word string, documents bigint")
     totals = counted.groupBy("lang", "word").agg(F.sum("documents").alias("documents"))
     frequent = totals.where(f"documents >= {min_documents} AND word != '' AND lang != '{_ANY_LANGUAGE}'")
     top = first_per_group(frequent, ["lang"], [F.desc("documents"), "word"], count)
-    listed = F.expr("array_append(sort_array(collect_list(struct(place, word))).word, '')")
-    return _by_language(top.groupBy("lang").agg(listed))
-
-
-def _by_language(rows: DataFrame) -> dict[str, list]:
-    return dict(zip(*collect_bounded(rows, MAX_LANGUAGES, "The list of languages").to_pydict().values()))
+    listed = F.expr("array_append(sort_array(collect_list(struct(place, word))).word, '') AS common_words")
+    return References(*materialize_counted(top.groupBy("lang").agg(listed)))
 
 
-def _usual_shares(profiles: DataFrame, histogram: str, summary: str, min_documents: int) -> dict[str, list[float]]:
+def _usual_shares(profiles: DataFrame, unit: str, summary: str, min_documents: int) -> DataFrame:
     """The ``summary`` of each bin's share. Shares are whole ten-thousandths, so summaries are exact and small."""
-    shares = profiles.select("lang", F.posexplode(_shares(F.col(histogram))).alias("bin", "share"))
+    shares = profiles.select("lang", F.posexplode(_shares(F.col(f"{unit}s"))).alias("bin", "share"))
     usual = F.expr(f"{summary}(int(share * 10000 + 0.5)) / 10000 AS share")
     bins = shares.groupBy("lang", "bin").agg(usual, F.count("*").alias("n")).where(f"n >= {min_documents}")
-    return _by_language(bins.groupBy("lang").agg(F.expr("sort_array(collect_list(struct(bin, share))).share")))
-
-
-def _reference(shares: dict[str, list[float]], language: Column) -> Column:
-    table = constant(shares, "map<string, array<double>>")
-    return F.coalesce(table[language], table[_ANY_LANGUAGE])
+    return bins.groupBy("lang").agg(F.expr(f"sort_array(collect_list(struct(bin, share))).share AS {unit}_shares"))
 
 
 def fit_references(
@@ -199,24 +202,26 @@ def fit_references(
     near the language's median, with equal histograms counted once, so neither junk nor a crowd of copies bends them.
     A language with fewer than ``min_documents`` such documents gets no reference of its own.
     """
-    texts = docs.select(whole_text().alias("text"), _language().alias("lang"))
+    texts = docs.select(*_text_and_language())
     words = _common_words(texts, common_words, min_documents)
-    histograms = text_udf(partial(_histograms, common_words=words), _HISTOGRAMS)("text", "lang")
-    profiles = with_fields(texts, histograms).where(_total(F.col("words")) >= rules.min_histogram_words)
-    own_and_pooled = F.explode(F.array_distinct(F.array("lang", F.lit(_ANY_LANGUAGE))))
-    profiles = materialize(profiles.drop("text").distinct()).withColumn("lang", own_and_pooled)
-    median = _reference(_usual_shares(profiles, "chars", "median", min_documents), F.col("lang"))
-    typical = profiles.where(jensen_shannon_distance(F.col("chars"), median) <= rules.max_char_distance / 2)
-    word_shares = _usual_shares(typical.where(F.col("lang").isin(list(words))), "words", "avg", min_documents)
-    return References(words, word_shares, _usual_shares(typical, "chars", "avg", min_documents))
+    histograms = text_udf(_histograms, _HISTOGRAMS)("text", "lang", "common_words")
+    profiles = with_fields(words.attach(texts, "text"), histograms, F.struct("lang"))
+    profiles = materialize(profiles.where(_total(F.col("words")) >= rules.min_histogram_words).distinct())
+    profiles = profiles.withColumn("lang", F.explode(F.array_distinct(F.array("lang", F.lit(_ANY_LANGUAGE)))))
+    medians = References(*materialize_counted(_usual_shares(profiles, "char", "median", min_documents)))
+    distance = jensen_shannon_distance(F.col("chars"), F.col("char_shares"))
+    typical = medians.attach(profiles, "chars").where(distance <= rules.max_char_distance / 2)
+    word_shares = words.table.join(_usual_shares(typical, "word", "avg", min_documents), "lang", "left")
+    table = word_shares.join(_usual_shares(typical, "char", "avg", min_documents), "lang", "full")
+    return References(*materialize_counted(table))
 
 
-def _distance(counts: Column, shares: dict[str, list[float]], least: int) -> Column:
-    """From the reference of the row's language, if there are at ``least`` so many observations."""
-    return F.when(_total(counts) >= least, jensen_shannon_distance(counts, _reference(shares, _language())))
+def _distance(counts: Column, shares: str, least: int) -> Column:
+    """From the named shares of the row's reference, if there are at ``least`` so many observations."""
+    return F.when(_total(counts) >= least, jensen_shannon_distance(counts, F.col(shares)))
 
 
-def _verdict(measured: Column, references: References, rules: Rules) -> Column:
+def _verdict(measured: Column, rules: Rules) -> Column:
     repetitive = 100 * measured["n_repeat_words"] > rules.max_repeat_percent * measured["n_words"]
     base_failed = (measured["n_words"] < rules.min_words) | repetitive
 
@@ -235,8 +240,8 @@ def _verdict(measured: Column, references: References, rules: Rules) -> Column:
             words.alias("word_distance"),
         )
 
-    char_distance = _distance(measured["chars"], references.char_shares, rules.min_chars)
-    word_distance = _distance(measured["words"], references.word_shares, rules.min_histogram_words)
+    char_distance = _distance(measured["chars"], "char_shares", rules.min_chars)
+    word_distance = _distance(measured["words"], "word_shares", rules.min_histogram_words)
     return let(F.array(char_distance, word_distance), decide)
 
 
@@ -250,11 +255,12 @@ def judge_quality(docs: DataFrame, references: References | None = None, rules:
 
     A distance is null, and rejects nothing, if the text is too short for it or there is no reference. A null or rare
     language is judged by its characters alone, against the whole corpus. A null or empty text has no words and fails.
-    Every row is judged, repeated ones too, and keeps its other columns. An empty table stays empty.
+    A very long text is measured whole. Every row is judged, repeated ones too, and keeps its other columns. An empty
+    table stays empty.
     """
     ship_package(docs.sparkSession)
     references = references or fit_references(docs, rules)
+    rows = references.attach(docs.select(*_text_and_language(), F.struct("*").alias("row")), "text")
     fields = ", ".join([*(f"{name} bigint" for name in _COUNTS), _HISTOGRAMS])
-    measure = text_udf(partial(_measure, common_words=references.common_words), fields)
-    measured = measure(whole_text(), _language())
-    return with_fields(docs, let(measured, lambda counts: _verdict(counts, references, rules)))
+    measured = text_udf(_measure, fields)("text", "lang", "common_words")
+    return with_fields(rows, let(measured, lambda counts: _verdict(counts, rules)), F.col("row"))

@@ -3,8 +3,13 @@
 import hashlib
 import math
 import re
+import string
+import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations
+from statistics import fmean, median
+
+import xxhash
 
 from tests.plain import token_ids
 
@@ -44,6 +49,65 @@ def jensen_shannon(one, other):
     return abs(entropy((p + q) / 2 for p, q in zip(one, other)) - (entropy(one) + entropy(other)) / 2) ** 0.5
 
 
+def character_histogram(text):
+    def kind(character):
+        category = unicodedata.category(character)
+        listed = [character in characters for characters in (" \t\n\x0b\x0c\r", "#*$%&|<>", "!")]
+        return [*listed, category == "Lu", *(category[0] in major for major in ("LM", *"NPS")), True].index(True)
+
+    counts = [0] * 9
+    for character, count in Counter(text).items():
+        counts[kind(character)] += count
+    return tuple(counts)
+
+
+def quality_verdicts(docs):
+    """``docs`` are rows with an id, a text and a language, and enough of them for a pooled reference."""
+    bare = {doc["doc_id"]: [word.strip(string.punctuation).lower() for word in words(doc["text"])] for doc in docs}
+    holders = Counter((doc["lang"], word) for doc in docs for word in set(bare[doc["doc_id"]]) - {""})
+    frequent = sorted((-count, word, lang) for (lang, word), count in holders.items() if count >= 10)
+
+    def profile(doc):
+        own, common = bare[doc["doc_id"]], [word for _, word, lang in frequent if lang == doc["lang"]][:32]
+        counts = [own.count(word) for word in (*common, "")] if common else []
+        return doc["lang"], character_histogram(doc["text"]), (*counts, len(own) - sum(counts))
+
+    def usual(histograms, summary):
+        shares = [[int(count / sum(counts) * 10000 + 0.5) for count in counts] for counts in histograms]
+        return [summary(column) for column in zip(*shares)] if len(shares) >= 10 and len(shares[0]) > 1 else None
+
+    profiles, references = [profile(doc) for doc in docs], {}
+    for lang in {"", *(doc["lang"] for doc in docs)}:
+        own = {one for one in profiles if lang in ("", one[0]) and sum(one[2]) >= 30}
+        middle = usual([one[1] for one in own], median)
+        typical = [one for one in own if middle and jensen_shannon(one[1], middle) <= 0.125]
+        references[lang] = [usual([one[part] for one in typical], fmean) for part in (1, 2)]
+    for doc, (lang, *histograms) in zip(docs, profiles):
+        shares = references[lang][0] or references[""][0], references[lang][1]
+        row = {"doc_id": doc["doc_id"], "kept": not base_counts(doc["text"])["base_failed"]}
+        for name, counts, reference, least, limit in zip(("char", "word"), histograms, shares, (40, 30), (0.25, 0.3)):
+            distance = jensen_shannon(counts, reference) if reference and sum(counts) >= least else None
+            row[f"{name}_distance"] = distance
+            row["kept"] &= not distance or distance**2 <= limit**2 + 0.25 * len(counts) / sum(histograms[1])
+        yield row
+
+
+def feistel_order(count, key):
+    """Where each number below ``count`` goes. Spark hashes values in turn, each with the hash so far as its seed."""
+    height = math.ceil(math.sqrt(count))
+    width = math.ceil(count / height)
+
+    def walk(cell):
+        for step in range(1, 9):
+            (row, column), draw = divmod(cell, width), 42
+            for value, size in ((key, 8), (step, 4), (column, 8)):
+                draw = xxhash.xxh64_intdigest(value.to_bytes(size, "little"), draw)
+            cell = column * height + (row + draw - (draw >> 63 << 64)) % height
+        return cell if cell < count else walk(cell)
+
+    return [walk(number) for number in range(count)]
+
+
 def exact_duplicates(texts):
     groups = defaultdict(list)
     for doc_id, text in texts.items():

@@ -3,11 +3,11 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from stockpot.llm import queries
+from stockpot.llm import quality, queries
 from stockpot.llm.quality import fit_references, jensen_shannon_distance, judge_quality
 from tests.llm import plain
 from tests.llm.corpora import documents, odd_documents, prose, texts_of
-from tests.support import by, rows_of
+from tests.support import assert_same_rows, by, rows_of
 
 CLEAN = {seed: " ".join(prose(seed, 200)) for seed in range(40)}
 # Deliberately corrupted texts, made up for the test. Only their histograms give them away.
@@ -40,6 +40,15 @@ def test_counts_are_exact_and_verdicts_agree_with_the_labels(spark, data, compil
     assert fmean(row["kept"] for good, row in judged if not good and not row["base_failed"]) < 0.1
 
 
+@pytest.mark.parametrize("broadcast_languages", [10, 0])
+def test_distances_and_verdicts_equal_brute_force_for_any_number_of_languages(
+    spark, tiny, as_if_large, monkeypatch, broadcast_languages
+):
+    monkeypatch.setattr(quality, "MAX_BROADCAST_LANGUAGES", broadcast_languages)
+    judged = queries.quality_verdicts(spark, tiny.dir).select("doc_id", "kept", "char_distance", "word_distance")
+    assert_same_rows(judged, plain.quality_verdicts(tiny.rows("documents")))
+
+
 def test_a_crowd_of_junk_copies_does_not_become_the_reference(spark):
     copies = dict.fromkeys(range(200, 300), JUNK[100])
     judged = judge_quality(documents(spark, CLEAN | JUNK | copies))
@@ -48,7 +57,7 @@ def test_a_crowd_of_junk_copies_does_not_become_the_reference(spark):
 
 def test_short_texts_and_unknown_languages_are_judged_by_their_characters_alone(spark):
     references = fit_references(documents(spark, CLEAN))
-    assert references.common_words["en"][:5] == ["and", "in", "of", "the", "to"]
+    assert references.table.where("lang = 'en'").first().common_words[:5] == ["and", "in", "of", "the", "to"]
     short = judge_quality(documents(spark, {1: " ".join(JUNK[103].split()[:20])}), references).first()
     assert short.kept and short.word_distance is None
     foreign = judge_quality(documents(spark, JUNK).withColumn("lang", F.lit("fi")), references)
