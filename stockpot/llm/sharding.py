@@ -15,7 +15,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", seed: int =
     Rows are numbered in the order of ``key``, and a Feistel permutation turns each number into a position. Positions
     are dealt to the shards in turn, so their row counts differ by one at most, and copies of a text scatter like any
     other rows. The result depends on the rows and the seed alone. Rows with a null or repeated key are ordered by a
-    hash of their content and get slots of their own. Other columns pass through; an empty table stays empty.
+    hash of their content and get slots of their own. Other columns pass through, so a null, empty or very long text
+    counts like any other. An empty table stays empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

@@ -30,6 +30,7 @@ from stockpot.storage import Store, materialize, qualified, temporary_tables, wr
 _CHUNK_TOKENS = 2**12
 # Shards are written in this many jobs, so that only a part of the ids lies in shuffle files at any time.
 _WAVES = 3
+_SHARD_NAME = "shard-%07d.bin"
 _INDEX_SCHEMA = "slot bigint, sequence bigint, ids_crc32 bigint"
 
 
@@ -61,7 +62,7 @@ class Layout:
 
 
 def _shard_path(folder: str, shard: int) -> str:
-    return f"{folder}/shard-{shard:07d}.bin"
+    return f"{folder}/{_SHARD_NAME % shard}"
 
 
 def _token_stream(docs: DataFrame, tokenizer_path: str, end_id: int, dtype: str) -> tuple[DataFrame, int]:
@@ -156,9 +157,9 @@ def write_token_shards(
     not depend on how the input is partitioned.
 
     The files are saved as ``token_shards`` in the store at ``output_dir``, which PyArrow must be able to reach. The
-    index has a row per slot: ``sequence``, ``shard``, ``byte_offset``, ``n_tokens`` (without padding) and the
-    ``ids_crc32`` of the record. A null or empty text gives just ``end_id``, a long one spans sequences, and an empty
-    table gives no files. Rows count as in ``unique_documents``; other columns are ignored.
+    index has a row per slot: ``sequence``, ``shard``, ``byte_offset``, ``n_tokens`` (without padding), the record's
+    ``ids_crc32`` and the ``path`` of its file. A null or empty text gives just ``end_id``, a long one spans sequences,
+    and an empty table gives no files. Rows count as in ``unique_documents``; other columns are ignored.
     """
     if min(sequence_length, shard_sequences) < 1:
         raise ValueError("Sequences and shards must not be empty")
@@ -174,7 +175,8 @@ def write_token_shards(
         waves = (range(first, first + at_once) for first in range(0, max(1, layout.shards), at_once))
         indexes = [_write_wave(fragments, wave, folder, layout) for wave in waves]
     write_bytes(spark, f"{folder}/_SUCCESS", b"")
-    return reduce(DataFrame.union, indexes)
+    path = F.concat(F.lit(f"{folder}/"), F.format_string(_SHARD_NAME, "shard"))
+    return reduce(DataFrame.union, indexes).withColumn("path", path)
 
 
 def read_token_shards(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:

@@ -3,12 +3,15 @@ from itertools import product
 from stockpot.llm import exact_dedup, queries, sql
 from stockpot.llm.exact_dedup import exact_duplicates
 from tests.llm import plain
-from tests.llm.corpora import ODD_TEXTS, documents, odd_documents, sql_rows
-from tests.support import assert_same_rows
+from tests.llm.corpora import ODD_TEXTS, documents, odd_documents, sql_rows, texts_of
+from tests.support import assert_same_rows, rows_of
 
 
-def test_the_query_equals_its_sql(spark, data, compiled):
-    assert_same_rows(queries.exact_duplicate_groups(spark, data.dir), sql_rows(data, sql.EXACT_DUPLICATE_GROUPS))
+def test_the_query_equals_its_sql_and_brute_force(spark, data, compiled):
+    rows, texts = rows_of(queries.exact_duplicate_groups(spark, data.dir)), texts_of(data)
+    assert_same_rows(rows, sql_rows(data, sql.EXACT_DUPLICATE_GROUPS))
+    digests = {doc_id: {"text_sha256": plain.sha256("".join(plain.words(text)))} for doc_id, text in texts.items()}
+    assert_same_rows(rows, (row | digests[row["doc_id"]] for row in plain.exact_duplicates(texts)))
 
 
 def test_the_longest_text_stays_and_ties_go_to_the_smallest_id(spark):

@@ -3,7 +3,7 @@ import numpy as np
 import corpus_pipeline
 from stockpot.storage import Store, materialize
 from tests.llm import plain
-from tests.llm.corpora import documents, edited, odd_documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents, edited, odd_documents, prose
 from tests.support import by, rows_of
 
 
@@ -31,14 +31,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, output, co
 
 
 def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark):
-    docs = materialize(odd_documents(spark).where("doc_id IS NULL OR doc_id NOT IN (9, 10, 11)"))
+    docs = materialize(odd_documents(spark))
     before, counts = rows_of(docs), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         rows = rows_of(stage(spark, docs, ""))
         assert all(row in before for row in rows)
         counts[name] = len(rows)
-    assert counts == {"quality": 3, "exact_dedup": 8, "near_dedup": 11, "pii": 16}
-    assert corpus_pipeline.pack_sequences(spark, docs, "").count() == 13
+    assert counts == {"quality": 5, "exact_dedup": 11, "near_dedup": 13, "pii": 19}
+    pieces = sum(len(plain.pieces(text, 1024, 2)) for text in ODD_TEXTS.values())
+    assert corpus_pipeline.pack_sequences(spark, docs, "").count() == pieces
 
 
 def test_an_empty_table_passes_through(spark, tmp_path):

@@ -9,7 +9,7 @@ from stockpot.llm.recompression import window_anchors
 from stockpot.llm.substring_dedup import remove_repeated_passages
 from stockpot.llm.words import mix
 from tests.llm import plain
-from tests.llm.corpora import ODD_TEXTS, documents, odd_documents, prose, sql_rows
+from tests.llm.corpora import ODD_TEXTS, documents, odd_documents, prose, sql_rows, texts_of
 from tests.support import assert_same_rows, by, rows_of
 
 SYMBOLS = strategies.lists(strategies.integers(0, 2), max_size=40)
@@ -78,3 +78,8 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: "short", 3: "short"}])
 def test_a_corpus_without_windows_stays_as_it_is(spark, texts):
     assert_equals_brute_force(remove_repeated_passages(documents(spark, texts)), texts)
+
+
+def test_the_digests_of_the_query_equal_brute_force(spark, tiny, compiled):
+    digests = dict(queries.repeated_passage_removals(spark, tiny.dir).select("doc_id", "kept_sha256").collect())
+    assert digests == {key: plain.sha256(" ".join(kept)) for key, kept in plain.kept_words(texts_of(tiny)).items()}

@@ -6,6 +6,7 @@ import numpy as np
 from stockpot.llm import queries
 from stockpot.llm.token_shards import read_token_shards, write_token_shards
 from stockpot.storage import Store, session_settings
+from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, documents, odd_documents, texts_of
 from tests.plain import token_ids
 from tests.support import assert_same_rows, rows_of
@@ -16,7 +17,7 @@ def assert_round_trip(index, folder, texts, end_id=50256):
     assert [row["slot"] for row in index] == list(range(len(stored)))
     assert [row["ids_crc32"] for row in index] == [zlib.crc32(ids) for ids in stored]
     in_order = sorted(index, key=lambda row: row["sequence"])
-    assert in_order != index
+    assert in_order != index and [row["slot"] for row in in_order] == plain.feistel_order(len(index), 42)
     joined = np.concatenate([stored[row["slot"]][: row["n_tokens"]] for row in in_order]).tolist()
     assert joined == [token for doc_id in sorted(texts) for token in (*token_ids(texts[doc_id] or ""), end_id)]
     assert (stored[in_order[-1]["slot"]][in_order[-1]["n_tokens"] :] == end_id).all()
@@ -35,6 +36,7 @@ def test_any_slot_is_one_seek_away(spark, output):
     files = sorted(Path(folder).glob("*.bin"))
     assert {file.stat().st_size for file in files[:-1]} == {50 * 333 * 2}
     for row in index[::37]:
+        assert row["path"] == f"file:{files[row['shard']]}"
         assert (np.fromfile(files[row["shard"]], "<u2", 333, offset=row["byte_offset"]) == stored[row["slot"]]).all()
     for slot in (1, 50, 149, len(stored) - 1, len(stored)):
         assert np.array_equal(list(read_token_shards(folder, slot)), stored[slot:])
