@@ -3,6 +3,7 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the tables. All but the
 last return the columns that they were given. From the second stage on, rows that share a ``doc_id`` are one document
 and rows without one are left out. Null and empty texts go in the first stage, and an empty table stays empty.
+Every stage reads very long texts whole, and other columns never clash with its own, whatever they are called.
 """
 
 from __future__ import annotations
