@@ -2,96 +2,97 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.functions.nutrition import GOOD_SCORE, MACROS, plan_score
+from stockpot.functions.arrays import from_matrix, to_matrix
+from stockpot.functions.nutrition import GOOD_SCORE, MACROS, plan_score, score_misses
+from stockpot.operators.bounded import collect_if_small
 from stockpot.operators.meals import recipe_amounts
-from stockpot.operators.ordering import SEED, Numbered, number_rows, random_key
-from stockpot.operators.partitioning import task_count
+from stockpot.operators.ordering import SEED, number_rows, random_key
+from stockpot.operators.partitioning import fan_out
 
 ATTEMPTS = 5000
 FEWEST_MEALS, MOST_MEALS = 3, 5
-# The amounts of this many recipes take about 50 MB.
-MAX_BROADCAST_RECIPES = 2**19
+# The ids and amounts of this many recipes take 40 MB.
+MAX_BROADCAST_RECIPES = 2**20
 
 _PLAN = ("request_id", "attempt")
 _SLOTS = range(MOST_MEALS)
-_MEAL = ("recipe_id", *MACROS)
-
+_NO_MEAL = -1
 
-def _menu(recipes: DataFrame) -> Numbered:
-    """The recipes, numbered for drawing, with a column per macro."""
-    amounts = (F.col("amounts")[index].alias(macro) for index, macro in enumerate(MACROS))
-    return number_rows(recipe_amounts(recipes).select("recipe_id", *amounts), "recipe_id")
 
-
-def _attempts(requests: DataFrame, attempts: int) -> DataFrame:
+def _drawn(requests: DataFrame, available: int, attempts: int, seed: int) -> DataFrame:
+    """Each request's attempts, with the distinct ``positions`` of their recipes among all, one for each slot."""
     if attempts < 1:
         raise ValueError("A search needs at least one attempt")
-    dealt = requests.repartition(task_count(requests), "request_id")
-    return dealt.withColumn("attempt", F.expr(f"explode(sequence(1, {attempts}))"))
-
-
-def _drawn(plans: DataFrame, available: int, seed: int) -> DataFrame:
-    """Add the distinct positions ``pos0`` to ``pos4`` of each plan's recipes, which are null beyond its size."""
     size = FEWEST_MEALS + F.pmod(random_key("plan size", *_PLAN, seed=seed), MOST_MEALS - FEWEST_MEALS + 1)
-    draws = {f"draw{k}": F.pmod(random_key(f"meal {k}", *_PLAN, seed=seed), max(1, available - k)) for k in _SLOTS}
-
-    def position(slot: int) -> Column:
-        # A draw counts among the recipes that are left, so it steps over each earlier draw, the latest first.
-        stepped = F.col(f"draw{slot}")
-        for earlier in reversed(range(slot)):
-            stepped += (stepped >= F.col(f"draw{earlier}")).cast("int")
-        return F.when(F.col("size") > slot, stepped).alias(f"pos{slot}")
-
-    sized = plans.where(F.lit(available > 0)).withColumns({"size": F.least(size, F.lit(available)), **draws})
-    return sized.select(*plans.columns, *map(position, _SLOTS))
-
+    draws = {f"pos{k}": F.pmod(random_key(f"meal {k}", *_PLAN, seed=seed), max(1, available - k)) for k in _SLOTS}
+    plans = fan_out(requests.where(F.lit(available > 0)), "request_id")
+    plans = plans.withColumn("attempt", F.expr(f"explode(sequence(1, {attempts}))"))
+    plans = plans.withColumns({"size": F.least(size, F.lit(available)), **draws})
+    # A draw counts among the recipes that are left, so it steps over each earlier draw, the latest first.
+    for earlier in reversed(_SLOTS[:-1]):
+        later = _SLOTS[earlier + 1 :]
+        plans = plans.withColumns({f"pos{k}": F.expr(f"pos{k} + int(pos{k} >= pos{earlier})") for k in later})
+    positions = ", ".join(f"if(size > {slot}, pos{slot}, {_NO_MEAL})" for slot in _SLOTS)
+    return plans.selectExpr(*requests.columns, "attempt", f"array({positions}) AS positions")
 
-def _look_up(drawn: DataFrame, menu: DataFrame) -> DataFrame:
-    """Give each slot its meal from one broadcast, so that the attempts stay in the task that drew them."""
-    for slot in _SLOTS:
-        meals = F.broadcast(menu.select("pos", *_MEAL).toDF(*(f"{name}{slot}" for name in ("pos", *_MEAL))))
-        drawn = drawn.join(meals, f"pos{slot}", "left")
-    return drawn
 
+def deal_plans(requests: DataFrame, recipes: DataFrame, attempts: int, seed: int = SEED) -> DataFrame:
+    """For each request and ``attempt`` from 1, a random plan: distinct, rising ``recipe_ids`` and ``totals``.
 
-def _join(drawn: DataFrame, menu: DataFrame, kept: list[str]) -> DataFrame:
-    """Like :func:`_look_up`, for any number of recipes: one join of narrow rows, one for each slot."""
-    slots = drawn.select(*kept, F.posexplode(F.array(*(f"pos{slot}" for slot in _SLOTS))).alias("slot", "pos"))
+    This takes one join of narrow rows, however many recipes there are. Totals are added up in slot order.
+    """
+    numbered, available = number_rows(recipe_amounts(recipes), "recipe_id")
+    slots = _drawn(requests, available, attempts, seed).selectExpr("*", "posexplode(positions) AS (slot, pos)")
     # In a left join Spark cannot choose to broadcast the slots, which it sizes like the few requests.
-    meals = slots.where("pos IS NOT NULL").join(menu, "pos", "left").repartition("request_id")
-    by_slot = (F.expr(f"max(if(slot = {slot}, {name}, NULL)) AS {name}{slot}") for slot in _SLOTS for name in _MEAL)
-    return meals.groupBy(*kept).agg(*by_slot)
-
-
-def _with_meals(plans: DataFrame, menu: Numbered, seed: int) -> DataFrame:
-    """Add the rising ``recipe_ids`` and the ``totals`` of each request's attempt, which are added up in slot order."""
-    drawn, is_broadcast = _drawn(plans, menu.total, seed), menu.total <= MAX_BROADCAST_RECIPES
-    served = _look_up(drawn, menu.rows) if is_broadcast else _join(drawn, menu.rows, plans.columns)
-    ids = ", ".join(f"recipe_id{slot}" for slot in _SLOTS)
-    totals = ", ".join(" + ".join(f"coalesce({macro}{slot}, 0)" for slot in _SLOTS) for macro in MACROS)
-    return served.selectExpr(
-        *plans.columns, f"sort_array(array_compact(array({ids}))) AS recipe_ids", f"array({totals}) AS totals"
+    meals = slots.where(f"pos != {_NO_MEAL}").join(numbered, "pos", "left").repartition("request_id")
+    ids = ", ".join(f"max(if(slot = {slot}, recipe_id, NULL))" for slot in _SLOTS)
+    totals = (" + ".join(f"sum(if(slot = {k}, amounts[{macro}], 0))" for k in _SLOTS) for macro in range(len(MACROS)))
+    return meals.groupBy(*requests.columns, "attempt").agg(
+        F.expr(f"sort_array(array_compact(array({ids}))) AS recipe_ids"),
+        F.expr(f"array({', '.join(totals)}) AS totals"),
     )
 
 
-def deal_plans(requests: DataFrame, recipes: DataFrame, attempts: int, seed: int = SEED) -> DataFrame:
-    """For each request and ``attempt`` from 1, a random plan: distinct, rising ``recipe_ids`` and ``totals``."""
-    return _with_meals(_attempts(requests, attempts), _menu(recipes), seed)
+def _finalists(targets: DataFrame, recipes: pa.Table, attempts: int, seed: int) -> DataFrame:
+    """Like :func:`deal_plans`, but a task scores a request's attempts as one array and passes on only the winner."""
+    amounts = np.vstack([to_matrix(recipes["amounts"], len(MACROS)), np.zeros(len(MACROS))])
+    shared = targets.sparkSession.sparkContext.broadcast((np.asarray(recipes["recipe_id"]), amounts))
 
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, by_position = shared.value
+        for batch in batches:
+            positions, winners = to_matrix(batch["positions"], MOST_MEALS), []
+            totals = sum(by_position[slot] for slot in positions.T)
+            for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(batch["request_id"])) + 1):
+                wanted = batch["targets"][rows[0]].as_py()
+                scores = score_misses((totals[rows] - wanted).T, wanted)
+                winners.append(rows[np.where(scores < GOOD_SCORE, 0, scores).argmin()])
+            chosen = pa.array([np.sort(ids[own[own != _NO_MEAL]]) for own in positions[winners]])
+            plans = batch.drop_columns("positions").take(winners).append_column("recipe_ids", chosen)
+            yield plans.append_column("totals", from_matrix(totals[winners]))
 
-def search_plans(targets: DataFrame, recipes: DataFrame, attempts: int = ATTEMPTS, seed: int = SEED) -> DataFrame:
-    """For each row of ``request_id, targets``: the first random plan with a good ``score``, or the earliest best.
+    schema = f"{targets.schema.toDDL()}, attempt int, recipe_ids array<bigint>, totals array<double>"
+    return _drawn(targets, len(recipes), attempts, seed).mapInArrow(choose, schema)
 
-    Attempts compete by their score and number alone. Only the winner is dealt again for its recipes.
-    """
-    menu = _menu(recipes)
-    winners = (
-        _with_meals(_attempts(targets, attempts), menu, seed)
-        .select(*_PLAN, plan_score().alias("score"))
+
+def search_plans(targets: DataFrame, recipes: DataFrame, attempts: int = ATTEMPTS, seed: int = SEED) -> DataFrame:
+    """For each row of ``request_id, targets``: the first random plan with a good ``score``, or the earliest best."""
+    few = collect_if_small(recipe_amounts(recipes), MAX_BROADCAST_RECIPES)
+    if few is None:
+        plans = deal_plans(targets, recipes, attempts, seed)
+    else:
+        plans = _finalists(targets, few.sort_by("recipe_id"), attempts, seed)
+    rank = f"struct(if(score < {GOOD_SCORE}, 0, score), attempt)"
+    return (
+        plans.withColumn("score", plan_score())
         .groupBy("request_id")
-        .agg(F.expr(f"min(struct(if(score < {GOOD_SCORE}, 0, score), attempt)).attempt AS attempt"))
+        .agg(F.expr(f"min_by(struct(targets, attempt, recipe_ids, totals, score), {rank}) AS plan"))
+        .select("request_id", "plan.*")
     )
-    return _with_meals(targets.join(winners, "request_id"), menu, seed).withColumn("score", plan_score())
