@@ -37,14 +37,17 @@ def _threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> flo
 def fit_pii_model(labelled: DataFrame, precision: float = 0.98, max_candidates: int = 50_000) -> PiiModel:
     """Learn from rows of a ``text`` and its true ``spans``, each with a ``start`` and an ``end`` in code points.
 
+    A span may also list the ``kinds`` that it is, which teaches the model to tell, say, accounts from telephones.
     Spark finds and describes the candidates. A sample of at most ``max_candidates`` of them is fetched. Those of three
     texts in four grow the trees; the others calibrate them and set each kind's threshold for the wanted ``precision``.
     """
-    candidate = F.col("candidate")
+    candidate, has_kinds = F.col("candidate"), "kinds" in labelled.schema["spans"].dataType.elementType.names
 
     def covers(span: Column) -> Column:
         common = F.least(span["end"], candidate["end"]) - F.greatest(span["start"], candidate["start"])
-        return common >= _COVERED_SHARE * (candidate["end"] - candidate["start"])
+        is_part = common < span["end"] - span["start"]
+        is_of_kind = is_part | F.array_contains(span["kinds"], candidate["kind"]) if has_kinds else F.lit(True)
+        return is_of_kind & (common >= _COVERED_SHARE * (candidate["end"] - candidate["start"]))
 
     sample = (
         labelled.select(F.xxhash64("text").alias("draw"), "spans", whole_text().alias("text"))
@@ -57,7 +60,7 @@ def fit_pii_model(labelled: DataFrame, precision: float = 0.98, max_candidates:
             features(candidate),
         )
         .toDF("draw", "start", "kind", "label", "features")
-        .orderBy("draw", "start", "kind", "label")
+        .orderBy("draw", "start", "kind", "label", "features")
         .take(max_candidates)
     )
     draws, _, kinds, labels, rows = (np.array([row[column] for row in sample]) for column in range(5))
@@ -106,11 +109,12 @@ def find_pii(docs: DataFrame, model: PiiModel | None = None) -> DataFrame:
     A span has a ``kind``, a ``start`` and ``end`` in code points with the end excluded, and a ``score``. Well-formed
     e-mail and IP addresses, card numbers and international phone numbers are ``base`` spans and always listed. Wider
     generators propose overlapping candidates of further kinds, such as account numbers, secrets, street addresses and
-    names that follow a title or an introduction. Boosted trees score their format and context, and those that reach
-    their threshold are added. Without a ``model``, one is fitted to invented examples.
+    names. Boosted trees score their format and context, and those that reach their threshold are added, unless a base
+    span or a longer one covers them. Of equal spans the first kind by name stays. Without a ``model``, one is fitted to
+    invented examples.
 
-    A null or empty text has no spans. Every row is searched, repeated ones too, and keeps its other columns. Nothing is
-    shuffled, and an empty table stays empty.
+    A null or empty text has no spans, and a very long one is searched whole in linear time. Every row is searched,
+    repeated ones too, and keeps its other columns. Nothing is shuffled, and an empty table stays empty.
     """
     model = model or fit_pii_model(invented_examples(docs.sparkSession))
     spans = _select(propose(whole_text(), BASE_GENERATORS + WIDE_GENERATORS), model)

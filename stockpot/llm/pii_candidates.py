@@ -17,18 +17,55 @@ _CONTEXT_CHARS = 32
 
 # Words that tell what a value next to them is, in English, German, French and Spanish.
 _CUES = {
-    "contact": "call|phone|tel|mobile|cell|fax|contact|reach|write|e?-?mail|telefon|téléphone|teléfono|correo",
+    "contact": (
+        "call|ring|dial|text|phone|telephone|tel|mobile|cell|landline|fax|whatsapp|contact|reach|write|e?-?mail|"
+        r"telefon\p{L}*|handy|(an)?rufen?|téléphone|portable|appele[rz]|teléfono|móvil|llam[ae]r?|correo"
+    ),
     "identity": "ssn|social security|tax id|passport|steuernummer|sécurité sociale|seguridad social",
-    "payment": "card|visa|mastercard|account|acct|iban|bank|konto|karte|carte|compte|tarjeta|cuenta",
-    "birth": "born|birth|birthday|dob|geboren|geburtsdatum|naissance|nacimiento",
-    "secret": "password|passwd|pwd|secret|token|key|apikey|bearer|passwort|mot de passe|contraseña",
+    "payment": r"card|visa|mastercard|account|acct|iban|bank|konto\p{L}*|\p{L}*karte|carte|compte|tarjeta|cuenta",
+    "birth": r"born|birth\p{L}*|d\.?o\.?b|geboren|geburts\p{L}+|naissance|née?|nacimiento|nacid[oa]|naci[oó]",
+    "secret": (
+        "pass(word|wd|phrase|code)|pwd?|secret|token|key|apikey|bearer|passwort|kennwort|mot de passe|contraseña|clave"
+    ),
+    "person": (
+        "mrs?|ms|mx|dr|prof|dear|name[ds]?|ask|thanks?|regards|sincerely|signed|sa(id|ys)|wrote|told|lives|patient|"
+        "colleague|friend|neighbou?r|partner|wife|husband|mother|father|son|daughter|sister|brother|herr|frau|heiße|"
+        "kolleg(e|in)|sagte?|mme|monsieur|madame|appelle|sra?|señora?|llamo"
+    ),
     "network": "ip|host|server|client|address",
-    "thing": "file|product|project|brand|company",
+    "thing": "file|product|project|brand|company|common|scientific|species|model|place|city|title|domain",
     "harmless": (
         "order|invoice|tracking|serial|isbn|sku|part|ticket|version|build|commit|checksum|sha|md5|timestamp|total|"
-        "published|updated|bestellung|commande|pedido"
+        "published|updated|years?|bestellung|commande|pedido"
     ),
 }
+# The cues that speak for each kind of candidate.
+_OWN_CUES = {
+    "mailbox": "contact",
+    "host": "network",
+    "account": "payment",
+    "telephone": "contact",
+    "iban": "payment",
+    "ssn": "identity",
+    "birthdate": "birth",
+    "secret": "secret",
+    "key": "secret",
+    "address": "network",
+    "name": "person",
+}
+# Common given names in English, German, French and Spanish.
+GIVEN_NAMES = """
+    Adam Alejandro Alex Alexander Alice Amanda Amy Ana Andrea Andreas Andrew Angela Anna Anne Anthony Antonio Barbara
+    Ben Brian Camille Carlos Carmen Carol Catherine Charles Charlotte Chris Christian Christine Christopher Claire
+    Claudia Daniel David Diego Edward Elena Elizabeth Emily Emma Eric Eva Felix Fernando Francisco François Frank George
+    Hannah Hans Helen Henry Isabel Isabelle Jack Jacques James Jane Jason Javier Jean Jennifer Jessica John Jorge Jose
+    José Joseph Juan Julia Julie Jürgen Karen Karl Kevin Klaus Laura Linda Lisa Louis Lucas Lucía Luis Manuel Margaret
+    Maria María Marie Mark Martin Mary Matthew Max Michael Michel Michelle Miguel Monika Nancy Nathalie Nicolas Nicole
+    Oliver Olivia Pablo Patricia Patrick Paul Pedro Peter Petra Philippe Pierre Rachel Rebecca Richard Robert Rosa
+    Sabine Samuel Sandra Sara Sarah Simon Sofia Sophie Stefan Stephen Steven Susan Thomas Tom Ursula William Wolfgang
+""".split()
+# How the names of the months start in those languages.
+_MONTHS = "jan|ene|f[eé][bv]|m[aä]r|a[pvb]r|ma[iy]|ju[nil]|aug|ao[uû]|ago|sep|o[ck]t|nov|d[eéi][cz]"
 
 
 def _digits(value: Column) -> Column:
@@ -82,17 +119,31 @@ class Generator(NamedTuple):
 
 
 _ANY_DIGIT = tuple("0123456789")
+_DAY, _MONTH = r"[0-9]{1,2}(?:st|nd|rd|th|er|\.)?", rf"(?iu:{_MONTHS})\p{{L}}{{0,7}}+\.?"
 _LOCAL = "[A-Za-z0-9._%+-]"
 _PROPER_NOUN = r"(?:\p{Lu}')?\p{Lu}\p{Ll}\p{L}*+(?:-\p{Lu}\p{Ll}++)?"
-# What stands before a person's name, and the forms of address that can take the name's place.
+_FURTHER_NAME = rf" (?:\p{{Lu}}\. )?{_PROPER_NOUN}"
+# What can stand before a name of a single word.
 _NAME_LEADS = (
     "Mr. ", "Mrs. ", "Ms. ", "Mx. ", "Dr. ", "Prof. ", "Herr ", "Frau ", "Mme ", "Sr. ", "Sra. ", "Dear ", "name is ",
     "name: ", "Name: ",
 )
-_NO_NAMES = "Mr|Ms|Mx|Dr|Prof|Sir|Madam|Colleague|Customer|Friend|Reader|Team|User"
+_ANY_LEAD = "|".join(map(re.escape, _NAME_LEADS))
+_TITLES = "Mrs?|Ms|Mx|Dr|Prof|Sra?"
+# Words that are often capitalized before a name without belonging to it: openers of sentences, and cues for persons.
+_OPENERS = (
+    "the|an|my|our|his|her|their|in|at|on|by|to|for|from|with|and|but|if|when|then|today|yesterday|hi|hello|call|"
+    f"contact|der|die|das|[ms]?eine?|{_CUES['person']}"
+)
+# Forms of address, and words that make a name that of a place, an organization or a thing.
+_NO_NAMES = (
+    "Mr|Ms|Mx|Dr|Prof|Sir|Madam|Colleague|Customer|Friend|Reader|Team|User|Street|Road|Avenue|Square|Bridge|River|Lake|"
+    "Park|Island|City|Station|Airport|University|College|School|Hospital|Museum|Church|Hotel|Bank|Company|Inc|Ltd|"
+    "Group|Foundation|Institute|Licen[cs]e|Award|Prize|Act|Day"
+)
 # A street with a house number, as it is written in English, French, German and Spanish.
 _STREETS = (
-    rf"[0-9]{{1,5}} (?:{_PROPER_NOUN} ){{1,3}}(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Way)",
+    rf"[0-9]{{1,5}} (?:{_PROPER_NOUN} ){{1,3}}(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Way|Court|Place)",
     rf"[0-9]{{1,4}},? (?:rue|avenue|boulevard|chemin)(?: des?| du| la){{0,2}}(?: {_PROPER_NOUN}){{1,3}}",
     r"\p{Lu}[\p{L}-]{1,40}(?i:straße|strasse|str\.|weg|gasse|platz|allee) [0-9]{1,4}[a-z]?",
     rf"(?:Calle|Avenida|Plaza|Paseo)(?: del?| l[ao]s?){{0,2}}(?: {_PROPER_NOUN}){{1,3}},? [0-9]{{1,4}}",
@@ -130,7 +181,8 @@ WIDE_GENERATORS = (
     Generator(
         "telephone",
         r"(?<![0-9])(?:\+[0-9]{1,3} ?)?(?:\([0-9]{2,5}\)|[0-9]{2,5})[ ./-]"
-        r"(?:[0-9]{3}[.-][0-9]{4}|[0-9]{2,8}+(?:[ .-][0-9]{2,4}+){0,3})(?![0-9])",
+        r"(?:[0-9]{3}[.-][0-9]{4}|[0-9]{2,8}+(?:[ .-][0-9]{2,4}+){0,3})(?![0-9])"
+        r"|(?<![0-9])[0-9]{7,13}+(?![0-9])",
         _ANY_DIGIT,
         _is_phone,
     ),
@@ -143,11 +195,19 @@ WIDE_GENERATORS = (
     ),
     Generator(
         "birthdate",
-        r"(?<![0-9])(?:[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2})(?![0-9])",
+        r"(?<![0-9])(?:[0-9]{1,2}[./-][0-9]{1,2}[./-](?:[0-9]{2}){1,2}|[0-9]{4}-[0-9]{2}-[0-9]{2}"
+        rf"|{_DAY} (?:of |de )?{_MONTH},? (?:de )?[0-9]{{4}}|(?=\p{{Lu}})\b{_MONTH} {_DAY},? [0-9]{{4}})(?![0-9])",
         _ANY_DIGIT,
         _matches("(19|20)[0-9]{2}"),
     ),
     Generator("secret", r"""(?<=[=:] ?["']?)[^\s"',;]{6,}+""", ("=", ":"), _matches(r"^(?=\D*+\d)(?=\P{L}*+\p{L})")),
+    Generator(
+        "secret",
+        r"""(?<![^\s"'(])(?=[^\s0-9]{0,63}+[0-9])(?=[^\s\p{L}]{0,63}+\p{L})[^\s"',;=:(]{5,63}[^\s"',;=:().]"""
+        r"""(?![^\s"',;).])""",
+        _ANY_DIGIT,
+        _matches(r"[^\p{L}0-9./-]"),
+    ),
     Generator(
         "key",
         r"(?<![\w-])[\w-]{20,}+",
@@ -162,12 +222,14 @@ WIDE_GENERATORS = (
     ),
     Generator(
         "name",
-        rf"(?=\p{{Lu}})(?<=\b(?:{'|'.join(map(re.escape, _NAME_LEADS))})){_PROPER_NOUN}(?: {_PROPER_NOUN}){{0,2}}",
-        _NAME_LEADS,
-        _matches(rf"^(?!({_NO_NAMES})s?\b)"),
+        rf"(?=\p{{Lu}}[\p{{Ll}}'])(?<![\p{{L}}'-])(?!(?:{_TITLES})\.)"
+        rf"(?:(?={_PROPER_NOUN}{_FURTHER_NAME})(?!(?iu:{_OPENERS}) )|(?<=\b(?:{_ANY_LEAD})))"
+        rf"{_PROPER_NOUN}(?:{_FURTHER_NAME}){{0,2}}",
+        ("",),
+        _matches(rf"^(?!.*\b({_NO_NAMES})s?\b)"),
     ),
 )
-KINDS = tuple(generator.kind for generator in BASE_GENERATORS + WIDE_GENERATORS)
+KINDS = tuple(dict.fromkeys(generator.kind for generator in BASE_GENERATORS + WIDE_GENERATORS))
 
 
 def _located(found: Column) -> Column:
@@ -221,15 +283,20 @@ def features(candidate: Column) -> Column:
     """What the model sees of a candidate: its generator, its format, its borders and the cue words around it."""
     value, before, after = candidate["value"], candidate["before"], candidate["after"]
     classes = ("0-9", "A-Z", "a-z", "g-zG-Z", " ", ".", "\\-", ":", "/", "(\\[", "+")
-    near = [rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})" for words in _CUES.values()]
+    near = {name: rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})" for name, words in _CUES.items()}
+    around = F.concat_ws(" ", before, after)
+    # How many letters a name has says nothing, and trees that saw it would learn it by heart.
+    shape = F.when(candidate["kind"] == "name", "").otherwise(value)
     columns = [
-        *(candidate["kind"] == generator.kind for generator in WIDE_GENERATORS),
+        *(candidate["kind"] == kind for kind in KINDS[len(BASE_GENERATORS) :]),
         candidate["valid"],
-        F.length(value),
-        *(F.length(F.regexp_replace(value, f"[^{characters}]+", "")) for characters in classes),
+        F.length(shape),
+        *(F.length(F.regexp_replace(shape, f"[^{characters}]+", "")) for characters in classes),
+        value.rlike(rf"^(?:{'|'.join(GIVEN_NAMES)})[ -]"),
+        value.rlike(r"^(?:(?:19|20)[0-9]{2}[ -]?){2,4}$"),
         before.rlike(r"[\p{L}\p{N}][./-]?\z"),
         after.rlike(r"^([\p{L}\p{N}]|[./-]\p{N})"),
-        *(before.rlike(cue) for cue in near),
-        *(after.rlike(cue) for cue in near),
+        *(side.rlike(cue) for side in (before, after) for cue in near.values()),
+        reduce(or_, ((candidate["kind"] == kind) & around.rlike(near[cue]) for kind, cue in _OWN_CUES.items())),
     ]
     return F.array(*(column.cast("double") for column in columns))

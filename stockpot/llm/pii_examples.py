@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.llm.expressions import constant, let
-from stockpot.llm.pii_candidates import is_iban, passes_luhn
+from stockpot.llm.pii_candidates import GIVEN_NAMES, is_iban, passes_luhn
 from stockpot.operators.ordering import SEED
 
 # In a shape, these stand for a random character. "?" stands for the digits that make its check sum right.
@@ -30,7 +31,18 @@ _PHONES = (
 )
 _CARDS = ("4##############?", "5### #### #### ###?", "4###-####-####-###?", "37############?")
 _NUMBERS = ("#" * 8, "#" * 9, "#" * 10, "#" * 12, "#" * 13, "#" * 18)
-_DATES = ("1#/0#/19##", "2#.1#.19##", "19##-0#-1#", "#/#/200#", "201#-1#-2#")
+_DATES = (
+    "1#/0#/19##", "2#.1#.19##", "19##-0#-1#", "#/#/200#", "201#-1#-2#", "1#/0#/##", "June 1#, 19##", "Sept. #th 200#",
+    "2# April 19##", "#. Dezember 19##", "1# août 200#", "# de enero de 19##",
+)
+_PASSWORDS = ("^~~~~##!", "*" * 11 + "#", "~~~~~~##", "~~~#~~~##", "~#~~#~", "^~~~~~~~20##", "~~~~$^#~~")
+_FULL_NAMES = ("^~~~ ^~~~~~", "^~~~~~~ ^~~~~~~~~", "^~~~-^~~~~ ^~~", "^~~~~ ^~~ ^~~~~~~", "^~ ^~~")
+_KNOWN_NAMES = tuple(f"{name} {rest}" for name in GIVEN_NAMES[::9] for rest in ("^~~~~", "^. ^~~~~~~", "^~~~-^~~~~~"))
+_HEADINGS = tuple(
+    " ".join("^".ljust(size, "~") for size in sizes)
+    for sizes in (*product(range(2, 10), repeat=2), *product((3, 5, 8), repeat=3))
+)
+_PLACES = tuple(f"{name} {kind}" for name in ("^~~~~", "Mary ^~~~~", "Paul") for kind in ("Park", "College", "Hotel"))
 _RANDOM = ("%" * 18, "%" * 32, "%" * 40, "%" * 64, "*" * 24, "*" * 40, "&" * 40)
 _WORDS = ("~" * 7, "^" + "~" * 9, "~" * 14, "~" * 21, "^" + "~" * 23, "^" * 20, "^" * 26, "~~~~~~-~~~~~~~-~~~~~~~~")
 _NAMES = ("^~~", "^~~~~~", "^~~~~~~~", "^~~~ ^~~~~~", "^~~~-^~~~~ ^~~", "^~~~~ ^~~ ^~~~~~~", "^~")
@@ -41,41 +53,52 @@ _ADDRESSES = (
 _YEARS_OR_ADDRESSES = ("19## ^~~~ Street", "20## ^~~~~ Way", "^~~~~~~platz 20##")
 _PLAIN = ("{}", "{}", "see {}", "is {}", "({})")
 _LABELS = ("order {}", "Invoice no. {}", "tracking number: {}", "serial {}", "ticket #{}", "Bestellung {}", "pedido {}")
+_CALLED = ("call me on {}", "Phone: {}", "tel. {}", "Telefon {}", "teléfono {}", "mobile {}", "dial {}")
 _ASSIGNED = ("password={}", "Password: {}", 'token = "{}"', "api_key='{}'", 'SECRET = "{}"', "Passwort: {}", "pwd={}")
 
-# Whether a value is personal data, its shapes, and the phrases that it stands in.
+# The kinds as which a value is personal data, if any, its shapes, and the phrases that it stands in.
 _CASES = (
-    (True, _PHONES, ("call me on {}", "Phone: {}", "tel. {}", "Telefon {}", "teléfono {}", "mobile {}")),
-    (True, _PHONES[:5], _PLAIN),
-    (True, _CARDS, (*_PLAIN, "card {}", "Visa: {}", "carte {}")),
-    (True, (*_NUMBERS, "#" * 16), ("account number {}", "Konto {}", "bank acct: {}", "card no. {}", "cuenta {}")),
-    (True, ("#" * 16, "#### #### #### ####"), _PLAIN),
-    (True, ("DE?? #### #### #### #### ##", "GB??^^^^##############", "ES??" + "#" * 20), (*_PLAIN, "IBAN: {}")),
-    (True, ("1##-#1-###1", "5##-#2-###3"), (*_PLAIN, "SSN {}")),
-    (True, ("###-##-####", "#" * 9, "### ## ####"), ("SSN: {}", "social security number {}", "tax id {}")),
-    (True, _DATES, ("born on {}", "Date of birth: {}", "DOB {}", "geboren am {}", "date de naissance {}")),
-    (True, ("~~~~ at ~~~~~~ dot com", "~~.~~~~ [at] ~~~~~ [dot] org", "~~~##(at)~~~~~.de"), (*_PLAIN, "mail {}")),
-    (True, ("2%%%:%%%:%%%%:%%:%%%%:%%%%:%%%:%%%%", "2%%%:%%%::%%%%:%", "fe80::%%%%"), (*_PLAIN, "client ip {}")),
-    (True, (*_RANDOM, "^~~~~##!", "*" * 11 + "#", "~~~~~~##"), _ASSIGNED),
-    (True, _RANDOM[1:], ("Bearer {}", "the key is {}", "secret {}")),
-    (True, ("AKIA" + "&" * 16, "ASIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32, "AIza" + "*" * 35), _PLAIN),
-    (True, _ADDRESSES, (*_PLAIN, "lives at {}", "send the order to {}")),
-    (True, (*_ADDRESSES, *_YEARS_OR_ADDRESSES), ("Address: {}", "my address is {}", "company address: {}")),
-    (True, _NAMES, ("Dr. {}", "Ms. {}", "Herr {}", "Dear {}", "my name is {}", "Name: {}", "contact Mr. {}")),
-    (False, _YEARS_OR_ADDRESSES, ("in {}", "since {}", "published {}")),
-    (False, ("3##.4##.#.#", "##.#.####.##", "//~~~~~.org/~~#", *_WORDS[:2]), ("address: {}", "host: {}", "server={}")),
-    (False, _NAMES, ("File name: {}", "the product name is {}", "Project name: {}")),
-    (False, ("Sir", "Customer", "Readers", "Team ^~~~~", "Dr", "Prof"), ("Dear {}",)),
-    (False, (*_NUMBERS, "#" * 16, "###-###-####", "###-##-####", "####-####-####-####", "^^##^^^^########"), _LABELS),
-    (False, _NUMBERS, (*_PLAIN, "timestamp={}", "total: {}")),
-    (False, ("19##-20##", "##.##", "## ###", "### ### ###", "##-##", "###.####", "##/##", "#.##########"), _PLAIN),
-    (False, ("978-#-####-####-#", "##.#.####.###", "3##.4##.###.###", "##.###.##.###", "20##.##.##"), _PLAIN),
-    (False, _DATES, (*_PLAIN, "published {}", "Updated: {}", "due by {}")),
-    (False, ("1#:3#:0#", "#:##:##", "%%::%%%", "##:##:##:##"), (*_PLAIN, "time: {}")),
-    (False, ("~~~~ at ~~~~.^~~", "available at ~~~~~~.com", "~~~ at the dot ~~~~~"), _PLAIN),
-    (False, _RANDOM, (*_PLAIN, "commit {}", "checksum: {}", 'sha = "{}"', "id={}")),
-    (False, (*_WORDS, "//~~~.~~~~~.org/~~#", "~~~_~~~~(#)"), (*_PLAIN, "Note: {}", 'name = "{}"', "mode={}")),
-    (False, _WORDS[:4], ("the key point: {}", "a secret {}", "a token of {}")),
+    ("telephone", (*_PHONES, "### ### ###", "0## #### ####"), _CALLED),
+    ("telephone", ("#" * 7, "#" * 9, "#" * 10, "0" + "#" * 10, "#" * 12), _CALLED),
+    ("telephone", _PHONES[:5], _PLAIN),
+    ("account", _CARDS, (*_PLAIN, "card {}", "Visa: {}", "carte {}")),
+    ("account", (*_NUMBERS, "#" * 16), ("account number {}", "Konto {}", "bank acct: {}", "card no. {}", "cuenta {}")),
+    ("account", ("#" * 16, "#### #### #### ####", "####-####-####-####"), _PLAIN),
+    ("iban", ("DE?? #### #### #### #### ##", "GB??^^^^##############", "ES??" + "#" * 20), (*_PLAIN, "IBAN: {}")),
+    ("ssn", ("1##-#1-###1", "5##-#2-###3"), (*_PLAIN, "SSN {}")),
+    ("ssn", ("###-##-####", "#" * 9, "### ## ####"), ("SSN: {}", "social security number {}", "tax id {}")),
+    ("birthdate", _DATES, ("born {}", "Date of birth: {}", "DOB {}", "{} geboren", "date de naissance {}")),
+    ("mailbox", ("~~~~ at ~~~~~~ dot com", "~~.~~~~ [at] ~~~~~ [dot] org", "~~~##(at)~~~~~.de"), (*_PLAIN, "mail {}")),
+    ("host", ("2%%%:%%%:%%%%:%%:%%%%:%%%%:%%%:%%%%", "2%%%:%%%::%%%%:%", "fe80::%%%%"), (*_PLAIN, "client ip {}")),
+    ("secret key", (*_RANDOM, *_PASSWORDS), _ASSIGNED),
+    ("secret key", _RANDOM[1:], ("Bearer {}", "the key is {}", "secret {}")),
+    ("secret", _PASSWORDS, ("the old password was {}", "Kennwort {}", "pwd {}", 'contraseña "{}"', "set pw to {}")),
+    ("key", ("AKIA" + "&" * 16, "ASIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32, "AIza" + "*" * 35), _PLAIN),
+    ("address", _ADDRESSES, (*_PLAIN, "lives at {}", "send the order to {}")),
+    ("address", (*_ADDRESSES, *_YEARS_OR_ADDRESSES), ("Address: {}", "my address is {}", "company address: {}")),
+    ("name", _NAMES, ("Dr. {}", "Ms. {}", "Herr {}", "Dear {}", "my name is {}", "Name: {}", "contact Mr. {}")),
+    ("name", (*_FULL_NAMES, *_KNOWN_NAMES[:3]), ("my friend {}", "Sincerely, {}", "{} wrote", "{} told", "phone {}")),
+    ("name", _KNOWN_NAMES, (*_PLAIN, "from {}", "the order of {}")),
+    ("", _FULL_NAMES, (*_PLAIN, "from {}", "the {}", "in {}")),
+    ("", _HEADINGS, (*_PLAIN, "from {}", "the order of {}")),
+    ("", ("##-## ##-## ##", "## ## ## ## ## ##", "##.## ##.## ##.##", "### ## ### ##"), _PLAIN),
+    ("", _PLACES, (*_PLAIN, "my friend at {}", "{} wrote", "phone {}")),
+    ("", (*_PASSWORDS, "^^####^", "~~~~#.##", "####~~~~"), (*_PLAIN, *_LABELS, "model {}", "version {}")),
+    ("", ("19## 19## 20## 20##", "20##-20##-20##-20##", "20## 20## 20##"), (*_PLAIN, "in {}", "year {}")),
+    ("", _YEARS_OR_ADDRESSES, ("in {}", "since {}", "published {}")),
+    ("", ("3##.4##.#.#", "##.#.####.##", "//~~~~~.org/~~#", *_WORDS[:2]), ("address: {}", "host: {}", "server={}")),
+    ("", _NAMES, ("File name: {}", "the product name is {}", "Project name: {}", "Scientific name: {}")),
+    ("", ("Sir", "Customer", "Readers", "Team ^~~~~"), ("Dear {}",)),
+    ("", (*_NUMBERS, "#" * 16, "###-###-####", "###-##-####", "####-####-####-####", "^^##^^^^########"), _LABELS),
+    ("", _NUMBERS, (*_PLAIN, "timestamp={}", "total: {}")),
+    ("", ("19##-20##", "##.##", "## ###", "### ### ###", "##-##", "###.####", "##/##", "#.##########"), _PLAIN),
+    ("", ("978-#-####-####-#", "##.#.####.###", "3##.4##.###.###", "##.###.##.###", "20##.##.##"), _PLAIN),
+    ("", _DATES, (*_PLAIN, "published {}", "Updated: {}", "due by {}")),
+    ("", ("1#:3#:0#", "#:##:##", "%%::%%%", "##:##:##:##"), (*_PLAIN, "time: {}")),
+    ("", ("~~~~ at ~~~~.^~~", "available at ~~~~~~.com", "~~~ at the dot ~~~~~"), _PLAIN),
+    ("", _RANDOM, (*_PLAIN, "commit {}", "checksum: {}", 'sha = "{}"', "id={}")),
+    ("", (*_WORDS, "//~~~.~~~~~.org/~~#", "~~~_~~~~(#)"), (*_PLAIN, "Note: {}", 'name = "{}"', "mode={}")),
+    ("", _WORDS[:4], ("the key point: {}", "a secret {}", "a token of {}")),
 )
 _OPENINGS = ("", "~~~ ~~~~~ ", "^~~ ~~~~~~, ~~ ", "~~~~.\n", "~~~~~~~ ~~ ~~~ ")
 _ENDINGS = ("", " ~~~~ ~~~", ". ^~~ ~~~~", ", ~~~~~", "\n^~~~", "!! ~~~")
@@ -107,19 +130,19 @@ def invented_examples(spark: SparkSession, count: int = 8000, seed: int = SEED)
 
         return F.array_join(F.transform(F.split(pick(shapes, purpose), ""), character), "")
 
-    cases = [{"personal": personal, "shapes": shapes, "phrases": phrases} for personal, shapes, phrases in _CASES]
-    cases = constant(cases, "array<struct<personal: boolean, shapes: array<string>, phrases: array<string>>>")
+    cases = [{"kinds": kinds.split(), "shapes": shapes, "phrases": phrases} for kinds, shapes, phrases in _CASES]
+    cases = constant(cases, "array<struct<kinds: array<string>, shapes: array<string>, phrases: array<string>>>")
     phrase = F.split(pick(F.col("case.phrases"), "phrase"), r"\{}")
     parts = F.struct(
-        F.col("case.personal"),
+        F.col("case.kinds"),
         F.concat(fill(F.lit(list(_OPENINGS)), "opening"), phrase[0]).alias("before"),
         let(fill(F.col("case.shapes"), "value"), _with_check_digits).alias("value"),
         F.concat(phrase[1], fill(F.lit(list(_ENDINGS)), "ending")).alias("after"),
     )
-    span = "named_struct('start', length(before), 'end', length(before) + length(value))"
+    span = "named_struct('start', length(before), 'end', length(before) + length(value), 'kinds', kinds)"
     return (
         spark.range(count)
         .withColumn("case", pick(cases, "case"))
         .select(F.inline(F.array(parts)))
-        .selectExpr("concat(before, value, after) AS text", f"if(personal, array({span}), array()) AS spans")
+        .selectExpr("concat(before, value, after) AS text", f"if(size(kinds) > 0, array({span}), array()) AS spans")
     )
