@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -59,32 +59,33 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return fan_out(rows, *keys) if is_small(rows) else rows
 
 
-def _hot_keys(rows: DataFrame, key_hash: str, min_rows: int) -> dict[int, int]:
+def _hot_keys(sample: DataFrame, key_hash: str, min_rows: float) -> dict[int, int]:
     """For each key that would fill a good part of a task, the number of shares to cut its rows into."""
-    fraction = max(_MIN_SAMPLED_SHARE, _SAMPLED_BYTES / max(_SAMPLED_BYTES, input_bytes(rows) or 0))
     sampled = Observation()
     commonest = (
-        rows.selectExpr(f"{key_hash} AS key")
-        .sample(fraction, seed=0)
+        sample.selectExpr(f"{key_hash} AS key")
         .groupBy("key")
         .count()
         .observe(sampled, F.sum("count").alias("rows"))
-        .where(F.col("count") > max(3, min_rows * fraction))
+        .where(F.col("count") > max(3, min_rows))
         .orderBy(F.desc("count"))
         .take(_MAX_HOT_KEYS)
     )
-    all_shares = _SHARES_PER_TASK * shuffle_width(rows.sparkSession)
+    all_shares = _SHARES_PER_TASK * shuffle_width(sample.sparkSession)
     share_size = sampled.get["rows"] / all_shares if commonest else 0
     return {key: math.ceil(_SHARES_PER_TASK * count / share_size) for key, count in commonest if count > share_size}
 
 
-def key_shares(rows: DataFrame, *keys: str) -> Column | None:
+def key_shares(rows: DataFrame, *keys: str, derive: Callable[[DataFrame], DataFrame] | None = None) -> Column | None:
     """Into how many shares to cut the rows of each key, by a sample of ``rows``. None if no key is hot.
 
-    At most a thousand keys get more than one share, each in proportion to its rows.
+    At most a thousand keys get more than one share, each in proportion to its rows. Where the keyed rows come from a
+    costly step, ``derive``, that is only applied to a small sample of its input.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot = _hot_keys(rows, key_hash, _MIN_HOT_ROWS if is_small(rows) else 0)
+    key_hash, sampled_bytes = f"xxhash64({', '.join(keys)})", _SAMPLED_BYTES // (8 if derive else 1)
+    fraction = max(_MIN_SAMPLED_SHARE, sampled_bytes / max(sampled_bytes, input_bytes(rows) or 0))
+    sample = derive(rows.sample(fraction, seed=0)) if derive else rows.select(*keys).sample(fraction, seed=0)
+    hot = _hot_keys(sample, key_hash, _MIN_HOT_ROWS * fraction if is_small(rows) else 0)
     if not hot:
         return None
     hashes, counts = ", ".join(f"{key}L" for key in hot), ", ".join(map(str, hot.values()))

@@ -142,6 +142,16 @@ def test_imported_archives_of_jpegs_give_training_rows(run, spark, tmp_path):
     assert [row.member for row in reports.load("unreadable_pictures").collect()] == ["cut.jpg"]
 
 
+def test_one_csv_file_and_one_archive_are_imported_as_a_corpus_and_as_a_table(run, spark, tmp_path, output):
+    csv, archive = tmp_path / "recipes.csv", tmp_path / "pictures.zip"
+    csv.write_text("Title,Ingredients,Instructions,Image_Name\nPie,,,pie\nSoup,,,soup\n")
+    archive.write_bytes(zipped([("dishes/Pie.png", png(noise(0)))]))
+    assert "Imported 2 records, 1 of them with a picture" in run("import-corpus", csv, archive, "--data", output)
+    run("import", "--data", output, "--image-files", archive)
+    (row,) = Tables(spark, output).read("image_files").collect()
+    assert (row.path, row.content) == ("dishes/Pie.png", png(noise(0))) and row.modified_at
+
+
 def test_bad_csv_records_fail_unless_reading_is_lenient(spark, tmp_path):
     csv = tmp_path / "recipes.csv"
     csv.write_bytes(b"Title,Ingredients,Instructions,Image_Name\nLong,b,c,d,\nCaf\xe9,b\n")
