@@ -18,6 +18,8 @@ from stockpot.operators.components import connected_components
 from stockpot.operators.partitioning import salted_join
 from stockpot.storage import Store, materialize, temporary_tables
 
+_BITMAP_WORDS = 2**21
+
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """The sorted, distinct hashes of each text's shingles."""
@@ -53,9 +55,18 @@ def _first_of_equal_sets(docs: DataFrame, search: ChosenPaths, shingle_words: in
     return materialize(salted_join(sampled, equal, "digest", salt_by=["doc_id"]).drop("digest"))
 
 
+def _likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``id`` is ``wanted``, and few others. A bitmap of bounded size decides, without a shuffle."""
+    word, bit = F.expr(f"pmod(shiftright(xxhash64(id), 6), {_BITMAP_WORDS}) AS word"), "int(xxhash64(id) & 63)"
+    bitmap = wanted.groupBy(word).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS bits"))
+    probed = rows.select("*", word).join(F.broadcast(bitmap), "word")
+    return probed.where(f"getbit(bits, {bit}) = 1").select(rows.columns)
+
+
 def _with_tokens(candidates: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
     """The candidates are narrow but grow with the corpus, so each partition hashes its own and no text is sorted."""
-    texts = docs.withColumnRenamed("doc_id", "id").join(candidates.hint("shuffle_hash"), "id")
+    texts = _likely_among(docs.withColumnRenamed("doc_id", "id"), candidates)
+    texts = texts.join(candidates.hint("shuffle_hash"), "id")
     schema = f"{texts.drop('text').schema.toDDL()}, tokens array<bigint>"
     return map_texts(texts, partial(_list_tokens, shingle_words=shingle_words), schema)
 
