@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,29 +20,34 @@ def without_white_space(text: Column) -> Column:
     return reduce(lambda rest, character: F.replace(rest, F.lit(character)), WHITE_SPACE, text)
 
 
-def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Each block of a text as a ``key``, with its ``place`` and the ``width`` of the text in blocks."""
+def _blocks(docs: DataFrame, block_bytes: int, with_digest: bool = False) -> DataFrame:
+    """Each block of a text as a ``key``, with its ``place`` and the ``width`` of the text in blocks.
+
+    The first may carry the ``text_sha256`` of the whole text.
+    """
 
     def cut(data: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.length(data), F.lit(1)), F.lit(block_bytes))
-        return F.transform(starts, lambda start: F.substring(data, start, block_bytes))
+        width = F.greatest(F.ceil(F.length(data) / block_bytes), F.lit(1))
 
-    def with_width(blocks: Column) -> Column:
-        return F.transform(blocks, lambda block, place: F.struct(place, F.size(blocks), block))
+        def block(start: Column, place: Column) -> Column:
+            digest = F.when((place == 0) & with_digest, F.sha2(data, 256))
+            return F.struct(place, width, F.substring(data, start, block_bytes), digest)
 
-    blocks = let(let(without_white_space(F.col("text")).cast("binary"), cut), with_width)
+        return F.transform(starts, block)
+
+    blocks = let(without_white_space(F.col("text")).cast("binary"), cut)
     return docs.select("doc_id", F.length("text").alias("chars"), blocks.alias("blocks")).select(
-        "doc_id", "chars", F.inline_outer("blocks").alias("place", "width", "key")
+        "doc_id", "chars", F.inline_outer("blocks").alias("place", "width", "key", "text_sha256")
     )
 
 
-def _name_keys(rows: DataFrame) -> tuple[DataFrame, int]:
+def _name_keys(rows: DataFrame, shares: Column | None) -> tuple[DataFrame, int]:
     """Replace each ``key`` by an integer ``name`` that exactly the equal keys share. Also returns the greatest width.
 
-    A hash only picks the bucket in which a key is sorted; the name is the bucket and the key's rank there. A hot key is
-    scattered over several buckets and then takes the least of the names that it got.
+    A hash only picks the bucket in which a key is sorted; the name is the bucket and the key's rank there. A key with
+    several ``shares`` is scattered over that many buckets and then takes the least of the names that it got.
     """
-    shares = key_shares(rows, "key")
     salt = F.lit(0) if shares is None else F.pmod(F.hash("doc_id", "place"), shares)
     in_bucket = Window.partitionBy("bucket").orderBy("key")
     named = rows.withColumn("bucket", F.pmod(F.xxhash64("key", salt), F.lit(_BUCKETS)))
@@ -66,13 +71,20 @@ def _adjacent_pairs(named: DataFrame) -> DataFrame:
     return named.groupBy("doc_id", "chars", *halved).agg(F.struct(*sides).alias("key"))
 
 
-def _identities(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """For each document, the ``level`` at which a single ``name`` was left of it."""
-    named, widest = _name_keys(_blocks(docs, block_bytes))
+def _levels(docs: DataFrame, block_bytes: int, with_digest: bool) -> list[DataFrame]:
+    """The names of the blocks, then of their pairs, and so on until no document has more than one."""
+    hot_blocks = key_shares(docs, "key", derive=partial(_blocks, block_bytes=block_bytes))
+    named, widest = _name_keys(_blocks(docs, block_bytes, with_digest), hot_blocks)
     levels = [named]
     while widest > 1:
-        named, widest = _name_keys(_adjacent_pairs(named.where("width > 1")))
+        pairs = _adjacent_pairs(named.where("width > 1"))
+        named, widest = _name_keys(pairs, key_shares(pairs, "key"))
         levels.append(named)
+    return levels
+
+
+def _identities(levels: list[DataFrame]) -> DataFrame:
+    """For each document, the ``level`` at which a single ``name`` was left of it."""
     roots = (names.where("width = 1").withColumn("level", F.lit(level)) for level, names in enumerate(levels))
     return materialize(reduce(DataFrame.union, (root.select("doc_id", "chars", "level", "name") for root in roots)))
 
@@ -88,7 +100,7 @@ def _groups(identities: DataFrame) -> DataFrame:
     )
 
 
-def exact_duplicates(docs: DataFrame, block_bytes: int = 2048) -> DataFrame:
+def exact_duplicates(docs: DataFrame, block_bytes: int = 2048, with_digest: bool = False) -> DataFrame:
     """Group the documents whose texts are identical once all ASCII white space is deleted.
 
     Texts are cut into blocks of ``block_bytes``, which are sorted into integer names. Adjacent names are paired and
@@ -97,8 +109,11 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 2048) -> DataFrame:
     Returns per document: ``doc_id``, ``keep_id``, ``group_size`` and ``kept``. Of a group, the text with the most code
     points stays, then the one with the smallest id. Null, empty and blank texts form one group. A long text only
     takes more levels. Rows count as in ``unique_documents``; other columns are ignored; an empty table gives no rows.
+    ``with_digest`` adds the ``text_sha256`` of each text as it was compared, which is taken in the same pass.
     """
     if block_bytes < 1:
         raise ValueError("Blocks must not be empty")
     with temporary_tables(docs.sparkSession):
-        return Store(docs.sparkSession).save("groups", _groups(_identities(id_and_text(docs), block_bytes)))
+        levels = _levels(id_and_text(docs), block_bytes, with_digest)
+        groups, digests = _groups(_identities(levels)), levels[0].where("place = 0").select("doc_id", "text_sha256")
+        return Store(docs.sparkSession).save("groups", groups.join(digests, "doc_id") if with_digest else groups)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.llm.corpus import id_and_text, read_documents, whole_text
-from stockpot.llm.exact_dedup import exact_duplicates, without_white_space
+from stockpot.llm.corpus import read_documents, whole_text
+from stockpot.llm.exact_dedup import exact_duplicates
 from stockpot.llm.near_duplicates import near_duplicates
 from stockpot.llm.packing import pack_documents
 from stockpot.llm.pii import find_pii
@@ -84,9 +84,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those equal to it but for white space, and the digest of their text."""
-    docs = id_and_text(read_documents(spark, data_dir))
-    digests = docs.select("doc_id", F.sha2(without_white_space(F.col("text")), 256).alias("text_sha256"))
-    return exact_duplicates(docs).join(digests, "doc_id")
+    return exact_duplicates(read_documents(spark, data_dir), with_digest=True)
 
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
