@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpot.functions.pixels import CELL_VALUES
-from stockpot.models.layers import Layer
+from stockpot.models.layers import Classifier
 from stockpot.operators.partitioning import is_small
-from stockpot.plans.classification import PIXEL_HEAD, picture_classifier
+from stockpot.plans.classification import PIXEL_HEAD, picture_model
 from stockpot.plans.pantry import all_answers, offered_items
 from stockpot.sources.tables import Tables
 from stockpot.storage import Store, materialize
@@ -64,11 +64,12 @@ def stream_image_predictions(
     """
     tables, store = Tables(spark, data_dir), Store(spark, output_dir)
     if model_dir or not store.latest("stream_model"):
-        head, recipes = picture_classifier(tables, model_dir)
+        units, recipes = picture_model(tables, model_dir)
+        head = Classifier.load(units, PIXEL_HEAD, CELL_VALUES)
         store.save("stream_lookup", recipes.select("title", "recipe_id"))
-        store.save("stream_model", head.to_table(spark).coalesce(1))
+        store.save("stream_model", units)
     else:
-        head = Layer.load_classifier(store.load("stream_model"), PIXEL_HEAD, CELL_VALUES)
+        head = Classifier.load(store.load("stream_model"), PIXEL_HEAD, CELL_VALUES)
     files = tables.stream("image_files")
     if is_small(tables.read("image_files")):
         files = files.repartition(spark.sparkContext.defaultParallelism, "path")
