@@ -17,11 +17,11 @@ from stockpot.llm.sharding import assign_shards
 from stockpot.llm.source_divergence import audit_sources
 from stockpot.llm.spelling import letter_runs, spelling_variants
 from stockpot.llm.substring_dedup import remove_repeated_passages
-from stockpot.llm.token_shards import write_token_shards
+from stockpot.llm.token_shards import with_shard_paths, write_token_shards
 from stockpot.llm.top_k import top_k_search
 from stockpot.operators.partitioning import spread
 from stockpot.sources.tables import Tables
-from stockpot.storage import materialize
+from stockpot.storage import Store, materialize
 
 __all__ = [
     "token_shard_index",
@@ -53,7 +53,8 @@ def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
 
 def token_shard_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the corpus as binary shards of 1,024-token sequences in training order, and list where each one lies."""
-    return write_token_shards(read_documents(spark, data_dir), output_dir)
+    store = Store(spark, output_dir)
+    return with_shard_paths(write_token_shards(read_documents(spark, data_dir), store.folder), store)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,9 +157,9 @@ def write_token_shards(
     not depend on how the input is partitioned.
 
     The files are saved as ``token_shards`` in the store at ``output_dir``, which PyArrow must be able to reach. The
-    index has a row per slot: ``sequence``, ``shard``, ``byte_offset``, ``n_tokens`` (without padding), the record's
-    ``ids_crc32`` and the ``path`` of its file. A null or empty text gives just ``end_id``, a long one spans sequences,
-    and an empty table gives no files. Rows count as in ``unique_documents``; other columns are ignored.
+    index has a row per slot: ``sequence``, ``shard``, ``byte_offset``, ``n_tokens`` (without padding) and the
+    ``ids_crc32`` of the record. A null or empty text gives just ``end_id``, a long one spans sequences, and an empty
+    table gives no files. Rows count as in ``unique_documents``; other columns are ignored.
     """
     if min(sequence_length, shard_sequences) < 1:
         raise ValueError("Sequences and shards must not be empty")
@@ -175,8 +175,13 @@ def write_token_shards(
         waves = (range(first, first + at_once) for first in range(0, max(1, layout.shards), at_once))
         indexes = [_write_wave(fragments, wave, folder, layout) for wave in waves]
     write_bytes(spark, f"{folder}/_SUCCESS", b"")
-    path = F.concat(F.lit(f"{folder}/"), F.format_string(_SHARD_NAME, "shard"))
-    return reduce(DataFrame.union, indexes).withColumn("path", path)
+    return reduce(DataFrame.union, indexes)
+
+
+def with_shard_paths(index: DataFrame, store: Store) -> DataFrame:
+    """Add the ``path`` of each slot's file to the index of the newest shards in a store."""
+    folder = qualified(store.spark, store.require("token_shards"))
+    return index.withColumn("path", F.concat(F.lit(f"{folder}/"), F.format_string(_SHARD_NAME, "shard")))
 
 
 def read_token_shards(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:

@@ -27,6 +27,7 @@ def assert_round_trip(index, folder, texts, end_id=50256):
 def test_the_shards_hold_the_whole_corpus(spark, tiny, output, compiled):
     index = queries.token_shard_index(spark, tiny.dir, output)
     assert_round_trip(index, Store(spark, output).require("token_shards"), texts_of(tiny))
+    assert {row.path for row in index.collect()} == {f"file:{file}" for file in Path(output).rglob("*.bin")}
 
 
 def test_any_slot_is_one_seek_away(spark, output):
@@ -36,7 +37,6 @@ def test_any_slot_is_one_seek_away(spark, output):
     files = sorted(Path(folder).glob("*.bin"))
     assert {file.stat().st_size for file in files[:-1]} == {50 * 333 * 2}
     for row in index[::37]:
-        assert row["path"] == f"file:{files[row['shard']]}"
         assert (np.fromfile(files[row["shard"]], "<u2", 333, offset=row["byte_offset"]) == stored[row["slot"]]).all()
     for slot in (1, 50, 149, len(stored) - 1, len(stored)):
         assert np.array_equal(list(read_token_shards(folder, slot)), stored[slot:])
