@@ -104,9 +104,9 @@ def _tree_corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _shared_corrections(shares: DataFrame) -> DataFrame:
-    """Equal term rows are inserted once, and sorting brings those that start alike into the same tree."""
+    """Equal term rows are inserted once, and sorting brings a task's rows that start alike into the same tree."""
     paths = shares.groupBy("lang", "term").agg(F.expr("sort_array(collect_list(struct(group, share, floor))) AS path"))
-    in_order = paths.groupBy("path").count().orderBy("path")
+    in_order = paths.groupBy("path").count().sortWithinPartitions("path")
     return in_order.mapInArrow(_tree_corrections, "one bigint, other bigint, value bigint")
 
 
