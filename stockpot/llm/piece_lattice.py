@@ -7,14 +7,20 @@ edges that end at a position wins it.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from stockpot.functions.arrays import concatenated_ranges
+from stockpot.functions.arrays import concatenated_ranges, list_owners
 from stockpot.llm.suffix_array import Patterns
 
+# So few stretches are longer than this that a step of array operations would cost more than a loop over their edges.
+LONG_STRETCH = 1024
+# What lies deeper in a stretch is relaxed in blocks of this many positions.
+BLOCK_POSITIONS = 4096
+
 _REMEMBERED_PAIRS = 1_000_003
 # A unigram model scores a character without a piece this much below its worst piece.
 _UNKNOWN_PENALTY = 10
@@ -32,6 +38,12 @@ class _Edges(NamedTuple):
     def take(self, rows: np.ndarray | slice) -> _Edges:
         return _Edges(*(column[rows] for column in self))
 
+    def in_blocks(self) -> Iterator[_Edges]:
+        """The edges in the order of end and start, cut into blocks of ends."""
+        order = np.lexsort((self.starts, self.ends))
+        firsts = np.flatnonzero(np.diff(self.ends[order] // BLOCK_POSITIONS, prepend=-1))
+        return map(self.take, np.split(order, firsts)[1:])
+
 
 class _Paths:
     """For each position that is settled: the ``last`` piece of the path to it, where that starts, and its ``score``.
@@ -47,9 +59,17 @@ class _Paths:
         self.stretch_start = np.maximum.accumulate(np.where(self.is_joint, positions, 0))
         self.last, self.previous, self.score = np.full(size + 1, _UNKNOWN), positions - 1, np.zeros(size + 1)
 
+    def settle(self, winners: _Edges) -> None:
+        self.last[winners.ends], self.previous[winners.ends] = winners.pieces, winners.starts
+
     def token_ends(self) -> np.ndarray:
-        """Follow the paths back from all joints at once."""
-        is_end, ends = self.is_joint.copy(), np.flatnonzero(self.is_joint)[1:]
+        """Follow the paths back from the joints: those of long stretches one by one, and all others at once."""
+        is_end, joints = self.is_joint.copy(), np.flatnonzero(self.is_joint)
+        is_long = np.diff(joints) > LONG_STRETCH
+        for end in joints[1:][is_long]:
+            while not is_end[end := self.previous[end]]:
+                is_end[end] = True
+        ends = joints[1:][~is_long]
         while len(ends := self.previous[ends][~self.is_joint[self.previous[ends]]]):
             is_end[ends] = True
         return np.flatnonzero(is_end)[1:]
@@ -70,17 +90,23 @@ class Lattice(ABC):
     def _relax(self, edges: _Edges, paths: _Paths) -> np.ndarray:
         """Given all edges that end at some positions, the row of the winner at each. Their starts are settled."""
 
+    @abstractmethod
+    def _relax_in_turn(self, edges: _Edges, paths: _Paths) -> np.ndarray:
+        """Like :meth:`_relax`, for edges in the order of end and start. One may start where an earlier one ends."""
+
     def segment(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The end of each token of ``text``, and its piece's number, which is negative for a byte without a piece."""
         edges = self._edges(text)
         paths = _Paths(edges, len(text))
-        # All stretches are relaxed together, a position at a time.
-        depths = edges.ends - paths.stretch_start[edges.starts]
+        # All stretches are relaxed together, a position at a time, until only the long ones go on.
+        depths = np.minimum(edges.ends - paths.stretch_start[edges.starts], LONG_STRETCH + 1)
         edges = edges.take(np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable"))
-        for low, high in pairwise(np.unique(np.cumsum(np.bincount(depths))).tolist()):
+        bounds = np.unique(np.cumsum(np.bincount(depths, minlength=1)[: LONG_STRETCH + 1])).tolist()
+        for low, high in pairwise(bounds):
             rivals = edges.take(slice(low, high))
-            winners = rivals.take(self._relax(rivals, paths))
-            paths.last[winners.ends], paths.previous[winners.ends] = winners.pieces, winners.starts
+            paths.settle(rivals.take(self._relax(rivals, paths)))
+        for block in edges.take(slice(bounds[-1], None)).in_blocks():
+            paths.settle(block.take(self._relax_in_turn(block, paths)))
         ends = paths.token_ends()
         return ends, paths.last[ends]
 
@@ -114,6 +140,16 @@ class UnigramLattice(Lattice):
         paths.score[edges.ends[winners]] = totals[winners]
         return winners
 
+    def _relax_in_turn(self, edges: _Edges, paths: _Paths) -> np.ndarray:
+        # A path from a joint starts anew, with the score that the start of the text has.
+        starts, ends = np.where(paths.is_joint[edges.starts], 0, edges.starts), edges.ends.tolist()
+        scores, winners = dict(zip(starts.tolist(), paths.score[starts].tolist())), {}
+        for row, (start, end, gain) in enumerate(zip(starts.tolist(), ends, self._scores[edges.pieces].tolist())):
+            if end not in winners or scores[start] + gain > scores[end]:
+                scores[end], winners[end] = scores[start] + gain, row
+        paths.score[list(winners)] = [scores[end] for end in winners]
+        return np.array(list(winners.values()))
+
 
 class BytePairLattice(Lattice):
     """The one path that merging by ``scores`` can end in. A piece's number is its place there.
@@ -185,3 +221,16 @@ class BytePairLattice(Lattice):
         inner = np.flatnonzero(~admitted)
         admitted[inner] = self._may_follow(paths.last[edges.starts[inner]], edges.pieces[inner])
         return np.flatnonzero(admitted)
+
+    def _relax_in_turn(self, edges: _Edges, paths: _Paths) -> np.ndarray:
+        """Which edge may follow which is found for all at once, so the loop only hands wins on."""
+        first, last = (edges.ends.searchsorted(edges.starts, side) for side in ("left", "right"))
+        leading = np.where(paths.is_joint[edges.starts], 0, last - first)
+        settled = np.flatnonzero(leading == 0)
+        winners = set(settled[self._relax(edges.take(settled), paths)].tolist())
+        before, after = concatenated_ranges(first, leading), list_owners(leading)
+        fits = self._may_follow(edges.pieces[before], edges.pieces[after])
+        for left, right in zip(before[fits].tolist(), after[fits].tolist()):
+            if left in winners:
+                winners.add(right)
+        return np.fromiter(winners, np.int64)

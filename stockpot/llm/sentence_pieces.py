@@ -134,8 +134,8 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     so it may take another path where two lie within its rounding error.
 
     A null or empty text has no ids. Every row is encoded, repeated ones too, and keeps its other columns. Nothing is
-    shuffled, and an empty table stays empty. A model whose pieces span several words is refused. A very long text is
-    encoded whole; a very long word is too, but slowly, since its bytes are relaxed one after the other.
+    shuffled, and an empty table stays empty. A model whose pieces span several words is refused. A very long text or
+    word is encoded whole, in time that is proportional to its length.
     """
     ship_package(docs.sparkSession)
     encode = partial(_encode, model_path=model_path or vocabulary_path(MODEL_FILE))
