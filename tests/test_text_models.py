@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from stockpot.models import contexts, table_writer, text_model
+from stockpot.models import contexts, rating, table_writer, text_model
 from stockpot.models.generation import Preset
 from stockpot.models.table_writer import TableWriter
 from stockpot.plans import pictures, text_models
@@ -84,6 +84,44 @@ def test_true_recipes_are_rated_by_the_supplied_model(spark, tables):
     assert_same_rows(text_models.true_recipe_likelihood(spark, tables.dir), expected)
 
 
+@pytest.fixture(params=["broadcast", "joined"])
+def any_model_size(request, monkeypatch):
+    """Run a test with a model that may be broadcast, and with the plans for one that must not even be collected."""
+    if request.param == "joined":
+        request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(contexts, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(contexts, "_keyed", lambda _: pytest.fail("The model was collected"))
+
+
+def test_rating_falls_back_and_follows_the_picture_at_any_model_size(spark, own, any_model_size):
+    draw = np.random.default_rng(0)
+    listed = [(-1, -1, 1), (-1, -1, END), (-1, 1, 2), (-1, 1, 3), (-1, END, 0), (1, 2, 1), (1, 2, 3), (END, END, END)]
+    rows = [
+        dict(prev2=prev2, prev1=prev1, token=token, bias=draw.normal(10), weights=list(draw.normal(size=n % 2 * 48)))
+        for n, (prev2, prev1, token) in enumerate(listed)
+    ]
+    all_ids = [[], [1], [1, 2], [END] * 3, *draw.choice([0, 1, 2, 3, END], (200, 9)).tolist()]
+    texts = [(key, ("train", "val")[key % 2], ids, draw.normal(size=48).tolist()) for key, ids in enumerate(all_ids)]
+    own.add("text_model", rows)
+    model, scores = spark.read.parquet(str(own.path("text_model"))), scorer(rows)
+    frame = spark.createDataFrame(texts, "key bigint, split string, ids array<int>, features array<double>")
+    frame = Store(spark).save("texts", frame.coalesce(1))
+
+    blind = [{"key": key, "log_probs": log_probs(scores, ids, np.zeros(48))} for key, ids in enumerate(all_ids)]
+    assert_same_rows(rating.with_log_probs(frame, model, "key", "ids").select("key", "log_probs"), blind)
+    by_split = defaultdict(list)
+    for _, split, ids, means in texts:
+        by_split[split] += log_probs(scores, ids, means)
+    losses = [{"split": split, "loss": -fmean(values)} for split, values in by_split.items()]
+    assert_same_rows(rating.mean_losses(frame, model, Store(spark)), losses)
+
+
+def test_a_small_model_rates_a_large_corpus_without_a_shuffle(spark, tiny, as_if_large, capsys):
+    text_models.true_recipe_likelihood(spark, tiny.dir).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 2
+
+
 def test_every_drawn_token_lies_in_the_nucleus(spark, tables):
     rows = rows_of(text_models.generate_texts(spark, tables.dir))
     assert_same_rows(text_models.generate_texts(spark, tables.dir), rows)
