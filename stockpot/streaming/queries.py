@@ -16,11 +16,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from stockpot.functions.recipe_text import is_malformed
 from stockpot.models.layers import Classifier, likeliest_classes
 from stockpot.operators.ingredients import count_items, rank_items
-from stockpot.operators.losses import BATCH_KEY, EPOCH_KEY, epoch_means
+from stockpot.operators.losses import EPOCH_KEY, merged_means
 from stockpot.operators.pantry import fill_pantries
 from stockpot.operators.pictures import with_classifier_input
 from stockpot.sources.deliveries import parse_files
 from stockpot.storage import Store
+from stockpot.streaming.loss_blocks import BLOCK_KEY, BLOCK_TOTALS, block_totals
 from stockpot.streaming.upserts import UpsertTable
 
 PANTRY_ANSWERS, PREDICTIONS, INGREDIENT_RANKING = "pantry_answers", "predictions", "ingredient_ranking"
@@ -140,19 +141,18 @@ def append_once(rows: DataFrame, store: Store, name: str) -> list[DataStreamWrit
 def track_losses(logs: DataFrame, store: Store) -> list[DataStreamWriter]:
     """Keep :func:`loss_table` current from a stream of training logs.
 
-    A batch that is logged again must replace its old loss in a mean, which chained streaming aggregates cannot do.
-    So batches are upserted into a table of their own, and the epochs that a micro-batch touches are recomputed from
-    their buckets alone.
+    The totals of changed blocks of steps are upserted into a table of their own, and the epochs that a micro-batch
+    touches are added up from their buckets of that table. No earlier log is read again.
     """
-    columns = f"{_EPOCH}, step bigint, loss double, accuracy double"
-    batches, curves = UpsertTable(store, "logged_batches", BATCH_KEY, columns, EPOCH_KEY), loss_table(store)
+    blocks, curves = UpsertTable(store, "loss_blocks", BLOCK_KEY, BLOCK_TOTALS, EPOCH_KEY), loss_table(store)
 
-    def update(arrived: DataFrame, batch_id: int) -> None:
-        nearby = batches.changes(batches.upsert(arrived, batch_id))
-        current = batches.newest(nearby.join(arrived.select(*EPOCH_KEY).distinct(), list(EPOCH_KEY), "left_semi"))
-        curves.upsert(epoch_means(current).select(*EPOCH_KEY, "batches", "failed", "mean_loss"), batch_id)
+    def update(changed: DataFrame, batch_id: int) -> None:
+        with _computed_once(changed):
+            nearby = blocks.changes(blocks.upsert(changed, batch_id))
+            current = blocks.newest(nearby.join(changed.select(*EPOCH_KEY).distinct(), list(EPOCH_KEY), "left_semi"))
+            curves.upsert(merged_means(current), batch_id)
 
-    return [_updating(logs.selectExpr(*BATCH_KEY, "loss", "accuracy", "log_id AS version"), store, curves.name, update)]
+    return [_updating(block_totals(logs), store, curves.name, update)]
 
 
 def track_format_errors(generations: DataFrame, store: Store) -> list[DataStreamWriter]:

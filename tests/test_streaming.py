@@ -1,7 +1,9 @@
+import math
 import random
 from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,6 +12,7 @@ from stockpot.plans.datasets import recipe_lookup
 from stockpot.sources.tables import SCHEMAS, Tables
 from stockpot.storage import Store, session_settings
 from stockpot.streaming import queries
+from stockpot.streaming.loss_blocks import BLOCK_STEPS
 from stockpot.streaming.upserts import UpsertTable
 from tests import plain
 from tests.support import assert_same_rows, rows_of
@@ -106,10 +109,37 @@ def test_a_micro_batch_of_losses_reads_only_the_buckets_that_it_touches(spark, o
 
     def recording(table, *arguments):
         rows = read(table, *arguments)
-        scanned.extend(path for path in rows.inputFiles() if "logged_batches" in path)
+        scanned.extend(path for path in rows.inputFiles() if "loss_blocks" in path)
         return rows
 
     monkeypatch.setattr(UpsertTable, "_read", recording)
     own.add("batch_losses", logs(10_000, [(7, 10), (900, 1)]))
     assert streams.stream_epoch_losses(spark, own.dir, output).where("batches = 3").count() == 401
     assert 1 <= len({Path(path).parent.name for path in scanned}) <= 2
+
+
+def epoch_logs(entries):
+    """Logs of one epoch, from their ``(log_id, step, loss)``."""
+    epoch = {"run_id": 7, "epoch": 1, "split": "train"}
+    return [epoch | dict(zip(("log_id", "step", "loss"), entry)) for entry in entries]
+
+
+def test_a_long_epoch_is_corrected_from_the_totals_of_its_blocks(spark, own, output):
+    steps = 2 * BLOCK_STEPS
+    own.add("batch_losses", epoch_logs((100 + step, step, step / 7) for step in range(steps)))
+    streams.stream_epoch_losses(spark, own.dir, output)
+    replaced, failed, outdated, new = (10**6, 0, 9.0), (10**6 + 1, 1, math.inf), (5, 2, None), (10**6 + 2, steps, 2.0)
+    own.add("batch_losses", epoch_logs([replaced, failed, outdated, new]))
+    curves = rows_of(streams.stream_epoch_losses(spark, own.dir, output))
+    assert_same_rows(curves, own.sql("stream_epoch_losses"))
+    assert (curves[0]["batches"], curves[0]["failed"]) == (steps + 1, 1)
+    stored = sum(pq.read_metadata(path).num_rows for path in Path(output, "loss_blocks").rglob("part-*.parquet"))
+    first_blocks, changed_blocks = 3, 2
+    assert stored == first_blocks + changed_blocks
+
+
+def test_a_batch_that_is_logged_very_often_counts_once(spark, own):
+    entries = [(2**60 + turn, 3, float(turn)) for turn in range(25_000)]
+    random.Random(0).shuffle(entries)
+    own.add("batch_losses", epoch_logs(entries))
+    assert streams.stream_epoch_losses(spark, own.dir).collect() == [(7, 1, "train", 1, 0, 24_999.0)]
