@@ -15,11 +15,15 @@ from stockpot.operators.bounded import collect_if_small
 from stockpot.operators.meals import recipe_amounts
 from stockpot.operators.ordering import SEED, number_rows, random_key
 from stockpot.operators.partitioning import fan_out
+from stockpot.sources.ordered import OrderedTable
+from stockpot.storage import materialize_ordered
 
 ATTEMPTS = 5000
 FEWEST_MEALS, MOST_MEALS = 3, 5
 # The ids and amounts of this many recipes take 40 MB.
 MAX_BROADCAST_RECIPES = 2**20
+# Of more recipes, a task reads a shard at a time. The amounts that it gathers for a run of attempts take 80 MB.
+SHARD_RECIPES, ATTEMPTS_AT_ONCE = 2**16, 2**19
 
 _PLAN = ("request_id", "attempt")
 _SLOTS = range(MOST_MEALS)
@@ -43,13 +47,66 @@ def _drawn(requests: DataFrame, available: int, attempts: int, seed: int) -> Dat
     return plans.selectExpr(*requests.columns, "attempt", f"array({positions}) AS positions")
 
 
-def deal_plans(requests: DataFrame, recipes: DataFrame, attempts: int, seed: int = SEED) -> DataFrame:
+def _winners(attempts: pa.RecordBatch | pa.Table, totals: np.ndarray) -> list[int]:
+    """The row of each request's first good attempt, or else of its earliest best. As in Spark, NaN comes last."""
+    winners = []
+    for rows in np.split(np.arange(len(attempts)), np.flatnonzero(np.diff(attempts["request_id"])) + 1):
+        wanted = attempts["targets"][rows[0]].as_py()
+        scores = np.nan_to_num(score_misses((totals[rows] - wanted).T, wanted), nan=np.inf)
+        winners.append(rows[np.where(scores < GOOD_SCORE, 0, scores).argmin()])
+    return winners
+
+
+def _runs(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Put batches together into tables of about this many rows."""
+    gathered, size = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.Table.from_batches(gathered)
+            gathered, size = [], 0
+    if size:
+        yield pa.Table.from_batches(gathered)
+
+
+def _totals_from(shards: OrderedTable, positions: np.ndarray) -> np.ndarray:
+    """The summed amounts of each row of ``positions``, from one pass through the shards."""
+    wanted, meals = np.divmod(np.sort(positions.T.ravel() * positions.size + np.arange(positions.size)), positions.size)
+    amounts = np.zeros((positions.size, len(MACROS)))
+    for shard in shards.read():
+        first = shard["pos"][0].as_py()
+        own = slice(*wanted.searchsorted([first, first + len(shard)]))
+        amounts[meals[own]] = np.column_stack([shard[macro].to_numpy()[wanted[own] - first] for macro in MACROS])
+    return sum(amounts.reshape(MOST_MEALS, -1, len(MACROS)))
+
+
+def _shortlisted(drawn: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The drawn attempts that can win. They are scored in the task that drew them, so no other one is shuffled."""
+    amounts = numbered.selectExpr("pos", *(f"amounts[{index}] AS {macro}" for index, macro in enumerate(MACROS)))
+    shards, at_once = materialize_ordered(amounts, "pos", group_rows=SHARD_RECIPES), ATTEMPTS_AT_ONCE
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for attempts in _runs(batches, at_once):
+            totals = _totals_from(shards, to_matrix(attempts["positions"], MOST_MEALS))
+            yield from attempts.take(_winners(attempts, totals)).to_batches()
+
+    return drawn.mapInArrow(choose, drawn.schema)
+
+
+def deal_plans(
+    requests: DataFrame, recipes: DataFrame, attempts: int, seed: int = SEED, shortlist: bool = False
+) -> DataFrame:
     """For each request and ``attempt`` from 1, a random plan: distinct, rising ``recipe_ids`` and ``totals``.
 
     This takes one join of narrow rows, however many recipes there are. Totals are added up in slot order.
+    With ``shortlist``, plans that lose to another one for their request's ``targets`` may be left out.
     """
     numbered, available = number_rows(recipe_amounts(recipes), "recipe_id")
-    slots = _drawn(requests, available, attempts, seed).selectExpr("*", "posexplode(positions) AS (slot, pos)")
+    drawn = _drawn(requests, available, attempts, seed)
+    if shortlist:
+        drawn = _shortlisted(drawn, numbered)
+    slots = drawn.selectExpr("*", "posexplode(positions) AS (slot, pos)")
     # In a left join Spark cannot choose to broadcast the slots, which it sizes like the few requests.
     meals = slots.where(f"pos != {_NO_MEAL}").join(numbered, "pos", "left").repartition("request_id")
     ids = ", ".join(f"max(if(slot = {slot}, recipe_id, NULL))" for slot in _SLOTS)
@@ -68,12 +125,9 @@ def _finalists(targets: DataFrame, recipes: pa.Table, attempts: int, seed: int)
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, by_position = shared.value
         for batch in batches:
-            positions, winners = to_matrix(batch["positions"], MOST_MEALS), []
+            positions = to_matrix(batch["positions"], MOST_MEALS)
             totals = sum(by_position[slot] for slot in positions.T)
-            for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(batch["request_id"])) + 1):
-                wanted = batch["targets"][rows[0]].as_py()
-                scores = score_misses((totals[rows] - wanted).T, wanted)
-                winners.append(rows[np.where(scores < GOOD_SCORE, 0, scores).argmin()])
+            winners = _winners(batch, totals)
             chosen = pa.array([np.sort(ids[own[own != _NO_MEAL]]) for own in positions[winners]])
             plans = batch.drop_columns("positions").take(winners).append_column("recipe_ids", chosen)
             yield plans.append_column("totals", from_matrix(totals[winners]))
@@ -86,7 +140,7 @@ def search_plans(targets: DataFrame, recipes: DataFrame, attempts: int = ATTEMPT
     """For each row of ``request_id, targets``: the first random plan with a good ``score``, or the earliest best."""
     few = collect_if_small(recipe_amounts(recipes), MAX_BROADCAST_RECIPES)
     if few is None:
-        plans = deal_plans(targets, recipes, attempts, seed)
+        plans = deal_plans(targets, recipes, attempts, seed, shortlist=True)
     else:
         plans = _finalists(targets, few.sort_by("recipe_id"), attempts, seed)
     rank = f"struct(if(score < {GOOD_SCORE}, 0, score), attempt)"
