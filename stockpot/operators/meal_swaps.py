@@ -1,47 +1,107 @@
 """Improving meal plans by swapping one meal at a time.
 
 There is one rule: make the swap that gives the lowest score, with ties going to the first slot and the lowest recipe
-id. A corpus of bounded size is broadcast, and one pass settles every plan. A larger one is cut into cells of similar
-amounts, and for each swap a plan is joined to the cells that could hold its best recipe. Both end in the same plans.
+id. One pass settles every plan. A corpus of bounded size is broadcast. Spark sorts a larger one into cells of similar
+amounts, and for each swap a task reads the cells that could hold the best recipe. Both end in the same plans.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+import math
+from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.functions.arrays import to_matrix
-from stockpot.functions.nutrition import GOOD_SCORE, MACROS, plan_score, score_misses
-from stockpot.operators.bounded import collect_if_small
+from stockpot.functions.nutrition import GOOD_SCORE, MACROS, score_misses
+from stockpot.operators.bounded import collect_bounded, collect_if_small
 from stockpot.operators.meals import recipe_amounts
-from stockpot.operators.ordering import first_per_group
-from stockpot.operators.partitioning import fan_out, skew_join
-from stockpot.storage import materialize, materialize_counted, materialize_measured
+from stockpot.operators.ordering import first_per_group, number_rows
+from stockpot.operators.partitioning import fan_out
+from stockpot.sources.ordered import OrderedTable
+from stockpot.storage import materialize, materialize_measured, materialize_ordered
 
 MIN_GAIN = 1e-9
 MAX_POOL = 150_000
 
-_CELLS_PER_LOG_UNIT = 6.0
+# Amounts are ordered by their place on a logarithmic grid, which has this many bits along each macro.
+_GRID_BITS, _STEPS_PER_LOG_UNIT = 13, 128
+# A task keeps the cells that it read last, up to this many recipes or 160 MB.
+_HELD_RECIPES = 2**22
 _PLAN = ["request_id", "start_score", "targets", "recipe_ids", "amounts", "score"]
 
 
+class _Swap(NamedTuple):
+    """A recipe for a slot, and the score that it promises. The least of several is the one to make."""
+
+    score: float
+    slot: int = -1
+    recipe_id: int = 0
+    amounts: tuple[float, ...] = ()
+
+
 class _Choices(NamedTuple):
-    """Recipe ids, and their amounts with one macro per row."""
+    """Rising recipe ids, and their amounts with one macro per row."""
 
     ids: np.ndarray
     amounts: np.ndarray
 
+    def best_for(self, plan: _Plan, slot: int) -> _Swap:
+        scores = score_misses(self.amounts + plan.misses_without(slot), plan.targets)
+        places = self.ids.searchsorted(plan.ids) % len(self.ids)
+        scores[places[self.ids[places] == plan.ids]] = np.inf
+        choice = scores.argmin()
+        return _Swap(scores[choice], slot, self.ids[choice], tuple(self.amounts[:, choice]))
+
+    def open(self) -> _Choices:
+        return self
+
+    def best_swap(self, plan: _Plan) -> _Swap:
+        return min(self.best_for(plan, slot) for slot in range(len(plan.ids))) if len(self.ids) else _Swap(plan.score)
+
 
 def _choices(recipes: pa.Table) -> _Choices:
-    recipes = recipes.sort_by("recipe_id")
-    return _Choices(np.asarray(recipes["recipe_id"]), to_matrix(recipes["amounts"], len(MACROS)).T.copy())
+    return _Choices(np.asarray(recipes["recipe_id"]).copy(), to_matrix(recipes["amounts"], len(MACROS)).T.copy())
+
+
+class _Cells(NamedTuple):
+    """A table of recipes by ``cell``, each of this ``size``, and their ranges of amounts with one macro per row."""
+
+    table: OrderedTable
+    size: int
+    low: np.ndarray
+    high: np.ndarray
+
+    def open(self) -> _CellSearch:
+        return _CellSearch(self)
+
+
+class _CellSearch:
+    """One task's way into the cells."""
+
+    def __init__(self, cells: _Cells):
+        def read(cell: int) -> _Choices:
+            return _choices(pa.concat_tables(cells.table.read(cell, cell + 1)))
+
+        self._low, self._high, self._read = cells.low, cells.high, lru_cache(1 + _HELD_RECIPES // cells.size)(read)
+
+    def best_swap(self, plan: _Plan) -> _Swap:
+        """Try slots and cells by the least score that they could give, until none could match the best so far."""
+        misses = np.stack([plan.misses_without(slot) for slot in range(len(plan.ids))], axis=1)
+        nearest = np.minimum(np.maximum(self._low[:, None] + misses, 0), self._high[:, None] + misses)
+        best_cases, best = score_misses(nearest, plan.targets).ravel(), _Swap(plan.score)
+        hopeful = np.flatnonzero(best_cases < plan.score)
+        for opening in hopeful[best_cases[hopeful].argsort()]:
+            if best_cases[opening] > best.score:
+                break
+            slot, cell = divmod(int(opening), self._low.shape[1])
+            best = min(best, self._read(cell).best_for(plan, slot))
+        return best
 
 
 class _Plan:
@@ -51,126 +111,67 @@ class _Plan:
         self.ids, self.amounts = np.array(row["recipe_ids"]), np.array(row["amounts"])
         self.targets, self.score = np.array(row["targets"]), row["score"]
 
-    def totals_without(self, slot: int) -> np.ndarray:
-        return self.amounts[:slot].sum(axis=0) + self.amounts[slot + 1 :].sum(axis=0)
-
-    def try_swap(self, choices: _Choices) -> bool:
-        """Make the best swap among the choices, if it is a gain."""
-        taken, options = np.isin(choices.ids, self.ids), []
-        for slot in range(len(self.ids)):
-            scores = score_misses(choices.amounts + (self.totals_without(slot) - self.targets)[:, None], self.targets)
-            scores[taken] = np.inf
-            options.append((scores.min(), slot, scores.argmin()))
-        promised, slot, choice = min(options)
+    def misses_without(self, slot: int) -> np.ndarray:
+        return (self.amounts[:slot].sum(axis=0) + self.amounts[slot + 1 :].sum(axis=0) - self.targets)[:, None]
+
+    def try_swap(self, swap: _Swap) -> bool:
+        """Make the swap, if it is a gain."""
+        if not self.score - swap.score > MIN_GAIN:
+            return False
         amounts = self.amounts.copy()
-        amounts[slot] = choices.amounts[:, choice]
+        amounts[swap.slot] = swap.amounts
         score = score_misses(amounts.sum(axis=0) - self.targets, self.targets)
-        if not self.score - max(promised, score) > MIN_GAIN:
+        if not self.score - score > MIN_GAIN:
             return False
-        self.ids[slot], self.amounts, self.score = choices.ids[choice], amounts, score
+        self.ids[swap.slot], self.amounts, self.score = swap.recipe_id, amounts, score
         return True
 
 
-def _descend(plans: DataFrame, corpus: Broadcast | None = None) -> DataFrame:
-    """Make every swap that the whole ``corpus`` allows, or else the best of each plan's ``offers``. Adds ``moved``."""
-
-    def improve(row: dict) -> dict:
-        plan = _Plan(row)
-        if corpus is None:
-            row["moved"] = plan.try_swap(_choices(pa.Table.from_pylist(row["offers"])))
-        while corpus and len(corpus.value.ids) and plan.score >= GOOD_SCORE and plan.try_swap(corpus.value):
-            row["moved"] = True
-        return row | {"recipe_ids": plan.ids, "amounts": plan.amounts.tolist(), "score": plan.score}
+def _descend(plans: DataFrame, corpus: _Choices | _Cells) -> DataFrame:
+    """Make every swap that the corpus allows."""
+    shared = plans.sparkSession.sparkContext.broadcast(corpus)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([improve(row) for row in batch.to_pylist()], batch.schema)
-
-    rows = fan_out(plans, "request_id").withColumn("moved", F.lit(False))
-    return rows.mapInArrow(run, rows.schema).drop("offers")
-
-
-def _cells(recipes: DataFrame, max_cells: int) -> tuple[DataFrame, pa.Table]:
-    """Recipes with their ``cell`` on a logarithmic grid, and each cell's range of amounts.
-
-    The grid is made coarser until its occupied cells are few enough to broadcast.
-    """
-    indexes = range(len(MACROS))
-    resolution = _CELLS_PER_LOG_UNIT
-    while True:
-        steps = ", ".join(f"int(sign(amounts[{i}]) * log1p(abs(amounts[{i}])) * {resolution:e})" for i in indexes)
-        placed = recipes.withColumn("cell", F.expr(f"xxhash64({steps})"))
-        summary = placed.groupBy("cell").agg(
-            F.expr(f"array({', '.join(f'min(amounts[{i}])' for i in indexes)}) AS low"),
-            F.expr(f"array({', '.join(f'max(amounts[{i}])' for i in indexes)}) AS high"),
-        )
-        cells = collect_if_small(summary, max_cells)
-        if cells is not None:
-            return placed, cells
-        resolution /= 2
+        search = shared.value.open()
 
+        def improve(row: dict) -> dict:
+            plan, moved = _Plan(row), True
+            while moved and plan.score >= GOOD_SCORE:
+                moved = plan.try_swap(search.best_swap(plan))
+            return row | {"recipe_ids": plan.ids, "amounts": plan.amounts.tolist(), "score": plan.score}
 
-def _openings(plans: DataFrame, cells: Broadcast) -> DataFrame:
-    """A row per plan, ``slot`` and ``cell`` that could hold a better meal, with the totals of the ``other`` slots."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.asarray(cells.value["cell"])
-        low, high = (to_matrix(cells.value[side], len(MACROS)).T.copy() for side in ("low", "high"))
-
-        def openings(plan: _Plan) -> Iterator[dict]:
-            for slot in range(len(plan.ids)):
-                other = plan.totals_without(slot)
-                ideal = (plan.targets - other)[:, None]
-                best_case = score_misses(np.clip(ideal, low, high) - ideal, plan.targets)
-                # Some cell's worst recipe sets a bar, unless the plan already uses that many cells' recipes.
-                worst_case = score_misses(np.maximum(high - ideal, ideal - low), plan.targets)
-                used = len(plan.ids)
-                bar = np.partition(worst_case, used)[used] if used < len(names) else np.inf
-                yield {"other": other, "cells": names[(best_case < plan.score) & (best_case <= bar)]}
-
-        slots = pa.list_(pa.struct({"other": pa.list_(pa.float64()), "cells": pa.list_(pa.int64())}))
         for batch in batches:
-            found = [list(openings(_Plan(row))) for row in batch.to_pylist()]
-            yield batch.append_column("slots", pa.array(found, slots))
-
-    schema = f"{plans.schema.toDDL()}, slots array<struct<other: array<double>, cells: array<bigint>>>"
-    return (
-        fan_out(plans, "request_id")
-        .mapInArrow(run, schema)
-        .selectExpr("request_id", "targets", "recipe_ids", "score", "posexplode(slots) AS (slot, opening)")
-        .selectExpr("* EXCEPT (opening)", "opening.other", "explode(opening.cells) AS cell")
-    )
+            yield pa.RecordBatch.from_pylist([improve(row) for row in batch.to_pylist()], batch.schema)
 
+    return fan_out(plans, "request_id").mapInArrow(run, plans.schema)
 
-def _offers(plans: DataFrame, placed: DataFrame, cells: Broadcast) -> DataFrame:
-    """The best gainful recipe per slot, as ``offers``, for each plan that has any."""
-    totals = f"array({', '.join(f'other[{i}] + amounts[{i}]' for i in range(len(MACROS)))})"
-    gains = (
-        skew_join(placed, _openings(plans, cells).hint("merge"), "cell", salt_by=["recipe_id"])
-        .withColumn("new_score", plan_score(totals))
-        .where(f"score - new_score > {MIN_GAIN} AND NOT array_contains(recipe_ids, recipe_id)")
-        .select("request_id", "slot", "new_score", "recipe_id", "amounts")
-    )
-    best = first_per_group(gains, ["request_id", "slot"], ["new_score", "recipe_id"], 1)
-    return best.groupBy("request_id").agg(F.expr("collect_set(struct(recipe_id, amounts)) AS offers"))
 
+def _z_order(steps: list[str]) -> Column:
+    """The named columns with their bits interleaved, so rows that are near in all of them mostly sort together."""
+    bits = (f"bigint(bit_get({step}, {bit}))" for bit in range(_GRID_BITS) for step in reversed(steps))
+    return F.expr(" | ".join(f"shiftleft({bit}, {place})" for place, bit in enumerate(bits)))
 
-def _improve_by_cells(plans: DataFrame, recipes: DataFrame, max_cells: int) -> Sequence[DataFrame]:
-    context = plans.sparkSession.sparkContext
-    plans, most_slots = materialize_measured(plans, F.expr("coalesce(max(size(recipe_ids)), 0)"))
-    # Among recipes with equal amounts, one more than a plan can hold is as good as all of them.
-    distinct = materialize(first_per_group(recipes, ["amounts"], ["recipe_id"], most_slots + 1).drop("place"))
-    placed, summary = _cells(distinct, max_cells)
-    cells = context.broadcast(summary)
 
-    plans, settled = plans.withColumn("moved", F.lit(True)), []
-    while True:
-        stuck = plans.where(f"moved AND score >= {GOOD_SCORE}").select(_PLAN)
-        offered, count = materialize_counted(stuck.join(_offers(stuck, placed, cells), "request_id"))
-        settled.append(plans.join(offered, "request_id", "left_anti"))
-        if count == 0:
-            return settled
-        plans = materialize(_descend(offered))
+def _cells(recipes: DataFrame, most_slots: int, max_cells: int) -> _Cells:
+    """Sort recipes into cells of equal size, however their amounts crowd. There are about as many as each holds."""
+    middle = 2 ** (_GRID_BITS - 1)
+    step = f"sign(amounts[{{0}}]) * least(log1p(abs(amounts[{{0}}])) * {_STEPS_PER_LOG_UNIT}, {middle - 1}) + {middle}"
+    steps = {macro: F.expr(step.format(index)).cast("int") for index, macro in enumerate(MACROS)}
+    # An amount that is not finite lowers no score.
+    finite = recipes.where("array_min(amounts) > double('-inf') AND array_max(amounts) < double('inf')")
+    # Among recipes with equal amounts, one more than a plan can hold is as good as all of them.
+    distinct = first_per_group(finite, ["amounts"], ["recipe_id"], most_slots + 1).withColumns(steps)
+    placed = materialize(distinct.select("recipe_id", "amounts", _z_order(list(steps)).alias("place")))
+    numbered, total = number_rows(placed, "place", "recipe_id")
+    size = 1 + max(math.isqrt(total), total // max_cells)
+    in_cells = numbered.selectExpr(f"pos div {size} AS cell", "recipe_id", "amounts")
+    ranges = in_cells.groupBy("cell").agg(
+        F.expr(f"array({', '.join(f'min(amounts[{i}])' for i in range(len(MACROS)))}) AS low"),
+        F.expr(f"array({', '.join(f'max(amounts[{i}])' for i in range(len(MACROS)))}) AS high"),
+    )
+    ranges = collect_bounded(ranges, max_cells, "The list of cells").sort_by("cell")
+    low, high = (to_matrix(ranges[side], len(MACROS)).T.copy() for side in ("low", "high"))
+    return _Cells(materialize_ordered(in_cells, "cell", "recipe_id", group_rows=size), size, low, high)
 
 
 def improve_plans(plans: DataFrame, recipes: DataFrame, max_pool: int = MAX_POOL) -> DataFrame:
@@ -178,7 +179,8 @@ def improve_plans(plans: DataFrame, recipes: DataFrame, max_pool: int = MAX_POOL
     plans = plans.withColumn("start_score", F.col("score")).select(_PLAN)
     everything = collect_if_small(recipe_amounts(recipes), max_pool)
     if everything is not None:
-        improved = _descend(plans, plans.sparkSession.sparkContext.broadcast(_choices(everything)))
+        corpus = _choices(everything.sort_by("recipe_id"))
     else:
-        improved = reduce(DataFrame.unionByName, _improve_by_cells(plans, recipe_amounts(recipes), max_pool))
-    return improved.select("request_id", "start_score", "recipe_ids", "score")
+        plans, most_slots = materialize_measured(plans, F.expr("coalesce(max(size(recipe_ids)), 0)"))
+        corpus = _cells(recipe_amounts(recipes), most_slots, max_pool)
+    return _descend(plans, corpus).select("request_id", "start_score", "recipe_ids", "score")
