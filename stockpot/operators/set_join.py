@@ -23,6 +23,7 @@ MIN_ITEMS = 3
 # A key with more sets than this is thinned out before its sets are compared with each other.
 CROWD_SIZE = 64
 _THINNING_PASSES = 4
+_PAIR = ["left_id", "right_id"]
 
 
 def _distinct_sets(recipes: DataFrame, min_items: int) -> tuple[DataFrame, DataFrame]:
@@ -83,34 +84,57 @@ def similar_pairs(recipes: DataFrame, threshold: Fraction = LINK_SIMILARITY, min
     )
 
 
+def _leaders(keys: DataFrame, crowd_size: int, draw: int) -> DataFrame:
+    """For each crowded key, one of its sets at random, as the left side of a pair."""
+    leader = f"min_by(struct(id, size, {', '.join(item_sets.SKETCH)}), xxhash64({draw}, id)) AS leader"
+    crowds = keys.where("as_smaller").groupBy("key").agg(F.count("*").alias("sets"), F.expr(leader))
+    return item_sets.prefixed(crowds.where(f"sets > {crowd_size}").select("key", "leader.*"), "left", "key")
+
+
+def _followers(
+    keys: DataFrame, leaders: DataFrame, sets: DataFrame, threshold: Fraction
+) -> tuple[DataFrame, DataFrame, int]:
+    """The links from leaders to similar sets under their keys, each ``key, id`` that follows, and how many do."""
+    hopeful = materialize(
+        skew_join(item_sets.prefixed(keys, "right", "key"), leaders, "key", salt_by=["right_id"])
+        .where(f"left_id != right_id AND {item_sets.similarity(item_sets.SKETCHED_OVERLAP)} >= {float(threshold)}D")
+        .select("key", *_PAIR)
+    )
+    links = materialize(_confirmed(hopeful, sets, threshold))
+    return links, *materialize_counted(hopeful.join(links, _PAIR, "left_semi").selectExpr("key", "right_id AS id"))
+
+
 def _spanning_links(sets: DataFrame, threshold: Fraction, crowd_size: int) -> DataFrame:
     """Enough of the similar pairs to connect everything that all of them would connect.
 
     Under a crowded key every set is compared with one random leader. Those that are similar to it are connected
-    through it and need no comparing with each other, so a large group of variants costs linear work.
+    through it and need no comparing with each other, so a large group of variants costs linear work. All other keys
+    stay out of these passes and are joined once.
     """
-    open_keys, links, candidates = _keys(sets, threshold), [], []
-    for _ in range(_THINNING_PASSES):
-        leaders, crowds = materialize_counted(
-            open_keys.where("as_smaller")
-            .groupBy("key")
-            .agg(F.count("*").alias("sets"), F.expr("min_by(id, xxhash64(id)) AS leader"))
-            .where(f"sets > {crowd_size}")
-            .drop("sets")
-        )
-        if crowds == 0:
+    keys = _keys(sets, threshold)
+    crowds, crowd_count = materialize_counted(
+        keys.where("as_smaller").groupBy("key").count().where(f"count > {crowd_size}")
+    )
+    if not crowd_count:
+        return _confirmed(_candidates(keys, keys, threshold), sets, threshold).select(_PAIR)
+    counted = skew_join(keys, crowds, "key", "left", salt_by=["id"])
+    sparse = counted.where("count IS NULL").drop("count")
+    open_keys = materialize(counted.where("count IS NOT NULL").drop("count"))
+    links, candidates = [], [_candidates(sparse, sparse, threshold)]
+    for draw in range(_THINNING_PASSES):
+        leaders, crowd_count = materialize_counted(_leaders(open_keys, crowd_size, draw))
+        if not crowd_count:
             break
-        led = skew_join(open_keys, leaders, "key", "left", salt_by=["id"])
-        followers = materialize(_confirmed(led.selectExpr("leader AS left_id", "id AS right_id"), sets, threshold))
-        links.append(followers)
-        marks = followers.selectExpr("left_id AS leader", "right_id AS id", "true AS follows")
-        marked = materialize(led.join(marks, ["leader", "id"], "left"))
-        settled = marked.where("follows").select(open_keys.columns)
-        open_keys = marked.where("follows IS NULL").select(open_keys.columns)
-        candidates += [_candidates(settled, open_keys, threshold), _candidates(open_keys, settled, threshold)]
+        found, followers, follower_count = _followers(open_keys, leaders, sets, threshold)
+        if not follower_count:
+            continue
+        settled, open_keys = (materialize(open_keys.join(followers, ["key", "id"], how)) for how in ("semi", "anti"))
+        beside = skew_join(open_keys, followers.select("key").distinct(), "key", salt_by=["id"])
+        links.append(found)
+        candidates += [_candidates(settled, beside, threshold), _candidates(beside, settled, threshold)]
     candidates.append(_candidates(open_keys, open_keys, threshold))
     links.append(_confirmed(reduce(DataFrame.union, candidates), sets, threshold))
-    return reduce(DataFrame.union, links).select("left_id", "right_id")
+    return reduce(DataFrame.union, links).select(_PAIR)
 
 
 def families(

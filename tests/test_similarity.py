@@ -130,3 +130,14 @@ def test_related_recipes(spark, tables):
 def test_related_recipes_of_any_size(spark, own):
     own.add("recipes", variants(5, 900))
     assert_strong_neighbours_are_exact(spark, own)
+
+
+def test_one_crowd_does_not_send_all_other_sets_through_thinning(spark, monkeypatch):
+    own_items = "array_join(transform(sequence(1, 9), n -> concat('own', n, 'of', id)), ', ')"
+    text = f"if(id < 80, concat('a, b, c, d, e, f, g, h, own ', id), {own_items}) AS ingredients"
+    stored, materialize = [], set_join.materialize
+    monkeypatch.setattr(set_join, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    families = set_join.families(spark.range(500).selectExpr("id AS recipe_id", text))
+    assert dict(families.groupBy("family_size").count().collect()) == {80: 80, 1: 420}
+    keyed = [rows for rows in stored if {"key", "id"} <= set(rows.columns)]
+    assert keyed and all(rows.where("id >= 80").isEmpty() for rows in keyed)
