@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from stockpot.functions import tokens
 from stockpot.models import contexts, rating, table_writer, text_model
 from stockpot.models.generation import Preset
 from stockpot.models.table_writer import TableWriter
@@ -298,3 +299,10 @@ def test_a_supplied_writer_gets_the_preset_and_fails_picture_by_picture(spark, o
     rows = by(rows_of(written), "image_path")
     assert rows.pop("255")["error"] == "Error: Failed to generate recipe for 255: ArithmeticError: too bright"
     assert [row["text"] for row in rows.values()] == ["Dark in 3 beams"] * 4
+
+
+def test_texts_are_encoded_once_for_all_epochs(spark, kitchen, monkeypatch):
+    encoded, encode = [], tokens.encode_text
+    monkeypatch.setattr(tokens, "encode_text", lambda text: encoded.append(text) or encode(text))
+    assert text_models.train_text_model(spark, kitchen.dir, epochs=2).count() == 4
+    assert len(encoded) == 1
