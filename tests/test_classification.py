@@ -225,3 +225,17 @@ def test_one_training_title_is_not_enough(spark, own):
     own.add("photo_features", [{"photo_id": 1, "split": s, "title": t, "features": [1.0] * 128} for s, t in photos])
     with pytest.raises(ValueError, match="two titles"):
         classification.train_feature_classifier(spark, own.dir)
+
+
+def test_many_classes_are_scored_in_bounded_tasks_and_still_tie_exactly(spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    weights, vectors = np.tile(draw.normal(size=(1501, 48)), (3, 1)), np.tile(draw.normal(size=(50, 48)), (6, 1))
+    layer = layers.Layer("head", weights, np.zeros(len(weights)), np.arange(len(weights)).astype(str).astype(object))
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), "id bigint, features array<double>").coalesce(1)
+    monkeypatch.setattr(layers, "SCORES_PER_TASK", 25 * len(weights))
+    guessed = classification._with_best_guess(rows, layers.Classifier(layer), "id")
+    guesses = by(rows_of(guessed.selectExpr("*", "spark_partition_id() AS task")), "id")
+    assert len({row["task"] for row in guesses.values()}) >= 12
+    for number, chances in enumerate(layers.softmax(layer.scores(vectors))):
+        assert int(guesses[number]["predicted_title"]) == chances.argmax() < 1501
+        assert guesses[number]["confidence"] == guesses[number % 50]["confidence"] == pytest.approx(chances.max())
