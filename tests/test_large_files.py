@@ -171,3 +171,11 @@ def test_an_import_is_reused_until_its_source_changes_and_fails_on_missing_or_da
     for _ in range(2):
         assert import_corpus(spark, str(recipes), str(pictures), output).collect() == []
         assert (store.latest("corpus_records")[-1], store.latest("corpus_members")[-1]) == ("1", "2")
+
+
+def test_many_small_photos_are_decoded_by_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    files = spark.range(100 * cores).select(F.expr("string(id) AS digest"), F.lit(bitmap(7)).alias("content"))
+    photos._decode_wave(files, str(tmp_path / "decoded"))
+    assert spark.read.parquet(str(tmp_path / "decoded")).where("png IS NOT NULL").count() == 100 * cores
+    assert len(list((tmp_path / "decoded").glob("part-*"))) <= 2 * cores
