@@ -89,6 +89,23 @@ def item_pair_keys(sets: DataFrame, threshold: Fraction) -> DataFrame:
     classes grows with the size, which keeps the number of keys linear in it. A closing marker that all sets share
     lets the rule hold for sets with a single item in common.
     """
+    return _pair_keys(sets, threshold, "slice(hashes, 1, index)")
+
+
+def with_anchors(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set once for every item that can be the rarer one in its keys: that item's slot, ``anchor``, and place."""
+    count = f"size - {at_least(threshold, 'size')} + {class_count('size')}"
+    return sets.selectExpr("*", f"posexplode(slice(items, 1, {count})) AS (anchor_at, item)").selectExpr(
+        "* EXCEPT (item)", f"pmod(xxhash64(item), {_FREQUENCY_SLOTS}) AS anchor"
+    )
+
+
+def anchored_keys(anchored: DataFrame, threshold: Fraction) -> DataFrame:
+    """The :func:`item_pair_keys` that belong to each row of :func:`with_anchors`. A key has only one anchor."""
+    return _pair_keys(anchored, threshold, "slice(hashes, anchor_at + 1, int(anchor_at < index))").drop("anchor_at")
+
+
+def _pair_keys(sets: DataFrame, threshold: Fraction, firsts: str) -> DataFrame:
     if not Fraction(1, 4) <= threshold <= 1:
         raise ValueError("The similarity threshold must lie between 1/4 and 1")
     others = [name for name in sets.columns if name != "items"]
@@ -98,7 +115,7 @@ def item_pair_keys(sets: DataFrame, threshold: Fraction) -> DataFrame:
         sets.selectExpr(*others, "array_append(transform(items, item -> xxhash64(item)), 0L) AS hashes")
         .selectExpr("*", f"explode(array_distinct(transform({partner_sizes}, n -> {class_count('n')}))) AS classes")
         .selectExpr("*", f"posexplode(slice(hashes, 1, size - {overlap} + classes + 1)) AS (index, second)")
-        .selectExpr(*others, "classes", "index", "second", "explode(slice(hashes, 1, index)) AS first")
+        .selectExpr(*others, "classes", "index", "second", f"explode({firsts}) AS first")
         .where("pmod(first, classes) = pmod(second, classes)")
         .selectExpr(
             *others,

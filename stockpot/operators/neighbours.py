@@ -43,7 +43,32 @@ def _staple_masks(owners: np.ndarray, codes: np.ndarray, count: int) -> np.ndarr
     return masks
 
 
-class _Leaders:
+class BestMatches:
+    """The best matches so far of each query, by falling score and then rising id. A score of zero is a free place."""
+
+    def __init__(self, ids: np.ndarray, count: int):
+        self.ids = ids
+        self.scores = np.zeros((len(ids), count))
+        self.matches = np.zeros((len(ids), count), np.int64)
+
+    def merge(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in new matches, each with the number of its query."""
+        changed, count = np.unique(query), self.scores.shape[1]
+        query = np.concatenate([query, np.repeat(changed, count)])
+        ids = np.concatenate([ids, self.matches[changed].ravel()])
+        scores = np.concatenate([scores, self.scores[changed].ravel()])
+        order = np.lexsort((ids, -scores, query))
+        best = order[np.searchsorted(query[order], changed)[:, None] + np.arange(count)]
+        self.matches[changed], self.scores[changed] = ids[best], scores[best]
+
+    def pairs(self) -> pa.RecordBatch:
+        """The matches as ``left_id, right_id, similarity``."""
+        query, place = np.nonzero(self.scores)
+        columns = [self.ids[query], self.matches[query, place], self.scores[query, place]]
+        return pa.record_batch(columns, ["left_id", "right_id", "similarity"])
+
+
+class _Leaders(BestMatches):
     """The best matches of a fixed set of queries among the corpus rows that one task has seen.
 
     A row meets a query only through an item that they share. If a query needs an overlap of ``n`` to improve, it does
@@ -51,7 +76,7 @@ class _Leaders:
     """
 
     def __init__(self, queries: pa.Table, count: int, sample: pa.RecordBatch):
-        self.ids = np.asarray(queries["id"])
+        super().__init__(np.asarray(queries["id"]), count)
         self.sizes = list_lengths(queries["items"])
         self.has_title = np.asarray(queries["title_key"].is_valid())
         self.title_keys = np.asarray(queries["title_key"].fill_null(0))
@@ -64,8 +89,6 @@ class _Leaders:
         order = np.argsort(codes, kind="stable")
         self.codes, self.askers, self.places = codes[order], list_owners(self.sizes)[order], np.empty_like(order)
         self.places[np.argsort(self.askers, kind="stable")] = concatenated_ranges(0 * self.sizes, self.sizes)
-        self.scores = np.zeros((len(self.ids), count))
-        self.matches = np.zeros((len(self.ids), count), np.int64)
 
     def _codes(self, items: pa.Array) -> np.ndarray:
         return np.asarray(pc.index_in(items, self.items).fill_null(len(self.items)))
@@ -92,23 +115,9 @@ class _Leaders:
         scores = overlap / (sizes[row] + self.sizes[query] - overlap)
         enters = (scores > bar[query]) | ((scores == bar[query]) & (ids < last[query]))
         enters &= ~(self.has_title[query] & (self.title_keys[query] == np.asarray(rows["title_key"])[row]))
-        self._merge(query[enters], ids[enters], scores[enters])
+        self.merge(query[enters], ids[enters], scores[enters])
         return taken
 
-    def _merge(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        changed, count = np.unique(query), self.scores.shape[1]
-        query = np.concatenate([query, np.repeat(changed, count)])
-        ids = np.concatenate([ids, self.matches[changed].ravel()])
-        scores = np.concatenate([scores, self.scores[changed].ravel()])
-        order = np.lexsort((ids, -scores, query))
-        best = order[np.searchsorted(query[order], changed)[:, None] + np.arange(count)]
-        self.matches[changed], self.scores[changed] = ids[best], scores[best]
-
-    def pairs(self) -> pa.RecordBatch:
-        query, place = np.nonzero(self.scores)
-        columns = [self.ids[query], self.matches[query, place], self.scores[query, place]]
-        return pa.record_batch(columns, ["left_id", "right_id", "similarity"])
-
 
 def search_by_scan(queries: pa.Table, corpus: DataFrame, count: int) -> DataFrame:
     """Search for a bounded table of queries in one pass. Only each task's best matches are shuffled."""

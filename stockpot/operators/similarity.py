@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.functions.ingredients import ingredient_items, item_set
 from stockpot.functions.text import fold
-from stockpot.operators.item_sets import item_pair_keys, rarest_first, single_item_keys
+from stockpot.operators.item_sets import rarest_first, single_item_keys
 from stockpot.operators.neighbours import keep_best, search_by_index, search_by_scan
 from stockpot.operators.ordering import first_per_group
 from stockpot.operators.partitioning import skew_join, spread, stored_if_large
+from stockpot.operators.related import search_within
 from stockpot.operators.titles import with_first_match
 from stockpot.storage import materialize, materialize_counted, materialize_measured
 
@@ -64,6 +64,14 @@ def _indexed(queries: DataFrame, corpus: DataFrame, count: int) -> tuple[DataFra
     return ordered.where("is_query").drop("is_query"), ordered.where("NOT is_query").drop("is_query")
 
 
+def _with_roles(queries: DataFrame, corpus: DataFrame, count: int) -> DataFrame:
+    """Store each set of the corpus once that ``is_query`` or ``is_candidate``, with its items in one common order."""
+    candidates = _without_spare_copies(corpus, count)
+    sides = queries.selectExpr("id", "true AS asks").union(candidates.selectExpr("id", "false"))
+    roles = sides.groupBy("id").agg(F.expr("any(asks) AS is_query"), F.expr("any(NOT asks) AS is_candidate"))
+    return materialize(rarest_first(corpus.select("id", "items", "title_key").join(roles.hint("merge"), "id"), corpus))
+
+
 def _zero_matches(queries: DataFrame, recipes: DataFrame, count: int) -> DataFrame:
     """The earliest recipes that each query may be given, as stand-ins for when too few share an item."""
     titles = _titled_sets(recipes).drop("items")
@@ -128,8 +136,7 @@ def related_recipes(recipes: DataFrame, count: int = NEIGHBOURS, floor: Fraction
     """
     corpus = materialize(_with_query_digest(_corpus(recipes)))
     queries = _distinct_queries(corpus, "id")
-    keys = partial(item_pair_keys, threshold=floor)
-    found = search_by_index(*_indexed(queries, corpus, count), keys, count, float(floor))
+    found = search_within(_with_roles(queries, corpus, count), count, floor)
     answers = found.join(queries.selectExpr("id AS left_id", "query"), "left_id")
     return skew_join(corpus.select("id", "query"), answers, "query", salt_by=["id"]).selectExpr(
         "id AS recipe_id", "place", "right_id AS related_id", "similarity"

@@ -1,11 +1,13 @@
 import random
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import pytest
 
 from stockpot.operators import neighbours, set_join, similarity
 from stockpot.operators.components import connected_components
+from stockpot.operators.item_sets import item_pair_keys
 from stockpot.plans.similarity import related_recipes_approx
 from stockpot.sources.tables import Tables
 from tests import plain
@@ -141,3 +143,30 @@ def test_one_crowd_does_not_send_all_other_sets_through_thinning(spark, monkeypa
     assert dict(families.groupBy("family_size").count().collect()) == {80: 80, 1: 420}
     keyed = [rows for rows in stored if {"key", "id"} <= set(rows.columns)]
     assert keyed and all(rows.where("id >= 80").isEmpty() for rows in keyed)
+
+
+def of_staples(seed, count, staples):
+    """Recipes drawn from so few items that their keys are crowded and their similarities often tie."""
+    draw, items = random.Random(seed), [f"staple {number}" for number in range(staples)]
+    texts = (", ".join(draw.sample(items, draw.randint(3, 12))) for _ in range(count))
+    return [{"recipe_id": -1 - at, "title": f"<{at % 40}>", "ingredients": text} for at, text in enumerate(texts)]
+
+
+def test_related_recipes_are_measured_without_shuffling_their_pairs(spark, own, monkeypatch):
+    monkeypatch.setattr(neighbours, "measure_pairs", lambda *_: pytest.fail("Pairs were joined with their items"))
+    own.add("recipes", of_staples(6, 600, 16))
+    assert_strong_neighbours_are_exact(spark, own)
+
+
+def test_cells_and_joins_choose_the_same_weak_and_strong_neighbours(spark, own, monkeypatch):
+    long_lists = (", ".join(f"spice {number}" for number in range(size)) for size in (70, 120, 128, 140, 250, 300))
+    large = [{"recipe_id": 900 + at, "title": f"Feast {at}", "ingredients": text} for at, text in enumerate(long_lists)]
+    own.add("recipes", [*variants(7, 300), *of_staples(8, 700, 24), *large])
+    recipes, keys = Tables(spark, own.dir).read("recipes"), partial(item_pair_keys, threshold=Fraction(1, 2))
+    corpus = similarity._corpus(recipes)
+    joined = neighbours.search_by_index(*similarity._indexed(corpus, corpus, 3), keys, 3, 0.5)
+    expected = rows_of(joined.selectExpr("left_id AS recipe_id", "place", "right_id AS related_id", "similarity"))
+    assert {row["similarity"] >= 0.5 for row in expected} == {True, False}
+    for max_partners in (1024, 20):
+        monkeypatch.setattr("stockpot.operators.related.MAX_PARTNERS", max_partners)
+        assert_same_rows(similarity.related_recipes(recipes), expected)
