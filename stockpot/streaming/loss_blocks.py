stream_epoch_losses: update tiles on arrays, not frames

Symptom: Two thirds of the stream's CPU time went to Python, for little arithmetic.
Evidence: Each tile of state built 15 pandas frames, however few logs it got; over 404,043 logs Python took 12.3 of 18.9 CPU seconds.
Fix: Pick the last logs and total them on NumPy arrays, and build only the result frame. Sums and stored state are unchanged, so checkpoints can be continued.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1548 -> 444 s, shuffle 0.14 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.06 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 246 -> 218 MB; at 6 GB of input CPU 2324 -> 871 s, shuffle 0.71 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.34 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 419 -> 377 MB; with hot keys, at 1 GB of input CPU 1508 -> 445 s, shuffle 0.13 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.06 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 246 -> 218 MB.

@@ -26,26 +26,53 @@ _OPENING_STEPS, _NEIGHBOURS = 512, 16
 _LOG = np.dtype([("run_id", "<i8"), ("epoch", "<i4"), ("step", "<i8"), ("log_id", "<i8"), ("loss", "<f8")])
 
 
-def _last_logs(logs: pd.DataFrame, *key: str) -> pd.DataFrame:
-    return logs.sort_values([*key, "log_id"]).drop_duplicates(list(key), keep="last", ignore_index=True)
+def _last_logs(logs: pd.DataFrame | np.ndarray, *key: str) -> np.ndarray:
+    """The position of the log with the greatest ``log_id`` of each ``key``, in the order of the keys."""
+    ranks = np.array([pd.factorize(logs[name], sort=True)[0] for name in key])
+    order = np.lexsort([logs["log_id"], *ranks[::-1]])
+    is_last = np.ones(len(order), bool)
+    is_last[:-1] = np.diff(ranks[:, order]).any(axis=0)
+    return order[is_last]
 
 
 def _without_replaced(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Thin the logs before the shuffle, so that a batch that is logged very often does not crowd a task."""
-    return (_last_logs(frame, *BATCH_KEY) for frame in frames)
+    return (frame.take(_last_logs(frame, *BATCH_KEY)) for frame in frames)
+
+
+def _changed_totals(logs: np.ndarray, is_new: np.ndarray) -> dict[str, np.ndarray]:
+    """The totals of each run and epoch that has a new log. The ``logs`` are sorted by run, epoch and step."""
+    opens_epoch = np.append(True, (np.diff(logs["run_id"]) != 0) | (np.diff(logs["epoch"]) != 0))
+    group, failed = np.cumsum(opens_epoch) - 1, ~np.isfinite(logs["loss"])
+    totals = {
+        "run_id": logs["run_id"][opens_epoch],
+        "epoch": logs["epoch"][opens_epoch],
+        "batches": np.bincount(group),
+        "failed": np.bincount(group, failed).astype(int),
+        # Unlike NumPy, pandas compensates for the rounding errors of a sum.
+        "loss": pd.Series(np.where(failed, 0, logs["loss"])).groupby(group, sort=False).sum().to_numpy(),
+    }
+    changed = np.bincount(group, is_new) > 0
+    return {name: values[changed] for name, values in totals.items()}
 
 
 def _update_tile(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Losses are added in the order of their steps, so a sum does not depend on the order in which they came."""
-    (split, block, *_), stored = key, list(_LOG.names)
-    logs = pd.DataFrame(np.frombuffer(state.get[0] if state.exists else b"", _LOG)).assign(changes=0)
-    for arrived in arrivals:
-        logs = _last_logs(pd.concat([logs, arrived[stored].assign(changes=1)]), "run_id", "epoch", "step")
-    state.update((logs[stored].to_records(index=False).astype(_LOG).tobytes(),))
-    failed = ~np.isfinite(logs["loss"])
-    counted = logs.assign(batches=1, failed=failed, loss=logs["loss"].mask(failed, 0))
-    totals = counted.groupby(["run_id", "epoch"], as_index=False)[["batches", "failed", "loss", "changes"]].sum()
-    yield totals[totals["changes"] > 0].drop(columns="changes").assign(split=split, block=block)
+    """Losses are added in the order of their steps, so a sum does not depend on the order in which they came.
+
+    This runs once per tile, and so works on arrays: every operation on a pandas frame has a high fixed cost.
+    """
+    split, block, runs, epochs = key
+    if pd.isna(runs) or pd.isna(epochs):
+        return  # A log without a run or an epoch belongs to no curve.
+    logs = np.frombuffer(state.get[0] if state.exists else b"", _LOG)
+    is_new = np.zeros(len(logs), bool)
+    for frame in arrivals:
+        arrived = np.rec.fromarrays([frame[name].to_numpy() for name in _LOG.names], names=_LOG.names)
+        logs, is_new = np.append(logs, arrived), np.append(is_new, np.ones(len(arrived), bool))
+        last = _last_logs(logs, "run_id", "epoch", "step")
+        logs, is_new = logs[last], is_new[last]
+    state.update((logs.astype(_LOG).tobytes(),))
+    yield pd.DataFrame(_changed_totals(logs, is_new) | {"split": split, "block": block})
 
 
 def block_totals(logs: DataFrame) -> DataFrame:

@@ -2,9 +2,12 @@ import math
 import random
 from itertools import product
 from pathlib import Path
+from unittest.mock import Mock, patch
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pandas.core.generic import NDFrame
 from pyspark.errors import StreamingQueryException
 
 from stockpot.plans import streams
@@ -12,7 +15,7 @@ from stockpot.plans.datasets import recipe_lookup
 from stockpot.sources.tables import SCHEMAS, Tables
 from stockpot.storage import Store, session_settings
 from stockpot.streaming import queries
-from stockpot.streaming.loss_blocks import BLOCK_STEPS
+from stockpot.streaming.loss_blocks import BLOCK_STEPS, _update_tile
 from stockpot.streaming.upserts import UpsertTable
 from tests import plain
 from tests.support import assert_same_rows, rows_of
@@ -143,3 +146,22 @@ def test_a_batch_that_is_logged_very_often_counts_once(spark, own):
     random.Random(0).shuffle(entries)
     own.add("batch_losses", epoch_logs(entries))
     assert streams.stream_epoch_losses(spark, own.dir).collect() == [(7, 1, "train", 1, 0, 24_999.0)]
+
+
+def test_a_tile_builds_no_frame_but_its_result():
+    arrived = pd.DataFrame(epoch_logs([(1, 0, 9.0), (2, 1, math.nan), *((3 + n, 2 * n, 0.1) for n in range(10))]))
+    with patch.object(NDFrame, "__init__", autospec=True, side_effect=NDFrame.__init__) as built:
+        (totals,) = _update_tile(("train", 0, 0, 0), iter([arrived]), Mock(exists=False))
+    block = {"run_id": 7, "epoch": 1, "split": "train", "block": 0}
+    assert totals.to_dict("records") == [block | {"batches": 11, "failed": 1, "loss": 1.0}]
+    assert sum(isinstance(call.args[0], pd.DataFrame) for call in built.call_args_list) == 1
+
+
+def test_logs_with_null_keys_and_copies_leave_the_other_curves_alone(spark, own):
+    (log,) = epoch_logs([(1, 0, 1.0)])
+    no_curve = [log | {"log_id": 2, name: None} for name in ("run_id", "epoch", "split")]
+    no_step, no_id = epoch_logs([(3, None, 8.0), (4, None, 2.0)]), epoch_logs([(5, 1, 8.0), (None, 1, 3.0)])
+    all_failed = [log | {"log_id": 6, "run_id": -7, "step": -1, "loss": None}]
+    own.add("batch_losses", [log, log, *no_curve, *no_step, *no_id, *all_failed])
+    curves = streams.stream_epoch_losses(spark, own.dir)
+    assert sorted(curves.collect()) == [(-7, 1, "train", 1, 1, 0.0), (7, 1, "train", 3, 0, 2.0)]
