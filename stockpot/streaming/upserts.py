stream_epoch_losses: write one file per bucket in a micro-batch

Symptom: An upsert from a stateful stream wrote up to partitions times buckets tiny files, which were all opened again right after.
Evidence: Such streams run without adaptive execution, so the rebalance hint was missing from the plan: the block totals took 144 files at 12 partitions and 4,684 at 211.
Fix: Where adaptive execution is off, send each bucket to a task of its own before writing. All upserted tables share this.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1548 -> 444 s, shuffle 0.14 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.06 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 246 -> 218 MB; at 6 GB of input CPU 2324 -> 871 s, shuffle 0.71 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.34 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 419 -> 377 MB; with hot keys, at 1 GB of input CPU 1508 -> 445 s, shuffle 0.13 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.06 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 246 -> 218 MB.

@@ -16,6 +16,14 @@ from stockpot.storage import Store, list_names
 COMPACT_EVERY = 50
 
 
+def _gathered(rows: DataFrame, count: int) -> DataFrame:
+    """Bring the rows of each ``bucket`` together. Otherwise every task would write a file to every bucket."""
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", "bucket")
+    # Stateful streams run without adaptive execution, and Spark then ignores that hint.
+    return rows.repartitionById(count, F.col("bucket").cast("int"))
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """Changes are appended to buckets, and readers take the row with the greatest ``version`` of each key.
@@ -48,7 +56,7 @@ class UpsertTable:
     def _write(self, rows: DataFrame, count: int) -> list[tuple[int, str]]:
         folder = f"{self.name}/parts/{uuid.uuid4().hex}"
         bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(*(self.bucket_key or self.key)), count))
-        bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(self.store.path(folder))
+        _gathered(bucketed, count).write.partitionBy("bucket").parquet(self.store.path(folder))
         names = list_names(self.store.spark, self.store.path(folder))
         return [(int(name.removeprefix("bucket=")), f"{folder}/{name}") for name in names if name.startswith("bucket=")]
 

@@ -88,6 +88,12 @@ def test_a_batch_that_was_stored_but_not_committed_is_replayed_harmlessly(spark,
     assert_same_rows(job(spark, odd.dir, output), rows_of(job(spark, odd.dir)))
 
 
+@pytest.mark.parametrize("name", ["stream_recipe_upserts", "stream_epoch_losses", "stream_format_errors"])
+def test_a_micro_batch_writes_one_file_to_a_bucket(spark, data, output, name):
+    getattr(streams, name)(spark, data.dir, output)
+    assert {len(list(bucket.glob("part-*"))) for bucket in Path(output).glob("*/parts/*/bucket=*")} == {1}
+
+
 def test_compaction_keeps_the_newest_row_of_each_key(spark):
     table = UpsertTable(Store(spark), "notes", ["key"], "key int, note string", compact_every=2)
     assert table.read().count() == 0
