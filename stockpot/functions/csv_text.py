stream_recipe_upserts: scan CSV text less often

Symptom: Parsing the deliveries was the stream's costliest stage, and the one that grows with their bytes.
Evidence: A JVM profile put most of it in two UTF-8 checks of each file and in regular expressions: one to drop the byte-order mark, two to split and two more for each quoted field.
Fix: Check UTF-8 once, cut the mark and plain outer quotes off as bytes, and let the splitting patterns use Java's fast loop. All recipe CSV readers share this and give the same records.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1497 -> 317 s, shuffle 0.17 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.27 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 2098 -> 457 s, shuffle 0.87 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.59 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 1 GB of input CPU 1645 -> 334 s, shuffle 0.17 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.27 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -34,8 +34,9 @@ MISSING_WORDS = (
     "-1.#QNAN",
 )
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+# The possessive groups rule out backtracking. The runs inside are greedy, as Java has a fast loop only for those.
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]+|\r(?!\n))*+'
 _RECORD = rf"(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
 _DECIMAL = r"\A\s*[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*\z"
 
@@ -63,9 +64,15 @@ def is_cut_off(record: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """The value of a field: outer quotes removed and doubled quotes undone."""
+    # Most quoted fields have quotes only at their ends. Cutting those off as bytes takes no pattern and no decoding.
+    between = F.substring(field.cast("binary"), 2, F.octet_length(field) - 2).cast("string")
     parts = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(field.endswith('"') & ~between.contains('"'), between)
+        .otherwise(F.concat(inside, F.regexp_extract(field, parts, 2)))
+    )
 
 
 def null_if_missing(value: Column) -> Column:

@@ -7,7 +7,9 @@ import pytest
 
 from stockpot.plans import corpus, ingestion
 from stockpot.sources.archives import read_members
+from stockpot.sources.deliveries import parse_files
 from stockpot.sources.manifest import load_manifest, save_manifest
+from stockpot.sources.tables import Tables
 from stockpot.storage import Store
 from tests import plain
 from tests.files import tarred, zipped
@@ -65,6 +67,23 @@ def test_any_arrangement_of_quotes_and_line_breaks_is_read_like_a_csv_parser_doe
         assert_same_rows(job(spark, own.dir), [record for file in files for record in parse(file)])
 
 
+def test_a_file_is_checked_for_utf8_in_one_pass(spark, own):
+    plan = parse_files(Tables(spark, own.dir).read("recipe_files"))._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(step) for step in ("makeValid", "isValid", "regexp_replace")] == [1, 0, 0]
+
+
+def test_marks_bad_bytes_and_wide_characters_next_to_quotes(spark, own):
+    # The files and their corrupted bytes are made up for this test.
+    mark, quoted = "\ufeff".encode(), '"\U0001f372é","\ufffd","é""""ü"x,""\n'.encode()
+    contents = [mark + HEADER + quoted, mark + HEADER + b'"\xc3"', mark, mark[:2], 2 * mark + HEADER, None]
+    files = [{"file_id": number, "content": content} for number, content in enumerate(contents)]
+    own.add("recipe_files", [files[0], *files])
+    parsed = parse_files(Tables(spark, own.dir).read("recipe_files")).orderBy("file_id").collect()
+    assert [row[:6] for row in parsed[:2]] == 2 * [(0, 1, "\U0001f372é", "\ufffd", 'é""üx', None)]
+    rejected = ["invalid_utf8", "no_header", "missing_column", "missing_column", "missing_column"]
+    assert [row.reason for row in parsed] == [None, None, *rejected]
+
+
 def test_archives_are_unpacked(spark, tables):
     expected = [
         {"archive_id": archive_id, "member": name, "size_bytes": len(data), "md5": hashlib.md5(data).hexdigest()}
