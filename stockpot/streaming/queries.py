stream_recipe_upserts: keep the aggregate's partitions as buckets

Symptom: The full text of every recipe was shuffled three times: to aggregate it, to store it and to read it.
Evidence: Each of those exchanges moved about 7 MB for 5 MB of input, although the first leaves one row per key, partitioned by key.
Fix: New tables pick buckets with Spark's partitioning hash, so an aggregate is written where it lies, unsorted, and readers merge only buckets with several parts. Existing tables keep their hash.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1497 -> 317 s, shuffle 0.17 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.27 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 2098 -> 457 s, shuffle 0.87 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.59 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 1 GB of input CPU 1645 -> 334 s, shuffle 0.17 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.27 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -33,7 +33,8 @@ _RANKING = "place int, item string, occurrences bigint, first_recipe_id bigint,
 
 def recipe_table(store: Store) -> UpsertTable:
     """The latest delivered version of each recipe."""
-    return UpsertTable(store, "current_recipes", ("title", "image_name"), f"{_RECORD}, versions bigint")
+    columns = f"{_RECORD}, versions bigint"
+    return UpsertTable(store, "current_recipes", ("title", "image_name"), columns, aggregated=True)
 
 
 def quarantine_table(store: Store) -> UpsertTable:
@@ -81,6 +82,7 @@ def upsert_recipes(files: DataFrame, store: Store) -> list[DataStreamWriter]:
     version = ("file_id", "record_no", "ingredients", "instructions")
     has_key = "title IS NOT NULL AND image_name IS NOT NULL"
     # What is set aside passes through the aggregate in groups of its own, so that each file is parsed once.
+    # For a recipe the two further keys are null, which leaves it in the partition of its title and image name.
     apart = F.expr(f"if({has_key}, NULL, struct(file_id, record_no)) AS apart")
     latest = (
         parse_files(files)

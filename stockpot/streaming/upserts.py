@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.operators.partitioning import shuffle_width
-from stockpot.storage import Store, list_names
+from stockpot.storage import Store, list_names, session_settings
 
 COMPACT_EVERY = 50
 
+# New tables pick buckets as Spark picks shuffle partitions. One that was started with the other hash keeps it.
+_SHUFFLE_HASH, _UNRECORDED_HASH = "hash", "xxhash64"
+# With this, a task that writes does not sort its rows by bucket unless it meets a second one.
+_SORT_ON_DEMAND = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 def _gathered(rows: DataFrame, count: int) -> DataFrame:
     """Bring the rows of each ``bucket`` together. Otherwise every task would write a file to every bucket."""
@@ -24,6 +30,19 @@ def _gathered(rows: DataFrame, count: int) -> DataFrame:
     return rows.repartitionById(count, F.col("bucket").cast("int"))
 
 
+@dataclass(frozen=True)
+class _Listing:
+    """A table's number of buckets, the SQL function that picks them, and each live part's bucket and folder."""
+
+    count: int
+    hashed_by: str
+    parts: list[tuple[int, str]]
+
+    def follows_shuffles(self, spark: SparkSession) -> bool:
+        """Whether the partitions of a shuffle by the bucket key are the buckets."""
+        return self.hashed_by == _SHUFFLE_HASH and self.count == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """Changes are appended to buckets, and readers take the row with the greatest ``version`` of each key.
@@ -32,6 +51,9 @@ class UpsertTable:
     when the table was started. A micro-batch writes to the buckets that it touches, and folds only those of them that
     have gathered ``compact_every`` parts. It then saves the list of live parts, which commits it. One that is replayed
     after a stop only adds rows that readers fold away.
+
+    A table is ``aggregated`` if every upsert comes straight from an aggregate by its key. Such rows are already
+    partitioned like the buckets and hold no key twice, which spares a shuffle when they are written and when read.
     """
 
     store: Store
@@ -40,30 +62,35 @@ class UpsertTable:
     columns: str
     bucket_key: Sequence[str] | None = None
     compact_every: int = COMPACT_EVERY
+    aggregated: bool = False
 
-    def _listing(self) -> tuple[int, list[tuple[int, str]]]:
-        """The number of buckets, and each live part as its bucket and its folder inside the store."""
+    def _listing(self) -> _Listing:
         if not self.store.latest(self.name):
-            return shuffle_width(self.store.spark), []
+            return _Listing(shuffle_width(self.store.spark), _SHUFFLE_HASH, [])
         saved = self.store.load_arrays(self.name)
-        return int(saved["count"]), list(zip(saved["buckets"].tolist(), saved["folders"].tolist()))
+        parts = list(zip(saved["buckets"].tolist(), saved["folders"].tolist()))
+        return _Listing(int(saved["count"]), str(saved.get("hashed_by", _UNRECORDED_HASH)), parts)
 
     def _read(self, parts: list[tuple[int, str]], buckets: Collection[int]) -> DataFrame:
-        paths = (self.store.path(folder) for bucket, folder in parts if bucket in buckets)
+        paths = [self.store.path(folder) for bucket, folder in parts if bucket in buckets]
         reader = self.store.spark.read.schema(f"{self.columns}, version bigint")
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        rows = reader.parquet(*paths, recursiveFileLookup=True)
+        return rows if paths else rows.limit(0)  # Spark does not see by itself that a scan of no files is empty.
 
-    def _write(self, rows: DataFrame, count: int) -> list[tuple[int, str]]:
+    def _write(self, rows: DataFrame, listing: _Listing, in_place: bool = False) -> list[tuple[int, str]]:
         folder = f"{self.name}/parts/{uuid.uuid4().hex}"
-        bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(*(self.bucket_key or self.key)), count))
-        _gathered(bucketed, count).write.partitionBy("bucket").parquet(self.store.path(folder))
+        key_hash = F.call_function(listing.hashed_by, *(self.bucket_key or self.key))
+        bucketed = rows.withColumn("bucket", F.pmod(key_hash, listing.count))
+        placed = bucketed if in_place else _gathered(bucketed, listing.count)
+        with session_settings(rows.sparkSession, _SORT_ON_DEMAND):
+            placed.write.partitionBy("bucket").parquet(self.store.path(folder))
         names = list_names(self.store.spark, self.store.path(folder))
         return [(int(name.removeprefix("bucket=")), f"{folder}/{name}") for name in names if name.startswith("bucket=")]
 
-    def changes(self, buckets: Collection[int] | None = None) -> DataFrame:
+    def changes(self, buckets: Collection[int] | None = None, as_of: _Listing | None = None) -> DataFrame:
         """Every stored version of every row, or of those in the given buckets."""
-        count, parts = self._listing()
-        return self._read(parts, range(count) if buckets is None else buckets)
+        listing = as_of or self._listing()
+        return self._read(listing.parts, range(listing.count) if buckets is None else buckets)
 
     def newest(self, changes: DataFrame) -> DataFrame:
         """The greatest version of each key among ``changes``."""
@@ -71,20 +98,24 @@ class UpsertTable:
         return changes.groupBy(*self.key).agg(*(F.max_by(name, "version").alias(name) for name in values))
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self.newest(self.changes()).drop("version")
+        """The current rows. A bucket whose only part is an aggregate has no versions to choose from."""
+        listing = self._listing()
+        part_counts = Counter(bucket for bucket, _ in listing.parts)
+        settled = {bucket for bucket, count in part_counts.items() if self.aggregated and count == 1}
+        merged = self.newest(self.changes(part_counts.keys() - settled, listing))
+        return merged.unionByName(self.changes(settled, listing)).drop("version")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> set[int]:
         """Insert or replace rows and return their buckets. Unless rows bring a ``version``, later micro-batches win."""
         if "version" not in rows.columns:
             rows = rows.withColumn("version", F.lit(batch_id).cast("bigint"))
-        count, parts = self._listing()
-        added = self._write(rows, count)
-        parts += added
+        listing = self._listing()
+        added = self._write(rows, listing, in_place=self.aggregated and listing.follows_shuffles(rows.sparkSession))
+        parts = listing.parts + added
         buckets = np.array([bucket for bucket, _ in parts], int)
         if full := set(np.flatnonzero(np.bincount(buckets) >= self.compact_every).tolist()):
-            folded = self._write(self.newest(self._read(parts, full)), count)
+            folded = self._write(self.newest(self._read(parts, full)), listing)
             parts = [part for part in parts if part[0] not in full] + folded
-        listing = {"buckets": [bucket for bucket, _ in parts], "folders": [folder for _, folder in parts]}
-        self.store.save_arrays(self.name, count=count, **listing)
+        live = {"buckets": [bucket for bucket, _ in parts], "folders": [folder for _, folder in parts]}
+        self.store.save_arrays(self.name, count=listing.count, hashed_by=listing.hashed_by, **live)
         return {bucket for bucket, _ in added}

@@ -14,10 +14,11 @@ from stockpot.plans import streams
 from stockpot.plans.datasets import recipe_lookup
 from stockpot.sources.tables import SCHEMAS, Tables
 from stockpot.storage import Store, session_settings
-from stockpot.streaming import queries
+from stockpot.streaming import queries, upserts
 from stockpot.streaming.loss_blocks import BLOCK_STEPS, _update_tile
 from stockpot.streaming.upserts import UpsertTable
 from tests import plain
+from tests.odd_tables import HEADER
 from tests.support import assert_same_rows, rows_of
 
 SOURCES = {
@@ -88,10 +89,56 @@ def test_a_batch_that_was_stored_but_not_committed_is_replayed_harmlessly(spark,
     assert_same_rows(job(spark, odd.dir, output), rows_of(job(spark, odd.dir)))
 
 
+def files_per_part(output):
+    return {len(list(part.glob("part-*"))) for part in Path(output).glob("*/parts/*/bucket=*")}
+
+
 @pytest.mark.parametrize("name", ["stream_recipe_upserts", "stream_epoch_losses", "stream_format_errors"])
 def test_a_micro_batch_writes_one_file_to_a_bucket(spark, data, output, name):
     getattr(streams, name)(spark, data.dir, output)
-    assert {len(list(bucket.glob("part-*"))) for bucket in Path(output).glob("*/parts/*/bucket=*")} == {1}
+    assert files_per_part(output) == {1}
+
+
+def shuffles(rows):
+    """Whether computing ``rows`` takes a shuffle."""
+    rows.collect()
+    return "Exchange" in rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize(("name", "other_tables"), [("stream_recipe_upserts", 1)])
+def test_an_aggregate_is_stored_and_read_without_a_shuffle(spark, data, output, name, other_tables):
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism + 1)}
+    with session_settings(spark, partitions), patch.object(upserts, "_gathered", wraps=upserts._gathered) as gathered:
+        assert not shuffles(getattr(streams, name)(spark, data.dir, output))
+    assert gathered.call_count == other_tables
+    assert files_per_part(output) == {1}
+
+
+def test_repeated_and_keyless_deliveries_give_each_key_one_row(spark, own, output):
+    # The deliveries are made up for this test.
+    first = {"file_id": 1, "content": HEADER + b"Soup,a,b,soup\nPie,a,b,pie\n,a,b,bare\n"}
+    same_id = {"file_id": 1, "content": HEADER + b"Soup,c,d,soup\nTart,a,b,tart\nBare,a,b,\n"}
+    own.add("recipe_files", [first, first, same_id, {"file_id": 2, "content": None}])
+    others = {("Soup", "soup", 1, 1, "c", "d", 3), ("Tart", "tart", 1, 2, "a", "b", 1)}
+    recipes = streams.stream_recipe_upserts(spark, own.dir, output)
+    assert sorted(recipes.collect()) == sorted({("Pie", "pie", 1, 2, "a", "b", 2), *others})
+    own.add("recipe_files", [{"file_id": 3, "content": HEADER + b"Pie,,e,pie\n"}])
+    recipes = streams.stream_recipe_upserts(spark, own.dir, output)
+    assert sorted(recipes.collect()) == sorted({("Pie", "pie", 3, 1, None, "e", 3), *others})
+    quarantine = queries.quarantine_table(Store(spark, output)).read().select("file_id", "record_no")
+    assert sorted(quarantine.collect()) == [(1, 3), (2, None)]
+
+
+def test_a_table_whose_listing_names_no_hash_keeps_its_buckets(spark):
+    store, notes = Store(spark), spark.range(20).selectExpr("id AS key", "'old' AS note", "0L AS version")
+    bucketed = notes.selectExpr("*", "pmod(xxhash64(key), 3) AS bucket")
+    bucketed.write.partitionBy("bucket").parquet(store.path("notes/parts/first"))
+    folders = [f"notes/parts/first/bucket={bucket}" for bucket in range(3)]
+    store.save_arrays("notes", count=3, buckets=[0, 1, 2], folders=folders)
+    table = UpsertTable(store, "notes", ["key"], "key bigint, note string", aggregated=True)
+    changed = bucketed.where("bucket = 0").selectExpr("key", "'new' AS note")
+    assert [table.upsert(changed, batch_id) for batch_id in (1, 2)] == [{0}, {0}]
+    assert_same_rows(table.read(), rows_of(bucketed.selectExpr("key", "if(bucket = 0, 'new', note) AS note")))
 
 
 def test_compaction_keeps_the_newest_row_of_each_key(spark):
