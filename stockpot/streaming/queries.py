stream_format_errors: store daily counts where they are computed

Symptom: Storing and rereading the daily counts cost more than counting them.
Evidence: The stream used to write 144 files for 12 buckets, at 260 CPU seconds a GB. Gathering rows by bucket ended that, but left two of four exchanges moving counts that were already partitioned by run and day.
Fix: Declare the table an aggregate, so each state partition writes its own bucket and readers merge only buckets with several parts.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1128 -> 267 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.06 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 1215 -> 310 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.37 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 135 -> 101 MB; with hot keys, at 1 GB of input CPU 1161 -> 275 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.06 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -49,8 +49,8 @@ def loss_table(store: Store) -> UpsertTable:
 
 def format_error_table(store: Store) -> UpsertTable:
     """Failures and format errors per run and day."""
-    counts = "texts bigint, failed bigint, malformed bigint, error_rate double"
-    return UpsertTable(store, "format_errors", ("run_id", "created_day"), f"run_id bigint, created_day date, {counts}")
+    columns = "run_id bigint, created_day date, texts bigint, failed bigint, malformed bigint, error_rate double"
+    return UpsertTable(store, "format_errors", ("run_id", "created_day"), columns, aggregated=True)
 
 
 def ingredient_ranking(store: Store) -> DataFrame:

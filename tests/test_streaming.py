@@ -1,5 +1,6 @@
 import math
 import random
+from datetime import UTC, datetime
 from itertools import product
 from pathlib import Path
 from unittest.mock import Mock, patch
@@ -105,7 +106,7 @@ def shuffles(rows):
     return "Exchange" in rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize(("name", "other_tables"), [("stream_recipe_upserts", 1)])
+@pytest.mark.parametrize(("name", "other_tables"), [("stream_recipe_upserts", 1), ("stream_format_errors", 0)])
 def test_an_aggregate_is_stored_and_read_without_a_shuffle(spark, data, output, name, other_tables):
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism + 1)}
     with session_settings(spark, partitions), patch.object(upserts, "_gathered", wraps=upserts._gathered) as gathered:
@@ -129,6 +130,16 @@ def test_repeated_and_keyless_deliveries_give_each_key_one_row(spark, own, outpu
     assert sorted(quarantine.collect()) == [(1, 3), (2, None)]
 
 
+def test_generations_with_nulls_and_copies_count_once(spark, own, output):
+    # The model output is made up for this test.
+    noon = datetime(2025, 3, 1, 12, tzinfo=UTC)
+    good = {"generation_id": 1, "run_id": 7, "created_at": noon, "text": "TITLE: INGREDIENTS: INSTRUCTIONS:"}
+    with_null = [good | {"generation_id": number} | {name: None} for number, name in enumerate(good, 2)]
+    for arrivals in ([good, good, *with_null], [*with_null, good | {"generation_id": 9, "run_id": None, "text": ""}]):
+        own.add("generations", arrivals)
+        assert_same_rows(streams.stream_format_errors(spark, own.dir, output), own.sql("stream_format_errors"))
+
+
 def test_a_table_whose_listing_names_no_hash_keeps_its_buckets(spark):
     store, notes = Store(spark), spark.range(20).selectExpr("id AS key", "'old' AS note", "0L AS version")
     bucketed = notes.selectExpr("*", "pmod(xxhash64(key), 3) AS bucket")
