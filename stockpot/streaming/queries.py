stream_epoch_losses: stop regrouping epochs that are grouped

Symptom: Each changed epoch was grouped by its key three times more than the curves need.
Evidence: The plan had a distinct in front of a semi join, which ignores repeats anyway, and shuffled the finished curves once to store and once to read them, 1.3 MB each time.
Fix: Drop the distinct and declare the curves an aggregate, so they are written where they are computed and readers merge only buckets with several parts.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1548 -> 444 s, shuffle 0.14 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.06 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 246 -> 218 MB; at 6 GB of input CPU 2324 -> 871 s, shuffle 0.71 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.34 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 419 -> 377 MB; with hot keys, at 1 GB of input CPU 1508 -> 445 s, shuffle 0.13 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.06 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 246 -> 218 MB.

@@ -44,7 +44,8 @@ def quarantine_table(store: Store) -> UpsertTable:
 
 def loss_table(store: Store) -> UpsertTable:
     """The loss curves."""
-    return UpsertTable(store, "loss_curves", EPOCH_KEY, f"{_EPOCH}, batches bigint, failed bigint, mean_loss double")
+    columns = f"{_EPOCH}, batches bigint, failed bigint, mean_loss double"
+    return UpsertTable(store, "loss_curves", EPOCH_KEY, columns, aggregated=True)
 
 
 def format_error_table(store: Store) -> UpsertTable:
@@ -151,7 +152,7 @@ def track_losses(logs: DataFrame, store: Store) -> list[DataStreamWriter]:
     def update(changed: DataFrame, batch_id: int) -> None:
         with _computed_once(changed):
             nearby = blocks.changes(blocks.upsert(changed, batch_id))
-            current = blocks.newest(nearby.join(changed.select(*EPOCH_KEY).distinct(), list(EPOCH_KEY), "left_semi"))
+            current = blocks.newest(nearby.join(changed.select(*EPOCH_KEY), list(EPOCH_KEY), "left_semi"))
             curves.upsert(merged_means(current), batch_id)
 
     return [_updating(block_totals(logs), store, curves.name, update)]

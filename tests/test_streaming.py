@@ -106,7 +106,9 @@ def shuffles(rows):
     return "Exchange" in rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize(("name", "other_tables"), [("stream_recipe_upserts", 1), ("stream_format_errors", 0)])
+@pytest.mark.parametrize(
+    ("name", "other_tables"), [("stream_recipe_upserts", 1), ("stream_epoch_losses", 1), ("stream_format_errors", 0)]
+)
 def test_an_aggregate_is_stored_and_read_without_a_shuffle(spark, data, output, name, other_tables):
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism + 1)}
     with session_settings(spark, partitions), patch.object(upserts, "_gathered", wraps=upserts._gathered) as gathered:
